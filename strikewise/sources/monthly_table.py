@@ -1,0 +1,96 @@
+"""A Parquet table, partitioned by month, that changes can be merged into exactly once."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from strikewise.runtime import materialize
+from strikewise.sources.storage import exists, read_marker, read_table, write_marker
+
+# Makes the new rows of some months from their stored rows and the changes to them.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def months_of(rows: DataFrame, date_column: str) -> list[date]:
+    """The first days of the months in which rows fall; the calendar bounds their number."""
+    return [row[0] for row in rows.select(F.trunc(date_column, "month")).distinct().collect()]
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table under `<path>/data`, partitioned by the month of `date_column`, with one writer.
+
+    A merge rewrites only the months that it touches. Replacing partitions is not atomic, so their
+    new contents go to `<path>/pending` first. If a job dies while swapping them in, the next merge
+    finishes the swap from there. `<path>/applied` has a marker for every finished change.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    date_column: str
+
+    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+        """The stored rows, of all months or of the given ones."""
+        rows = read_table(self.spark, f"{self.path}/data", self._stored_schema)
+        if months is not None:
+            rows = rows.where(F.col("month").isin(list(months)))
+        return rows.drop("month")
+
+    def is_applied(self, change_id: str) -> bool:
+        """Whether a change has been merged completely."""
+        return exists(self.spark, f"{self.path}/applied/{change_id}")
+
+    def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> None:
+        """Merge changes, which all have a date, unless `change_id` has been applied before."""
+        self.recover()
+        if self.is_applied(change_id):
+            return
+        months = []
+        if exists(self.spark, f"{self.path}/data"):
+            changes = materialize(changes)
+            months = months_of(changes, self.date_column)
+        merged = combine(self.read(months), changes).select(
+            *self.schema.names, F.trunc(self.date_column, "month").alias("month")
+        )
+        # Rebalancing gives a small month one file and spreads a large one over many tasks.
+        merged.hint("rebalance", "month").write.mode("overwrite").parquet(f"{self.path}/pending")
+        write_marker(self.spark, f"{self.path}/pending/_change", change_id=change_id)
+        self.recover()
+
+    def recover(self) -> None:
+        """Swap in the pending months, if they are complete and have not been swapped in yet."""
+        pending = read_marker(self.spark, f"{self.path}/pending/_change")
+        if pending is None or self.is_applied(pending["change_id"]):
+            return
+        months = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/pending")
+        writer = months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month").parquet(f"{self.path}/data")
+        write_marker(self.spark, f"{self.path}/applied/{pending['change_id']}")
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType(list(self.schema.toNullable())).add("month", "date")
+
+
+def add_by_key(key: Sequence[str]) -> Combine:
+    """A way to combine that adds all other columns of the changes to the stored totals."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in stored.columns if name not in key)
+        return stored.unionByName(changes).groupBy(*key).agg(*sums)
+
+    return combine
+
+
+def replace_by_key(key: Sequence[str]) -> Combine:
+    """A way to combine in which changes take the place of stored rows with the same key."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(key), "anti").unionByName(changes)
+
+    return combine
