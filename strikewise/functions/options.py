@@ -119,6 +119,11 @@ def whole_days(dte: Column) -> Column:
     return F.round(dte)
 
 
+def day_number(moment: Column) -> Column:
+    """A date or timestamp as days since 1970, a form in which any day can pass through Python."""
+    return F.unix_date(moment.cast("date"))
+
+
 def month_text(day: Column) -> Column:
     """The month of a date, written YYYY-MM."""
     return F.substring(day.cast("string"), 1, 7)

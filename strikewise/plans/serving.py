@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, FEATURES, SLICE_KEY, STRATEGIES, Rules
+from strikewise.functions.options import month_text
 from strikewise.learning.forests import fit_on_train, predict_bucket
 from strikewise.learning.settings import STANDARD_FOREST
 from strikewise.operators import advice, requests
@@ -51,7 +52,7 @@ def nearest_dte(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 
 def request_vectors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show the model inputs behind each request: its slices' features, under the user's own view."""
-    slices = serving_slices(spark, data_dir, rules)
+    slices = _serving_slices(spark, data_dir, rules)
     matched = join_lookup(_matches(spark, data_dir, slices, rules), slices, SLICE_KEY, "inner")
     viewed = advice.override_iv(matched.withColumn("stored_iv_flag", F.col("iv_flag")))
     return assemble_features(viewed).select("request_id", "side", "stored_iv_flag", "features")
@@ -72,7 +73,7 @@ def recommend_from_stored_models(
     """
     predict = inputs.checked_forests(spark, data_dir, forests_path)
     asked = read_input(spark, data_dir, "requests", requests_path)
-    answered = advice.recommend(asked, serving_slices(spark, data_dir, rules), predict, rules)
+    answered = advice.recommend(asked, _serving_slices(spark, data_dir, rules), predict, rules)
     path = f"{output_folder(spark, out_dir)}/recommendations"
     return write_table(advice.as_answers(answered), path)
 
@@ -148,7 +149,7 @@ def daily_trade_sheet(
     slices = inputs.slices_with_features(spark, data_dir, rules)
     sheet = (
         advice.trade_sheet(advice.advice_menu(slices, inputs.stored_forests(spark, data_dir)))
-        .withColumn("month", F.trunc("quote_date", "month"))
+        .withColumn("month", month_text(F.col("quote_date")))
         .hint("rebalance", "month")
         .sortWithinPartitions("month", "symbol", "quote_date")
     )
@@ -164,7 +165,7 @@ def iv_view_sensitivity(
     return advice.iv_view_sensitivity(slices, inputs.stored_forests(spark, data_dir))
 
 
-def serving_slices(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+def _serving_slices(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     """The features of every slice, materialized for the several steps of serving that read them."""
     return materialize(inputs.slices_with_features(spark, data_dir, rules).select(*SERVING_COLUMNS))
 
@@ -182,5 +183,5 @@ def _matches(spark: SparkSession, data_dir: str, slices: DataFrame, rules: Rules
 
 
 def _recommendations(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    asked, slices = read_input(spark, data_dir, "requests"), serving_slices(spark, data_dir, rules)
+    asked, slices = read_input(spark, data_dir, "requests"), _serving_slices(spark, data_dir, rules)
     return advice.recommend(asked, slices, inputs.stored_forests(spark, data_dir), rules)

@@ -18,10 +18,12 @@ nodes AS (
   FROM forest_nodes
 ),
 walks AS (
-  SELECT case_no, strategy, tree_no, node_no FROM cases JOIN nodes USING (strategy) WHERE node_no = 1
+  SELECT case_no, features, strategy, tree_no, node_no
+  FROM cases JOIN nodes USING (strategy)
+  WHERE node_no = 1
   UNION ALL
-  SELECT case_no, strategy, tree_no, 2 * node_no + if(features[place] <= threshold, 0, 1)
-  FROM walks JOIN nodes USING (strategy, tree_no, node_no) JOIN cases USING (case_no, strategy)
+  SELECT case_no, features, strategy, tree_no, 2 * node_no + if(features[place] <= threshold, 0, 1)
+  FROM walks JOIN nodes USING (strategy, tree_no, node_no)
   WHERE place IS NOT NULL AND NOT isnan(threshold)
 ),
 tallies AS (

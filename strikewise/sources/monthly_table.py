@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strikewise.functions.options import month_text
 from strikewise.runtime import materialize
 from strikewise.sources.storage import exists, read_marker, read_table, write_marker
 
@@ -15,9 +15,9 @@ from strikewise.sources.storage import exists, read_marker, read_table, write_ma
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def months_of(rows: DataFrame, date_column: str) -> list[date]:
-    """The first days of the months in which rows fall; the calendar bounds their number."""
-    return [row[0] for row in rows.select(F.trunc(date_column, "month")).distinct().collect()]
+def months_of(rows: DataFrame, date_column: str) -> list[str]:
+    """The months in which rows fall, written YYYY-MM. The calendar bounds their number."""
+    return [row[0] for row in rows.select(month_text(F.col(date_column))).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class MonthlyTable:
     schema: StructType
     date_column: str
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+    def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all months or of the given ones."""
         rows = read_table(self.spark, f"{self.path}/data", self._stored_schema)
         if months is not None:
@@ -55,7 +55,7 @@ class MonthlyTable:
             changes = materialize(changes)
             months = months_of(changes, self.date_column)
         merged = combine(self.read(months), changes).select(
-            *self.schema.names, F.trunc(self.date_column, "month").alias("month")
+            *self.schema.names, month_text(F.col(self.date_column)).alias("month")
         )
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         merged.hint("rebalance", "month").write.mode("overwrite").parquet(f"{self.path}/pending")
@@ -74,7 +74,7 @@ class MonthlyTable:
 
     @property
     def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema.toNullable())).add("month", "date")
+        return StructType(list(self.schema.toNullable())).add("month", "string")
 
 
 def add_by_key(key: Sequence[str]) -> Combine:

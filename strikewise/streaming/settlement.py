@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikewise.domain import BUCKET_KEY, DEFAULT_RULES, Rules
+from strikewise.functions.options import month_text
 from strikewise.functions.parsing import finite
 from strikewise.operators.legs import profit_labels, traded_legs
 from strikewise.operators.market import PRICE_KEY
@@ -67,7 +68,7 @@ class BucketSettlement:
 
     def _legs(self, arrivals: DataFrame) -> DataFrame:
         legs = filter_dated(traded_legs(clean_quotes(arrivals, self._rules), self._rules))
-        month = F.trunc("expire_date", "month").alias("month")
+        month = month_text(F.col("expire_date")).alias("month")
         kept = legs.select(*BUCKET_KEY, "expire_date", "strike", "premium", month)
         return kept.hint("rebalance", "month")
 
