@@ -12,6 +12,9 @@ BUCKET_CODES = {"ITM": -1, "ATM": 0, "OTM": 1}
 BUCKETS = tuple(BUCKET_CODES)
 # Among buckets with the same win rate, the one listed first is the best.
 TIE_ORDER = ("ATM", "ITM", "OTM")
+# The columns that hold each bucket's share in a tree's leaf, and in a forest's votes.
+LEAF_SHARES = ("leaf_itm", "leaf_atm", "leaf_otm")
+PROBABILITIES = ("p_itm", "p_atm", "p_otm")
 
 # The answers that the advice form offers. A volatility view stands in for a slice's `iv_flag`.
 OUTLOOKS = ("Large positive", "Slight positive", "Slight negative", "Large negative")

@@ -17,7 +17,7 @@ CLASSES = 3
 NO_TEST = -1
 # A split must improve purity by more than rounding error.
 LEAST_GAIN = 1e-9
-# Node, rank and row are packed into one integer for sorting, with this many bits each.
+# Node, rank and position are packed into one integer for sorting, with this many bits each.
 BITS = 21
 MOST_ROWS = 2**BITS - 1
 
@@ -40,12 +40,13 @@ def descend(
     trees: Trees, features: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int
 ) -> np.ndarray:
     """Move each of `rows` down from its node by up to `steps` levels."""
+    row_starts = rows * features.shape[1]
     for _ in range(steps):
-        tested = trees.feature[nodes]
-        if (tested == NO_TEST).all():
+        tested = trees.feature.take(nodes)
+        if tested.max() == NO_TEST:
             break
-        goes_left = features[rows, tested] <= trees.threshold[nodes]
-        nodes = trees.children[nodes, 1 - goes_left]
+        goes_left = features.take(row_starts + tested) <= trees.threshold.take(nodes)
+        nodes = trees.children.take(2 * nodes + ~goes_left)
     return nodes
 
 
@@ -58,56 +59,64 @@ class Sample:
         self.ranks = np.array([np.unique(column, return_inverse=True)[1] for column in features.T])
 
     def grow(
-        self, weights: np.ndarray, root_no: int, levels: int, random: np.random.Generator
-    ) -> tuple[np.ndarray, Trees]:
-        """Grow the tree below node `root_no`, a level at a time. Returns node numbers and nodes."""
-        class_weights = (self.classes == np.arange(CLASSES)[:, None]) * weights.astype(float)
-        rows = np.flatnonzero(weights)
-        nodes = np.zeros_like(rows)
-        numbers, grown, parts = np.array([root_no]), 0, []
-        for level in range(levels + 1):
-            width = len(numbers)
-            cells = self.classes[rows] * width + nodes
-            counts = np.bincount(cells, weights[rows], CLASSES * width).reshape(CLASSES, width)
+        self, draws: np.ndarray, root_no: int, levels: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray, Trees]:
+        """Grow several trees below node `root_no` side by side, a level at a time.
+
+        `draws[t, r]` says how often tree t's sample holds row r. Returns each node's tree, its node
+        number, and the nodes themselves, of which the roots come first.
+        """
+        nodes, rows = np.nonzero(draws)
+        weights = (self.classes[rows] == np.arange(CLASSES)[:, None]) * draws[nodes, rows]
+        weights = weights.astype(np.float32)
+        owners, numbers = np.arange(len(draws)), np.full(len(draws), root_no)
+        grown, parts = 0, []
+        while width := len(numbers):
+            counts = np.array([np.bincount(nodes, of_class, width) for of_class in weights])
             feature, threshold = np.full(width, NO_TEST), np.zeros(width)
-            is_mixed = (counts.max(axis=0) < counts.sum(axis=0)) & (level < levels)
-            if is_mixed.any():
-                stays = is_mixed[nodes]
-                rows, nodes = rows[stays], nodes[stays]
-                feature[is_mixed], threshold[is_mixed] = self._best_splits(
-                    rows, (is_mixed.cumsum() - 1)[nodes], counts[:, is_mixed], class_weights, random
-                )
+            is_mixed = (counts.max(axis=0) < counts.sum(axis=0)) & (len(parts) < levels)
+            rows, weights, nodes = _within(is_mixed, rows, weights, nodes)
+            if len(rows):
+                best = self._best_splits(rows, weights, nodes, counts[:, is_mixed], random)
+                feature[is_mixed], threshold[is_mixed] = best
 
             splits = feature != NO_TEST
-            left_child = 2 * splits.cumsum() - 2
-            below = width + left_child[:, None] + (0, 1)
-            children = grown + np.where(splits[:, None], below, np.arange(width)[:, None])
+            children = np.arange(grown, grown + width).repeat(2).reshape(width, 2)
+            grown += width
+            children[splits] = grown + np.arange(2 * splits.sum()).reshape(-1, 2)
             shares = counts / np.maximum(counts.sum(axis=0), 1)
-            parts.append((numbers, feature, threshold, children, shares.T))
-            if not splits.any():
-                break
-            stays = splits[nodes]
-            rows, nodes = rows[stays], nodes[stays]
-            nodes = left_child[nodes] + ~(self.features[rows, feature[nodes]] <= threshold[nodes])
-            numbers, grown = (2 * numbers[splits, None] + (0, 1)).ravel(), grown + width
-        numbers, *fields = map(np.concatenate, zip(*parts, strict=True))
-        return numbers, Trees(*fields)
-
-    def _best_splits(self, rows, nodes, counts, class_weights, random):
+            parts.append((owners, numbers, feature, threshold, children, shares.T))
+
+            rows, weights, nodes = _within(splits[is_mixed], rows, weights, nodes)
+            goes_left = self.features[rows, feature[splits][nodes]] <= threshold[splits][nodes]
+            nodes = 2 * nodes + ~goes_left
+            owners, numbers = owners[splits].repeat(2), (2 * numbers[splits, None] + (0, 1)).ravel()
+        owners, numbers, *fields = map(np.concatenate, zip(*parts, strict=True))
+        return owners, numbers, Trees(*fields)
+
+    def _best_splits(
+        self,
+        rows: np.ndarray,
+        weights: np.ndarray,
+        nodes: np.ndarray,
+        counts: np.ndarray,
+        random: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each node of a level, the feature and threshold that leave the purest children."""
-        width, mask = counts.shape[1], MOST_ROWS
-        draws = random.random((width, len(self.ranks)))
-        tried = draws.argsort(axis=1)[:, : self.features_per_split].T
-        keys = (nodes << 2 * BITS | rows) | self.ranks[tried[:, nodes], rows] << BITS
-        keys.sort(axis=1)
-        ordered, values = keys & mask, keys >> BITS
+        width, sizes = counts.shape[1], np.bincount(nodes)
+        shuffled = random.random((width, len(self.ranks))).argsort(axis=1)
+        tried = shuffled[:, : self.features_per_split].T
+
+        # One sort per tried feature puts the rows in order within every node at once.
+        ranks = self.ranks.take((tried * len(self.classes)).take(nodes, axis=1) + rows)
+        keys = np.sort(ranks << BITS | (nodes << 2 * BITS | np.arange(len(rows))), axis=1)
+        order, values = keys & MOST_ROWS, keys >> BITS
 
         # Class counts to the left and right of every possible cut: (class, tried feature, row).
-        sizes = np.bincount(nodes, minlength=width)
-        left = class_weights.take(ordered, axis=1).cumsum(axis=2)
-        left -= (counts.cumsum(axis=1) - counts).repeat(sizes, axis=1)[:, None]
-        right = counts.repeat(sizes, axis=1)[:, None] - left
-        purity = _purity(left) + _purity(right)
+        totals = counts.astype(weights.dtype)
+        left = weights.take(order, axis=1).cumsum(axis=2)
+        left -= (totals.cumsum(axis=1) - totals).repeat(sizes, axis=1)[:, None]
+        purity = _purity(left) + _purity(totals.repeat(sizes, axis=1)[:, None] - left)
         purity[:, :-1] *= values[:, :-1] != values[:, 1:]
 
         starts, best_per_row = sizes.cumsum() - sizes, purity.max(axis=0)
@@ -115,14 +124,22 @@ class Sample:
         winners = np.flatnonzero(best_per_row == best.repeat(sizes))
         cut = winners[np.searchsorted(winners, starts)]
         slot = purity[:, cut].argmax(axis=0)
-        feature = tried[slot, np.arange(width)]
-        low = self.features[ordered[slot, cut], feature]
-        high = self.features[ordered[slot, np.minimum(cut + 1, len(rows) - 1)], feature]
+
+        feature, to_left = tried[slot, np.arange(width)], left[:, slot, cut].astype(float)
+        gain = _purity(to_left) + _purity(counts - to_left) - _purity(counts)
+        low, high = self.features[rows[order[slot, [cut, (cut + 1) % len(rows)]]], feature]
         middle = low / 2 + high / 2
-        helps = best > _purity(counts) + LEAST_GAIN
-        return np.where(helps, feature, NO_TEST), np.where(middle < high, middle, low)
+        return np.where(gain > LEAST_GAIN, feature, NO_TEST), np.where(middle < high, middle, low)
+
+
+def _within(
+    chosen: np.ndarray, rows: np.ndarray, weights: np.ndarray, nodes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows in the chosen nodes and their weights, with those nodes numbered anew from 0."""
+    kept = np.flatnonzero(chosen.take(nodes))
+    return rows.take(kept), weights.take(kept, axis=1), (chosen.cumsum() - 1).take(nodes.take(kept))
 
 
 def _purity(counts: np.ndarray) -> np.ndarray:
     """Rows times (1 - Gini impurity), for class counts along the first axis."""
-    return np.einsum("c...,c...->...", counts, counts) / np.maximum(counts.sum(axis=0), 1)
+    return (counts * counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)

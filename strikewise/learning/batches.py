@@ -22,15 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikewise.domain import BUCKET_CODES, BUCKETS, EXAMPLE_KEY, FEATURES
+from strikewise.domain import BUCKET_CODES, BUCKETS, EXAMPLE_KEY, FEATURES, LEAF_SHARES
 from strikewise.functions.options import each_of
 from strikewise.learning.arrays import LEAST_GAIN, MOST_ROWS, NO_TEST, Sample, as_matrix, descend
-from strikewise.learning.node_tables import LEAF_SHARES, step_down
+from strikewise.learning.node_tables import step_down
 from strikewise.learning.settings import FEATURES_PER_SPLIT, ForestSettings, depth_limit
 from strikewise.runtime import as_lookup, join_lookup, materialize, union_all
 
 TASK_ROWS = 200_000
 TREES_PER_TASK = 50
+# A task grows small trees side by side until together they have about this many rows.
+ROWS_PER_PASS = 40_000
 # Tasks differ in length, so each core is given several to even them out.
 TASKS_PER_CORE = 6
 LEVELS_PER_CHECKPOINT = 6
@@ -93,14 +95,14 @@ class ForestBatch:
             nodes = pa.concat_tables(
                 pa.table(
                     {
-                        "tree_no": np.full(len(numbers), tree_no),
-                        "node_no": numbers,
-                        "feature_no": pa.array(tree.feature, mask=tree.feature == NO_TEST),
-                        "threshold": tree.threshold,
-                        **dict(zip(LEAF_SHARES, tree.votes.T, strict=True)),
+                        "tree_no": tree_nos,
+                        "node_no": node_nos,
+                        "feature_no": pa.array(trees.feature, mask=trees.feature == NO_TEST),
+                        "threshold": trees.threshold,
+                        **dict(zip(LEAF_SHARES, trees.votes.T, strict=True)),
                     }
                 )
-                for tree_no, numbers, tree in grow(rows)
+                for tree_nos, node_nos, trees in grow(rows)
             )
             for name in model_key:
                 nodes = nodes.append_column(name, pa.repeat(rows[name][0], len(nodes)))
@@ -126,18 +128,17 @@ class ForestBatch:
         grow, depths = self._grower(), sorted(depths)
 
         def vote(rows: pa.Table) -> pa.Table:
-            held_out = rows.filter(rows["held_out"])
-            root_depth = rows["node_no"][0].as_py().bit_length() - 1
+            held_out, root_no = rows.filter(rows["held_out"]), rows["node_no"][0].as_py()
+            root_depth = root_no.bit_length() - 1
             reached = np.array([depth for depth in depths if depth >= root_depth], dtype=int)
             sums = np.zeros((len(reached), len(held_out), len(LEAF_SHARES)))
             if len(held_out):
                 features = as_matrix(held_out["features"].combine_chunks())
-                walkers = np.arange(len(held_out))
-                for _, _, tree in grow(rows):
-                    nodes = np.zeros_like(walkers)
+                for _, node_nos, trees in grow(rows):
+                    walkers, nodes = np.indices((len(held_out), np.sum(node_nos == root_no)))
                     for place, steps in enumerate(np.diff(reached, prepend=root_depth)):
-                        nodes = descend(tree, features, walkers, nodes, steps)
-                        sums[place] += tree.votes[nodes]
+                        nodes = descend(trees, features, walkers, nodes, steps)
+                        sums[place] += trees.votes[nodes].sum(axis=1)
             return pa.table(
                 {
                     "row_no": np.tile(held_out["row_no"], len(reached)),
@@ -162,7 +163,7 @@ class ForestBatch:
         return votes.unionByName(crown_votes.select(votes.columns))
 
     def _grower(self) -> Callable[[pa.Table], Iterator[tuple]]:
-        """A function for tasks that yields the number, node numbers and nodes of their trees."""
+        """A function that grows a task's trees, and yields tree numbers, node numbers and nodes."""
         seed, max_depth = self._settings.seed, depth_limit(self._settings.max_depth)
 
         def grow(rows: pa.Table) -> Iterator[tuple]:
@@ -170,14 +171,17 @@ class ForestBatch:
             train = rows.filter(pc.invert(rows["held_out"])).sort_by("row_hash")
             features, size = as_matrix(train["features"].combine_chunks()), len(train)
             sample = Sample(features, train["label"].to_numpy() + 1, FEATURES_PER_SPLIT)
-            for tree_no in range(first, end):
+            levels = max_depth - (root_no.bit_length() - 1)
+            per_pass = max(1, ROWS_PER_PASS // len(rows))
+            for tree_no in range(first, end, per_pass):
                 random = np.random.default_rng([seed, tree_no, root_no])
                 if root_no == 1:
-                    weights = np.bincount(random.integers(size, size=size), minlength=size)
+                    equal_odds = np.full(size, 1 / size)
+                    draws = random.multinomial(size, equal_odds, min(per_pass, end - tree_no))
                 else:
-                    weights = train["weight"].to_numpy()
-                levels = max_depth - (root_no.bit_length() - 1)
-                yield tree_no, *sample.grow(weights, root_no, levels, random)
+                    draws = train["weight"].to_numpy()[None, :]
+                owners, node_nos, trees = sample.grow(draws, root_no, levels, random)
+                yield tree_no + owners, node_nos, trees
 
         return grow
 

@@ -14,16 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikewise.domain import FEATURES
+from strikewise.domain import FEATURES, LEAF_SHARES, PROBABILITIES
 from strikewise.functions.options import likeliest_bucket
 from strikewise.functions.parsing import finite
 from strikewise.learning.arrays import NO_TEST, Trees, as_matrix, descend
-from strikewise.learning.forests import PROBABILITIES
 from strikewise.operators.backtest import for_every_strategy
 from strikewise.operators.features import feature_array, is_complete
 from strikewise.runtime import fits_broadcast, join_lookup, materialize
 
-LEAF_SHARES = ("leaf_itm", "leaf_atm", "leaf_otm")
 # Node numbers double at each level, so a 64-bit number has room for this many splits.
 MOST_SPLITS = 62
 

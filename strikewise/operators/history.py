@@ -1,7 +1,8 @@
 """Steps that look along a history: the slices of one underlying and side, by day and tenor.
 
 No task ever holds a history's slices. They are reduced to one row per day, windows run over those
-days, which the calendar bounds, and each day's result is joined back to its slices.
+days, which the calendar bounds, and each day's result is joined back to its slices. Every step
+reads the slices twice, so they should be stored or materialized.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, INDICATORS, Rules
-from strikewise.functions.options import flag, flag_above, is_train, split_name
+from strikewise.functions.options import flag_above, is_train, split_name
 from strikewise.operators.market import attach_macro
 from strikewise.operators.ordered import earlier_rows, running_totals
+from strikewise.runtime import join_lookup
 
 HISTORY_KEY = ("symbol", "side")
 DAY_KEY = (*HISTORY_KEY, "quote_date")
@@ -25,13 +27,10 @@ def time_split(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def binarize_iv_share(slices: DataFrame) -> DataFrame:
     """Add `iv_flag`: 1 where `iv_share` exceeds `threshold`, the history's mean share in train."""
-    amounts = {"share": F.when(is_train(), F.col("iv_share")), "slices": flag(is_train())}
-    threshold = F.try_divide("share_total", "slices_total")
-    return (
-        running_totals(slices, HISTORY_KEY, ["quote_date"], ["dte"], amounts)
-        .withColumns({"threshold": threshold, "iv_flag": flag_above(F.col("iv_share"), threshold)})
-        .drop("share_before", "share_total", "slices_before", "slices_total")
-    )
+    share = F.col("iv_share")
+    thresholds = slices.where(is_train()).groupBy(*HISTORY_KEY).agg(F.avg(share).alias("threshold"))
+    with_threshold = join_lookup(slices, thresholds, HISTORY_KEY)
+    return with_threshold.withColumn("iv_flag", flag_above(share, F.col("threshold")))
 
 
 def order_slices(slices: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, Rules
+from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, PROBABILITIES, Rules
 from strikewise.functions.options import is_test
-from strikewise.learning.forests import PROBABILITIES
 from strikewise.learning.node_tables import forest_health
 from strikewise.operators import backtest, scorecard
 from strikewise.operators.history import time_split

@@ -1,15 +1,28 @@
 """Where models are kept between training and serving, under one naming rule for both."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 
-from pyspark.ml import PipelineModel
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strikewise.domain import STRATEGIES
-from strikewise.runtime import run_concurrently
+from strikewise.domain import BUCKETS, FEATURES, LEAF_SHARES, STRATEGIES
+from strikewise.learning.forests import Models
+from strikewise.runtime import run_concurrently, union_all
 from strikewise.sources.storage import read_marker, write_marker, write_table
-from strikewise.sources.tables import SCHEMAS
+from strikewise.sources.tables import SCHEMAS, empty_input
+
+# What a model's inputs and classes stand for, in order. A forest itself knows only their positions.
+LAYOUT = {"features": list(FEATURES), "classes": list(BUCKETS)}
+# The part of MLlib's own file format that describes a node.
+SAVED_NODE_SCHEMA = """
+    treeID int,
+    nodeData struct<
+        id int, leftChild int, impurityStats array<double>,
+        split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"""
 
 
 class MissingModelError(FileNotFoundError):
@@ -27,7 +40,7 @@ def read_card(spark: SparkSession, folder: str, strategy: str) -> dict | None:
 
 def save_models(
     spark: SparkSession,
-    models: Mapping[str, PipelineModel],
+    models: Models,
     folder: str,
     strategies: Sequence[str] = STRATEGIES,
     **facts: object,
@@ -41,19 +54,61 @@ def save_models(
     def save(strategy: str) -> None:
         if strategy in models:
             models[strategy].write().overwrite().save(f"{folder}/{strategy}")
-        write_marker(spark, _card_path(folder, strategy), fitted=strategy in models, **facts)
+        card = {"fitted": strategy in models, "layout": LAYOUT, **facts}
+        write_marker(spark, _card_path(folder, strategy), **card)
 
     run_concurrently(spark, (partial(save, strategy) for strategy in strategies))
 
 
-def load_models(spark: SparkSession, folder: str) -> dict[str, PipelineModel]:
+def load_models(spark: SparkSession, folder: str) -> Models:
     """The model of every strategy that has one. Fails if a strategy was not saved at all."""
+    fitted = _fitted_strategies(spark, folder)
+    loaders = (partial(RandomForestClassificationModel.load, f"{folder}/{name}") for name in fitted)
+    return dict(zip(fitted, run_concurrently(spark, loaders), strict=True))
+
+
+def load_as_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved models in the layout of the `forest_nodes` table, read from their own files."""
+    saved = [
+        spark.read.schema(SAVED_NODE_SCHEMA)
+        .parquet(f"{folder}/{strategy}/data")
+        .select(F.lit(strategy).alias("strategy"), F.col("treeID").alias("tree_no"), "nodeData.*")
+        for strategy in _fitted_strategies(spark, folder)
+    ]
+    if not saved:
+        return empty_input(spark, "forest_nodes")
+    is_split, counts = F.col("leftChild") >= 0, F.col("impurityStats")
+    rows = sum(counts[place] for place in range(len(LEAF_SHARES)))
+    nodes = union_all(saved).select(
+        *("strategy", "tree_no", "id"),
+        F.when(is_split, F.get(F.lit(list(FEATURES)), "split.featureIndex")).alias("feature"),
+        F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        *(
+            F.when(~is_split, F.try_divide(counts[place], rows)).alias(share)
+            for place, share in enumerate(LEAF_SHARES)
+        ),
+    )
+
+    def number_nodes(tree: pd.DataFrame) -> pd.DataFrame:
+        # MLlib numbers nodes depth first. After a split comes its left child. After a leaf comes
+        # the right sibling of the nearest left child above it: one more, without trailing 0 bits.
+        def following(number: int, splits: bool) -> int:
+            return 2 * number if splits else (number + 1) // ((number + 1) & -(number + 1))
+
+        tree = tree.sort_values("id").drop(columns="id")
+        numbers = accumulate(tree.feature.notna().iloc[:-1], following, initial=1)
+        return tree.assign(node_no=list(numbers))
+
+    return nodes.groupBy("strategy", "tree_no").applyInPandas(number_nodes, SCHEMAS["forest_nodes"])
+
+
+def _fitted_strategies(spark: SparkSession, folder: str) -> list[str]:
     cards = {strategy: read_card(spark, folder, strategy) for strategy in STRATEGIES}
     if missing := [strategy for strategy, card in cards.items() if card is None]:
         raise MissingModelError(f"No saved model for {', '.join(missing)} in {folder}")
-    fitted = [strategy for strategy, card in cards.items() if card["fitted"]]
-    loaders = (partial(PipelineModel.load, f"{folder}/{strategy}") for strategy in fitted)
-    return dict(zip(fitted, run_concurrently(spark, loaders), strict=True))
+    if any(card["layout"] != LAYOUT for card in cards.values()):
+        raise ValueError(f"The models in {folder} were fitted with other features or classes")
+    return [strategy for strategy, card in cards.items() if card["fitted"]]
 
 
 def save_symbol_forests(nodes: DataFrame, path: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from strikewise.domain import EXAMPLE_KEY, FEATURES
+from strikewise.domain import EXAMPLE_KEY, FEATURES, LEAF_SHARES, PROBABILITIES
 from strikewise.learning import experiments, forests, tuning
 from strikewise.learning.arrays import NO_TEST, Sample, descend
 from strikewise.learning.batches import TASK_ROWS, ForestBatch
-from strikewise.learning.node_tables import LEAF_SHARES, forest_health, score_with_nodes
+from strikewise.learning.node_tables import forest_health, score_with_nodes
 from strikewise.learning.settings import (
     SMALL_FOREST,
     STANDARD_FOREST,
@@ -23,7 +23,7 @@ from strikewise.learning.settings import (
 )
 from strikewise.operators.features import assemble_features
 from strikewise.runtime import materialize
-from strikewise.sources.model_store import MissingModelError, load_models, save_models
+from strikewise.sources.model_store import LAYOUT, MissingModelError, load_models, save_models
 from strikewise.sources.tables import SCHEMAS
 from tests.markets import node
 from tests.support import assert_same_rows, by_key, frame, rows_of, values_of
@@ -58,7 +58,7 @@ def held_out_accuracy(scored) -> float:
 
 def predictions(examples, fitted) -> list[dict]:
     scored = forests.predict_bucket(examples, fitted)
-    return rows_of(scored.select(*EXAMPLE_KEY, *forests.PROBABILITIES, "prediction"))
+    return rows_of(scored.select(*EXAMPLE_KEY, *PROBABILITIES, "prediction"))
 
 
 def test_each_strategy_learns_its_own_rule(spark, planted, models):
@@ -80,7 +80,7 @@ def test_one_example_is_enough_and_incomplete_ones_are_not_scored(planted):
     fitted = forests.fit_on_train(lone.withColumn("label", F.lit(-1)), SMALL_FOREST)
     with_gaps = planted.withColumn("m1", F.expr("if(split = 'test', NULL, m1)"))
     scored = forests.predict_bucket(with_gaps, fitted).where("prediction IS NOT NULL")
-    outcomes = scored.select("strategy", "split", *forests.PROBABILITIES, "prediction").distinct()
+    outcomes = scored.select("strategy", "split", *PROBABILITIES, "prediction").distinct()
     assert outcomes.collect() == [("long_call", "train", 1.0, 0.0, 0.0, -1)]
 
 
@@ -96,12 +96,20 @@ def test_saved_models_predict_the_same_and_replace_earlier_ones(spark, planted,
     assert_same_rows(predictions(planted, loaded), predictions(planted, models))
 
 
+def test_models_fitted_with_another_feature_order_are_refused(spark, tmp_path, monkeypatch):
+    save_models(spark, {}, str(tmp_path))
+    monkeypatch.setitem(LAYOUT, "features", sorted(FEATURES))
+    with pytest.raises(ValueError, match="other features"):
+        load_models(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_every_split_of_a_subtree_is_the_best_by_exhaustive_search(seed):
     generator = np.random.default_rng(seed)
     features = generator.integers(-3, 4, (80, 4)).astype(float)
-    classes, weights = generator.integers(3, size=80), generator.poisson(1, 80)
-    numbers, tree = Sample(features, classes, features_per_split=4).grow(weights, 5, 4, generator)
+    classes, draws = generator.integers(3, size=80), generator.poisson(1, (5, 80))
+    owners, numbers, tree = Sample(features, classes, 4).grow(draws, 5, 4, generator)
+    root, weights = seed, draws[seed]
 
     def purity(rows):
         counts = np.bincount(classes[rows], weights[rows], 3)
@@ -111,19 +119,19 @@ def test_every_split_of_a_subtree_is_the_best_by_exhaustive_search(seed):
         counts = np.bincount(classes[rows], weights[rows], 3)
         cuts = [column <= value for column in features.T for value in column[rows]]
         best = max(purity(rows & left) + purity(rows & ~left) for left in cuts)
-        assert numbers[place] == number
+        assert (owners[place], numbers[place]) == (root, number)
         assert tree.votes[place] == pytest.approx(counts / counts.sum())
         if tree.feature[place] == NO_TEST:
             assert levels_left == 0 or best == pytest.approx(purity(rows))
             walkers = np.flatnonzero(rows)
-            assert set(descend(tree, features, walkers, np.zeros_like(walkers), 9)) == {place}
+            assert set(descend(tree, features, walkers, np.full_like(walkers, root), 9)) == {place}
             return
         left = features[:, tree.feature[place]] <= tree.threshold[place]
         assert levels_left > 0 and purity(rows & left) + purity(rows & ~left) == pytest.approx(best)
         check(tree.children[place, 0], 2 * number, rows & left, levels_left - 1)
         check(tree.children[place, 1], 2 * number + 1, rows & ~left, levels_left - 1)
 
-    check(0, 5, weights > 0, 4)
+    check(root, 5, weights > 0, 4)
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 150], ids=["in tasks", "with crowns"])
@@ -142,9 +150,9 @@ def test_a_batch_learns_the_rule_and_its_votes_are_those_of_its_nodes(planted, t
     assert held_out_accuracy(score_with_nodes(examples, nodes)) > 0.9
 
     first_five = score_with_nodes(examples.where("held_out"), nodes.where("tree_no < 5"))
-    means = ((F.sum(s) / 5).alias(p) for s, p in zip(LEAF_SHARES, forests.PROBABILITIES, strict=True))
+    means = ((F.sum(s) / 5).alias(p) for s, p in zip(LEAF_SHARES, PROBABILITIES, strict=True))
     voted = votes.where("depth = 7 AND tree_end <= 5").groupBy("row_no").agg(*means)
-    assert_same_rows(rows_of(voted), rows_of(first_five.select("row_no", *forests.PROBABILITIES)))
+    assert_same_rows(rows_of(voted), rows_of(first_five.select("row_no", *PROBABILITIES)))
     cast = votes.groupBy("row_no", "depth").agg(F.round(F.sum(F.expr(" + ".join(LEAF_SHARES))), 6))
     assert {row[2] for row in cast.collect()} == {12}
 
@@ -173,14 +181,14 @@ def test_cross_validation_agrees_with_mllib_and_prefers_the_better_forest(plante
     folds = tuning.stratified_folds(planted.where("strategy = 'long_call'"))
     folded = planted.join(folds.select(*EXAMPLE_KEY, "fold"), list(EXAMPLE_KEY))
     by_mllib = CrossValidator(
-        estimator=forests.forest_pipeline(ForestSettings(30, 6)),
+        estimator=forests.random_forest(ForestSettings(30, 6)),
         estimatorParamMaps=[{}],
         evaluator=MulticlassClassificationEvaluator(
             labelCol="class", predictionCol="predicted_class", metricName="accuracy"
         ),
         numFolds=5,
         foldCol="fold",
-    ).fit(materialize(folded.withColumn("class", F.col("label") + 1.0)))
+    ).fit(materialize(forests.labelled_vectors(folded, "fold")))
     assert points[30, 6]["mean_accuracy"] == pytest.approx(by_mllib.avgMetrics[0], abs=0.02)
 
 
