@@ -41,6 +41,10 @@ BIN_BITS = 7
 # How likely a row is to be drawn at most 0, 1, 2, ... times into a large bootstrap sample.
 POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(10)))
 
+SHARE_SCHEMA = ", ".join(f"{share} double" for share in LEAF_SHARES)
+NODE_SCHEMA = f"tree_no long, node_no long, feature_no long, threshold double, {SHARE_SCHEMA}"
+VOTE_SCHEMA = f"row_no long, tree_end int, depth long, {SHARE_SCHEMA}"
+
 
 class ForestBatch:
     """One forest for each value of `model_key` among the examples.
@@ -108,10 +112,8 @@ class ForestBatch:
                 nodes = nodes.append_column(name, pa.repeat(rows[name][0], len(nodes)))
             return nodes
 
-        schema = ["tree_no long", "node_no long", "feature_no long", "threshold double"]
-        schema += [f"{share} double" for share in LEAF_SHARES]
-        schema += [f"{name} string" for name in model_key]
-        parts = [self._tasks.applyInArrow(list_nodes, ", ".join(schema)), self._crowns]
+        schema = ", ".join([NODE_SCHEMA, *(f"{name} string" for name in model_key)])
+        parts = [self._tasks.applyInArrow(list_nodes, schema), self._crowns]
         is_leaf = F.isnull("feature_no")
         return union_all(part for part in parts if part is not None).select(
             *self._node_key,
@@ -148,8 +150,7 @@ class ForestBatch:
                 }
             )
 
-        schema = ["row_no long", "tree_end int", "depth long", *(f"{s} double" for s in LEAF_SHARES)]
-        votes = self._tasks.applyInArrow(vote, ", ".join(schema))
+        votes = self._tasks.applyInArrow(vote, VOTE_SCHEMA)
         if self._crowns is None:
             return votes
         # Where a cut falls inside a crown, the walk's ancestor at that depth votes instead.

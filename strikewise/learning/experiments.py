@@ -1,4 +1,4 @@
-"""Other ways to train than once on all underlyings pooled: per underlying, and quarter by quarter."""
+"""Alternatives to one pooled fit: a model per underlying, and a new model every quarter."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,7 +10,7 @@ from strikewise.domain import BUCKET_CODES, STRATEGIES
 from strikewise.functions.options import each_of, is_test, is_train, whole_days
 from strikewise.learning.batches import TASK_ROWS, ForestBatch
 from strikewise.learning.forests import fit_models, predict_bucket
-from strikewise.learning.node_tables import score_with_nodes
+from strikewise.learning.node_tables import StoredForests
 from strikewise.learning.settings import ForestSettings
 from strikewise.operators.backtest import backtest
 from strikewise.operators.features import assemble_features, is_complete
@@ -32,7 +32,7 @@ def backtest_symbol_forests(examples: DataFrame, nodes: DataFrame) -> DataFrame:
     is_fitted = is_train() & F.isnotnull("prediction")
     label_counts = (F.count_if(is_fitted & (F.col("label") == c)) for c in BUCKET_CODES.values())
     majority_share = F.try_divide(F.greatest(*label_counts), F.count_if(is_fitted))
-    scored = score_with_nodes(examples, nodes, SYMBOL_MODEL_KEY)
+    scored = StoredForests(nodes, SYMBOL_MODEL_KEY).predict(examples)
     results = backtest(scored, majority_share.alias("majority_share"), by=SYMBOL_MODEL_KEY)
     return results.where(F.col("train_rows") > 0)
 
@@ -47,7 +47,7 @@ def quarters_after(day: date, count: int) -> tuple[date, ...]:
 def walk_forward(
     examples: DataFrame, quarters: Sequence[date], settings: ForestSettings
 ) -> DataFrame:
-    """Backtest each quarter with forests fitted on the examples that had expired before it began."""
+    """Backtest each quarter with forests fitted on the examples that had expired before it."""
     start, quote_date = F.col("quarter_start"), F.col("quote_date")
     has_expired = whole_days(F.col("dte")) < F.datediff(start, quote_date)
     role = F.when(has_expired, "train").when(F.trunc(quote_date, "quarter") == start, "test")

@@ -5,13 +5,13 @@ to 2n + 1 otherwise. A node without a feature is a leaf and votes with its three
 walk that meets a missing or unusable node casts no vote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.domain import FEATURES, LEAF_SHARES, PROBABILITIES
@@ -24,6 +24,40 @@ from strikewise.runtime import fits_broadcast, join_lookup, materialize
 
 # Node numbers double at each level, so a 64-bit number has room for this many splits.
 MOST_SPLITS = 62
+NODE_KEY = ["model", "tree_no", "node_no"]
+
+
+class StoredForests:
+    """The forests of a node table, one for each value of `model_key`, ready to predict.
+
+    Forests small enough to broadcast are applied where the rows are, in Arrow batches. Larger ones
+    stay a table, and are walked with one join per level.
+    """
+
+    def __init__(self, nodes: DataFrame, model_key: Sequence[str] = ("strategy",)):
+        self._model_key = model_key
+        self._nodes = _usable_nodes(nodes, model_key)
+        self._tally = _broadcast_tally(self._nodes) if fits_broadcast(self._nodes) else None
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `votes`, the three mean class shares and the `prediction` of each row's own forest.
+
+        A row that is incomplete or gets no vote has `votes` 0 and nulls.
+        """
+        model = F.when(is_complete(), F.concat_ws("/", *self._model_key))
+        inputs = rows.withColumns({"model": model, "features": feature_array()})
+        if self._tally is None:
+            tallied = _tally_by_joins(inputs, self._nodes)
+        else:
+            tallied = inputs.withColumn("tally", self._tally("model", "features"))
+        votes, *sums = (F.col("tally")[place] for place in range(1 + len(LEAF_SHARES)))
+        shares = [F.try_divide(total, votes) for total in sums]
+        return tallied.select(
+            *rows.columns,
+            F.coalesce(votes.cast("int"), F.lit(0)).alias("votes"),
+            *(share.alias(name) for name, share in zip(PROBABILITIES, shares, strict=True)),
+            likeliest_bucket(*shares).alias("prediction"),
+        )
 
 
 def _usable_nodes(nodes: DataFrame, model_key: Sequence[str]) -> DataFrame:
@@ -41,65 +75,25 @@ def _usable_nodes(nodes: DataFrame, model_key: Sequence[str]) -> DataFrame:
     )
 
 
-def score_with_nodes(
-    rows: DataFrame, nodes: DataFrame, model_key: Sequence[str] = ("strategy",)
-) -> DataFrame:
-    """Add `votes`, the three mean class shares and the `prediction` of each row's own forest.
-
-    A row that is incomplete or gets no vote has `votes` 0 and nulls. Forests small enough to
-    broadcast are applied where the rows are; larger ones are walked with one join per level.
-    """
-    usable = _usable_nodes(nodes, model_key)
-    model = F.when(is_complete(), F.concat_ws("/", *model_key))
-    inputs = rows.withColumns({"model": model, "features": feature_array()})
-    walk = _tally_in_place if fits_broadcast(usable) else _tally_by_joins
-    votes = F.col("tally")[0]
-    shares = {name: F.try_divide(F.col("tally")[i], votes) for i, name in enumerate(PROBABILITIES, 1)}
-    return walk(inputs, usable).select(
-        *rows.columns,
-        F.coalesce(votes.cast("int"), F.lit(0)).alias("votes"),
-        *(share.alias(name) for name, share in shares.items()),
-        likeliest_bucket(*shares.values()).alias("prediction"),
-    )
-
-
-def _link(nodes: pd.DataFrame) -> Trees:
-    """Arrays for a node table. An extra last node, which casts no vote, stands for missing ones."""
-    known = pd.MultiIndex.from_frame(nodes[["model", "tree_no", "node_no"]])
-    is_leaf, dead_end = nodes.feature_no.isna().to_numpy(), len(nodes)
-    children = np.full((dead_end + 1, 2), dead_end)
-    for side in (0, 1):
-        wanted = pd.MultiIndex.from_arrays([nodes.model, nodes.tree_no, 2 * nodes.node_no + side])
-        found = known.get_indexer(wanted) % (dead_end + 1)
-        children[:dead_end, side] = np.where(is_leaf, np.arange(dead_end), found)
-    votes = np.column_stack([is_leaf, nodes[list(LEAF_SHARES)].to_numpy(float)])
-    return Trees(
-        feature=np.append(nodes.feature_no.fillna(NO_TEST).to_numpy(int), NO_TEST),
-        threshold=np.append(nodes.threshold.to_numpy(float), 0.0),
-        children=children,
-        votes=np.vstack([votes, np.zeros(1 + len(LEAF_SHARES))]),
-    )
-
-
-def _tally_in_place(rows: DataFrame, usable: DataFrame) -> DataFrame:
-    """Add `tally`, the number of votes and their three sums, without shuffling the rows."""
-    nodes = usable.toArrow().to_pandas().sort_values(["model", "tree_no"], ignore_index=True)
+def _broadcast_tally(usable: DataFrame) -> Callable[[str, str], Column]:
+    """A function of a row's model and features: its number of votes, and their three sums."""
+    nodes = usable.toArrow().to_pandas().sort_values(NODE_KEY, ignore_index=True)
     roots = nodes[nodes.node_no == 1]
     trees_per_model = pa.array(roots.model, pa.string()).value_counts()
     # Only plain arrays are broadcast, which executors can load without this package.
-    forests = rows.sparkSession.sparkContext.broadcast(
+    forests = usable.sparkSession.sparkContext.broadcast(
         (trees_per_model, roots.index.to_numpy(), tuple(_link(nodes)))
     )
 
     @F.arrow_udf("array<double>")
     def tally(models: pa.Array, features: pa.Array) -> pa.Array:
         sizes, all_roots, arrays = forests.value
-        trees = Trees(*arrays)
+        trees, matrix = Trees(*arrays), as_matrix(features)
         # Rows without a forest are given one more model, which has no trees.
         tree_counts = np.append(sizes.field("counts"), 0)
         found = pc.index_in(models, sizes.field("values")).fill_null(len(sizes)).to_numpy()
         first_root, tree_count = (tree_counts.cumsum() - tree_counts)[found], tree_counts[found]
-        matrix, sums = as_matrix(features), np.zeros((len(models), trees.votes.shape[1]))
+        sums = np.zeros((len(models), trees.votes.shape[1]))
         for tree in range(tree_count.max()):
             walkers = np.flatnonzero(tree_count > tree)
             start = all_roots[first_root[walkers] + tree]
@@ -107,41 +101,58 @@ def _tally_in_place(rows: DataFrame, usable: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
 
     # The mark keeps Spark from copying the call into a later filter and scoring every row twice.
-    return rows.withColumn("tally", tally.asNondeterministic()("model", "features"))
+    return tally.asNondeterministic()
 
 
-def step_down(walks: DataFrame, splits: DataFrame, node_key: Sequence[str]) -> DataFrame:
-    """Move each walk that stands on one of `splits` to the child that its `features` select."""
-    tests = splits.select(*node_key, "feature_no", "threshold")
-    goes_right = (F.get("features", "feature_no") > F.col("threshold")).cast("long")
-    node_no = F.col("node_no")
-    moved = F.when(F.isnull("feature_no"), node_no).otherwise(2 * node_no + goes_right)
-    return join_lookup(walks, tests, node_key).withColumn("node_no", moved).select(walks.columns)
+def _link(nodes: pd.DataFrame) -> Trees:
+    """Arrays for a node table. An extra last node, which casts no vote, stands for missing ones."""
+    known = pd.MultiIndex.from_frame(nodes[NODE_KEY])
+    is_leaf, dead_end = nodes.feature_no.isna().to_numpy(), len(nodes)
+    children = np.full((dead_end + 1, 2), dead_end)
+    for side in (0, 1):
+        wanted = pd.MultiIndex.from_arrays([nodes.model, nodes.tree_no, 2 * nodes.node_no + side])
+        found = known.get_indexer(wanted)
+        children[:dead_end, side] = np.select([is_leaf, found < 0], [nodes.index, dead_end], found)
+    votes = np.column_stack([is_leaf, nodes[list(LEAF_SHARES)].to_numpy(float)])
+    return Trees(
+        feature=np.append(nodes.feature_no.fillna(NO_TEST).to_numpy(int), NO_TEST),
+        threshold=np.append(nodes.threshold.to_numpy(float), 0.0),
+        children=children,
+        votes=np.vstack([votes, np.zeros(1 + len(LEAF_SHARES))]),
+    )
 
 
 def _tally_by_joins(rows: DataFrame, usable: DataFrame) -> DataFrame:
-    """Add `tally` for forests of any size.
+    """Add `tally`, the number of votes and their three sums, for forests of any size.
 
     Each level is a lookup of its own. The top levels, where most rows share a node, are small and
     get broadcast; a level too large for that has enough nodes to spread the rows evenly.
     """
-    node_key = ("model", "tree_no", "node_no")
     numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    nodes = usable.withColumn("level", F.length(F.bin("node_no")))
+    nodes = materialize(usable.withColumn("level", F.length(F.bin("node_no"))))
     splits, leaves = nodes.where(F.isnotnull("feature_no")), nodes.where(F.isnull("feature_no"))
-    roots = nodes.where(F.col("node_no") == 1).select(*node_key)
+    roots = nodes.where(F.col("node_no") == 1).select(NODE_KEY)
 
     walks = join_lookup(numbered.select("row_no", "model", "features"), roots, ["model"], "inner")
     for level in range(1, 1 + (splits.agg(F.max("level")).first()[0] or 0)):
-        walks = step_down(walks, splits.where(F.col("level") == level), node_key)
+        walks = step_down(walks, splits.where(F.col("level") == level), NODE_KEY)
     tallies = (
-        join_lookup(walks, leaves.select(*node_key, *LEAF_SHARES), node_key, "inner")
+        join_lookup(walks, leaves.select(*NODE_KEY, *LEAF_SHARES), NODE_KEY, "inner")
         .groupBy("row_no")
         .agg(F.array(F.count("*"), *map(F.sum, LEAF_SHARES)).alias("tally"))
     )
     return numbered.join(tallies, "row_no", "left")
 
 
+def step_down(walks: DataFrame, splits: DataFrame, node_key: Sequence[str]) -> DataFrame:
+    """Move each walk that stands on one of `splits` to the child that its `features` select."""
+    tests = splits.select(*node_key, "feature_no", "threshold")
+    goes_right = (F.get("features", "feature_no") > F.col("threshold")).cast("long")
+    node_no = F.col("node_no")
+    moved = F.when(F.isnull("feature_no"), node_no).otherwise(2 * node_no + goes_right)
+    return join_lookup(walks, tests, node_key).withColumn("node_no", moved).select(walks.columns)
+
+
 def forest_health(nodes: DataFrame) -> DataFrame:
     """Per strategy: its stored `trees` and `nodes`, and the `broken_trees` that can lose a vote.
 
@@ -150,11 +161,14 @@ def forest_health(nodes: DataFrame) -> DataFrame:
     tree_key = ["model", "tree_no"]
     usable = _usable_nodes(nodes, ["strategy"])
     trees = nodes.groupBy(F.col("strategy").alias("model"), "tree_no").count()
-    children = F.explode(F.array(2 * F.col("node_no"), 2 * F.col("node_no") + 1)).alias("node_no")
-    needed = usable.where(F.isnotnull("feature_no")).select(*tree_key, children)
-    needed = needed.union(trees.select(*tree_key, F.lit(1)))
-    gaps = needed.join(usable, [*tree_key, "node_no"], "anti").groupBy(tree_key).agg(
-        F.count("*").alias("gaps")
+    child = F.explode(F.array(2 * F.col("node_no"), 2 * F.col("node_no") + 1)).alias("node_no")
+    gaps = (
+        usable.where(F.isnotnull("feature_no"))
+        .select(*tree_key, child)
+        .unionByName(trees.select(*tree_key, F.lit(1).alias("node_no")))
+        .join(usable, NODE_KEY, "anti")
+        .groupBy(tree_key)
+        .agg(F.count("*").alias("gaps"))
     )
     return for_every_strategy(
         trees.join(gaps, tree_key, "left")

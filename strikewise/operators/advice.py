@@ -58,7 +58,7 @@ def _pick_column(position: str, view: str) -> str:
 
 
 def _predict_views(slices: DataFrame, predict: Predictor) -> DataFrame:
-    """Per slice, the bucket picked for each position and view: `long_high`, `long_low` and so on."""
+    """Per slice, the bucket picked for each position and view, in columns such as `long_high`."""
     cases = (
         slices.select(*dict.fromkeys(SLICE_KEY + FEATURES))
         .withColumn("position", each_of(POSITIONS))
@@ -102,9 +102,10 @@ def choose_trade(coded: DataFrame) -> DataFrame:
     is null unless `status` stays `ok`.
     """
     long_call, short_call, long_put, short_put = (F.col(f"{name}_code") for name in STRATEGIES)
+    can_spread = long_call < short_call
     by_outlook = {
         "Large positive": "long_call",
-        "Slight positive": choose(long_call < short_call, {True: "bull_spread", False: "short_put"}),
+        "Slight positive": F.when(can_spread, "bull_spread").when(~can_spread, "short_put"),
         "Slight negative": "short_call",
         "Large negative": "long_put",
     }

@@ -80,7 +80,7 @@ def chosen_buckets(scored: DataFrame) -> DataFrame:
 
 
 def backtest_settled_only(scored: DataFrame) -> DataFrame:
-    """The backtest on slices whose legs all settled, and the `unsettled_slices` left out of test."""
+    """The backtest on slices whose legs all settled, and the test's `unsettled_slices`."""
     unsettled = F.col("open_legs") > 0
     # A slice in neither split takes no part in any of the backtest's figures.
     set_aside = scored.withColumns(

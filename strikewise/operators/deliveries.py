@@ -9,6 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strikewise.domain import EXAMPLE_KEY
+from strikewise.functions.options import each_of
+from strikewise.operators.legs import profit_labels
+from strikewise.operators.slices import best_bucket, outcome_measures, slice_totals
+from strikewise.runtime import join_lookup
+
 # A row of the first load has no `received_at`, which ranks it below every delivered row.
 ORIGIN = ("received_at", "file_id", "line_no")
 
@@ -51,3 +57,31 @@ def with_action(merged: DataFrame) -> DataFrame:
         .otherwise("inserted")
     )
     return merged.withColumn("action", action).drop(*ORIGIN, "in_first_load")
+
+
+def relabel(legs: DataFrame, new_closes: DataFrame) -> DataFrame:
+    """Each example's `old` and `new` label and best win rate, and whether new closes `changed` it.
+
+    Both versions come from one scan of the settled legs. Those that the chain settled keep their
+    price, since it outranks any close.
+    """
+    closes = new_closes.select("symbol", F.col("price_date").alias("expire_date"), "close_price")
+    version, versions = F.col("version"), ("old", "new")
+    keeps_price = (version == "old") | (F.col("settle_source") == "chain")
+    price = F.when(keeps_price, F.col("settle_price")).otherwise(F.col("close_price"))
+    both = (
+        join_lookup(legs, closes, ["symbol", "expire_date"])
+        .withColumn("version", each_of(versions))
+        .withColumn("settle_price", price)
+    )
+    side_by_side = (
+        F.max(F.when(version == name, F.col(column))).alias(f"{name}_{figure}")
+        for figure, column in {"label": "label", "win_rate": "best_rate"}.items()
+        for name in versions
+    )
+    return (
+        best_bucket(slice_totals(profit_labels(both), *outcome_measures(), by=["version"]))
+        .groupBy(*EXAMPLE_KEY)
+        .agg(*side_by_side)
+        .withColumn("changed", F.expr("old_label != new_label OR old_win_rate != new_win_rate"))
+    )

@@ -59,9 +59,10 @@ def lookup_problems(quotes: DataFrame, prices: DataFrame, macro: DataFrame) -> D
         return table.select(F.inline(F.array(*lookups)), F.lit(is_quote).alias("is_quote"))
 
     own, shared = F.col("symbol"), F.lit("")
+    looked_up = key("prices", own, "expire_date"), key("macro", shared, "quote_date")
     mentions = union_all(
         [
-            keys(quotes, True, key("prices", own, "expire_date"), key("macro", shared, "quote_date")),
+            keys(quotes, True, *looked_up),
             keys(prices, False, key("prices", own, "price_date")),
             keys(macro, False, key("macro", shared, "macro_date")),
         ]

@@ -54,7 +54,7 @@ def payoff_quantiles(legs: DataFrame, percentiles: Sequence[int] = PAYOFF_PERCEN
 
 
 def contract_counts(legs: DataFrame) -> DataFrame:
-    """The legs and estimated distinct `contracts` of each side and bucket, by month and in `ALL`."""
+    """The legs and estimated distinct `contracts` per side and bucket, by month and in `ALL`."""
     bucket = ("side", "moneyness")
     monthly = (
         legs.dropna(subset=["quote_date", *CONTRACT_KEY])

@@ -7,12 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, Rules
-from strikewise.operators.deliveries import as_delivery, as_first_load, most_recent, with_action
-from strikewise.operators.legs import labelled_legs
+from strikewise.domain import DEFAULT_RULES, Rules
+from strikewise.operators.deliveries import (
+    as_delivery,
+    as_first_load,
+    most_recent,
+    relabel,
+    with_action,
+)
 from strikewise.operators.market import PRICE_KEY, daily_closes
 from strikewise.operators.quotes import QUOTE_FIELDS, type_chain
-from strikewise.operators.slices import best_bucket, outcome_measures, slice_totals
 from strikewise.plans import inputs
 from strikewise.runtime import materialize, output_folder, run_concurrently
 from strikewise.sources import vendor
@@ -96,28 +100,10 @@ def relabel_after_new_prices(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show each example's label and best win rate before and after the delivered closes."""
-    quotes, old_prices = inputs.quotes(spark, data_dir, rules), inputs.prices(spark, data_dir)
-    new_prices = most_recent(
-        as_first_load(daily_closes(old_prices), PRICE_COLUMNS),
-        _delivered(spark, data_dir, vendor.PRICES, PRICE_COLUMNS).dropna(subset=PRICE_COLUMNS),
-        PRICE_KEY,
-    )
-
-    def labels(version: str, prices: DataFrame) -> DataFrame:
-        slices = slice_totals(labelled_legs(quotes, prices, rules), *outcome_measures())
-        return best_bucket(slices).select(
-            *EXAMPLE_KEY,
-            F.col("label").alias(f"{version}_label"),
-            F.col("best_rate").alias(f"{version}_win_rate"),
-        )
-
-    old, new = run_concurrently(
-        spark, [partial(labels, "old", old_prices), partial(labels, "new", new_prices)]
-    )
-    changed = F.expr("old_label != new_label OR old_win_rate != new_win_rate").alias("changed")
-    return old.join(new, list(EXAMPLE_KEY)).select(
-        *EXAMPLE_KEY, "old_label", "new_label", "old_win_rate", "new_win_rate", changed
-    )
+    stored = as_first_load(daily_closes(inputs.prices(spark, data_dir)), PRICE_COLUMNS)
+    delivered = _delivered(spark, data_dir, vendor.PRICES, PRICE_COLUMNS)
+    new_closes = most_recent(stored, delivered.dropna(subset=PRICE_COLUMNS), PRICE_KEY)
+    return relabel(inputs.legs_with_outcomes(spark, data_dir, rules), new_closes)
 
 
 def _load_feed(

@@ -37,14 +37,13 @@ def score_stored_models(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Predict every example's best bucket with the stored forests, and log any that are broken."""
-    predict = inputs.checked_forests(spark, data_dir)
-    scored = predict(inputs.examples(spark, data_dir, rules)).where(F.col("votes") > 0)
+    scored = _scored(spark, data_dir, rules).where(F.col("votes") > 0)
     return scored.select(*EXAMPLE_KEY, "split", "label", "votes", *PROBABILITIES, "prediction")
 
 
 def chosen_buckets(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Look up the realised win rate of every bucket that was predicted in the test period."""
-    return backtest.chosen_buckets(_scored(spark, data_dir, rules))
+    return backtest.chosen_buckets(_scored(spark, data_dir, rules, test_only=True))
 
 
 def backtest_stored_models(
@@ -67,7 +66,7 @@ def backtest_breakdown(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show where each stored forest beats random choice: by underlying, month and tenor."""
-    return backtest.backtest_breakdown(_scored(spark, data_dir, rules)).select(
+    return backtest.backtest_breakdown(_scored(spark, data_dir, rules, test_only=True)).select(
         *("strategy", "dimension", "segment"),
         *("test_slices", F.col("test_rows").alias("scored_slices"), "chosen_slices"),
         *("test_accuracy", "p_random", "p_model"),
@@ -121,6 +120,6 @@ def scorecard_text(spark: SparkSession, data_dir: str, log_path: str | None = No
     return scorecard.format_scorecard(run_scorecard(spark, data_dir, log_path))
 
 
-def _scored(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    predict = inputs.stored_forests(spark, data_dir)
-    return predict(inputs.examples(spark, data_dir, rules))
+def _scored(spark: SparkSession, data_dir: str, rules: Rules, test_only: bool = False) -> DataFrame:
+    examples, predict = inputs.beside_forests(inputs.examples, spark, data_dir, rules)
+    return predict(examples.where(is_test()) if test_only else examples)

@@ -79,7 +79,7 @@ def best_bucket(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 def binarize_iv_share(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Split slices by date and flag the volatile ones, by a threshold that only train slices set."""
+    """Split slices by date and flag the volatile ones, by a threshold taken from train only."""
     legs = features.flagged_legs(inputs.quotes(spark, data_dir, rules), rules=rules)
     shares = materialize(slices.slice_totals(legs, slices.iv_share()))
     flagged = history.binarize_iv_share(history.time_split(shares, rules))

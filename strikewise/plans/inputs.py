@@ -1,17 +1,19 @@
 """The starting points that several jobs share, read from a data folder."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strikewise.domain import Rules
-from strikewise.learning.node_tables import forest_health, score_with_nodes
+from strikewise.learning.node_tables import StoredForests, forest_health
 from strikewise.operators.advice import Predictor
 from strikewise.operators.features import build_examples, feature_slices
 from strikewise.operators.legs import labelled_legs, traded_legs
 from strikewise.operators.quotes import clean_quotes
 from strikewise.operators.slices import outcome_measures, slice_totals
+from strikewise.runtime import run_concurrently
 from strikewise.sources.tables import read_input
 
 logger = logging.getLogger(__name__)
@@ -60,16 +62,24 @@ def examples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 
 
 def stored_forests(spark: SparkSession, data_dir: str, path: str | None = None) -> Predictor:
-    """A predictor that applies the forests in `forest_nodes`, or in a node table at `path`."""
-    return partial(score_with_nodes, nodes=read_input(spark, data_dir, "forest_nodes", path))
-
-
-def checked_forests(spark: SparkSession, data_dir: str, path: str | None = None) -> Predictor:
-    """`stored_forests`, after logging a warning for each forest that is missing or damaged."""
-    for forest in forest_health(read_input(spark, data_dir, "forest_nodes", path)).collect():
-        if forest.trees == 0:
-            logger.warning("No stored forest for %s", forest.strategy)
-        elif forest.broken_trees > 0:
-            counts = (forest.broken_trees, forest.trees)
-            logger.warning("%d of %d stored trees for %s are broken", *counts, forest.strategy)
-    return stored_forests(spark, data_dir, path)
+    """Load the forests in `forest_nodes`, or at `path`, and warn of any missing or damaged one."""
+    nodes = read_input(spark, data_dir, "forest_nodes", path)
+    for strategy, trees, _, broken_trees in forest_health(nodes).collect():
+        if trees == 0:
+            logger.warning("No stored forest for %s", strategy)
+        elif broken_trees > 0:
+            logger.warning("%d of %d stored trees for %s are broken", broken_trees, trees, strategy)
+    return StoredForests(nodes).predict
+
+
+def beside_forests(
+    build: Callable[[SparkSession, str, Rules], DataFrame],
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules,
+    forests_path: str | None = None,
+) -> tuple[DataFrame, Predictor]:
+    """The rows that `build` makes, and the `stored_forests`, which are loaded in the meantime."""
+    load = partial(stored_forests, spark, data_dir, forests_path)
+    rows, predict = run_concurrently(spark, [partial(build, spark, data_dir, rules), load])
+    return rows, predict

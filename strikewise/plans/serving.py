@@ -51,7 +51,7 @@ def nearest_dte(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 
 
 def request_vectors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show the model inputs behind each request: its slices' features, under the user's own view."""
+    """Show the model inputs behind each request: its slices' features, with the user's view."""
     slices = _serving_slices(spark, data_dir, rules)
     matched = join_lookup(_matches(spark, data_dir, slices, rules), slices, SLICE_KEY, "inner")
     viewed = advice.override_iv(matched.withColumn("stored_iv_flag", F.col("iv_flag")))
@@ -71,9 +71,7 @@ def recommend_from_stored_models(
     Requests and forests come from the data folder unless other paths are given. A request that
     cannot be answered gets a `status` that says why, and never fails the job.
     """
-    predict = inputs.checked_forests(spark, data_dir, forests_path)
-    asked = read_input(spark, data_dir, "requests", requests_path)
-    answered = advice.recommend(asked, _serving_slices(spark, data_dir, rules), predict, rules)
+    answered = _recommendations(spark, data_dir, rules, requests_path, forests_path)
     path = f"{output_folder(spark, out_dir)}/recommendations"
     return write_table(advice.as_answers(answered), path)
 
@@ -146,9 +144,9 @@ def daily_trade_sheet(
 
     It is partitioned by month and sorted by symbol and date, so a lookup reads very little of it.
     """
-    slices = inputs.slices_with_features(spark, data_dir, rules)
+    slices, predict = inputs.beside_forests(inputs.slices_with_features, spark, data_dir, rules)
     sheet = (
-        advice.trade_sheet(advice.advice_menu(slices, inputs.stored_forests(spark, data_dir)))
+        advice.trade_sheet(advice.advice_menu(slices, predict))
         .withColumn("month", month_text(F.col("quote_date")))
         .hint("rebalance", "month")
         .sortWithinPartitions("month", "symbol", "quote_date")
@@ -161,8 +159,8 @@ def iv_view_sensitivity(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show how often, and in which direction, the user's volatility view changes a model's pick."""
-    slices = inputs.slices_with_features(spark, data_dir, rules)
-    return advice.iv_view_sensitivity(slices, inputs.stored_forests(spark, data_dir))
+    slices, predict = inputs.beside_forests(inputs.slices_with_features, spark, data_dir, rules)
+    return advice.iv_view_sensitivity(slices, predict)
 
 
 def _serving_slices(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
@@ -182,6 +180,13 @@ def _matches(spark: SparkSession, data_dir: str, slices: DataFrame, rules: Rules
     return requests.nearest_dte(dated, slices)
 
 
-def _recommendations(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    asked, slices = read_input(spark, data_dir, "requests"), _serving_slices(spark, data_dir, rules)
-    return advice.recommend(asked, slices, inputs.stored_forests(spark, data_dir), rules)
+def _recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules,
+    requests_path: str | None = None,
+    forests_path: str | None = None,
+) -> DataFrame:
+    slices, predict = inputs.beside_forests(_serving_slices, spark, data_dir, rules, forests_path)
+    asked = read_input(spark, data_dir, "requests", requests_path)
+    return advice.recommend(asked, slices, predict, rules)

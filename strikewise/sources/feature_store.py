@@ -1,4 +1,4 @@
-"""A stored feature table that is kept up to date as new and late quotes arrive."""
+"""A stored feature table that is kept up to date as new and late quotes and prices arrive."""
 
 import uuid
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, Rules
 from strikewise.operators.features import FEATURE_TABLE_COLUMNS, build_examples
+from strikewise.operators.market import daily_closes, daily_indicators
 from strikewise.operators.quotes import clean_quotes
 from strikewise.runtime import as_lookup, materialize
 from strikewise.sources.feature_files import COLUMN_TYPES
@@ -18,11 +19,11 @@ SCHEMA = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in FEAT
 
 
 class FeatureStore:
-    """The feature table under `path`, with a ledger of the quotes that it reflects.
+    """The feature table under `path`, with a ledger of the inputs that it reflects.
 
     A new quote can change any row of its underlying, through the mean IV, a settlement or a filled
-    gap, but no row of another. So an update recomputes just the underlyings that have new quotes,
-    and writes just the rows that came out different.
+    gap, but no row of another. So an update recomputes just the underlyings whose inputs changed,
+    and writes just the rows that came out different. Quotes are taken never to be withdrawn.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
@@ -40,7 +41,7 @@ class FeatureStore:
         The ledger is written last, so an update that was stopped is simply done again.
         """
         self._table.recover()
-        received = materialize(_ledger_of(chain))
+        received = materialize(_ledger_of(chain, prices, macro))
         applied = read_table(self._spark, self._ledger_path, received.schema)
         stale = as_lookup(received.subtract(applied).select("symbol"))
         if stale.isEmpty():
@@ -52,13 +53,17 @@ class FeatureStore:
         write_table(received, self._ledger_path)
 
 
-def _ledger_of(chain: DataFrame) -> DataFrame:
-    """Per underlying, a fingerprint of its set of quotes, which any late arrival changes too."""
-    return chain.groupBy("symbol").agg(
+def _ledger_of(chain: DataFrame, prices: DataFrame, macro: DataFrame) -> DataFrame:
+    """Per underlying: how many quotes it has, and fingerprints of these and of its other inputs."""
+    quotes = chain.groupBy("symbol").agg(
         F.count("*").alias("quotes"),
         F.max("loaded_at").alias("loaded_through"),
-        F.bit_xor(F.xxhash64("quote_id")).alias("quote_ids_hash"),
+        F.bit_xor(F.xxhash64("quote_id")).alias("quotes_hash"),
     )
+    content_hash = F.bit_xor(F.xxhash64(F.struct("*").cast("string")))
+    closes = daily_closes(prices).groupBy("symbol").agg(content_hash.alias("closes_hash"))
+    indicators_hash = F.lit(daily_indicators(macro).agg(content_hash).first()[0]).cast("long")
+    return quotes.join(closes, "symbol", "left").withColumn("indicators_hash", indicators_hash)
 
 
 def _not_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """A Parquet table, partitioned by month, that changes can be merged into exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,70 +10,85 @@ from strikewise.functions.options import month_text
 from strikewise.runtime import materialize
 from strikewise.sources.storage import exists, read_marker, read_table, write_marker
 
-# Makes the new rows of some months from their stored rows and the changes to them.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
+# Session setting: into how many groups of symbols a new table divides each month. With more of
+# them, a correction for one underlying rewrites less. A table keeps the number that it began with.
+SYMBOL_SHARDS = "spark.strikewise.symbolShards"
 
-def months_of(rows: DataFrame, date_column: str) -> list[str]:
-    """The months in which rows fall, written YYYY-MM. The calendar bounds their number."""
-    return [row[0] for row in rows.select(month_text(F.col(date_column))).distinct().collect()]
+# Makes the new rows of some partitions from their stored rows and the changes to them.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
 class MonthlyTable:
-    """A table under `<path>/data`, partitioned by the month of `date_column`, with one writer.
+    """A table of rows with a `symbol` and a date, stored under `<path>/data`, with one writer.
 
-    A merge rewrites only the months that it touches. Replacing partitions is not atomic, so their
-    new contents go to `<path>/pending` first. If a job dies while swapping them in, the next merge
+    A merge rewrites only the partitions that it touches. Replacing them is not atomic, so their new
+    contents go to `<path>/pending` first. If a job dies while swapping them in, the next merge
     finishes the swap from there. `<path>/applied` has a marker for every finished change.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    date_column: str
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str):
+        self._spark, self._path, self._date_column = spark, path, date_column
+        self._columns = schema.names
+        self._stored_schema = StructType(list(schema)).add("part", "string")
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all months or of the given ones."""
-        rows = read_table(self.spark, f"{self.path}/data", self._stored_schema)
+        rows = self._stored()
         if months is not None:
-            rows = rows.where(F.col("month").isin(list(months)))
-        return rows.drop("month")
+            rows = rows.where(F.substring_index("part", "_", 1).isin(list(months)))
+        return rows.drop("part")
 
     def is_applied(self, change_id: str) -> bool:
         """Whether a change has been merged completely."""
-        return exists(self.spark, f"{self.path}/applied/{change_id}")
+        return exists(self._spark, f"{self._path}/applied/{change_id}")
 
     def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> None:
         """Merge changes, which all have a date, unless `change_id` has been applied before."""
         self.recover()
         if self.is_applied(change_id):
             return
-        months = []
-        if exists(self.spark, f"{self.path}/data"):
+        part, touched = self._partition(), []
+        if exists(self._spark, f"{self._path}/data"):
             changes = materialize(changes)
-            months = months_of(changes, self.date_column)
-        merged = combine(self.read(months), changes).select(
-            *self.schema.names, month_text(F.col(self.date_column)).alias("month")
-        )
-        # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        merged.hint("rebalance", "month").write.mode("overwrite").parquet(f"{self.path}/pending")
-        write_marker(self.spark, f"{self.path}/pending/_change", change_id=change_id)
+            touched = _distinct_values(changes, part)
+        stored = self._stored().where(F.col("part").isin(touched)).drop("part")
+        merged = combine(stored, changes).select(*self._columns, part.alias("part"))
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        merged.hint("rebalance", "part").write.mode("overwrite").parquet(f"{self._path}/pending")
+        write_marker(self._spark, f"{self._path}/pending/_change", change_id=change_id)
         self.recover()
 
     def recover(self) -> None:
-        """Swap in the pending months, if they are complete and have not been swapped in yet."""
-        pending = read_marker(self.spark, f"{self.path}/pending/_change")
+        """Swap in the pending partitions, if they are complete and have not been swapped in yet."""
+        pending = read_marker(self._spark, f"{self._path}/pending/_change")
         if pending is None or self.is_applied(pending["change_id"]):
             return
-        months = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/pending")
-        writer = months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("month").parquet(f"{self.path}/data")
-        write_marker(self.spark, f"{self.path}/applied/{pending['change_id']}")
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType(list(self.schema.toNullable())).add("month", "string")
+        rows = read_table(self._spark, f"{self._path}/pending", self._stored_schema)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part").parquet(f"{self._path}/data")
+        write_marker(self._spark, f"{self._path}/applied/{pending['change_id']}")
+
+    def _stored(self) -> DataFrame:
+        return read_table(self._spark, f"{self._path}/data", self._stored_schema)
+
+    def _partition(self) -> Column:
+        """The name of a row's partition: its month and its symbol's shard, as in `2021-03_7`."""
+        layout = read_marker(self._spark, f"{self._path}/layout.json")
+        if layout is None:
+            layout = {"shards": int(self._spark.conf.get(SYMBOL_SHARDS, "1"))}
+            write_marker(self._spark, f"{self._path}/layout.json", **layout)
+        shard = F.pmod(F.xxhash64("symbol"), F.lit(layout["shards"]))
+        return F.concat_ws("_", month_text(F.col(self._date_column)), shard)
+
+
+def months_of(rows: DataFrame, date_column: str) -> list[str]:
+    """The months in which rows fall, written YYYY-MM."""
+    return _distinct_values(rows, month_text(F.col(date_column)))
+
+
+def _distinct_values(rows: DataFrame, partition: Column) -> list[str]:
+    # The calendar bounds the number of partitions, however many rows there are.
+    return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
 def add_by_key(key: Sequence[str]) -> Combine:

@@ -112,17 +112,19 @@ def _inspect(files: DataFrame) -> DataFrame:
 
 
 def _lines(inspected: DataFrame) -> DataFrame:
-    """One row per line, header included, with `line_no`, `fields`, and `is_good` for data lines.
+    """One row per `line`, header included, with its `line_no`, and `is_good` for a data line.
 
     A rejected file gives a single row in which all of these are null.
     """
     lines = F.when(F.col("status") == "ok", F.split("csv_text", r"\r?\n"))
-    is_data = (F.col("line_no") > 1) & (F.col("line") != "")
+    is_data = (F.col("index") > 0) & (F.col("line") != "")
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     return (
-        inspected.select("*", F.posexplode_outer(lines).alias("index", "line"))
-        .withColumns({"line_no": F.col("index").cast("long") + 1, "fields": F.split("line", ",")})
-        .withColumn("is_good", F.when(is_data, F.size("fields") == F.size("header")))
-        .drop("csv_text", "index")
+        inspected.withColumn("width", F.size("header"))
+        .select("*", F.posexplode_outer(lines).alias("index", "line"))
+        .withColumn("line_no", F.col("index").cast("long") + 1)
+        .withColumn("is_good", F.when(is_data, commas + 1 == F.col("width")))
+        .drop("csv_text", "header", "width", "index")
     )
 
 
@@ -145,7 +147,9 @@ def delivered_rows(files: DataFrame, feed: Feed) -> DataFrame:
 
     origin = ["file_id", "line_no", *(["symbol"] if feed.per_symbol else [])]
     lines = _lines(_inspect(files.where(F.col("feed") == feed.name)).withColumns(places))
-    return feed.parse(lines.where("is_good").select(*origin, *map(field, feed.headers), "received_at"))
+    # Parsing costs far more than moving a line, so a huge file is spread over tasks first.
+    spread = lines.where("is_good").hint("rebalance").withColumn("fields", F.split("line", ","))
+    return feed.parse(spread.select(*origin, *map(field, feed.headers), "received_at"))
 
 
 def rejects(files: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def _per_day(prices: DataFrame) -> DataFrame:
 def _settle_price(among: str) -> Column:
     """A day's mean quoted price, or else its close, from the rows that meet a condition."""
     only = f"FILTER (WHERE {among})"
-    return F.expr(f"coalesce(sum(price_sum) {only} / sum(price_count) {only}, max(close_price) {only})")
+    quoted = f"sum(price_sum) {only} / sum(price_count) {only}"
+    return F.expr(f"coalesce({quoted}, max(close_price) {only})")
 
 
 def stream_settle_buckets(

@@ -91,7 +91,8 @@ def worked_example() -> dict[str, list[dict]]:
     chain = []
     for number, line in enumerate(WORKED_CHAIN.splitlines(), 1):
         fields = dict(zip(QUOTE_FIELDS, line.split(","), strict=True))
-        chain.append(quote(number, **fields | {name: float(fields[name]) for name in SHARED_FIELDS}))
+        fields |= {name: float(fields[name]) for name in SHARED_FIELDS}
+        chain.append(quote(number, **fields))
     return {
         "option_chain": chain,
         "underlying_prices": [
@@ -127,6 +128,7 @@ ODD_NUMBERS = (
     *("1e999", "0", "-0.0", "-40", "+.5", "2.", " 1.5E1 "),
 )
 ODD_DOUBLES = (None, math.nan, math.inf, -math.inf, 0.0, -8.0)
+STRIKES = (88.0, 94.0, 100.0, 106.0, 112.0)
 DAYS = tuple(date(2021, 12, 31) + timedelta(days=15 * step) for step in range(-8, 8))
 
 
@@ -149,6 +151,10 @@ def _sometimes(draw, usual, oddities, rate=0.06):
     return draw.choice(oddities) if draw.random() < rate else usual
 
 
+def _or_odd(draw, number):
+    return _sometimes(draw, float(number), ODD_DOUBLES)
+
+
 def _with_repeats(draw, rows):
     return draw.sample(rows + rows[::5], k=len(rows) + len(rows[::5]))
 
@@ -174,8 +180,8 @@ def _awkward_chain(draw):
                 quote_date=_sometimes(draw, f" {day}", (*ODD_DATES, f"{day}  ")),
                 expire_date=_sometimes(draw, f" {day + timedelta(tenor)}", ODD_DATES),
                 dte=dte,
-                underlying_last=_sometimes(draw, 100.0, (104.0, None, None, *ODD_DOUBLES), rate=0.3),
-                strike=_sometimes(draw, draw.choice((88.0, 94.0, 100.0, 106.0, 112.0)), ODD_DOUBLES),
+                underlying_last=_sometimes(draw, 100.0, (104.0, None, None, *ODD_DOUBLES), 0.3),
+                strike=_or_odd(draw, draw.choice(STRIKES)),
                 loaded_at=datetime(day.year, day.month, day.day, 22)
                 + timedelta(_sometimes(draw, 0, (1, 70, 300), rate=0.2)),
                 **{name: _sometimes(draw, text, ODD_NUMBERS) for name, text in sides.items()},
@@ -193,7 +199,7 @@ def _awkward_chain(draw):
 def _awkward_prices(draw):
     days = [DAYS[0] + timedelta(days=15 * step) for step in range(26)]
     return [
-        close(str(day), _sometimes(draw, float(draw.randrange(90, 111)), ODD_DOUBLES), symbol)
+        close(str(day), _or_odd(draw, draw.randrange(90, 111)), symbol)
         for symbol in ("HOT", "NO_QUOTES", *ODD_SYMBOLS[:-1])
         for day in draw.sample(days, k=20)
     ]
@@ -201,7 +207,7 @@ def _awkward_prices(draw):
 
 def _awkward_macro(draw):
     def cells():
-        return {name: _sometimes(draw, float(draw.randrange(9)), ODD_DOUBLES) for name in INDICATORS}
+        return {name: _or_odd(draw, draw.randrange(9)) for name in INDICATORS}
 
     days = [*DAYS[1:4], *DAYS[5:9], *DAYS[11:], DAYS[8] + timedelta(1)]
     return [indicators(str(day), 0.0, **cells()) for day in days]
@@ -240,10 +246,11 @@ def _awkward_files(draw, chain):
     def day():
         return _sometimes(draw, DAYS[0] + timedelta(15 * draw.randrange(30)), ODD_DATES)
 
-    texts = [("chain", None), ("prices", ""), ("prices", "Date,Close"), ("macro", "503 Unavailable")]
+    texts = [("chain", None), ("prices", ""), ("prices", "Date,Close"), ("macro", "Error 503")]
     texts += [("prices", "\nDate,Close"), ("prices", "Date,close\n"), ("rates", "Date,Close\n1,2")]
     for _ in range(12):
-        quotes = [{name.upper(): row[name] for name in QUOTE_FIELDS} for row in draw.sample(chain, 30)]
+        restated = draw.sample(chain, 30)
+        quotes = [{name.upper(): row[name] for name in QUOTE_FIELDS} for row in restated]
         prices = [{"Date": day(), "Close": number(), "Adj Close": 1} for _ in range(20)]
         macro = [{name: number() for name in MACRO.headers.values()} | {"Date": day()}] * 2
         texts += [("chain", text_of(quotes, " [{}]")), ("prices", text_of(prices))]
@@ -262,11 +269,11 @@ def _awkward_forests(draw):
             for node_no in range(1, 16):
                 if node_no < 8:
                     feature = draw.choice(("dte", "iv_flag", "iv_flag", *FEATURES))
-                    threshold = _sometimes(draw, draw.choice(cuts.get(feature, (4.0,))), ODD_DOUBLES)
+                    threshold = _or_odd(draw, draw.choice(cuts.get(feature, (4.0,))))
                     feature = _sometimes(draw, feature, (None, "DTE"))
                     nodes.append(node(strategy, node_no, feature, threshold, tree_no=tree_no))
                 elif draw.random() < 0.7:
-                    shares = [_sometimes(draw, draw.randrange(5) / 4, ODD_DOUBLES) for _ in range(3)]
+                    shares = [_or_odd(draw, draw.randrange(5) / 4) for _ in range(3)]
                     nodes.append(node(strategy, node_no, shares=shares, tree_no=tree_no))
     strays = [node("long_put", number, "dte", 1.0, tree_no=9) for number in (-1, 0, 2, 2**63 - 1)]
     return [*nodes, *strays, node("Long_call", 1, shares=(1.0, 0.0, 0.0))]

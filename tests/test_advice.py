@@ -18,7 +18,8 @@ def trades_for(spark, cases):
     rows = [(number, "ok", CALL_DTE, *case) for number, case in enumerate(cases)]
     schema = f"n int, status string, call_dte double, outlook string, put_dte double, {CODES}"
     chosen = rows_of(choose_trade(frame(spark, rows, schema)).orderBy("n"))
-    return [values_of(r, "status", "trade", "dte", "buy_moneyness", "sell_moneyness") for r in chosen]
+    shown = ("status", "trade", "dte", "buy_moneyness", "sell_moneyness")
+    return [values_of(row, *shown) for row in chosen]
 
 
 def test_three_outlooks_follow_one_model_each(spark):

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,6 @@ def test_percent_text_cuts_the_shortest_plain_decimal(spark):
     values += [float(f"{digit}e{power}") for digit in (-2, 1, 9.999) for power in range(-30, 300)]
     values += [math.nextafter(10.0**power, 0) for power in range(-9, 30)]
     values += [draw.uniform(-1, 1) * 10 ** draw.randrange(-6, 12) for _ in range(2000)]
-    cases = frame(spark, [(v, width) for v in values for width in (4, 5)], "value double, width int")
+    cases = frame(spark, product(values, (4, 5)), "value double, width int")
     written = cases.withColumn("text", percent_text(F.col("value"), F.col("width"))).collect()
     assert [row for row in written if row.text != expected(row.value, row.width)] == []

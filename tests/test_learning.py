@@ -13,7 +13,7 @@ from strikewise.domain import EXAMPLE_KEY, FEATURES, LEAF_SHARES, PROBABILITIES
 from strikewise.learning import experiments, forests, tuning
 from strikewise.learning.arrays import NO_TEST, Sample, descend
 from strikewise.learning.batches import TASK_ROWS, ForestBatch
-from strikewise.learning.node_tables import forest_health, score_with_nodes
+from strikewise.learning.node_tables import StoredForests, forest_health
 from strikewise.learning.settings import (
     SMALL_FOREST,
     STANDARD_FOREST,
@@ -35,7 +35,7 @@ EXAMPLE_SCHEMA = "strategy string, symbol string, quote_date date, split string,
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Two strategies with opposite rules on `dte` and `gdp`. `m2` is constant, the rest is noise."""
+    """Two strategies with opposite rules on `dte` and `gdp`. `m2` is constant, the rest noise."""
     draw, rows = random.Random(6), []
     for number in range(900):
         values = {name: draw.uniform(-1, 1) for name in FEATURES} | {"m2": 1.0}
@@ -147,9 +147,9 @@ def test_a_batch_learns_the_rule_and_its_votes_are_those_of_its_nodes(planted, t
     for strategy in ("long_call", "short_call"):
         assert values_of(health[strategy], "trees", "broken_trees") == (12, 0)
     assert nodes.agg(F.max("node_no")).first()[0] < 2**8
-    assert held_out_accuracy(score_with_nodes(examples, nodes)) > 0.9
+    assert held_out_accuracy(StoredForests(nodes).predict(examples)) > 0.9
 
-    first_five = score_with_nodes(examples.where("held_out"), nodes.where("tree_no < 5"))
+    first_five = StoredForests(nodes.where("tree_no < 5")).predict(examples.where("held_out"))
     means = ((F.sum(s) / 5).alias(p) for s, p in zip(LEAF_SHARES, PROBABILITIES, strict=True))
     voted = votes.where("depth = 7 AND tree_end <= 5").groupBy("row_no").agg(*means)
     assert_same_rows(rows_of(voted), rows_of(first_five.select("row_no", *PROBABILITIES)))

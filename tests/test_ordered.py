@@ -65,10 +65,11 @@ def test_spreads_are_counted_as_if_every_pair_were_formed(spark):
         near_ties = (0, 0, 4e-8, 3e-7)
         return draw.choice((None, 1e12, *[draw.randrange(-20, 20) + draw.choice(near_ties)] * 8))
 
-    profits = {bucket: [profit() for _ in range(draw.randrange(90, 120))] for bucket in BUCKET_CODES}
+    profits = {name: [profit() for _ in range(draw.randrange(90, 120))] for name in BUCKET_CODES}
+    hot_slice = ("HOT", "call", date(2021, 1, 4), 30.0)
     legs = frame(
         spark,
-        [("HOT", "call", date(2021, 1, 4), 30.0, BUCKET_CODES[b], p) for b in profits for p in profits[b]],
+        [(*hot_slice, code, pnl) for name, code in BUCKET_CODES.items() for pnl in profits[name]],
         "symbol string, side string, quote_date date, dte double, bucket_code int, pnl double",
     )
     outcomes = by_key(bull_spread_outcomes(legs), "buy_moneyness", "sell_moneyness")

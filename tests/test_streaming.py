@@ -84,8 +84,9 @@ def test_a_stream_that_dies_before_its_commit_repeats_no_row(spark, awkward_data
         if batch_id == 1:
             raise Crash
 
+    replay = Replay(spark, awkward_data, "option_chain", folder)
     with pytest.raises(Exception, match="Crash"):
-        backfill([Replay(spark, awkward_data, "option_chain", folder)], die_after_second_batch, folder)
+        backfill([replay], die_after_second_batch, folder)
     accounting = rows_of(stream_chain_ingest(spark, awkward_data, str(tmp_path)))
     assert_same_rows(accounting, defined_rows("stream_chain_ingest", awkward_data))
     assert {row["batch_id"] for row in by_key(job.read("quotes"), "quote_id").values()} == {0, 1, 2}

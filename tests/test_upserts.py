@@ -1,6 +1,7 @@
 """Stored tables under repeated, interrupted and partial updates."""
 
 from datetime import date, datetime
+from string import ascii_uppercase
 
 import pytest
 from pyspark.sql.types import StructType
@@ -9,9 +10,9 @@ from strikewise.domain import EXAMPLE_KEY
 from strikewise.plans import deliveries, features
 from strikewise.sources import feature_store, monthly_table
 from strikewise.sources.feature_store import FeatureStore
-from strikewise.sources.monthly_table import MonthlyTable, add_by_key
+from strikewise.sources.monthly_table import SYMBOL_SHARDS, MonthlyTable, add_by_key
 from strikewise.sources.tables import read_input
-from tests.markets import awkward_market, quote
+from tests.markets import awkward_market, close, indicators, quote
 from tests.support import (
     Crash,
     assert_same_rows,
@@ -21,47 +22,70 @@ from tests.support import (
     file_names,
     frame,
     rows_of,
+    session_settings,
+    values_of,
     write_tables,
 )
 
 JANUARY, FEBRUARY = date(2021, 1, 5), date(2021, 2, 5)
-TALLY_SCHEMA = "day date, amount bigint"
+TALLY_SCHEMA = "symbol string, day date, amount bigint"
+
+
+class Tally(MonthlyTable):
+    """A table that sums amounts per symbol and day."""
+
+    def __init__(self, spark, folder):
+        super().__init__(spark, str(folder), StructType.fromDDL(TALLY_SCHEMA), "day")
+
+    def add(self, change_id, amounts, symbols="A"):
+        rows = [(symbol, *entry) for symbol in symbols for entry in amounts.items()]
+        self.merge(change_id, frame(self._spark, rows, TALLY_SCHEMA), add_by_key(["symbol", "day"]))
+
+    def totals(self):
+        return dict(self.read().groupBy("day").sum("amount").collect())
 
 
 @pytest.fixture
 def tally(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), StructType.fromDDL(TALLY_SCHEMA), "day")
-    add(table, "first", {JANUARY: 1, FEBRUARY: 1})
+    table = Tally(spark, tmp_path)
+    table.add("first", {JANUARY: 1, FEBRUARY: 1})
     return table
 
 
-def add(table, change_id, amounts):
-    table.merge(change_id, frame(table.spark, amounts.items(), TALLY_SCHEMA), add_by_key(["day"]))
-
-
 def test_a_change_is_applied_once_and_rewrites_only_its_months(tally, tmp_path):
-    january_files = file_names(tmp_path / "data" / "month=2021-01")
+    january_files = file_names(tmp_path / "data" / "part=2021-01_0")
     for change_id in ("second", "second", "first"):
-        add(tally, change_id, {FEBRUARY: 10})
-    assert dict(tally.read().collect()) == {JANUARY: 1, FEBRUARY: 11}
-    assert file_names(tmp_path / "data" / "month=2021-01") == january_files
+        tally.add(change_id, {FEBRUARY: 10})
+    assert tally.totals() == {JANUARY: 1, FEBRUARY: 11}
+    assert file_names(tmp_path / "data" / "part=2021-01_0") == january_files
+
+
+def test_a_table_keeps_its_shards_and_a_symbols_change_rewrites_only_one(spark, tmp_path):
+    with session_settings(spark, {SYMBOL_SHARDS: "4"}):
+        Tally(spark, tmp_path).add("first", {JANUARY: 1, FEBRUARY: 1}, symbols=ascii_uppercase)
+    before, tally = file_names(tmp_path / "data"), Tally(spark, tmp_path)
+    tally.add("second", {JANUARY: 10}, symbols="Q")
+    assert len(list(tmp_path.glob("data/part=*"))) == 8
+    assert len({path.parent for path in before - file_names(tmp_path / "data")}) == 1
+    assert tally.totals() == {JANUARY: 36, FEBRUARY: 26}
+    assert tally.read(["2021-01"]).count() == 26
 
 
 @pytest.mark.parametrize("unwritten_marker", ["pending/_change", "applied/second"])
 def test_a_merge_that_dies_can_be_repeated(tally, unwritten_marker):
     with crash_when(monthly_table, "write_marker", unwritten_marker), pytest.raises(Crash):
-        add(tally, "second", {FEBRUARY: 10})
-    add(tally, "second", {FEBRUARY: 10})
-    assert dict(tally.read().collect()) == {JANUARY: 1, FEBRUARY: 11}
+        tally.add("second", {FEBRUARY: 10})
+    tally.add("second", {FEBRUARY: 10})
+    assert tally.totals() == {JANUARY: 1, FEBRUARY: 11}
 
 
 def test_a_month_lost_in_the_swap_is_restored_by_the_next_merge(spark, tally, tmp_path):
     with crash_when(monthly_table, "write_marker", "applied/second"), pytest.raises(Crash):
-        add(tally, "second", {FEBRUARY: 10})
-    february = str(tmp_path / "data" / "month=2021-02")
+        tally.add("second", {FEBRUARY: 10})
+    february = str(tmp_path / "data" / "part=2021-02_0")
     frame(spark, [], TALLY_SCHEMA).write.mode("overwrite").parquet(february)
-    add(tally, "third", {JANUARY: 100})
-    assert dict(tally.read().collect()) == {JANUARY: 101, FEBRUARY: 11}
+    tally.add("third", {JANUARY: 100})
+    assert tally.totals() == {JANUARY: 101, FEBRUARY: 11}
 
 
 @pytest.mark.parametrize(
@@ -83,17 +107,17 @@ def test_refreshed_features_equal_a_rebuild_and_show_what_they_were(spark, awkwa
     early = [row for row in market["option_chain"] if row["loaded_at"] < datetime(2022, 2, 1)]
     early_data = write_tables(tmp_path, **market | {"option_chain": early})
     first_load = by_key(defined_rows("build_features", early_data), *EXAMPLE_KEY)
-    expected = [
-        row | {f"previous_{name}": first_load.get(key, {}).get(name) for name in ("label", "iv_flag")}
-        for key, row in by_key(defined_rows("build_features", awkward_data), *EXAMPLE_KEY).items()
-    ]
+    expected = defined_rows("build_features", awkward_data)
+    for row in expected:
+        before = first_load.get(values_of(row, *EXAMPLE_KEY), {})
+        row |= {"previous_label": before.get("label"), "previous_iv_flag": before.get("iv_flag")}
     assert any(row["previous_label"] not in (None, row["label"]) for row in expected)
     assert_same_rows(rows_of(features.refresh_features(spark, awkward_data)), expected)
 
 
 def test_the_feature_store_writes_only_changes_and_survives_a_stop(spark, tmp_path):
-    def update(name, chain):
-        data_dir = write_tables(tmp_path / name, option_chain=chain)
+    def update(name, chain, **others):
+        data_dir = write_tables(tmp_path / name, option_chain=chain, **others)
         tables = ("option_chain", "underlying_prices", "macro_daily")
         store.update(*(read_input(spark, data_dir, table) for table in tables))
         return data_dir
@@ -101,15 +125,24 @@ def test_the_feature_store_writes_only_changes_and_survives_a_stop(spark, tmp_pa
     store, stored = FeatureStore(spark, str(tmp_path / "store")), tmp_path / "store" / "data"
     chain = [quote(1), quote(2, quote_date="2021-06-01", expire_date="2021-07-01")]
     update("first", chain)
-    june_files = file_names(stored / "month=2021-06")
+    june_files = file_names(stored / "part=2021-06_0")
 
     chain.append(quote(3, quote_date="2021-12-31", underlying_last=150.0))
     with crash_when(feature_store, "write_table", "ledger"), pytest.raises(Crash):
         update("stopped", chain)
     data_dir = update("again", chain)
     assert_same_rows(rows_of(store.read()), defined_rows("build_features", data_dir))
-    assert file_names(stored / "month=2021-06") == june_files
+    assert file_names(stored / "part=2021-06_0") == june_files
 
     all_files = file_names(tmp_path / "store")
     update("nothing_new", chain)
     assert file_names(tmp_path / "store") == all_files
+
+    others = {}
+    for table, row in (
+        ("underlying_prices", close("2021-07-01", 200.0)),
+        ("macro_daily", indicators("2021-06-01", 3.0)),
+    ):
+        others[table] = [row]
+        data_dir = update(table, chain, **others)
+        assert_same_rows(rows_of(store.read()), defined_rows("build_features", data_dir))

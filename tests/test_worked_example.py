@@ -131,7 +131,7 @@ def test_a_negative_bucket_volume_stays_only_if_it_is_alone(spark, tmp_path):
             "Conflicting closing prices for ACME 2021-12-31",
         ),
         (
-            {"macro_daily": [indicators("2021-12-01", 1.0), indicators("2021-12-01", 1.0, m2=None)]},
+            {"macro_daily": [indicators("2021-12-01", 1.0, m2=m2) for m2 in (1.0, None)]},
             "Conflicting indicators for 2021-12-01",
         ),
     ],
