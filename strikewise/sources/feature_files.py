@@ -21,6 +21,7 @@ FILE_COLUMNS = ("row_id", *(name for name in COLUMN_TYPES if name != "row_id"))
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

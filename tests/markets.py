@@ -121,7 +121,7 @@ def worked_example() -> dict[str, list[dict]]:
     }
 
 
-ODD_SYMBOLS = ("", " hot ", 'a,"b"\\', "two\nlines\r\n\r", "#1", "\ufeffÄ上昇😀")
+ODD_SYMBOLS = ("", " hot ", 'a,\0"b"\\', "two\nlines\r\n\r", "#1", "\ufeffÄ上昇😀")
 ODD_DATES = (None, "", " ", "n/a", "2021-02-30", "2021-3-1", "2021-12-31\n", "0000-01-01")
 ODD_NUMBERS = (
     *(None, "", "  ", "nan", "inf", "1,204", "1d", "0x1p3", "1_0", "\t1", "1\n", ".", "1e", "٣"),

@@ -84,6 +84,14 @@ def test_one_example_is_enough_and_incomplete_ones_are_not_scored(planted):
     assert outcomes.collect() == [("long_call", "train", 1.0, 0.0, 0.0, -1)]
 
 
+def test_a_feature_that_overflowed_does_not_stop_training(planted):
+    overflowed = planted.withColumn("gdp", F.expr("if(gdp > 0, double('inf'), double('-inf'))"))
+    fitted = forests.fit_on_train(overflowed, SMALL_FOREST)
+    nodes = experiments.grow_symbol_forests(overflowed, SMALL_FOREST)
+    assert held_out_accuracy(forests.predict_bucket(overflowed, fitted)) > 0.9
+    assert held_out_accuracy(StoredForests(materialize(nodes)).predict(overflowed)) > 0.9
+
+
 def test_saved_models_predict_the_same_and_replace_earlier_ones(spark, planted, models, tmp_path):
     folder = str(tmp_path)
     mixed_up = {"long_call": models["short_call"], "long_put": models["long_call"]}
