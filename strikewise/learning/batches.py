@@ -4,46 +4,42 @@ MLlib fits one forest at a time and gathers all its nodes in one process. That s
 serving models, but not a grid search or a model per underlying. Here the work is divided by node,
 after Panda et al., "PLANET: Massively Parallel Learning of Tree Ensembles" (VLDB 2009):
 
-- A node with more rows than one task may hold is split by aggregating histograms across the
-  cluster. Such nodes make up the *crown* of a tree, which grows by one level per pass.
+- Nodes with more rows than one task may hold are split across the cluster (see `crowns`).
 - Once a node's rows fit, they are shuffled to a task that finishes the whole subtree.
 
-No task holds more than `task_rows` rows, however large a model's training set is, and the trees
-never leave the cluster.
+No task holds more than `task_rows` rows at a time, however large a model's training set is, and the
+trees never leave the cluster.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from strikewise.domain import BUCKET_CODES, BUCKETS, EXAMPLE_KEY, FEATURES, LEAF_SHARES
-from strikewise.functions.options import each_of
-from strikewise.learning.arrays import LEAST_GAIN, MOST_ROWS, NO_TEST, Sample, as_matrix, descend
-from strikewise.learning.node_tables import step_down
+from strikewise.domain import EXAMPLE_KEY, FEATURES, LEAF_SHARES
+from strikewise.functions.options import choose, each_of
+from strikewise.learning.arrays import MOST_ROWS, NO_TEST, Sample, as_matrix, descend
+from strikewise.learning.crowns import Crowns, grow_crowns
 from strikewise.learning.settings import FEATURES_PER_SPLIT, ForestSettings, depth_limit
-from strikewise.runtime import as_lookup, join_lookup, materialize, union_all
+from strikewise.runtime import as_lookup, materialize, union_all
 
-TASK_ROWS = 200_000
+TASK_ROWS = 250_000
 TREES_PER_TASK = 50
 # A task grows small trees side by side until together they have about this many rows.
 ROWS_PER_PASS = 40_000
 # Tasks differ in length, so each core is given several to even them out.
 TASKS_PER_CORE = 6
-LEVELS_PER_CHECKPOINT = 6
-# Histograms cut every doubling of a value into 2 ** BIN_BITS bins.
-BIN_BITS = 7
-# How likely a row is to be drawn at most 0, 1, 2, ... times into a large bootstrap sample.
-POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(10)))
+# Every tree of a large model shuffles its own sample. Such trees are grown in waves of about this
+# many rows per core, so that the cluster's disks never hold the samples of a whole forest.
+WAVE_ROWS_PER_CORE = 5_000_000
 
 SHARE_SCHEMA = ", ".join(f"{share} double" for share in LEAF_SHARES)
 NODE_SCHEMA = f"tree_no long, node_no long, feature_no long, threshold double, {SHARE_SCHEMA}"
-VOTE_SCHEMA = f"row_no long, tree_end int, depth long, {SHARE_SCHEMA}"
+VOTE_SCHEMA = f"row_no long, tree_no int, depth long, {SHARE_SCHEMA}"
 
 
 class ForestBatch:
@@ -64,39 +60,89 @@ class ForestBatch:
     ):
         if not 0 < task_rows <= MOST_ROWS:
             raise ValueError(f"task_rows must lie between 1 and {MOST_ROWS}")
-        self._model_key, self._node_key = list(model_key), [*model_key, "tree_no", "node_no"]
-        self._settings, self._task_rows = settings, task_rows
-        self._crowns = self._walks = None
+        self._model_key, self._settings, self._task_rows = list(model_key), settings, task_rows
+        self._cores = examples.sparkSession.sparkContext.defaultParallelism
+        cuts = {*range(0, settings.num_trees, TREES_PER_TASK), *tree_counts, settings.num_trees}
+        # The trees are handled in blocks: the first tree of each, and the first one after it.
+        self._blocks = dict(pairwise(sorted(cuts)))
 
         row_hash = F.xxhash64(*EXAMPLE_KEY).alias("row_hash")
         rows = examples.select(*model_key, "row_no", row_hash, "held_out", "label", "features")
-        sizes = rows.groupBy(*model_key).count()
-        is_large = F.col("count") > task_rows
-        row_totals = dict(sizes.groupBy(is_large).agg(F.sum("count")).collect())
-        small_rows, large_rows = row_totals.get(False, 0), row_totals.get(True, 0)
+        sizes, is_large = rows.groupBy(*model_key).count(), F.col("count") > task_rows
+        totals = dict(sizes.groupBy(is_large).agg(F.sum("count")).collect())
+        self._small_total, self._large_total = totals.get(False, 0), totals.get(True, 0)
+        self._rows, self._large_models = rows, None
+        if self._large_total:
+            self._large_models = as_lookup(sizes.where(is_large).drop("count"))
 
-        cuts = sorted({*range(0, settings.num_trees, TREES_PER_TASK), *tree_counts})
-        ranges = list(pairwise(dict.fromkeys([*cuts, settings.num_trees])))
-        if large_rows:
-            large = as_lookup(sizes.where(is_large).drop("count"))
-            subtrees = self._grow_crowns(rows.join(large, self._model_key, "semi"), large)
-            whole_trees = _tree_ranges(rows.join(large, self._model_key, "anti"), ranges)
-            work = union_all([whole_trees, subtrees])
-        else:
-            work = _tree_ranges(rows, ranges)
+    def nodes(self) -> DataFrame:
+        """All trees as a node table with the `model_key`, as `StoredForests` takes it."""
+        parts = [self._subtree_nodes(self._small_model_tasks())]
+        for crowns, tasks in self._large_model_waves():
+            parts += [crowns.nodes, materialize(self._subtree_nodes(tasks))]
+        is_leaf = F.isnull("feature_no")
+        return union_all(parts).select(
+            *self._model_key,
+            "tree_no",
+            "node_no",
+            F.get(F.lit(list(FEATURES)), "feature_no").alias("feature"),
+            F.when(~is_leaf, F.col("threshold")).alias("threshold"),
+            *(F.when(is_leaf, F.col(share)).alias(share) for share in LEAF_SHARES),
+        )
 
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        shuffled_rows = small_rows * len(ranges) + large_rows * settings.num_trees
-        partitions = max(TASKS_PER_CORE * cores, shuffled_rows // (10 * TASK_ROWS))
-        task_key = [*self._node_key, "tree_end"]
-        self._tasks = work.repartition(partitions, *task_key).groupBy(*task_key)
+    def held_out_votes(self, depths: Sequence[int]) -> DataFrame:
+        """The class shares that held-out rows get from the trees when cut off at each `depth`.
 
-    def nodes(self) -> DataFrame:
-        """All trees as a node table with the `model_key`, ready for `score_with_nodes`."""
-        grow, model_key = self._grower(), self._model_key
+        A row of the result sums, for one `row_no`, the votes of some trees of the block that begins
+        at `tree_no`. No block spans one of the `tree_counts`.
+        """
+        depths = sorted(depths)
+        block = F.array_max(F.filter(F.lit(list(self._blocks)), lambda n: n <= F.col("tree_no")))
+        sums = [F.sum(share).alias(share) for share in LEAF_SHARES]
+        parts = [self._subtree_votes(self._small_model_tasks(), depths)]
+        for crowns, tasks in self._large_model_waves():
+            votes = union_all([self._subtree_votes(tasks, depths), crowns.held_out_votes(depths)])
+            per_block = votes.groupBy("row_no", block.alias("tree_no"), "depth").agg(*sums)
+            parts.append(materialize(per_block))
+        return union_all(parts)
+
+    def _small_model_tasks(self) -> GroupedData:
+        """The rows of each model that needs no crown, once for every block of its trees."""
+        rows = self._rows
+        if self._large_models is not None:
+            rows = rows.join(self._large_models, self._model_key, "anti")
+        work = rows.withColumn("tree_no", each_of(tuple(self._blocks))).withColumns(
+            {"tree_end": choose(F.col("tree_no"), self._blocks), "node_no": F.lit(1)}
+        )
+        return self._tasks(work, self._small_total * len(self._blocks))
+
+    def _large_model_waves(self) -> Iterator[tuple[Crowns, GroupedData]]:
+        """For a few trees of the large models at a time: their crowns, and the subtrees' rows."""
+        if self._large_models is None:
+            return
+        models, settings = self._large_models, self._settings
+        # Each row is about to be multiplied by the trees, so all cores get their share up front.
+        partitions = max(self._cores, self._large_total // TASK_ROWS)
+        rows = self._rows.join(models, self._model_key, "semi")
+        rows = materialize(rows.repartitionByRange(partitions, *self._model_key, "row_hash"))
+        per_wave = max(1, WAVE_ROWS_PER_CORE * self._cores // self._large_total)
+        for first in range(0, settings.num_trees, per_wave):
+            tree_nos = range(first, min(first + per_wave, settings.num_trees))
+            crowns = grow_crowns(rows, models, tree_nos, settings, self._task_rows)
+            work = crowns.rows_below().withColumn("tree_end", F.col("tree_no") + 1)
+            yield crowns, self._tasks(work, self._large_total * len(tree_nos))
+
+    def _tasks(self, work: DataFrame, total_rows: int) -> GroupedData:
+        # Adaptive execution would size the partitions by bytes, but the cost here is computation.
+        partitions = max(TASKS_PER_CORE * self._cores, total_rows // (4 * TASK_ROWS))
+        task_key = [*self._model_key, "tree_no", "node_no"]
+        return work.repartition(partitions, *task_key).groupBy(*task_key)
+
+    def _subtree_nodes(self, tasks: GroupedData) -> DataFrame:
+        grow, model_key = _grower(self._settings), self._model_key
 
         def list_nodes(rows: pa.Table) -> pa.Table:
-            nodes = pa.concat_tables(
+            return pa.concat_tables(
                 pa.table(
                     {
                         "tree_no": tree_nos,
@@ -104,30 +150,17 @@ class ForestBatch:
                         "feature_no": pa.array(trees.feature, mask=trees.feature == NO_TEST),
                         "threshold": trees.threshold,
                         **dict(zip(LEAF_SHARES, trees.votes.T, strict=True)),
+                        **{name: pa.repeat(rows[name][0], len(node_nos)) for name in model_key},
                     }
                 )
                 for tree_nos, node_nos, trees in grow(rows)
             )
-            for name in model_key:
-                nodes = nodes.append_column(name, pa.repeat(rows[name][0], len(nodes)))
-            return nodes
 
         schema = ", ".join([NODE_SCHEMA, *(f"{name} string" for name in model_key)])
-        parts = [self._tasks.applyInArrow(list_nodes, schema), self._crowns]
-        is_leaf = F.isnull("feature_no")
-        return union_all(part for part in parts if part is not None).select(
-            *self._node_key,
-            F.get(F.lit(list(FEATURES)), "feature_no").alias("feature"),
-            F.when(~is_leaf, F.col("threshold")).alias("threshold"),
-            *(F.when(is_leaf, F.col(share)).alias(share) for share in LEAF_SHARES),
-        )
+        return tasks.applyInArrow(list_nodes, schema)
 
-    def held_out_votes(self, depths: Sequence[int]) -> DataFrame:
-        """The class shares that held-out rows get from the trees when cut off at each `depth`.
-
-        A row of the result sums the votes of some trees numbered below `tree_end` for one `row_no`.
-        """
-        grow, depths = self._grower(), sorted(depths)
+    def _subtree_votes(self, tasks: GroupedData, depths: Sequence[int]) -> DataFrame:
+        grow = _grower(self._settings)
 
         def vote(rows: pa.Table) -> pa.Table:
             held_out, root_no = rows.filter(rows["held_out"]), rows["node_no"][0].as_py()
@@ -144,139 +177,35 @@ class ForestBatch:
             return pa.table(
                 {
                     "row_no": np.tile(held_out["row_no"], len(reached)),
-                    "tree_end": np.tile(held_out["tree_end"], len(reached)),
+                    "tree_no": np.tile(held_out["tree_no"], len(reached)),
                     "depth": reached.repeat(len(held_out)),
                     **{share: sums[..., i].ravel() for i, share in enumerate(LEAF_SHARES)},
                 }
             )
 
-        votes = self._tasks.applyInArrow(vote, VOTE_SCHEMA)
-        if self._crowns is None:
-            return votes
-        # Where a cut falls inside a crown, the walk's ancestor at that depth votes instead.
-        ancestor = F.expr("shiftright(node_no, greatest(length(bin(node_no)) - 1 - depth, 0))")
-        cut_walks = (
-            self._walks.where("held_out")
-            .withColumn("depth", each_of(tuple(depths)))
-            .withColumn("node_no", ancestor)
-        )
-        crown_votes = join_lookup(cut_walks, self._crowns, self._node_key, "inner")
-        return votes.unionByName(crown_votes.select(votes.columns))
-
-    def _grower(self) -> Callable[[pa.Table], Iterator[tuple]]:
-        """A function that grows a task's trees, and yields tree numbers, node numbers and nodes."""
-        seed, max_depth = self._settings.seed, depth_limit(self._settings.max_depth)
-
-        def grow(rows: pa.Table) -> Iterator[tuple]:
-            first, end, root_no = (rows[c][0].as_py() for c in ("tree_no", "tree_end", "node_no"))
-            train = rows.filter(pc.invert(rows["held_out"])).sort_by("row_hash")
-            features, size = as_matrix(train["features"].combine_chunks()), len(train)
-            sample = Sample(features, train["label"].to_numpy() + 1, FEATURES_PER_SPLIT)
-            levels = max_depth - (root_no.bit_length() - 1)
-            per_pass = max(1, ROWS_PER_PASS // len(rows))
-            for tree_no in range(first, end, per_pass):
-                random = np.random.default_rng([seed, tree_no, root_no])
-                if root_no == 1:
-                    equal_odds = np.full(size, 1 / size)
-                    draws = random.multinomial(size, equal_odds, min(per_pass, end - tree_no))
-                else:
-                    draws = train["weight"].to_numpy()[None, :]
-                owners, node_nos, trees = sample.grow(draws, root_no, levels, random)
-                yield tree_no + owners, node_nos, trees
-
-        return grow
-
-    def _grow_crowns(self, rows: DataFrame, models: DataFrame) -> DataFrame:
-        """Split nodes across the cluster until the rest fit into tasks; returns the rest's rows."""
-        settings, node_key = self._settings, self._node_key
-        max_depth = depth_limit(settings.max_depth)
-        tree_no = F.explode(F.sequence(F.lit(0), F.lit(settings.num_trees - 1))).alias("tree_no")
-        root = F.lit(1).cast("long").alias("node_no")
-        walks = (
-            rows.select("*", tree_no, root)
-            .withColumns({"tree_end": F.col("tree_no") + 1, "weight": _draws(settings.seed)})
-            .where(F.col("held_out") | (F.col("weight") > 0))
-        )
-        children = F.expr(
-            "stack(2, 2 * node_no, left_rows, 2 * node_no + 1, right_rows) AS (node_no, rows)"
-        )
-
-        open_nodes, levels = models.select("*", tree_no, root), []
-        while not open_nodes.isEmpty():
-            level = materialize(self._split_nodes(walks, open_nodes, len(levels) < max_depth))
-            levels.append(level)
-            splits = level.where(F.isnotnull("feature_no"))
-            walks = step_down(walks, splits, node_key)
-            if len(levels) % LEVELS_PER_CHECKPOINT == 0:
-                walks = materialize(walks)
-            below = splits.select(*self._model_key, "tree_no", children)
-            open_nodes = below.where(F.col("rows") > self._task_rows).drop("rows")
-
-        self._crowns, self._walks = union_all(levels), walks
-        return join_lookup(walks, self._crowns.select(node_key), node_key, "anti")
-
-    def _split_nodes(self, walks: DataFrame, open_nodes: DataFrame, may_split: bool) -> DataFrame:
-        """The class shares of each open node and its best split, from a histogram per feature."""
-        node_key = self._node_key
-        tried = F.expr(
-            f"slice(array_sort(transform(sequence(0, {len(FEATURES) - 1}), feature_no ->"
-            f" struct(xxhash64({self._settings.seed}, tree_no, node_no, feature_no), feature_no)"
-            f")).feature_no, 1, {FEATURES_PER_SPLIT})"
-        )
-        bin_top = _bin_top(F.get("features", "feature_no")).alias("threshold")
-        class_weights = (
-            F.sum(F.when(F.col("label") == code, F.col("weight")).otherwise(0.0)).alias(bucket)
-            for bucket, code in BUCKET_CODES.items()
-        )
-        histograms = (
-            join_lookup(walks, open_nodes.withColumn("tried", tried), node_key, "inner")
-            .withColumn("feature_no", F.explode("tried"))
-            .groupBy(*node_key, "feature_no", bin_top)
-            .agg(F.count("*").alias("rows"), *class_weights)
-        )
-
-        all_bins = Window.partitionBy(*node_key, "feature_no")
-        up_to_here = all_bins.orderBy("threshold")
-        *total, all_rows = (F.sum(name).over(all_bins) for name in (*BUCKETS, "rows"))
-        *left, left_rows = (F.sum(name).over(up_to_here) for name in (*BUCKETS, "rows"))
-        right = [whole - part for whole, part in zip(total, left, strict=True)]
-        cuts = histograms.withColumns(
-            {
-                "gain": _purity(left) + _purity(right) - _purity(total),
-                "left_rows": left_rows,
-                "right_rows": all_rows - left_rows,
-                **{s: F.try_divide(t, sum(total)) for s, t in zip(LEAF_SHARES, total, strict=True)},
-            }
-        )
-        split = F.struct("gain", "feature_no", "threshold", "left_rows", "right_rows")
-        best = F.max(F.when(F.lit(may_split) & (F.col("gain") > LEAST_GAIN), split)).alias("split")
-        shares = (F.max(share).alias(share) for share in LEAF_SHARES)
-        return cuts.groupBy(node_key).agg(best, *shares).select(*node_key, *LEAF_SHARES, "split.*")
-
-
-def _tree_ranges(rows: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
-    """The rows of models that need no crown, once for each range of trees to grow from the root."""
-    bounds = (F.struct(F.lit(first), F.lit(end)) for first, end in ranges)
-    return rows.select(
-        "*",
-        F.inline(F.array(*bounds)).alias("tree_no", "tree_end"),
-        F.lit(1).cast("long").alias("node_no"),
-    )
-
-
-def _draws(seed: int) -> Column:
-    """How often a row is in a tree's bootstrap sample. A retried task draws the same numbers."""
-    uniform = F.xxhash64(F.lit(seed), "tree_no", "row_hash") / 2.0**64 + 0.5
-    draws = sum((uniform > share).cast("int") for share in POISSON_CDF)
-    return F.when(F.col("held_out"), 0).otherwise(draws)
-
-
-def _bin_top(value: Column) -> Column:
-    """The upper edge of a value's bin. The bins are fixed, so no pass is needed to choose them."""
-    width = F.pow(2.0, F.floor(F.log2(F.abs(value))) - BIN_BITS)
-    return F.coalesce(F.ceil(F.try_divide(value, width)) * width, value)
-
-
-def _purity(class_weights: Sequence[Column]) -> Column:
-    """Rows times (1 - Gini impurity); null for an empty side, which rules that cut out."""
-    return F.try_divide(sum(weight * weight for weight in class_weights), sum(class_weights))
+        return tasks.applyInArrow(vote, VOTE_SCHEMA)
+
+
+def _grower(settings: ForestSettings) -> Callable[[pa.Table], Iterator[tuple]]:
+    """A function that grows one task's trees, and yields tree numbers, node numbers and nodes."""
+    seed, max_depth = settings.seed, depth_limit(settings.max_depth)
+
+    def grow(rows: pa.Table) -> Iterator[tuple]:
+        first, end, root_no = (rows[name][0].as_py() for name in ("tree_no", "tree_end", "node_no"))
+        train = rows.filter(pc.invert(rows["held_out"])).sort_by("row_hash")
+        features, size = as_matrix(train["features"].combine_chunks()), len(train)
+        sample = Sample(features, train["label"].to_numpy() + 1, FEATURES_PER_SPLIT)
+        levels = max_depth - (root_no.bit_length() - 1)
+        per_pass = max(1, ROWS_PER_PASS // len(rows))
+        for tree_no in range(first, end, per_pass):
+            random = np.random.default_rng([seed, tree_no, root_no])
+            if root_no == 1:
+                equal_odds = np.full(size, 1 / size)
+                draws = random.multinomial(size, equal_odds, min(per_pass, end - tree_no))
+            else:
+                # Below a crown, the sample has been drawn already.
+                draws = train["weight"].to_numpy()[None, :]
+            owners, node_nos, trees = sample.grow(draws, root_no, levels, random)
+            yield tree_no + owners, node_nos, trees
+
+    return grow

@@ -1,0 +1,142 @@
+"""The crowns of trees: their top nodes, whose rows are too many for one task.
+
+A crown grows by one level per pass. Each pass aggregates a histogram of the classes for every open
+node and tried feature, finds the best cuts with a window over its bins, and joins them to the rows.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from strikewise.domain import BUCKET_CODES, BUCKETS, FEATURES, LEAF_SHARES
+from strikewise.functions.options import each_of
+from strikewise.learning.arrays import LEAST_GAIN
+from strikewise.learning.node_tables import step_down
+from strikewise.learning.settings import FEATURES_PER_SPLIT, ForestSettings, depth_limit
+from strikewise.runtime import join_lookup, materialize, union_all
+
+LEVELS_PER_CHECKPOINT = 6
+# Histograms cut every doubling of a value into 2 ** BIN_BITS bins.
+BIN_BITS = 7
+# How likely a row is to be drawn at most 0, 1, 2, ... times into a large bootstrap sample.
+POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(10)))
+
+
+@dataclass(frozen=True)
+class Crowns:
+    """The `nodes` of some crowns, and the `walks`: where in each tree each row has got to."""
+
+    nodes: DataFrame
+    walks: DataFrame
+    node_key: list[str]
+
+    def rows_below(self) -> DataFrame:
+        """The walks that have left their crown, each at the root of a subtree still to grow."""
+        return join_lookup(self.walks, self.nodes.select(self.node_key), self.node_key, "anti")
+
+    def held_out_votes(self, depths: Sequence[int]) -> DataFrame:
+        """The crown's own votes: at its leaves, and where a tree is cut off inside the crown."""
+        ancestor = F.expr("shiftright(node_no, greatest(length(bin(node_no)) - 1 - depth, 0))")
+        cut_walks = (
+            self.walks.where("held_out")
+            .withColumn("depth", each_of(tuple(depths)))
+            .withColumn("node_no", ancestor)
+        )
+        return join_lookup(cut_walks, self.nodes, self.node_key, "inner")
+
+
+def grow_crowns(
+    rows: DataFrame, models: DataFrame, tree_nos: range, settings: ForestSettings, task_rows: int
+) -> Crowns:
+    """Split these trees of all `models` until no node left to grow has more than `task_rows`."""
+    node_key = [*models.columns, "tree_no", "node_no"]
+    tree_no, root = each_of(tuple(tree_nos)).alias("tree_no"), F.expr("1L AS node_no")
+    walks = (
+        rows.select("*", tree_no, root)
+        .withColumn("weight", F.when(F.col("held_out"), 0).otherwise(_draws(settings.seed)))
+        .where(F.col("held_out") | (F.col("weight") > 0))
+    )
+    children = "stack(2, 2 * node_no, left_rows, 2 * node_no + 1, right_rows) AS (node_no, rows)"
+
+    open_nodes, levels = models.select("*", tree_no, root), []
+    while not open_nodes.isEmpty():
+        histograms = _histograms(walks, open_nodes, settings.seed)
+        may_split = len(levels) < depth_limit(settings.max_depth)
+        levels.append(materialize(_best_splits(histograms, node_key, may_split)))
+        splits = levels[-1].where(F.isnotnull("feature_no"))
+        walks = step_down(walks, splits, node_key)
+        if len(levels) % LEVELS_PER_CHECKPOINT == 0:
+            walks = materialize(walks)
+        below = splits.selectExpr(*models.columns, "tree_no", children)
+        open_nodes = below.where(F.col("rows") > task_rows).drop("rows")
+    return Crowns(union_all(levels), walks, node_key)
+
+
+def _histograms(walks: DataFrame, open_nodes: DataFrame, seed: int) -> DataFrame:
+    """Per open node, tried feature and bin (named by its `threshold`): rows and class weights."""
+    node_key = open_nodes.columns
+
+    def with_lot(feature_no: Column) -> Column:
+        lot = F.xxhash64(F.lit(seed), "tree_no", "node_no", feature_no)
+        return F.struct(lot.alias("lot"), feature_no.alias("feature_no"))
+
+    shuffled = F.sort_array(F.transform(F.lit(list(range(len(FEATURES)))), with_lot))
+    tried = F.slice(shuffled["feature_no"], 1, FEATURES_PER_SPLIT)
+    class_weights = (
+        F.sum(F.when(F.col("label") == code, F.col("weight")).otherwise(0.0)).alias(bucket)
+        for bucket, code in BUCKET_CODES.items()
+    )
+    return (
+        join_lookup(walks, open_nodes.withColumn("tried", tried), node_key, "inner")
+        .withColumn("feature_no", F.explode("tried"))
+        .withColumn("threshold", _bin_top(F.get("features", "feature_no")))
+        .groupBy(*node_key, "feature_no", "threshold")
+        .agg(F.count("*").alias("rows"), *class_weights)
+    )
+
+
+def _best_splits(histograms: DataFrame, node_key: list[str], may_split: bool) -> DataFrame:
+    """Each node's class shares, and its best split with the rows on either side, if one helps."""
+    all_bins = Window.partitionBy(*node_key, "feature_no")
+    up_to_here = all_bins.orderBy("threshold")
+    *total, all_rows = (F.sum(name).over(all_bins) for name in (*BUCKETS, "rows"))
+    *left, left_rows = (F.sum(name).over(up_to_here) for name in (*BUCKETS, "rows"))
+    right = [whole - part for whole, part in zip(total, left, strict=True)]
+    shares = (F.try_divide(weight, sum(total)) for weight in total)
+    cuts = histograms.withColumns(
+        {
+            "gain": _purity(left) + _purity(right) - _purity(total),
+            "left_rows": left_rows,
+            "right_rows": all_rows - left_rows,
+            **dict(zip(LEAF_SHARES, shares, strict=True)),
+        }
+    )
+    split = F.struct("gain", "feature_no", "threshold", "left_rows", "right_rows")
+    best = F.max(F.when(F.lit(may_split) & (F.col("gain") > LEAST_GAIN), split))
+    return (
+        cuts.groupBy(node_key)
+        .agg(best.alias("split"), *(F.max(share).alias(share) for share in LEAF_SHARES))
+        .select(*node_key, *LEAF_SHARES, "split.*")
+    )
+
+
+def _draws(seed: int) -> Column:
+    """How often a row is in a tree's bootstrap sample. A retried task draws the same numbers."""
+    uniform = f"xxhash64({seed}, tree_no, row_hash) / pow(2, 64) + 0.5"
+    cases = (f"WHEN {uniform} < {share} THEN {draws}" for draws, share in enumerate(POISSON_CDF))
+    return F.expr(f"CASE {' '.join(cases)} ELSE {len(POISSON_CDF)} END")
+
+
+def _bin_top(value: Column) -> Column:
+    """The upper edge of a value's bin. The bins are fixed, so no pass is needed to choose them."""
+    width = F.pow(2.0, F.floor(F.log2(F.abs(value))) - BIN_BITS)
+    return F.coalesce(F.ceil(F.try_divide(value, width)) * width, value)
+
+
+def _purity(class_weights: Sequence[Column]) -> Column:
+    """Rows times (1 - Gini impurity); null for an empty side, which rules that cut out."""
+    return F.try_divide(sum(weight * weight for weight in class_weights), sum(class_weights))

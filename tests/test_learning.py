@@ -10,7 +10,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from strikewise.domain import EXAMPLE_KEY, FEATURES, LEAF_SHARES, PROBABILITIES
-from strikewise.learning import experiments, forests, tuning
+from strikewise.learning import batches, experiments, forests, tuning
 from strikewise.learning.arrays import NO_TEST, Sample, descend
 from strikewise.learning.batches import TASK_ROWS, ForestBatch
 from strikewise.learning.node_tables import StoredForests, forest_health
@@ -143,8 +143,10 @@ def test_every_split_of_a_subtree_is_the_best_by_exhaustive_search(seed):
 
 
 @pytest.mark.parametrize("task_rows", [TASK_ROWS, 150], ids=["in tasks", "with crowns"])
-def test_a_batch_learns_the_rule_and_its_votes_are_those_of_its_nodes(planted, task_rows):
-    # With 150 rows per task, the first strategy needs crowns and the second doesn't.
+def test_a_batch_learns_the_rule_and_votes_as_its_nodes_do(spark, planted, task_rows, monkeypatch):
+    # With 150 rows per task, the first strategy needs crowns, in two waves, and the second doesn't.
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(batches, "WAVE_ROWS_PER_CORE", 7000 // cores)
     uneven = planted.where("strategy = 'long_call' OR day(quote_date) <= 4")
     marks = {"held_out": F.col("split") == "test", "row_no": F.monotonically_increasing_id()}
     examples = materialize(assemble_features(uneven).withColumns(marks))
@@ -159,7 +161,7 @@ def test_a_batch_learns_the_rule_and_its_votes_are_those_of_its_nodes(planted, t
 
     first_five = StoredForests(nodes.where("tree_no < 5")).predict(examples.where("held_out"))
     means = ((F.sum(s) / 5).alias(p) for s, p in zip(LEAF_SHARES, PROBABILITIES, strict=True))
-    voted = votes.where("depth = 7 AND tree_end <= 5").groupBy("row_no").agg(*means)
+    voted = votes.where("depth = 7 AND tree_no < 5").groupBy("row_no").agg(*means)
     assert_same_rows(rows_of(voted), rows_of(first_five.select("row_no", *PROBABILITIES)))
     cast = votes.groupBy("row_no", "depth").agg(F.round(F.sum(F.expr(" + ".join(LEAF_SHARES))), 6))
     assert {row[2] for row in cast.collect()} == {12}
@@ -170,7 +172,7 @@ def test_a_forest_cut_short_is_the_forest_grown_with_that_limit(planted):
     examples = materialize(assemble_features(planted).withColumns(marks))
     large = ForestBatch(examples, ["strategy"], ForestSettings(9, UNLIMITED), [4])
     small = ForestBatch(examples, ["strategy"], ForestSettings(4, 2))
-    cut_short = large.held_out_votes([2]).where("tree_end <= 4")
+    cut_short = large.held_out_votes([2]).where("tree_no < 4")
     assert_same_rows(rows_of(cut_short), rows_of(small.held_out_votes([2])))
 
 
