@@ -1,15 +1,19 @@
-"""The command line: `python -m strikewise JOB DATA_DIR [options]`."""
+"""The command line: `python -m strikewise JOB DATA_DIR [options]`.
+
+A job's parameters are its options. Where a parameter is a group of settings, such as `Rules`, each
+field of the group is an option of its own.
+"""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import astuple, fields, is_dataclass, replace
 from datetime import date, datetime
-from typing import get_args
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
-from strikewise.domain import DEFAULT_RULES, Band, Rules
 from strikewise.plans import (
     deliveries,
     evaluation,
@@ -26,13 +30,11 @@ Job = Callable[..., DataFrame | None]
 
 BATCH_MODULES = (deliveries, preparation, features, training, evaluation, serving, reports)
 STREAMING_MODULES = (quotes, settlement, advice)
-# A job's parameters of these types become options, read by the function given here.
-OPTION_READERS = {str: str, int: int, datetime: datetime.fromisoformat}
-DATE_RULES = ("last_train_date", "first_request_date", "last_request_date")
+READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function that takes a session and a data folder, by name."""
+    """Every public function of the job modules, by name."""
     return {
         name: function
         for module in BATCH_MODULES + STREAMING_MODULES
@@ -54,47 +56,71 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--result", help="store the result in this new Parquet folder")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+        for parameter in _parameters(job):
+            if is_dataclass(parameter.default):
+                for field in fields(parameter.default):
+                    _add_setting(command, field.name, getattr(parameter.default, field.name))
+            elif parameter.default in (None, parameter.empty):
+                kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+                is_required = parameter.default is parameter.empty
+                command.add_argument(_flag(parameter.name), type=kind, required=is_required)
+            else:
+                _add_setting(command, parameter.name, parameter.default)
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    if kind is Rules:
-        band = (DEFAULT_RULES.band.lower, DEFAULT_RULES.band.upper)
-        command.add_argument("--min-dte", type=float, default=DEFAULT_RULES.min_dte)
-        command.add_argument("--band", type=float, nargs=2, default=band, metavar=("LOW", "HIGH"))
-        for rule in DATE_RULES:
-            default = getattr(DEFAULT_RULES, rule)
-            command.add_argument(_flag(rule), type=date.fromisoformat, default=default)
-    elif kind in OPTION_READERS:
-        command.add_argument(
-            _flag(parameter.name),
-            type=OPTION_READERS[kind],
-            required=parameter.default is inspect.Parameter.empty,
-            default=argparse.SUPPRESS,
-        )
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    """Those that follow the session and the data folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
+def _add_setting(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    """Add an option that takes as many values as its default has, and of the same type."""
+    if is_dataclass(default):
+        values = astuple(default)
+        options = {"nargs": len(values), "default": values}
+    elif isinstance(default, tuple):
+        values, options = default, {"nargs": "+", "default": default}
+    else:
+        values, options = (default,), {"default": default}
+    kind, shown = type(values[0]), " ".join(map(str, values))
+    command.add_argument(
+        _flag(name), type=READERS.get(kind, kind), help=f"default: {shown}", **options
+    )
+
+
+def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for the chosen job, with groups of settings put together again."""
+
+    def setting(name: str, default: Any) -> Any:
+        given = getattr(options, name)
+        if is_dataclass(default):
+            return type(default)(*given)
+        return tuple(given) if isinstance(default, tuple) else given
+
+    def argument(name: str, default: Any) -> Any:
+        if not is_dataclass(default):
+            return getattr(options, name)
+        return replace(default, **{key: setting(key, old) for key, old in vars(default).items()})
+
+    return {p.name: argument(p.name, p.default) for p in _parameters(options.job)}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print the start of its result or store all of it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = options.pop("job"), options.pop("result")
-    if "band" in options:
-        limits = {rule: options.pop(rule) for rule in ("min_dte", *DATE_RULES)}
-        options["rules"] = Rules(band=Band(*options.pop("band")), **limits)
-
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("strikewise").setLevel(logging.INFO)
-    result = job(session_builder(f"strikewise {job.__name__}").getOrCreate(), **options)
+
+    spark = session_builder(f"strikewise {options.job.__name__}").getOrCreate()
+    result = options.job(spark, options.data_dir, **job_arguments(options))
     if result is None:
         return
-    if result_path:
-        result.write.mode("errorifexists").parquet(result_path)
+    if options.result:
+        result.write.mode("errorifexists").parquet(options.result)
     else:
         result.show(truncate=False)

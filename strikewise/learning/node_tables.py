@@ -77,21 +77,23 @@ def _usable_nodes(nodes: DataFrame, model_key: Sequence[str]) -> DataFrame:
 
 def _broadcast_tally(usable: DataFrame) -> Callable[[str, str], Column]:
     """A function of a row's model and features: its number of votes, and their three sums."""
-    nodes = usable.toArrow().to_pandas().sort_values(NODE_KEY, ignore_index=True)
+    table = usable.toArrow()
+    names = table["model"].unique()
+    model_nos = pc.index_in(table["model"], names).to_numpy()
+    nodes = table.to_pandas().assign(model=model_nos).sort_values(NODE_KEY, ignore_index=True)
     roots = nodes[nodes.node_no == 1]
-    trees_per_model = pa.array(roots.model, pa.string()).value_counts()
+    # Rows without a forest are given one more model, which has no trees.
+    sizes = np.bincount(roots.model, minlength=len(names) + 1)
     # Only plain arrays are broadcast, which executors can load without this package.
     forests = usable.sparkSession.sparkContext.broadcast(
-        (trees_per_model, roots.index.to_numpy(), tuple(_link(nodes)))
+        (names, sizes, roots.index.to_numpy(), tuple(_link(nodes)))
     )
 
     @F.arrow_udf("array<double>")
     def tally(models: pa.Array, features: pa.Array) -> pa.Array:
-        sizes, all_roots, arrays = forests.value
+        known_models, tree_counts, all_roots, arrays = forests.value
         trees, matrix = Trees(*arrays), as_matrix(features)
-        # Rows without a forest are given one more model, which has no trees.
-        tree_counts = np.append(sizes.field("counts"), 0)
-        found = pc.index_in(models, sizes.field("values")).fill_null(len(sizes)).to_numpy()
+        found = pc.index_in(models, known_models).fill_null(len(known_models)).to_numpy()
         first_root, tree_count = (tree_counts.cumsum() - tree_counts)[found], tree_counts[found]
         sums = np.zeros((len(models), trees.votes.shape[1]))
         for tree in range(tree_count.max()):

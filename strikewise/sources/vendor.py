@@ -39,6 +39,7 @@ class Feed:
         return coerce_numeric(parse_dates(text_rows, self.dates), numbers)
 
 
+# The header names that each vendor feed uses for the columns that the jobs need.
 CHAIN = Feed("chain", {field: field.upper() for field in QUOTE_FIELDS}, DATE_FIELDS, True)
 PRICES = Feed("prices", {"price_date": "Date", "close_price": "Close"}, ("price_date",), True)
 MACRO = Feed(

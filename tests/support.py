@@ -1,6 +1,7 @@
 """Making small inputs, comparing results, and making jobs fail on purpose."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest import mock
 
@@ -53,6 +54,12 @@ def rows_of(result) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def run_side_by_side(calls: dict) -> dict:
+    """The future rows of each call. Tiny jobs mostly wait for Spark, so several run at once."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: rows_of(run()), call) for name, call in calls.items()}
+
+
 def by_key(result, *key) -> dict:
     """A result's rows by key, which must be unique."""
     rows = result if isinstance(result, list) else rows_of(result)

@@ -1,8 +1,12 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
-from strikewise.cli import build_parser, jobs, main
+from strikewise.cli import build_parser, job_arguments, jobs, main
+from strikewise.domain import Rules
+from strikewise.learning.settings import UNLIMITED, Grid
 
 
 def test_every_job_is_listed_with_its_purpose():
@@ -10,6 +14,16 @@ def test_every_job_is_listed_with_its_purpose():
     assert all(name in usage and job.__doc__ for name, job in jobs().items())
 
 
+def test_options_change_single_fields_of_a_group_of_settings():
+    line = "train_flow_end_to_end data --max-depths 5 -1 --last-train-date 2021-06-30 --run-id 3"
+    assert job_arguments(build_parser().parse_args(line.split())) == {
+        "out_dir": None,
+        "rules": Rules(last_train_date=date(2021, 6, 30)),
+        "grid": Grid(max_depths=(5, UNLIMITED)),
+        "run_id": 3,
+    }
+
+
 def test_a_job_runs_with_changed_rules_and_stores_its_result(spark, worked_data, tmp_path):
     result = str(tmp_path / "result")
     main(["traded_legs", worked_data, "--min-dte", "60", "--band", "0.5", "2", "--result", result])

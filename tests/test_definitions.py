@@ -1,6 +1,6 @@
 """Every job that SQL can describe returns exactly what its SQL definition does."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -20,17 +20,14 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs' results. Tiny jobs mostly wait for Spark, so several run at once."""
+    """The selected jobs' results."""
     selected = {
         item.callspec.params["name"]
         for item in request.session.items
         if item.originalname == test_job_matches_its_definition.__name__
     }
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            name: pool.submit(lambda job: rows_of(job(spark, data_dir)), jobs()[name])
-            for name in sorted(selected, reverse=True)
-        }
+    names = sorted(selected, reverse=True)
+    return run_side_by_side({name: partial(jobs()[name], spark, data_dir) for name in names})
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
