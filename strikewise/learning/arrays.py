@@ -13,13 +13,14 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CLASSES = 3
 NO_TEST = -1
 # A split must improve purity by more than rounding error.
 LEAST_GAIN = 1e-9
-# Node, rank and position are packed into one integer for sorting, with this many bits each.
+# Three numbers of this many bits share one integer: the counts of the three classes, so that they
+# are added in one go, or a node, a rank and a position, so that they are sorted in one go.
 BITS = 21
-MOST_ROWS = 2**BITS - 1
+MASK = 2**BITS - 1
+MOST_ROWS = MASK // 2
 
 
 class Trees(NamedTuple):
@@ -57,6 +58,9 @@ class Sample:
         self.features, self.classes = features, classes
         self.features_per_split = features_per_split
         self.ranks = np.array([np.unique(column, return_inverse=True)[1] for column in features.T])
+        # Once glibc has freed a block this large, it reuses smaller ones instead of returning them
+        # to the system. That spares every level's temporaries their page faults: half of the time.
+        np.empty(30 * 2**20, np.uint8)
 
     def grow(
         self, draws: np.ndarray, root_no: int, levels: int, random: np.random.Generator
@@ -67,17 +71,18 @@ class Sample:
         number, and the nodes themselves, of which the roots come first.
         """
         nodes, rows = np.nonzero(draws)
-        weights = (self.classes[rows] == np.arange(CLASSES)[:, None]) * draws[nodes, rows]
-        weights = weights.astype(np.float32)
+        weights = draws[nodes, rows].astype(np.int64) << BITS * self.classes[rows]
         owners, numbers = np.arange(len(draws)), np.full(len(draws), root_no)
         grown, parts = 0, []
         while width := len(numbers):
-            counts = np.array([np.bincount(nodes, of_class, width) for of_class in weights])
+            totals = np.zeros(width, np.int64)
+            np.add.at(totals, nodes, weights)
+            counts = np.array(_per_class(totals))
             feature, threshold = np.full(width, NO_TEST), np.zeros(width)
             is_mixed = (counts.max(axis=0) < counts.sum(axis=0)) & (len(parts) < levels)
             rows, weights, nodes = _within(is_mixed, rows, weights, nodes)
             if len(rows):
-                best = self._best_splits(rows, weights, nodes, counts[:, is_mixed], random)
+                best = self._best_splits(rows, weights, nodes, totals[is_mixed], random)
                 feature[is_mixed], threshold[is_mixed] = best
 
             splits = feature != NO_TEST
@@ -88,8 +93,8 @@ class Sample:
             parts.append((owners, numbers, feature, threshold, children, shares.T))
 
             rows, weights, nodes = _within(splits[is_mixed], rows, weights, nodes)
-            goes_left = self.features[rows, feature[splits][nodes]] <= threshold[splits][nodes]
-            nodes = 2 * nodes + ~goes_left
+            tested = self.features.take(rows * len(self.ranks) + feature[splits].take(nodes))
+            nodes = 2 * nodes + ~(tested <= threshold[splits].take(nodes))
             owners, numbers = owners[splits].repeat(2), (2 * numbers[splits, None] + (0, 1)).ravel()
         owners, numbers, *fields = map(np.concatenate, zip(*parts, strict=True))
         return owners, numbers, Trees(*fields)
@@ -99,11 +104,11 @@ class Sample:
         rows: np.ndarray,
         weights: np.ndarray,
         nodes: np.ndarray,
-        counts: np.ndarray,
+        totals: np.ndarray,
         random: np.random.Generator,
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each node of a level, the feature and threshold that leave the purest children."""
-        width, sizes = counts.shape[1], np.bincount(nodes)
+        width, sizes = len(totals), np.bincount(nodes)
         shuffled = random.random((width, len(self.ranks))).argsort(axis=1)
         tried = shuffled[:, : self.features_per_split].T
 
@@ -112,11 +117,9 @@ class Sample:
         keys = np.sort(ranks << BITS | (nodes << 2 * BITS | np.arange(len(rows))), axis=1)
         order, values = keys & MOST_ROWS, keys >> BITS
 
-        # Class counts to the left and right of every possible cut: (class, tried feature, row).
-        totals = counts.astype(weights.dtype)
-        left = weights.take(order, axis=1).cumsum(axis=2)
-        left -= (totals.cumsum(axis=1) - totals).repeat(sizes, axis=1)[:, None]
-        purity = _purity(left) + _purity(totals.repeat(sizes, axis=1)[:, None] - left)
+        # The class counts to the left of every possible cut, for each tried feature.
+        left = weights.take(order).cumsum(axis=1) - (totals.cumsum() - totals).repeat(sizes)
+        purity = _purity(left) + _purity(totals.repeat(sizes) - left)
         purity[:, :-1] *= values[:, :-1] != values[:, 1:]
 
         starts, best_per_row = sizes.cumsum() - sizes, purity.max(axis=0)
@@ -125,8 +128,7 @@ class Sample:
         cut = winners[np.searchsorted(winners, starts)]
         slot = purity[:, cut].argmax(axis=0)
 
-        feature, to_left = tried[slot, np.arange(width)], left[:, slot, cut].astype(float)
-        gain = _purity(to_left) + _purity(counts - to_left) - _purity(counts)
+        feature, gain = tried[slot, np.arange(width)], best - _purity(totals)
         low, high = self.features[rows[order[slot, [cut, (cut + 1) % len(rows)]]], feature]
         middle = low / 2 + high / 2
         return np.where(gain > LEAST_GAIN, feature, NO_TEST), np.where(middle < high, middle, low)
@@ -137,9 +139,14 @@ def _within(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows in the chosen nodes and their weights, with those nodes numbered anew from 0."""
     kept = np.flatnonzero(chosen.take(nodes))
-    return rows.take(kept), weights.take(kept, axis=1), (chosen.cumsum() - 1).take(nodes.take(kept))
+    return rows.take(kept), weights.take(kept), (chosen.cumsum() - 1).take(nodes.take(kept))
 
 
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows times (1 - Gini impurity), for class counts along the first axis."""
-    return (counts * counts).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+def _per_class(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return packed & MASK, (packed >> BITS) & MASK, packed >> 2 * BITS
+
+
+def _purity(packed: np.ndarray) -> np.ndarray:
+    """Rows times (1 - Gini impurity)."""
+    itm, atm, otm = _per_class(packed)
+    return (itm * itm + atm * atm + otm * otm) / np.maximum(itm + atm + otm, 1)

@@ -114,7 +114,10 @@ class ForestBatch:
         work = rows.withColumn("tree_no", each_of(tuple(self._blocks))).withColumns(
             {"tree_end": choose(F.col("tree_no"), self._blocks), "node_no": F.lit(1)}
         )
-        return self._tasks(work, self._small_total * len(self._blocks))
+        # Even ranges, with the late and larger blocks first, leave no long task for the end.
+        partitions = self._partitions(self._small_total * len(self._blocks))
+        spread = work.repartitionByRange(partitions, F.desc("tree_no"), *self._model_key)
+        return spread.groupBy("tree_no", *self._model_key)
 
     def _large_model_waves(self) -> Iterator[tuple[Crowns, GroupedData]]:
         """For a few trees of the large models at a time: their crowns, and the subtrees' rows."""
@@ -130,13 +133,12 @@ class ForestBatch:
             tree_nos = range(first, min(first + per_wave, settings.num_trees))
             crowns = grow_crowns(rows, models, tree_nos, settings, self._task_rows)
             work = crowns.rows_below().withColumn("tree_end", F.col("tree_no") + 1)
-            yield crowns, self._tasks(work, self._large_total * len(tree_nos))
+            partitions = self._partitions(self._large_total * len(tree_nos))
+            yield crowns, work.repartition(partitions, *crowns.node_key).groupBy(crowns.node_key)
 
-    def _tasks(self, work: DataFrame, total_rows: int) -> GroupedData:
+    def _partitions(self, total_rows: int) -> int:
         # Adaptive execution would size the partitions by bytes, but the cost here is computation.
-        partitions = max(TASKS_PER_CORE * self._cores, total_rows // (4 * TASK_ROWS))
-        task_key = [*self._model_key, "tree_no", "node_no"]
-        return work.repartition(partitions, *task_key).groupBy(*task_key)
+        return max(TASKS_PER_CORE * self._cores, total_rows // (4 * TASK_ROWS))
 
     def _subtree_nodes(self, tasks: GroupedData) -> DataFrame:
         grow, model_key = _grower(self._settings), self._model_key
