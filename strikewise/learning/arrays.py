@@ -115,7 +115,7 @@ class Sample:
         # One sort per tried feature puts the rows in order within every node at once.
         ranks = self.ranks.take((tried * len(self.classes)).take(nodes, axis=1) + rows)
         keys = np.sort(ranks << BITS | (nodes << 2 * BITS | np.arange(len(rows))), axis=1)
-        order, values = keys & MOST_ROWS, keys >> BITS
+        order, values = keys & MASK, keys >> BITS
 
         # The class counts to the left of every possible cut, for each tried feature.
         left = weights.take(order).cumsum(axis=1) - (totals.cumsum() - totals).repeat(sizes)

@@ -25,7 +25,7 @@ from strikewise.functions.options import choose, each_of
 from strikewise.learning.arrays import MOST_ROWS, NO_TEST, Sample, as_matrix, descend
 from strikewise.learning.crowns import Crowns, grow_crowns
 from strikewise.learning.settings import FEATURES_PER_SPLIT, ForestSettings, depth_limit
-from strikewise.runtime import as_lookup, materialize, union_all
+from strikewise.runtime import Lookup, materialize, union_all
 
 TASK_ROWS = 250_000
 TREES_PER_TASK = 50
@@ -73,7 +73,7 @@ class ForestBatch:
         self._small_total, self._large_total = totals.get(False, 0), totals.get(True, 0)
         self._rows, self._large_models = rows, None
         if self._large_total:
-            self._large_models = as_lookup(sizes.where(is_large).drop("count"))
+            self._large_models = Lookup(sizes.where(is_large).drop("count"), model_key)
 
     def nodes(self) -> DataFrame:
         """All trees as a node table with the `model_key`, as `StoredForests` takes it."""
@@ -110,7 +110,7 @@ class ForestBatch:
         """The rows of each model that needs no crown, once for every block of its trees."""
         rows = self._rows
         if self._large_models is not None:
-            rows = rows.join(self._large_models, self._model_key, "anti")
+            rows = self._large_models.join_to(rows, "anti")
         work = rows.withColumn("tree_no", each_of(tuple(self._blocks))).withColumns(
             {"tree_end": choose(F.col("tree_no"), self._blocks), "node_no": F.lit(1)}
         )
@@ -123,10 +123,10 @@ class ForestBatch:
         """For a few trees of the large models at a time: their crowns, and the subtrees' rows."""
         if self._large_models is None:
             return
-        models, settings = self._large_models, self._settings
+        models, settings = self._large_models.table, self._settings
         # Each row is about to be multiplied by the trees, so all cores get their share up front.
         partitions = max(self._cores, self._large_total // TASK_ROWS)
-        rows = self._rows.join(models, self._model_key, "semi")
+        rows = self._large_models.join_to(self._rows, "semi")
         rows = materialize(rows.repartitionByRange(partitions, *self._model_key, "row_hash"))
         per_wave = max(1, WAVE_ROWS_PER_CORE * self._cores // self._large_total)
         for first in range(0, settings.num_trees, per_wave):

@@ -28,7 +28,6 @@ from strikewise.operators.history import time_split
 from strikewise.operators.requests import (
     SYMBOL_DAY,
     is_ok,
-    match_tenors,
     nearest_tenors,
     next_quote_date,
     quote_calendar,
@@ -38,7 +37,7 @@ from strikewise.operators.requests import (
 )
 from strikewise.operators.slices import bucket_stats
 from strikewise.operators.spreads import CALL_SLICE_KEY, bull_spread_outcomes
-from strikewise.runtime import as_lookup, join_lookup, materialize, union_all
+from strikewise.runtime import Lookup, join_lookup, materialize, union_all
 
 # Adds a `prediction`, null where it has none, to rows with a `strategy` and the 16 features.
 Predictor = Callable[[DataFrame], DataFrame]
@@ -135,9 +134,9 @@ def choose_trade(coded: DataFrame) -> DataFrame:
     )
 
 
-def answer_from_menu(dated: DataFrame, menu: DataFrame) -> DataFrame:
+def answer_from_menu(dated: DataFrame, menu: Lookup) -> DataFrame:
     """Look up the trade for requests that have been moved to a quote date."""
-    return choose_trade(_read_matches(match_tenors(dated, menu)))
+    return choose_trade(_read_matches(nearest_tenors(menu.join_to(dated))))
 
 
 def recommend(
@@ -150,7 +149,7 @@ def recommend(
     upcoming = upcoming_dates(quote_calendar(slices), rules)
     dated = materialize(next_quote_date(validate_requests(requests, rules), upcoming))
     asked_about = join_lookup(slices, dated.select(*SYMBOL_DAY).distinct(), SYMBOL_DAY, "semi")
-    return answer_from_menu(dated, as_lookup(advice_menu(asked_about, predict)))
+    return answer_from_menu(dated, Lookup(advice_menu(asked_about, predict), SYMBOL_DAY))
 
 
 def as_answers(recommendations: DataFrame, *extra: str) -> DataFrame:

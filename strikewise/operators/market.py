@@ -78,4 +78,5 @@ def settle_quotes(quotes: DataFrame, prices: DataFrame) -> DataFrame:
 def attach_macro(rows: DataFrame, macro: DataFrame) -> DataFrame:
     """Add the indicators of exactly each row's `quote_date`; null if that day has none."""
     indicators = daily_indicators(macro).withColumnRenamed("macro_date", "quote_date")
-    return rows.join(indicators, "quote_date", "left")
+    # One row per calendar day: about 3 MB for a century, however many rows look it up.
+    return rows.join(F.broadcast(indicators), "quote_date", "left")

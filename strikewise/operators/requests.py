@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strikewise.domain import DEFAULT_RULES, OUTLOOKS, SIDES, VOLATILITY_FLAGS, Rules
 from strikewise.functions.options import by_side, each_of
 from strikewise.functions.parsing import is_finite
-from strikewise.runtime import as_lookup
+from strikewise.runtime import Lookup, join_lookup
 
 SYMBOL_DAY = ("symbol", "quote_date")
 
@@ -47,7 +47,7 @@ def quote_calendar(slices: DataFrame) -> DataFrame:
     return slices.groupBy(*SYMBOL_DAY).agg(*per_side).where(F.col("call_slices") > 0)
 
 
-def upcoming_dates(calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def upcoming_dates(calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> Lookup:
     """A lookup, by underlying and month, of the quote dates that a request in that month can get.
 
     These are the month's own quote dates and the first one after it: 32 at most.
@@ -60,24 +60,20 @@ def upcoming_dates(calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         F.least(day, F.lit(rules.last_request_date)).alias("last_day"),
     ).where(F.col("first_day") <= F.col("last_day"))
     months = F.sequence(_month_number("first_day"), _month_number("last_day"))
-    return as_lookup(
-        served.withColumn("month_no", F.explode(months))
-        .groupBy("symbol", "month_no")
-        .agg(F.collect_list(day).alias("upcoming"))
-    )
+    by_month = served.withColumn("month_no", F.explode(months)).groupBy("symbol", "month_no")
+    return Lookup(by_month.agg(F.collect_list(day).alias("upcoming")), ["symbol", "month_no"])
 
 
 def _month_number(day: str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def next_quote_date(validated: DataFrame, upcoming: DataFrame) -> DataFrame:
+def next_quote_date(validated: DataFrame, upcoming: Lookup) -> DataFrame:
     """Add `quote_date`: the first on or after a valid request's date, however far away."""
     on_or_after = F.filter("upcoming", lambda day: day >= F.col("request_date"))
     has_no_date = is_ok() & F.col("quote_date").isNull()
     return (
-        validated.withColumn("month_no", _month_number("request_date"))
-        .join(upcoming, ["symbol", "month_no"], "left")
+        upcoming.join_to(validated.withColumn("month_no", _month_number("request_date")))
         .withColumn("quote_date", F.when(is_ok(), F.array_min(on_or_after)))
         .withColumn("status", F.when(has_no_date, "no_quote_date").otherwise(F.col("status")))
         .drop("month_no", "upcoming")
@@ -112,14 +108,9 @@ def nearest_tenors(rows: DataFrame) -> DataFrame:
     return rows.withColumns(matches).drop("call_tenors", "put_tenors")
 
 
-def match_tenors(dated: DataFrame, ladders: DataFrame) -> DataFrame:
-    """Add `call_match` and `put_match` to every request, from a lookup of ladders."""
-    return nearest_tenors(dated.join(ladders, list(SYMBOL_DAY), "left"))
-
-
 def nearest_dte(dated: DataFrame, slices: DataFrame) -> DataFrame:
     """One row per dated request and side with slices that day: the nearest `dte`, at `distance`."""
-    matched = match_tenors(dated, as_lookup(tenor_ladders(slices)))
+    matched = nearest_tenors(join_lookup(dated, tenor_ladders(slices), SYMBOL_DAY))
     return (
         matched.withColumn("side", each_of(SIDES))
         .withColumn("dte", by_side(F.col("call_match.dte"), F.col("put_match.dte")))

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from strikewise.functions.options import flag, flag_above
 from strikewise.operators.ordered import running_totals_by_value
-from strikewise.runtime import as_lookup, join_lookup
+from strikewise.runtime import Lookup, join_lookup
 
 IV_KEY = ("symbol", "side")
 
 
-def mean_iv(legs: DataFrame) -> DataFrame:
-    """A lookup of `mean_iv` per underlying and side. Pass all legs: untraded ones count too."""
-    return as_lookup(legs.groupBy(*IV_KEY).agg(F.avg("iv").alias("mean_iv")))
+def mean_iv(legs: DataFrame) -> Lookup:
+    """The `mean_iv` per underlying and side. Pass all legs: untraded ones count too."""
+    return Lookup(legs.groupBy(*IV_KEY).agg(F.avg("iv").alias("mean_iv")), IV_KEY)
 
 
-def flag_high_iv(legs: DataFrame, means: DataFrame) -> DataFrame:
+def flag_high_iv(legs: DataFrame, means: Lookup) -> DataFrame:
     """Add `mean_iv`, and `iv_high`: 1 for a leg above that mean, 0 for others and without an IV."""
-    with_mean = legs.join(means, list(IV_KEY), "left")
-    return with_mean.withColumn("iv_high", flag_above(F.col("iv"), F.col("mean_iv")))
+    return means.join_to(legs).withColumn("iv_high", flag_above(F.col("iv"), F.col("mean_iv")))
 
 
 def median_iv(legs: DataFrame) -> DataFrame:

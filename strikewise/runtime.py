@@ -79,22 +79,33 @@ def _value_bytes(field: StructField) -> Column:
     return F.lit(8)
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Prepare a derived table, whose size Spark can only guess, to be joined to many rows.
+class Lookup:
+    """A derived table, whose size Spark can only guess, made ready to be joined to many rows.
 
     The table is computed and measured first. A small one is broadcast, so the other side isn't
-    shuffled at all. A large one takes a shuffle join, and because it is no longer an aggregate
-    inside that join's stage, adaptive execution can split the join's hot keys.
+    shuffled at all. A large one takes a shuffle join in which adaptive execution splits hot keys.
     """
-    table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.table, self._on = materialize(table), list(on)
+        self._is_small = fits_broadcast(self.table)
+
+    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join `rows`, as the left side, with the table."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._on, how)
+        # Spark splits no hot key in a join whose partitioning a later step would reuse. Nothing can
+        # reuse a partitioning that includes this extra column.
+        key_hash = F.xxhash64(*self._on)
+        left, right = (side.withColumn("key_hash", key_hash) for side in (rows, self.table))
+        return left.join(right, [*self._on, "key_hash"], how).drop("key_hash")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a derived lookup table by the method that its measured size allows."""
-    return rows.join(as_lookup(lookup), list(on), how)
+    """Join `rows` with a derived table that is needed once, as a `Lookup`."""
+    return Lookup(table, on).join_to(rows, how)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

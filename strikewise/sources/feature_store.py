@@ -10,7 +10,7 @@ from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, Rules
 from strikewise.operators.features import FEATURE_TABLE_COLUMNS, build_examples
 from strikewise.operators.market import daily_closes, daily_indicators
 from strikewise.operators.quotes import clean_quotes
-from strikewise.runtime import as_lookup, materialize
+from strikewise.runtime import Lookup, materialize
 from strikewise.sources.feature_files import COLUMN_TYPES
 from strikewise.sources.monthly_table import MonthlyTable, replace_by_key
 from strikewise.sources.storage import read_table, write_table
@@ -43,12 +43,12 @@ class FeatureStore:
         self._table.recover()
         received = materialize(_ledger_of(chain, prices, macro))
         applied = read_table(self._spark, self._ledger_path, received.schema)
-        stale = as_lookup(received.subtract(applied).select("symbol"))
-        if stale.isEmpty():
+        stale = Lookup(received.subtract(applied).select("symbol"), ["symbol"])
+        if stale.table.isEmpty():
             return
-        quotes = clean_quotes(chain.join(stale, "symbol", "semi"), self._rules)
+        quotes = clean_quotes(stale.join_to(chain, "semi"), self._rules)
         fresh = build_examples(quotes, prices, macro, self._rules).select(*FEATURE_TABLE_COLUMNS)
-        changes = _not_stored(fresh, self.read().join(stale, "symbol", "semi"))
+        changes = _not_stored(fresh, stale.join_to(self.read(), "semi"))
         self._table.merge(uuid.uuid4().hex, changes, replace_by_key(EXAMPLE_KEY))
         write_table(received, self._ledger_path)
 

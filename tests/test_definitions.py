@@ -6,7 +6,7 @@ import pytest
 
 from strikewise import definitions
 from strikewise.cli import jobs
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, defined_rows, rows_of, run_side_by_side
 
 DEFINED_JOBS = sorted(set(jobs()) & set(definitions.names()))
 # Between them, these use every kind of lookup.
