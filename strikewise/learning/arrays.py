@@ -70,6 +70,7 @@ class Sample:
         `draws[t, r]` says how often tree t's sample holds row r. Returns each node's tree, its node
         number, and the nodes themselves, of which the roots come first.
         """
+        # One entry per tree and drawn row: its node within the level, and its packed class weight.
         nodes, rows = np.nonzero(draws)
         weights = draws[nodes, rows].astype(np.int64) << BITS * self.classes[rows]
         owners, numbers = np.arange(len(draws)), np.full(len(draws), root_no)
@@ -85,6 +86,7 @@ class Sample:
                 best = self._best_splits(rows, weights, nodes, totals[is_mixed], random)
                 feature[is_mixed], threshold[is_mixed] = best
 
+            # The children of a level's splits follow that level, in pairs.
             splits = feature != NO_TEST
             children = np.arange(grown, grown + width).repeat(2).reshape(width, 2)
             grown += width

@@ -22,7 +22,7 @@ from strikewise.learning.settings import (
     Grid,
 )
 from strikewise.operators.features import assemble_features
-from strikewise.runtime import materialize
+from strikewise.runtime import materialize, run_concurrently
 from strikewise.sources.model_store import LAYOUT, MissingModelError, load_models, save_models
 from strikewise.sources.tables import SCHEMAS
 from tests.markets import node
@@ -151,7 +151,8 @@ def test_a_batch_learns_the_rule_and_votes_as_its_nodes_do(spark, planted, task_
     marks = {"held_out": F.col("split") == "test", "row_no": F.monotonically_increasing_id()}
     examples = materialize(assemble_features(uneven).withColumns(marks))
     batch = ForestBatch(examples, ["strategy"], ForestSettings(12, 7), [5], task_rows)
-    nodes, votes = materialize(batch.nodes()), materialize(batch.held_out_votes([1, 7]))
+    both = run_concurrently(spark, [batch.nodes, lambda: batch.held_out_votes([1, 7])])
+    nodes, votes = map(materialize, both)
 
     health = by_key(forest_health(nodes), "strategy")
     for strategy in ("long_call", "short_call"):
