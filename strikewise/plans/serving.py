@@ -88,8 +88,11 @@ def recommend_from_run(
     Nothing is trained and no quote is read. The answers also show the matched tenors and what each
     of the four models picked.
     """
-    predict = partial(predict_bucket, models=load_models(spark, f"{run_dir}/models"))
-    slices = read_feature_files(spark, f"{run_dir}/feature_files")
+    files = read_feature_files(spark, f"{run_dir}/feature_files").select(*SERVING_COLUMNS)
+    slices, models = run_concurrently(
+        spark, [partial(materialize, files), partial(load_models, spark, f"{run_dir}/models")]
+    )
+    predict = partial(predict_bucket, models=models)
     answered = advice.recommend(read_input(spark, data_dir, "requests"), slices, predict, rules)
     explained = answered.select(
         *("request_id", "quote_date", "call_dte", "put_dte"),
