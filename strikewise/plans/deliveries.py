@@ -30,9 +30,18 @@ PRICE_COLUMNS = (*PRICE_KEY, "close_price")
 
 
 def import_csv_files(
-    spark: SparkSession, data_dir: str, symbol: str, chain: str, prices: str, macro: str
+    spark: SparkSession,
+    data_dir: str,
+    chain: str,
+    prices: str,
+    macro: str,
+    symbol: str | None = None,
 ) -> None:
-    """Start a data folder from one underlying's CSV files. Existing tables are never replaced."""
+    """Start a data folder from CSV files or folders. Existing tables are never replaced.
+
+    For one underlying, give its `symbol`. For several, the chain and price files need a `symbol`
+    column, or must lie in folders named `symbol=<name>`.
+    """
     tables = {
         "option_chain": vendor.read_option_chain(spark, chain, symbol),
         "underlying_prices": vendor.read_underlying_prices(spark, prices, symbol),

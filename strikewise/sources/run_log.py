@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikewise.sources.storage import read_table
-from strikewise.sources.tables import SCHEMAS
+from strikewise.sources.tables import SCHEMAS, now_in_utc
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
@@ -21,12 +21,11 @@ def next_run_id(run_log: DataFrame) -> int:
 def write_metrics(metrics: DataFrame, path: str, run_id: int) -> None:
     """Append those of a run's metrics that the log lacks, so that a retry repeats nothing."""
     logged = read_run_log(metrics.sparkSession, path).where(F.col("run_id") == run_id)
-    now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     entries = metrics.join(logged, "metric", "anti").select(
         F.lit(run_id).cast("long").alias("run_id"),
         "metric",
         "metric_value",
-        now_in_utc.alias("logged_at"),
+        now_in_utc().alias("logged_at"),
     )
     # A run's 16 entries go into one file, so that they appear together or not at all.
     entries.repartition(1).write.mode("append").parquet(path)

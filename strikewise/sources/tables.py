@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Nothing is inferred from the files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strikewise.domain import INDICATORS
 
@@ -29,6 +30,11 @@ SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 
+def now_in_utc() -> Column:
+    """The current time, in the form in which these tables keep their timestamps."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps an input table: one Parquet file, or a folder of them."""
     return f"{data_dir}/{table}.parquet"

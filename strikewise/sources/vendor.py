@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strikewise.functions.options import choose
 from strikewise.operators.quotes import (
@@ -18,6 +19,7 @@ from strikewise.operators.quotes import (
     coerce_numeric,
     parse_dates,
 )
+from strikewise.sources.tables import now_in_utc
 
 BYTE_ORDER_MARK = "\ufeff"
 # What may surround a name in a header line.
@@ -61,38 +63,45 @@ MACRO = Feed(
 FEEDS = (CHAIN, PRICES, MACRO)
 
 
-def read_option_chain(spark: SparkSession, path: str, symbol: str) -> DataFrame:
-    """One underlying's chain CSV in the layout of the `option_chain` table, lines numbered."""
-    quotes = coerce_numeric(_read_by_name(spark, path, CHAIN), SHARED_FIELDS)
-    return quotes.select(
-        F.monotonically_increasing_id().alias("quote_id"),
-        F.lit(symbol).alias("symbol"),
-        *QUOTE_FIELDS,
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("loaded_at"),
-    )
+def read_option_chain(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Chain CSV files in the layout of the `option_chain` table, with their lines numbered.
+
+    Unless `symbol` names their one underlying, they need a `symbol` column or `symbol=...` folders.
+    """
+    quotes = coerce_numeric(_by_name(_read_csv(spark, path), CHAIN, symbol), SHARED_FIELDS)
+    quote_id = F.monotonically_increasing_id().alias("quote_id")
+    return quotes.select(quote_id, "*", now_in_utc().alias("loaded_at"))
 
 
-def read_underlying_prices(spark: SparkSession, path: str, symbol: str) -> DataFrame:
-    """One underlying's daily price CSV in the layout of the `underlying_prices` table."""
-    prices = PRICES.parse(_read_by_name(spark, path, PRICES)).dropna(subset=PRICES.dates)
-    return prices.select(F.lit(symbol).alias("symbol"), "*")
+def read_underlying_prices(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Price CSV files in the layout of `underlying_prices`; `symbol` is as for the chain."""
+    prices = PRICES.parse(_by_name(_read_csv(spark, path), PRICES, symbol))
+    return prices.dropna(subset=PRICES.dates)
 
 
 def read_macro(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The indicator sheet, exported as CSV or Parquet, in the layout of the `macro_daily` table."""
-    return MACRO.parse(_read_by_name(spark, path, MACRO, file_format)).dropna(subset=MACRO.dates)
+    sheet = _read_csv(spark, path) if file_format == "csv" else spark.read.load(path, file_format)
+    return MACRO.parse(_by_name(sheet, MACRO)).dropna(subset=MACRO.dates)
+
+
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, those of folder names too. Fails if the files' headers disagree."""
+    names = spark.read.csv(path, header=True).columns
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.csv(path, schema, header=True, enforceSchema=False)
 
 
-def _read_by_name(
-    spark: SparkSession, path: str, feed: Feed, file_format: str = "csv"
-) -> DataFrame:
-    """A feed's columns as text. Fails if one is missing, or if the files' headers disagree."""
-    raw = spark.read.load(path, file_format, header=True, enforceSchema=False)
+def _by_name(raw: DataFrame, feed: Feed, symbol: str | None = None) -> DataFrame:
+    """A feed's columns under our names, as text. Fails if one is missing."""
+    wanted = {"symbol": "symbol", **feed.headers} if feed.per_symbol else feed.headers
+    if symbol is not None:
+        raw = raw.withColumn("symbol", F.lit(symbol))
     found = {header.strip(NAME_PADDING): header for header in reversed(raw.columns)}
-    if missing := [name for name in feed.headers.values() if name not in found]:
-        raise ValueError(f"{path} lacks the {feed.name} columns {', '.join(missing)}")
+    if missing := [name for name in wanted.values() if name not in found]:
+        raise ValueError(f"The {feed.name} files lack the columns {', '.join(missing)}")
     return raw.select(
-        *(raw[f"`{found[name]}`"].cast("string").alias(ours) for ours, name in feed.headers.items())
+        *(raw[f"`{found[name]}`"].cast("string").alias(ours) for ours, name in wanted.items())
     )
 
 

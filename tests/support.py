@@ -74,10 +74,14 @@ def values_of(row: dict, *names) -> tuple:
 
 def defined_rows(name: str, data_dir: str) -> list[dict]:
     """What a SQL definition gives on a data folder."""
+    return sql_rows(definitions.sql_for(name), data_dir)
+
+
+def sql_rows(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(input_path(data_dir, table)).create_view(table)
-        result = connection.sql(definitions.sql_for(name))
+        result = connection.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
