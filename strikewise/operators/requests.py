@@ -1,7 +1,7 @@
 """Checking requests for advice, and matching each to a day and a tenor that were quoted.
 
-Both matches are equi-joins that return one row per request, so requests are never paired with
-every candidate and a much-asked day stays spread over as many tasks as its requests are.
+Each match is an equi-join that hands a request one short, sorted array of candidates to search.
+Requests are never paired with every candidate, and those for a much-asked day are never gathered.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strikewise.domain import DEFAULT_RULES, OUTLOOKS, SIDES, VOLATILITY_FLAGS, Rules
 from strikewise.functions.options import by_side, each_of
 from strikewise.functions.parsing import is_finite
+from strikewise.functions.search import first_at_least, nearest
 from strikewise.runtime import Lookup, join_lookup
 
 SYMBOL_DAY = ("symbol", "quote_date")
@@ -61,7 +62,8 @@ def upcoming_dates(calendar: DataFrame, rules: Rules = DEFAULT_RULES) -> Lookup:
     ).where(F.col("first_day") <= F.col("last_day"))
     months = F.sequence(_month_number("first_day"), _month_number("last_day"))
     by_month = served.withColumn("month_no", F.explode(months)).groupBy("symbol", "month_no")
-    return Lookup(by_month.agg(F.collect_list(day).alias("upcoming")), ["symbol", "month_no"])
+    upcoming = F.sort_array(F.collect_list(day)).alias("upcoming")
+    return Lookup(by_month.agg(upcoming), ["symbol", "month_no"])
 
 
 def _month_number(day: str) -> Column:
@@ -70,11 +72,11 @@ def _month_number(day: str) -> Column:
 
 def next_quote_date(validated: DataFrame, upcoming: Lookup) -> DataFrame:
     """Add `quote_date`: the first on or after a valid request's date, however far away."""
-    on_or_after = F.filter("upcoming", lambda day: day >= F.col("request_date"))
+    on_or_after = first_at_least(F.col("upcoming"), F.col("request_date"))
     has_no_date = is_ok() & F.col("quote_date").isNull()
     return (
         upcoming.join_to(validated.withColumn("month_no", _month_number("request_date")))
-        .withColumn("quote_date", F.when(is_ok(), F.array_min(on_or_after)))
+        .withColumn("quote_date", F.when(is_ok(), on_or_after))
         .withColumn("status", F.when(has_no_date, "no_quote_date").otherwise(F.col("status")))
         .drop("month_no", "upcoming")
     )
@@ -85,10 +87,12 @@ def tenor_ladders(slices: DataFrame, details: Sequence[str] = ()) -> DataFrame:
 
     A ladder has one rung per expiry listed that day, however many quotes stand behind it.
     """
-    rung = F.struct("dte", *details)
-    return slices.groupBy(*SYMBOL_DAY).agg(
-        *(F.collect_list(F.when(F.col("side") == s, rung)).alias(f"{s}_tenors") for s in SIDES)
-    )
+
+    def ladder(side: str) -> Column:
+        rung = F.when(F.col("side") == side, F.struct("dte", *details))
+        return F.sort_array(F.collect_list(rung)).alias(f"{side}_tenors")
+
+    return slices.groupBy(*SYMBOL_DAY).agg(*map(ladder, SIDES))
 
 
 def nearest_tenors(rows: DataFrame) -> DataFrame:
@@ -96,15 +100,8 @@ def nearest_tenors(rows: DataFrame) -> DataFrame:
 
     Ties go to the shorter tenor. A side without slices on that day has a null match.
     """
-
-    def by_distance(rung: Column) -> Column:
-        distance = F.abs(rung["dte"] - F.col("horizon_days"))
-        return F.struct(distance.alias("distance"), rung.alias("rung"))
-
-    matches = {
-        f"{side}_match": F.array_min(F.transform(f"{side}_tenors", by_distance))["rung"]
-        for side in SIDES
-    }
+    horizon = F.col("horizon_days")
+    matches = {f"{side}_match": nearest(F.col(f"{side}_tenors"), "dte", horizon) for side in SIDES}
     return rows.withColumns(matches).drop("call_tenors", "put_tenors")
 
 

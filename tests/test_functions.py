@@ -1,5 +1,6 @@
 """Column expressions at their edges."""
 
+import json
 import math
 import random
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strikewise.domain import BUCKETS
 from strikewise.functions.options import decode_moneyness, encode_moneyness, likeliest_bucket
+from strikewise.functions.search import first_at_least, nearest
 from strikewise.functions.text import percent_text
 from strikewise.operators.quotes import coerce_numeric, parse_dates
 from tests.support import frame
@@ -46,6 +48,22 @@ def test_tied_votes_go_to_the_lowest_code(spark):
     assert votes.where(~winner.eqNullSafe(F.col("expected"))).isEmpty()
 
 
+def test_binary_search_finds_what_a_full_scan_does(spark):
+    draw = random.Random(8)
+    arrays = [sorted(map(float, draw.sample(range(30, 300), size))) for size in range(70)]
+    far_away = [1e16, 3e17, 1e18, 1e300, -1e18]
+    targets = [*far_away, *(half / 2 for half in range(50, 620, 7))]
+    cases = [(json.dumps([{"x": x} for x in array]), t) for array, t in product(arrays, targets)]
+    table = frame(spark, [*cases, (None, 1.0)], "text string, target double")
+    items, target = F.col("items"), F.col("target")
+    found = table.withColumn("items", F.from_json("text", "array<struct<x double>>")).select(
+        items["x"], target, nearest(items, "x", target)["x"], first_at_least(items["x"], target)
+    )
+    for array, wanted, closest, following in found.collect():
+        assert closest == min(array or [], key=lambda x: abs(x - wanted), default=None)
+        assert following == min((x for x in array or [] if x >= wanted), default=None)
+
+
 def test_percent_text_cuts_the_shortest_plain_decimal(spark):
     def expected(value, width):
         if value is None or not math.isfinite(value):
