@@ -1,4 +1,4 @@
-"""The part of tree work that happens inside one task, on a bounded number of rows.
+"""Walking stored trees inside one task, for one batch of rows.
 
 This module travels with each task, so executors need NumPy but no copy of the package. It must
 therefore import nothing else from the package.
@@ -14,13 +14,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_TEST = -1
-# A split must improve purity by more than rounding error.
-LEAST_GAIN = 1e-9
-# Three numbers of this many bits share one integer: the counts of the three classes, so that they
-# are added in one go, or a node, a rank and a position, so that they are sorted in one go.
-BITS = 21
-MASK = 2**BITS - 1
-MOST_ROWS = MASK // 2
 
 
 class Trees(NamedTuple):
@@ -49,106 +42,3 @@ def descend(
         goes_left = features.take(row_starts + tested) <= trees.threshold.take(nodes)
         nodes = trees.children.take(2 * nodes + ~goes_left)
     return nodes
-
-
-class Sample:
-    """Labelled rows, ranked once by every feature so that many trees can be grown from them."""
-
-    def __init__(self, features: np.ndarray, classes: np.ndarray, features_per_split: int):
-        self.features, self.classes = features, classes
-        self.features_per_split = features_per_split
-        self.ranks = np.array([np.unique(column, return_inverse=True)[1] for column in features.T])
-        # Once glibc has freed a block this large, it reuses smaller ones instead of returning them
-        # to the system. That spares every level's temporaries their page faults: half of the time.
-        np.empty(30 * 2**20, np.uint8)
-
-    def grow(
-        self, draws: np.ndarray, root_no: int, levels: int, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray, Trees]:
-        """Grow several trees below node `root_no` side by side, a level at a time.
-
-        `draws[t, r]` says how often tree t's sample holds row r. Returns each node's tree, its node
-        number, and the nodes themselves, of which the roots come first.
-        """
-        # One entry per tree and drawn row: its node within the level, and its packed class weight.
-        nodes, rows = np.nonzero(draws)
-        weights = draws[nodes, rows].astype(np.int64) << BITS * self.classes[rows]
-        owners, numbers = np.arange(len(draws)), np.full(len(draws), root_no)
-        grown, parts = 0, []
-        while width := len(numbers):
-            totals = np.zeros(width, np.int64)
-            np.add.at(totals, nodes, weights)
-            counts = np.array(_per_class(totals))
-            feature, threshold = np.full(width, NO_TEST), np.zeros(width)
-            is_mixed = (counts.max(axis=0) < counts.sum(axis=0)) & (len(parts) < levels)
-            rows, weights, nodes = _within(is_mixed, rows, weights, nodes)
-            if len(rows):
-                best = self._best_splits(rows, weights, nodes, totals[is_mixed], random)
-                feature[is_mixed], threshold[is_mixed] = best
-
-            # The children of a level's splits follow that level, in pairs.
-            splits = feature != NO_TEST
-            children = np.arange(grown, grown + width).repeat(2).reshape(width, 2)
-            grown += width
-            children[splits] = grown + np.arange(2 * splits.sum()).reshape(-1, 2)
-            shares = counts / np.maximum(counts.sum(axis=0), 1)
-            parts.append((owners, numbers, feature, threshold, children, shares.T))
-
-            rows, weights, nodes = _within(splits[is_mixed], rows, weights, nodes)
-            tested = self.features.take(rows * len(self.ranks) + feature[splits].take(nodes))
-            nodes = 2 * nodes + ~(tested <= threshold[splits].take(nodes))
-            owners, numbers = owners[splits].repeat(2), (2 * numbers[splits, None] + (0, 1)).ravel()
-        owners, numbers, *fields = map(np.concatenate, zip(*parts, strict=True))
-        return owners, numbers, Trees(*fields)
-
-    def _best_splits(
-        self,
-        rows: np.ndarray,
-        weights: np.ndarray,
-        nodes: np.ndarray,
-        totals: np.ndarray,
-        random: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each node of a level, the feature and threshold that leave the purest children."""
-        width, sizes = len(totals), np.bincount(nodes)
-        shuffled = random.random((width, len(self.ranks))).argsort(axis=1)
-        tried = shuffled[:, : self.features_per_split].T
-
-        # One sort per tried feature puts the rows in order within every node at once.
-        ranks = self.ranks.take((tried * len(self.classes)).take(nodes, axis=1) + rows)
-        keys = np.sort(ranks << BITS | (nodes << 2 * BITS | np.arange(len(rows))), axis=1)
-        order, values = keys & MASK, keys >> BITS
-
-        # The class counts to the left of every possible cut, for each tried feature.
-        left = weights.take(order).cumsum(axis=1) - (totals.cumsum() - totals).repeat(sizes)
-        purity = _purity(left) + _purity(totals.repeat(sizes) - left)
-        purity[:, :-1] *= values[:, :-1] != values[:, 1:]
-
-        starts, best_per_row = sizes.cumsum() - sizes, purity.max(axis=0)
-        best = np.maximum.reduceat(best_per_row, starts)
-        winners = np.flatnonzero(best_per_row == best.repeat(sizes))
-        cut = winners[np.searchsorted(winners, starts)]
-        slot = purity[:, cut].argmax(axis=0)
-
-        feature, gain = tried[slot, np.arange(width)], best - _purity(totals)
-        low, high = self.features[rows[order[slot, [cut, (cut + 1) % len(rows)]]], feature]
-        middle = low / 2 + high / 2
-        return np.where(gain > LEAST_GAIN, feature, NO_TEST), np.where(middle < high, middle, low)
-
-
-def _within(
-    chosen: np.ndarray, rows: np.ndarray, weights: np.ndarray, nodes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows in the chosen nodes and their weights, with those nodes numbered anew from 0."""
-    kept = np.flatnonzero(chosen.take(nodes))
-    return rows.take(kept), weights.take(kept), (chosen.cumsum() - 1).take(nodes.take(kept))
-
-
-def _per_class(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return packed & MASK, (packed >> BITS) & MASK, packed >> 2 * BITS
-
-
-def _purity(packed: np.ndarray) -> np.ndarray:
-    """Rows times (1 - Gini impurity)."""
-    itm, atm, otm = _per_class(packed)
-    return (itm * itm + atm * atm + otm * otm) / np.maximum(itm + atm + otm, 1)

@@ -2,29 +2,52 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikewise.domain import BUCKET_CODES, STRATEGIES
+from strikewise.domain import BUCKET_CODES, EXAMPLE_KEY, FEATURES, STRATEGIES
 from strikewise.functions.options import each_of, is_test, is_train, whole_days
-from strikewise.learning.batches import TASK_ROWS, ForestBatch
-from strikewise.learning.forests import fit_models, predict_bucket
+from strikewise.learning.forests import fit_forest, fit_models, predict_bucket
 from strikewise.learning.node_tables import StoredForests
 from strikewise.learning.settings import ForestSettings
 from strikewise.operators.backtest import backtest
-from strikewise.operators.features import assemble_features, is_complete
+from strikewise.operators.features import is_complete
+from strikewise.runtime import output_folder, run_concurrently
+from strikewise.sources.model_store import load_named_as_nodes
+from strikewise.sources.storage import write_table
+from strikewise.sources.tables import empty_input
 
 SYMBOL_MODEL_KEY = ("symbol", "strategy")
+FITS_PER_WAVE = 1024
 
 
-def grow_symbol_forests(
-    examples: DataFrame, settings: ForestSettings, task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """A node table with one forest per underlying and strategy, each from its own train rows."""
-    train = assemble_features(examples.where(is_train()))
-    train = train.withColumns({"held_out": F.lit(False), "row_no": F.monotonically_increasing_id()})
-    return ForestBatch(train, SYMBOL_MODEL_KEY, settings, task_rows=task_rows).nodes()
+def grow_symbol_forests(examples: DataFrame, settings: ForestSettings) -> DataFrame:
+    """A node table with one MLlib forest per underlying and strategy, each from its own train rows.
+
+    Every underlying's rows get a folder, so a fit reads nothing else. Fits run side by side, and
+    each forest is saved and let go at once. The time grows with the number of underlyings.
+    """
+    spark, name = examples.sparkSession, F.md5("symbol").alias("name")
+    folder = output_folder(spark, None)
+    columns = dict.fromkeys((*EXAMPLE_KEY, *FEATURES, "label"))
+    train = examples.where(is_train() & is_complete()).select(*columns)
+    stored = write_table(train.select("*", name).hint("rebalance", "name"), f"{folder}/rows", ["name"])
+
+    def fit_and_save(name: str, strategy: str, count: int) -> None:
+        rows = spark.read.schema(train.schema).parquet(f"{folder}/rows/name={name}")
+        forest = fit_forest(rows.where(F.col("strategy") == strategy), count, settings)
+        forest.save(f"{folder}/models/{name}/{strategy}")
+
+    pairs, fitted = stored.groupBy("name", "strategy").count().toLocalIterator(), 0
+    while wave := list(islice(pairs, FITS_PER_WAVE)):
+        fitted += len(run_concurrently(spark, (partial(fit_and_save, *pair) for pair in wave)))
+    if not fitted:
+        return empty_input(spark, "forest_nodes").select(F.lit("").alias("symbol"), "*")
+    symbols = stored.select("name", "symbol").distinct()
+    return symbols.join(load_named_as_nodes(spark, f"{folder}/models"), "name").drop("name")
 
 
 def backtest_symbol_forests(examples: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def _tally_by_joins(rows: DataFrame, usable: DataFrame) -> DataFrame:
 
     walks = join_lookup(numbered.select("row_no", "model", "features"), roots, ["model"], "inner")
     for level in range(1, 1 + (splits.agg(F.max("level")).first()[0] or 0)):
-        walks = step_down(walks, splits.where(F.col("level") == level), NODE_KEY)
+        walks = _step_down(walks, splits.where(F.col("level") == level), NODE_KEY)
     tallies = (
         join_lookup(walks, leaves.select(*NODE_KEY, *LEAF_SHARES), NODE_KEY, "inner")
         .groupBy("row_no")
@@ -146,7 +146,7 @@ def _tally_by_joins(rows: DataFrame, usable: DataFrame) -> DataFrame:
     return numbered.join(tallies, "row_no", "left")
 
 
-def step_down(walks: DataFrame, splits: DataFrame, node_key: Sequence[str]) -> DataFrame:
+def _step_down(walks: DataFrame, splits: DataFrame, node_key: Sequence[str]) -> DataFrame:
     """Move each walk that stands on one of `splits` to the child that its `features` select."""
     tests = splits.select(*node_key, "feature_no", "threshold")
     goes_right = (F.get("features", "feature_no") > F.col("threshold")).cast("long")

@@ -14,6 +14,7 @@ from strikewise.operators.legs import labelled_legs, traded_legs
 from strikewise.operators.quotes import clean_quotes
 from strikewise.operators.slices import outcome_measures, slice_totals
 from strikewise.runtime import run_concurrently
+from strikewise.sources.storage import write_scratch_table
 from strikewise.sources.tables import read_input
 
 logger = logging.getLogger(__name__)
@@ -61,6 +62,11 @@ def examples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     )
 
 
+def stored_examples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    """The examples, laid out so that a fit reads only its own strategy and split."""
+    return write_scratch_table(examples(spark, data_dir, rules), ["strategy", "split"])
+
+
 def stored_forests(spark: SparkSession, data_dir: str, path: str | None = None) -> Predictor:
     """Load the forests in `forest_nodes`, or at `path`, and warn of any missing or damaged one."""
     nodes = read_input(spark, data_dir, "forest_nodes", path)

@@ -107,7 +107,7 @@ def recommend_trades(
 ) -> DataFrame:
     """Train and save the four models and the features, then answer every request from the files."""
     folder = output_folder(spark, out_dir)
-    examples = materialize(inputs.examples(spark, data_dir, rules))
+    examples = inputs.stored_examples(spark, data_dir, rules)
     run_concurrently(
         spark,
         [

@@ -72,15 +72,18 @@ def load_as_nodes(spark: SparkSession, folder: str) -> DataFrame:
     saved = [
         spark.read.schema(SAVED_NODE_SCHEMA)
         .parquet(f"{folder}/{strategy}/data")
-        .select(F.lit(strategy).alias("strategy"), F.col("treeID").alias("tree_no"), "nodeData.*")
+        .withColumn("strategy", F.lit(strategy))
         for strategy in _fitted_strategies(spark, folder)
     ]
-    if not saved:
-        return empty_input(spark, "forest_nodes")
+    return _as_node_table(union_all(saved)) if saved else empty_input(spark, "forest_nodes")
+
+
+def _as_node_table(saved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Saved nodes with a `strategy`, and any further text columns that tell their forests apart."""
     is_split, counts = F.col("leftChild") >= 0, F.col("impurityStats")
     rows = sum(counts[place] for place in range(len(LEAF_SHARES)))
-    nodes = union_all(saved).select(
-        *("strategy", "tree_no", "id"),
+    nodes = saved.select(*by, "strategy", F.col("treeID").alias("tree_no"), "nodeData.*").select(
+        *(*by, "strategy", "tree_no", "id"),
         F.when(is_split, F.get(F.lit(list(FEATURES)), "split.featureIndex")).alias("feature"),
         F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
         *(
@@ -99,7 +102,8 @@ def load_as_nodes(spark: SparkSession, folder: str) -> DataFrame:
         numbers = accumulate(tree.feature.notna().iloc[:-1], following, initial=1)
         return tree.assign(node_no=list(numbers))
 
-    return nodes.groupBy("strategy", "tree_no").applyInPandas(number_nodes, SCHEMAS["forest_nodes"])
+    schema = ", ".join([*(f"{name} string" for name in by), SCHEMAS["forest_nodes"]])
+    return nodes.groupBy(*by, "strategy", "tree_no").applyInPandas(number_nodes, schema)
 
 
 def _fitted_strategies(spark: SparkSession, folder: str) -> list[str]:
@@ -111,11 +115,18 @@ def _fitted_strategies(spark: SparkSession, folder: str) -> list[str]:
     return [strategy for strategy, card in cards.items() if card["fitted"]]
 
 
+def load_named_as_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """All forests saved as `<folder>/<name>/<strategy>`: the columns of `forest_nodes` and `name`."""
+    saved = spark.read.schema(SAVED_NODE_SCHEMA).parquet(f"{folder}/*/*/data")
+    folders = F.split("_metadata.file_path", "/")
+    names = {"name": F.element_at(folders, -4), "strategy": F.element_at(folders, -3)}
+    return _as_node_table(saved.withColumns(names), by=["name"])
+
+
 def save_symbol_forests(nodes: DataFrame, path: str) -> DataFrame:
     """Store per-underlying forests as one node table, by strategy and sorted by symbol.
 
-    A folder per model would mean millions of tiny files. Sorted files let a scan skip straight to
-    one symbol just as well.
+    One scan then scores all underlyings, and sorted files let a reader skip straight to one symbol.
     """
     clustered = nodes.hint("rebalance", "strategy", "symbol").sortWithinPartitions(
         "strategy", "symbol", "tree_no", "node_no"

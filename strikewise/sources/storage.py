@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strikewise.runtime import output_folder
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as a Parquet table, in place of any earlier version, and read them back."""
@@ -14,6 +16,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def write_scratch_table(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Store rows in the shared folder, so that each reader scans only its own rows and columns."""
+    path = output_folder(rows.sparkSession, None)
+    return write_table(rows.hint("rebalance", *partition_by), path, partition_by)
+
+
 def write_table_once(
     spark: SparkSession, build: Callable[[], DataFrame], path: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,16 +3,13 @@
 import random
 from datetime import date, timedelta
 
-import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from strikewise.domain import EXAMPLE_KEY, FEATURES, LEAF_SHARES, PROBABILITIES
-from strikewise.learning import batches, experiments, forests, tuning
-from strikewise.learning.arrays import NO_TEST, Sample, descend
-from strikewise.learning.batches import TASK_ROWS, ForestBatch
+from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, FEATURES, PROBABILITIES
+from strikewise.learning import experiments, forests, tuning
 from strikewise.learning.node_tables import StoredForests, forest_health
 from strikewise.learning.settings import (
     SMALL_FOREST,
@@ -21,8 +18,8 @@ from strikewise.learning.settings import (
     ForestSettings,
     Grid,
 )
-from strikewise.operators.features import assemble_features
-from strikewise.runtime import materialize, run_concurrently
+from strikewise.plans import inputs
+from strikewise.runtime import materialize
 from strikewise.sources.model_store import LAYOUT, MissingModelError, load_models, save_models
 from strikewise.sources.tables import SCHEMAS
 from tests.markets import node
@@ -111,70 +108,36 @@ def test_models_fitted_with_another_feature_order_are_refused(spark, tmp_path, m
         load_models(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_every_split_of_a_subtree_is_the_best_by_exhaustive_search(seed):
-    generator = np.random.default_rng(seed)
-    features = generator.integers(-3, 4, (80, 4)).astype(float)
-    classes, draws = generator.integers(3, size=80), generator.poisson(1, (5, 80))
-    owners, numbers, tree = Sample(features, classes, 4).grow(draws, 5, 4, generator)
-    root, weights = seed, draws[seed]
-
-    def purity(rows):
-        counts = np.bincount(classes[rows], weights[rows], 3)
-        return (counts**2).sum() / max(counts.sum(), 1)
-
-    def check(place, number, rows, levels_left):
-        counts = np.bincount(classes[rows], weights[rows], 3)
-        cuts = [column <= value for column in features.T for value in column[rows]]
-        best = max(purity(rows & left) + purity(rows & ~left) for left in cuts)
-        assert (owners[place], numbers[place]) == (root, number)
-        assert tree.votes[place] == pytest.approx(counts / counts.sum())
-        if tree.feature[place] == NO_TEST:
-            assert levels_left == 0 or best == pytest.approx(purity(rows))
-            walkers = np.flatnonzero(rows)
-            assert set(descend(tree, features, walkers, np.full_like(walkers, root), 9)) == {place}
-            return
-        left = features[:, tree.feature[place]] <= tree.threshold[place]
-        assert levels_left > 0 and purity(rows & left) + purity(rows & ~left) == pytest.approx(best)
-        check(tree.children[place, 0], 2 * number, rows & left, levels_left - 1)
-        check(tree.children[place, 1], 2 * number + 1, rows & ~left, levels_left - 1)
-
-    check(root, 5, weights > 0, 4)
-
-
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, 150], ids=["in tasks", "with crowns"])
-def test_a_batch_learns_the_rule_and_votes_as_its_nodes_do(spark, planted, task_rows, monkeypatch):
-    # With 150 rows per task, the first strategy needs crowns, in two waves, and the second doesn't.
-    cores = spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(batches, "WAVE_ROWS_PER_CORE", 7000 // cores)
-    uneven = planted.where("strategy = 'long_call' OR day(quote_date) <= 4")
-    marks = {"held_out": F.col("split") == "test", "row_no": F.monotonically_increasing_id()}
-    examples = materialize(assemble_features(uneven).withColumns(marks))
-    batch = ForestBatch(examples, ["strategy"], ForestSettings(12, 7), [5], task_rows)
-    both = run_concurrently(spark, [batch.nodes, lambda: batch.held_out_votes([1, 7])])
-    nodes, votes = map(materialize, both)
-
-    health = by_key(forest_health(nodes), "strategy")
-    for strategy in ("long_call", "short_call"):
-        assert values_of(health[strategy], "trees", "broken_trees") == (12, 0)
-    assert nodes.agg(F.max("node_no")).first()[0] < 2**8
-    assert held_out_accuracy(StoredForests(nodes).predict(examples)) > 0.9
-
-    first_five = StoredForests(nodes.where("tree_no < 5")).predict(examples.where("held_out"))
-    means = ((F.sum(s) / 5).alias(p) for s, p in zip(LEAF_SHARES, PROBABILITIES, strict=True))
-    voted = votes.where("depth = 7 AND tree_no < 5").groupBy("row_no").agg(*means)
-    assert_same_rows(rows_of(voted), rows_of(first_five.select("row_no", *PROBABILITIES)))
-    cast = votes.groupBy("row_no", "depth").agg(F.round(F.sum(F.expr(" + ".join(LEAF_SHARES))), 6))
-    assert {row[2] for row in cast.collect()} == {12}
-
-
-def test_a_forest_cut_short_is_the_forest_grown_with_that_limit(planted):
-    marks = {"held_out": F.col("split") == "test", "row_no": F.monotonically_increasing_id()}
-    examples = materialize(assemble_features(planted).withColumns(marks))
-    large = ForestBatch(examples, ["strategy"], ForestSettings(9, UNLIMITED), [4])
-    small = ForestBatch(examples, ["strategy"], ForestSettings(4, 2))
-    cut_short = large.held_out_votes([2]).where("tree_no < 4")
-    assert_same_rows(rows_of(cut_short), rows_of(small.held_out_votes([2])))
+def test_a_fit_is_bounded_by_a_sample_that_depends_on_the_keys_alone(planted):
+    bounded = ForestSettings(num_trees=5, max_depth=UNLIMITED, max_fit_rows=40)
+    noise = planted.withColumn("label", F.pmod(F.hash("quote_date"), F.lit(3)) - 1)
+    fitted, again = (forests.fit_on_train(rows, bounded) for rows in (noise, noise.repartition(7)))
+    assert all(5 < tree.numNodes < 2 * 40 for tree in fitted["long_call"].trees)
+    assert_same_rows(predictions(planted, again), predictions(planted, fitted))
+
+
+def test_a_bounded_search_still_counts_and_scores_every_row(planted):
+    grid = Grid(num_trees=(4,), max_depths=(3,), folds=2, trial_rows=30)
+    sizes = dict(tuning.stratified_folds(planted, 2).groupBy("fold").count().collect())
+    for result in rows_of(tuning.cross_validate(planted, grid)):
+        hits = [share * sizes[fold] / 2 for fold, share in enumerate(result["fold_accuracy"])]
+        assert result["train_rows"] == 700 and min(hits) > 30
+        assert hits == pytest.approx([round(count) for count in hits])
+
+
+def test_fold_accuracies_are_those_of_directly_fitted_forests(spark, medium_data):
+    examples = inputs.examples(spark, medium_data, DEFAULT_RULES).where("strategy = 'long_call'")
+    examples = materialize(examples)
+    results = by_key(tuning.cross_validate(examples, Grid((1, 30), (10,))), "num_trees")
+    folded = materialize(tuning.stratified_folds(examples).repartition(1).sort(*EXAMPLE_KEY))
+    vectors = forests.labelled_vectors(folded.coalesce(1), "fold")
+    for fold in range(5):
+        forest = forests.random_forest(STANDARD_FOREST).fit(vectors.where(f"fold != {fold}"))
+        for num_trees, model in ((30, forest), (1, forest.trees[0])):
+            model.setFeaturesCol("vector").setPredictionCol("predicted")
+            scored = model.transform(vectors.where(f"fold = {fold}"))
+            accuracy = scored.selectExpr("avg(double(predicted = class))").first()[0]
+            assert results[num_trees]["fold_accuracy"][fold] == pytest.approx(accuracy, abs=1e-12)
 
 
 def test_cross_validation_agrees_with_mllib_and_prefers_the_better_forest(planted):
