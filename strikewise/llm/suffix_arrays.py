@@ -37,10 +37,10 @@ class SuffixArray:
             word = pattern[suffixes + length]
             next_first = self._first_at_least(word, length, first, end)
             next_end = self._first_at_least(word + 1, length, next_first, end)
-            for low, high in ((first, next_first), (next_end, end)):
-                stops = (low < high) & (length >= shortest[suffixes])
-                if stops.any():
-                    yield length, suffixes[stops], low[stops], high[stops]
+            low, high = np.stack([first, next_end]), np.stack([next_first, end])
+            stops = (low < high) & (length >= shortest[suffixes])
+            if stops.any():
+                yield length, np.broadcast_to(suffixes, stops.shape)[stops], low[stops], high[stops]
             goes_on = next_first < next_end
             suffixes, first, end = suffixes[goes_on], next_first[goes_on], next_end[goes_on]
             length += 1
