@@ -139,11 +139,11 @@ def _text_of(page: Page, places: range) -> str:
 
 
 def _labelled_region(page: Page, main_text: str) -> range:
-    """The stretch of blocks that agrees best with the label."""
+    """The stretch of blocks that agrees best with the label, with the two tags around it."""
     lines = {" ".join(line.split()) for line in main_text.split("\n")}
     found = list(blocks(page.tokens, range(len(page.tokens))))
     best = best_subsequence(len(text) if text in lines else -len(text) for text, _ in found)
-    return range(found[best[0]][1].start, found[best[-1]][1].stop) if best else best
+    return range(found[best[0]][1].start - 1, found[best[-1]][1].stop + 1) if best else best
 
 
 def _tallies(sources: pa.Array, main_texts: pa.Array) -> Iterator[list[tuple]]:
