@@ -18,7 +18,10 @@ from strikewise.plans import (
     deliveries,
     evaluation,
     features,
+    imports,
+    nightly,
     preparation,
+    release,
     reports,
     serving,
     training,
@@ -28,7 +31,10 @@ from strikewise.streaming import advice, quotes, settlement
 
 Job = Callable[..., DataFrame | None]
 
-BATCH_MODULES = (deliveries, preparation, features, training, evaluation, serving, reports)
+BATCH_MODULES = (
+    *(imports, deliveries, nightly, preparation, features),
+    *(training, release, evaluation, serving, reports),
+)
 STREAMING_MODULES = (quotes, settlement, advice)
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 

@@ -127,3 +127,8 @@ def day_number(moment: Column) -> Column:
 def month_text(day: Column) -> Column:
     """The month of a date, written YYYY-MM."""
     return F.substring(day.cast("string"), 1, 7)
+
+
+def symbol_shard(shards: int) -> Column:
+    """The `shard` of a row's underlying: one of a fixed number of groups that scans can skip."""
+    return F.pmod(F.xxhash64("symbol"), F.lit(shards)).cast("int").alias("shard")

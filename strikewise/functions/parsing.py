@@ -1,6 +1,7 @@
 """Strict readers for vendor text. Whatever they cannot read becomes null; none of them raises."""
 
 import math
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 # Spark's casts are more lenient than a price feed deserves: they accept `1d`, `0x1p3`, `inf` and
 # `2021-3`. Possessive quantifiers keep the check linear on long junk.
 NUMBER_PATTERN = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+ISO_DATE = "yyyy-MM-dd"
 DATE_PATTERN = r"^ *+(?!0000)\d{4}-\d\d-\d\d *+\z"
 
 
@@ -16,9 +18,17 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
-def parse_date(text: Column) -> Column:
-    """A real calendar day written YYYY-MM-DD, with optional surrounding spaces, as a date."""
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
+    """A real calendar day written in an all-digit format, with optional spaces around, as a date."""
+    if date_format == ISO_DATE:
+        return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+
+    def digits(letters: re.Match) -> str:
+        return rf"\d{{{len(letters[0])},{max(len(letters[0]), 2)}}}"
+
+    shape = re.sub(r"([yMdHms])\1*", digits, re.escape(date_format.replace("'", "")))
+    day = F.when(text.rlike(rf"^ *+{shape} *+\z"), F.try_to_date(F.trim(text), date_format))
+    return F.when(F.year(day) > 0, day)
 
 
 def is_finite(number: Column) -> Column:

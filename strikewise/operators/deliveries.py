@@ -35,12 +35,11 @@ def as_delivery(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns, *ORIGIN, F.lit(False).alias("in_first_load"))
 
 
-def most_recent(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def most_recent(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key: the one with the most recent origin, with all its values, nulls included."""
-    values = [name for name in stored.columns if name not in (*key, "in_first_load")]
+    values = [name for name in rows.columns if name not in (*key, "in_first_load")]
     return (
-        stored.unionByName(changes)
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(
             F.max_by(F.struct(*values), F.struct(*ORIGIN)).alias("winner"),
             F.bool_or("in_first_load").alias("in_first_load"),

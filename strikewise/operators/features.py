@@ -12,7 +12,8 @@ from strikewise.domain import (
     Rules,
 )
 from strikewise.operators.history import binarize_iv_share, fill_context, time_split
-from strikewise.operators.legs import labelled_legs, split_legs, traded_legs
+from strikewise.operators.legs import profit_labels, split_legs, traded_legs
+from strikewise.operators.market import daily_totals, settle_at, settlement_prices
 from strikewise.operators.slices import (
     BUCKET_RATES,
     best_bucket,
@@ -23,7 +24,7 @@ from strikewise.operators.slices import (
     slice_totals,
     volume_measures,
 )
-from strikewise.operators.volatility import flag_high_iv, mean_iv
+from strikewise.operators.volatility import flag_high_iv, mean_iv, mean_iv_over_days
 from strikewise.runtime import materialize, run_concurrently
 
 # What the feature table holds for each example, besides its key and split.
@@ -48,12 +49,15 @@ def flagged_legs(
     """The traded legs with `iv_high`, and with their outcomes too if `prices` are given."""
     if prices is None:
         return flag_high_iv(traded_legs(quotes, rules), mean_iv(split_legs(quotes)))
-    # The two lookups come from different columns of the chain, so they are computed side by side.
-    legs, means = run_concurrently(
+    days = materialize(daily_totals(quotes))
+    settled, means = run_concurrently(
         quotes.sparkSession,
-        [lambda: labelled_legs(quotes, prices, rules), lambda: mean_iv(split_legs(quotes))],
+        [
+            lambda: settle_at(quotes, settlement_prices(days, prices)),
+            lambda: mean_iv_over_days(days),
+        ],
     )
-    return flag_high_iv(legs, means)
+    return flag_high_iv(profit_labels(traded_legs(settled, rules)), means)
 
 
 def feature_slices(
@@ -67,6 +71,11 @@ def feature_slices(
     if prices is not None:
         measures += outcome_measures()
     slices = materialize(slice_totals(flagged_legs(quotes, prices, rules), *measures))
+    return from_slice_totals(slices, macro, rules)
+
+
+def from_slice_totals(slices: DataFrame, macro: DataFrame, rules: Rules) -> DataFrame:
+    """Add the split and the 16 features to stored or materialized slice totals."""
     return (
         time_split(slices, rules)
         .transform(binarize_iv_share)

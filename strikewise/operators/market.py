@@ -49,26 +49,44 @@ def daily_underlying(quotes: DataFrame) -> DataFrame:
     )
 
 
-def daily_prices(quotes: DataFrame, prices: DataFrame) -> DataFrame:
-    """`chain_price` beside `close_price`, for every underlying and day that has either."""
-    from_chain = daily_underlying(quotes).select(
+def daily_totals(quotes: DataFrame) -> DataFrame:
+    """Per underlying and day, null included: the mean `price`, and each side's sum and count of IVs.
+
+    Both the settlement prices and the mean IVs follow from this one pass over the quotes.
+    """
+    return quotes.groupBy("symbol", "quote_date").agg(
+        F.avg("underlying_last").alias("price"),
+        *(F.sum(iv).alias(f"{iv}_sum") for iv in ("c_iv", "p_iv")),
+        *(F.count(iv).alias(f"{iv}_count") for iv in ("c_iv", "p_iv")),
+    )
+
+
+def daily_prices(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """The chain's daily `price` as `chain_price` beside `close_price`, wherever there is either."""
+    from_chain = filter_dated(days).select(
         "symbol", F.col("quote_date").alias("price_date"), F.col("price").alias("chain_price")
     )
     both = from_chain.join(daily_closes(prices), list(PRICE_KEY), "full")
     return both.where(F.coalesce("chain_price", "close_price").isNotNull())
 
 
-def settle_quotes(quotes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the underlying's price on exactly the expiry date, and where it came from.
-
-    The chain's own price outranks the official close. A quote with neither stays, unsettled.
-    """
-    settlements = daily_prices(quotes, prices).select(
+def settlement_prices(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """The `settle_price` of each underlying and day. The chain's own outranks the official close."""
+    return daily_prices(days, prices).select(
         "symbol",
         F.col("price_date").alias("expire_date"),
         F.coalesce("chain_price", "close_price").alias("settle_price"),
         F.col("chain_price").isNotNull().alias("from_chain"),
     )
+
+
+def settle_quotes(quotes: DataFrame, prices: DataFrame) -> DataFrame:
+    """`settle_at` the prices that the quotes themselves and the closes give."""
+    return settle_at(quotes, settlement_prices(daily_underlying(quotes), prices))
+
+
+def settle_at(quotes: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Add the price on exactly the expiry date, and its source. A quote without one stays."""
     from_chain = F.col("from_chain")
     source = F.when(from_chain, "chain").when(~from_chain, "close").otherwise("none")
     settled = join_lookup(quotes, settlements, ["symbol", "expire_date"])

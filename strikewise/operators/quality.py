@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strikewise.domain import PRICE_TOLERANCE
 from strikewise.functions.parsing import is_blank
-from strikewise.operators.market import daily_prices
+from strikewise.operators.market import daily_prices, daily_underlying
 from strikewise.operators.quotes import (
     DATE_FIELDS,
     QUOTE_FIELDS,
@@ -90,7 +90,7 @@ def reconcile_prices(quotes: DataFrame, prices: DataFrame) -> DataFrame:
         .when(excess > PRICE_TOLERANCE, "mismatch")
         .otherwise("match")
     )
-    return daily_prices(quotes, prices).withColumn("status", status)
+    return daily_prices(daily_underlying(quotes), prices).withColumn("status", status)
 
 
 def settlement_coverage(legs: DataFrame) -> DataFrame:

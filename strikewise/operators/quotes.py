@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, Rules
-from strikewise.functions.parsing import finite, parse_date, parse_number
+from strikewise.functions.parsing import ISO_DATE, finite, parse_date, parse_number
 
 DATE_FIELDS = ("quote_date", "expire_date")
 # The fields that a quote's call and put share, which arrive as doubles.
@@ -28,9 +28,13 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return null_non_finite(parsed, columns)
 
 
-def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read text columns as dates; junk and impossible days become null."""
-    return rows.withColumns({name: parse_date(F.col(name)) for name in columns})
+def parse_dates(
+    rows: DataFrame, columns: Sequence[str], formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
+    """Read text columns by the first format that fits; junk and impossible days become null."""
+    return rows.withColumns(
+        {name: F.coalesce(*(parse_date(F.col(name), f) for f in formats)) for name in columns}
+    )
 
 
 def type_chain(chain: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikewise.functions.options import flag, flag_above
+from strikewise.domain import SIDES
+from strikewise.functions.options import by_side, each_of, flag, flag_above
 from strikewise.operators.ordered import running_totals_by_value
 from strikewise.runtime import Lookup, join_lookup
 
@@ -15,6 +16,13 @@ def mean_iv(legs: DataFrame) -> Lookup:
     return Lookup(legs.groupBy(*IV_KEY).agg(F.avg("iv").alias("mean_iv")), IV_KEY)
 
 
+def mean_iv_over_days(days: DataFrame) -> Lookup:
+    """`mean_iv` from the rows of `market.daily_totals`."""
+    means = (F.try_divide(F.sum(f"{iv}_sum"), F.sum(f"{iv}_count")) for iv in ("c_iv", "p_iv"))
+    sides = days.withColumn("side", each_of(SIDES)).groupBy(*IV_KEY)
+    return Lookup(sides.agg(by_side(*means).alias("mean_iv")), IV_KEY)
+
+
 def flag_high_iv(legs: DataFrame, means: Lookup) -> DataFrame:
     """Add `mean_iv`, and `iv_high`: 1 for a leg above that mean, 0 for others and without an IV."""
     return means.join_to(legs).withColumn("iv_high", flag_above(F.col("iv"), F.col("mean_iv")))

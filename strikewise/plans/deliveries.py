@@ -1,54 +1,24 @@
-"""Jobs that check and load vendor CSV files, and merge them into the stored quotes and prices."""
+"""Jobs that check and load vendor CSV files, and merge them into the stored input tables."""
 
-import uuid
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, Rules
-from strikewise.operators.deliveries import (
-    as_delivery,
-    as_first_load,
-    most_recent,
-    relabel,
-    with_action,
-)
+from strikewise.operators.deliveries import as_delivery, as_first_load, most_recent, relabel
 from strikewise.operators.market import PRICE_KEY, daily_closes
-from strikewise.operators.quotes import QUOTE_FIELDS, type_chain
 from strikewise.plans import inputs
-from strikewise.runtime import materialize, output_folder, run_concurrently
+from strikewise.runtime import output_folder, run_concurrently
 from strikewise.sources import vendor
-from strikewise.sources.monthly_table import MonthlyTable
+from strikewise.sources.merged_inputs import (
+    PRICE_COLUMNS,
+    MergedChain,
+    MergedIndicators,
+    MergedPrices,
+)
 from strikewise.sources.storage import write_table
-from strikewise.sources.tables import input_path, read_input
-
-QUOTE_KEY = ("symbol", "quote_date", "expire_date", "strike")
-QUOTE_COLUMNS = tuple(dict.fromkeys(QUOTE_KEY + QUOTE_FIELDS))
-PRICE_COLUMNS = (*PRICE_KEY, "close_price")
-
-
-def import_csv_files(
-    spark: SparkSession,
-    data_dir: str,
-    chain: str,
-    prices: str,
-    macro: str,
-    symbol: str | None = None,
-) -> None:
-    """Start a data folder from CSV files or folders. Existing tables are never replaced.
-
-    For one underlying, give its `symbol`. For several, the chain and price files need a `symbol`
-    column, or must lie in folders named `symbol=<name>`.
-    """
-    tables = {
-        "option_chain": vendor.read_option_chain(spark, chain, symbol),
-        "underlying_prices": vendor.read_underlying_prices(spark, prices, symbol),
-        "macro_daily": vendor.read_macro(spark, macro),
-    }
-    for name, rows in tables.items():
-        rows.write.mode("errorifexists").parquet(input_path(data_dir, name))
+from strikewise.sources.tables import read_input
 
 
 def check_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,29 +50,24 @@ def merge_chain_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert new days and corrections into the table `chain`, which has one row per quote."""
-    chain = type_chain(read_input(spark, data_dir, "option_chain"))
-    return _merge(
-        as_first_load(chain, QUOTE_COLUMNS, line_no="quote_id"),
-        _delivered(spark, data_dir, vendor.CHAIN, QUOTE_COLUMNS),
-        f"{output_folder(spark, out_dir)}/chain",
-        key=QUOTE_KEY,
-        required=QUOTE_KEY,
-        date_column="quote_date",
-    )
+    chain, files = (read_input(spark, data_dir, name) for name in ("option_chain", "vendor_files"))
+    return MergedChain(chain, files, output_folder(spark, out_dir)).upsert()
 
 
 def merge_price_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert new and restated closes into the table `prices`. A blank never erases a price."""
-    return _merge(
-        as_first_load(daily_closes(inputs.prices(spark, data_dir)), PRICE_COLUMNS),
-        _delivered(spark, data_dir, vendor.PRICES, PRICE_COLUMNS),
-        f"{output_folder(spark, out_dir)}/prices",
-        key=PRICE_KEY,
-        required=PRICE_COLUMNS,
-        date_column="price_date",
-    )
+    prices, files = inputs.prices(spark, data_dir), read_input(spark, data_dir, "vendor_files")
+    return MergedPrices(prices, files, output_folder(spark, out_dir)).upsert()
+
+
+def merge_macro_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Upsert delivered indicators into the table `macro`. A blank cell never erases a value."""
+    macro, files = inputs.macro(spark, data_dir), read_input(spark, data_dir, "vendor_files")
+    return MergedIndicators(macro, files, output_folder(spark, out_dir)).upsert()
 
 
 def relabel_after_new_prices(
@@ -110,8 +75,9 @@ def relabel_after_new_prices(
 ) -> DataFrame:
     """Show each example's label and best win rate before and after the delivered closes."""
     stored = as_first_load(daily_closes(inputs.prices(spark, data_dir)), PRICE_COLUMNS)
-    delivered = _delivered(spark, data_dir, vendor.PRICES, PRICE_COLUMNS)
-    new_closes = most_recent(stored, delivered.dropna(subset=PRICE_COLUMNS), PRICE_KEY)
+    files = read_input(spark, data_dir, "vendor_files")
+    delivered = as_delivery(vendor.delivered_rows(files, vendor.PRICES), PRICE_COLUMNS)
+    new_closes = most_recent(stored.unionByName(delivered.dropna(subset=PRICE_COLUMNS)), PRICE_KEY)
     return relabel(inputs.legs_with_outcomes(spark, data_dir, rules), new_closes)
 
 
@@ -129,37 +95,3 @@ def _load_feed(
         ],
     )
     return loaded
-
-
-def _delivered(
-    spark: SparkSession, data_dir: str, feed: vendor.Feed, columns: Sequence[str]
-) -> DataFrame:
-    files = read_input(spark, data_dir, "vendor_files")
-    return as_delivery(vendor.delivered_rows(files, feed), columns)
-
-
-def _merge(
-    first_load: DataFrame,
-    delivered: DataFrame,
-    path: str,
-    key: Sequence[str],
-    required: Sequence[str],
-    date_column: str,
-) -> DataFrame:
-    """Create the table unless it exists, upsert the deliveries, and quarantine unusable rows."""
-    spark, delivered = first_load.sparkSession, materialize(delivered)
-    table = MonthlyTable(spark, path, first_load.schema, date_column)
-    combine = partial(most_recent, key=key)
-
-    def upsert() -> None:
-        table.merge("first_load", first_load.dropna(subset=key), combine)
-        table.merge(uuid.uuid4().hex, delivered.dropna(subset=required), combine)
-
-    unusable = _lacking(first_load, key).unionByName(_lacking(delivered, required))
-    run_concurrently(spark, [upsert, partial(write_table, unusable, f"{path}/quarantine")])
-    return with_action(table.read())
-
-
-def _lacking(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    reason = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in required))
-    return rows.withColumn("reason", reason).where(F.isnotnull("reason"))

@@ -20,7 +20,7 @@ from strikewise.plans import inputs
 from strikewise.runtime import materialize, output_folder
 from strikewise.sources.feature_files import read_feature_files, write_feature_files
 from strikewise.sources.feature_store import FeatureStore
-from strikewise.sources.storage import write_table
+from strikewise.sources.storage import write_table, write_table_once
 from strikewise.sources.tables import read_input
 
 logger = logging.getLogger(__name__)
@@ -123,20 +123,21 @@ def refresh_features(
 ) -> DataFrame:
     """Store the features of the quotes loaded before a moment, then update them with the rest.
 
-    The result shows each row's label and IV flag from before the update beside the current ones.
+    The result shows each row's label and IV flag after the first load beside the current ones. They
+    are stored before the update starts, so a rerun, stopped or not, returns the same rows.
     """
     chain = read_input(spark, data_dir, "option_chain")
     prices, macro = inputs.prices(spark, data_dir), inputs.macro(spark, data_dir)
-    store = FeatureStore(spark, f"{output_folder(spark, out_dir)}/feature_store", rules)
-    if store.read().isEmpty():
+    folder = f"{output_folder(spark, out_dir)}/feature_store"
+    store = FeatureStore(spark, folder, rules)
+
+    def first_load() -> DataFrame:
         cutoff = F.lit(first_load_before.isoformat()).cast("timestamp_ntz")
         store.update(chain.where(F.col("loaded_at") < cutoff), prices, macro)
-    previous = materialize(
-        store.read().select(
-            *EXAMPLE_KEY,
-            F.col("label").alias("previous_label"),
-            F.col("iv_flag").alias("previous_iv_flag"),
+        return store.read().selectExpr(
+            *EXAMPLE_KEY, "label AS previous_label", "iv_flag AS previous_iv_flag"
         )
-    )
+
+    previous = write_table_once(spark, first_load, f"{folder}/first_load")
     store.update(chain, prices, macro)
     return store.read().join(previous, list(EXAMPLE_KEY), "left")

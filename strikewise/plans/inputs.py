@@ -14,6 +14,7 @@ from strikewise.operators.legs import labelled_legs, traded_legs
 from strikewise.operators.quotes import clean_quotes
 from strikewise.operators.slices import outcome_measures, slice_totals
 from strikewise.runtime import run_concurrently
+from strikewise.sources.model_store import releases_in
 from strikewise.sources.storage import write_scratch_table
 from strikewise.sources.tables import read_input
 
@@ -67,9 +68,16 @@ def stored_examples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFra
     return write_scratch_table(examples(spark, data_dir, rules), ["strategy", "split"])
 
 
+def forests_in_service(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The nodes at `path`, or else of the data folder's latest release, or its `forest_nodes`."""
+    releases = releases_in(spark, data_dir)
+    version = releases.latest()
+    return read_input(spark, releases.path(version) if version else data_dir, "forest_nodes", path)
+
+
 def stored_forests(spark: SparkSession, data_dir: str, path: str | None = None) -> Predictor:
-    """Load the forests in `forest_nodes`, or at `path`, and warn of any missing or damaged one."""
-    nodes = read_input(spark, data_dir, "forest_nodes", path)
+    """Load the `forests_in_service`, and warn of any missing or damaged one."""
+    nodes = forests_in_service(spark, data_dir, path)
     for strategy, trees, _, broken_trees in forest_health(nodes).collect():
         if trees == 0:
             logger.warning("No stored forest for %s", strategy)

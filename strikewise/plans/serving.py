@@ -10,10 +10,11 @@ from strikewise.functions.options import month_text
 from strikewise.learning.forests import fit_on_train, predict_bucket
 from strikewise.learning.settings import STANDARD_FOREST
 from strikewise.operators import advice, requests
-from strikewise.operators.features import assemble_features
+from strikewise.operators.features import assemble_features, feature_slices
 from strikewise.operators.slices import slice_totals
 from strikewise.plans import inputs
 from strikewise.runtime import join_lookup, materialize, output_folder, run_concurrently
+from strikewise.sources.advice_store import AdviceStore
 from strikewise.sources.feature_files import read_feature_files, write_feature_files
 from strikewise.sources.model_store import load_models, save_models
 from strikewise.sources.storage import write_table
@@ -76,12 +77,52 @@ def recommend_from_stored_models(
     return write_table(advice.as_answers(answered), path)
 
 
+def store_advice(
+    spark: SparkSession,
+    data_dir: str,
+    advice_path: str,
+    rules: Rules = DEFAULT_RULES,
+    forests_path: str | None = None,
+) -> None:
+    """Work out the advice for every underlying, day, slice and volatility view, and store it."""
+    build = inputs.slices_with_features
+    slices, predict = inputs.beside_forests(build, spark, data_dir, rules, forests_path)
+    AdviceStore(spark, advice_path).publish(advice.advice_menu(slices, predict))
+
+
+def look_up_advice(
+    spark: SparkSession,
+    data_dir: str,
+    advice_path: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    requests_path: str | None = None,
+) -> DataFrame:
+    """Answer requests from stored advice alone, and store the table `recommendations`.
+
+    No quote, feature or model is read, and a few requests read only a small part of the advice.
+    """
+    asked = read_input(spark, data_dir, "requests", requests_path)
+    answers = advice.as_answers(AdviceStore(spark, advice_path).answer(asked, rules))
+    return write_table(answers, f"{output_folder(spark, out_dir)}/recommendations")
+
+
+def recommend_from_stored_advice(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store all advice as `advice`, and then answer every request by looking it up there."""
+    folder = output_folder(spark, out_dir)
+    store_advice(spark, data_dir, f"{folder}/advice", rules)
+    return look_up_advice(spark, data_dir, f"{folder}/advice", folder, rules)
+
+
 def recommend_from_run(
     spark: SparkSession,
     data_dir: str,
     run_dir: str,
     out_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    requests_path: str | None = None,
 ) -> DataFrame:
     """Answer every request from the feature files and models that training left in `run_dir`.
 
@@ -93,7 +134,8 @@ def recommend_from_run(
         spark, [partial(materialize, files), partial(load_models, spark, f"{run_dir}/models")]
     )
     predict = partial(predict_bucket, models=models)
-    answered = advice.recommend(read_input(spark, data_dir, "requests"), slices, predict, rules)
+    asked = read_input(spark, data_dir, "requests", requests_path)
+    answered = advice.recommend(asked, slices, predict, rules)
     explained = answered.select(
         *("request_id", "quote_date", "call_dte", "put_dte"),
         *(f"{strategy}_code" for strategy in STRATEGIES),
@@ -166,9 +208,14 @@ def iv_view_sensitivity(
     return advice.iv_view_sensitivity(slices, predict)
 
 
-def _serving_slices(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The features of every slice, materialized for the several steps of serving that read them."""
-    return materialize(inputs.slices_with_features(spark, data_dir, rules).select(*SERVING_COLUMNS))
+def _serving_slices(
+    spark: SparkSession, data_dir: str, rules: Rules, requests_path: str | None = None
+) -> DataFrame:
+    """The features of the underlyings that are asked about, materialized for several readers."""
+    symbols = read_input(spark, data_dir, "requests", requests_path).select("symbol").distinct()
+    quotes = join_lookup(inputs.quotes(spark, data_dir, rules), symbols, ["symbol"], "semi")
+    slices = feature_slices(quotes, inputs.macro(spark, data_dir), rules=rules)
+    return materialize(slices.select(*SERVING_COLUMNS))
 
 
 def _dated_requests(
@@ -190,6 +237,7 @@ def _recommendations(
     requests_path: str | None = None,
     forests_path: str | None = None,
 ) -> DataFrame:
-    slices, predict = inputs.beside_forests(_serving_slices, spark, data_dir, rules, forests_path)
+    build = partial(_serving_slices, requests_path=requests_path)
+    slices, predict = inputs.beside_forests(build, spark, data_dir, rules, forests_path)
     asked = read_input(spark, data_dir, "requests", requests_path)
     return advice.recommend(asked, slices, predict, rules)

@@ -94,11 +94,17 @@ class Lookup:
         """Join `rows`, as the left side, with the table."""
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._on, how)
-        # Spark splits no hot key in a join whose partitioning a later step would reuse. Nothing can
-        # reuse a partitioning that includes this extra column.
-        key_hash = F.xxhash64(*self._on)
-        left, right = (side.withColumn("key_hash", key_hash) for side in (rows, self.table))
-        return left.join(right, [*self._on, "key_hash"], how).drop("key_hash")
+        return join_splitting_hot_keys(rows, self.table, self._on, how)
+
+
+def join_splitting_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which adaptive execution is free to spread one key over many tasks."""
+    # Spark splits no hot key in a join that shares its partitioning with an earlier or later step.
+    # Nothing can share a partitioning that includes this extra column.
+    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
+    return left.join(right, [*on, "key_hash"], how).drop("key_hash")
 
 
 def join_lookup(
@@ -108,6 +114,19 @@ def join_lookup(
     return Lookup(table, on).join_to(rows, how)
 
 
+def among_values_of(table: DataFrame, *columns: str) -> Column:
+    """A filter, which a scan can evaluate, for the values that each of these columns has in `table`.
+
+    The values are collected, so this is for days, months and shard numbers, which are few.
+    """
+    found = table.agg(*(F.collect_set(F.col(name).cast("string")) for name in columns)).first()
+    types, tests = dict(table.dtypes), []
+    for name, values in zip(columns, found, strict=True):
+        literals = ", ".join(f"CAST('{value}' AS {types[name]})" for value in sorted(values))
+        tests.append(f"{name} IN ({literals})" if values else "false")
+    return F.expr(" AND ".join(tests))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)

@@ -1,19 +1,21 @@
 """A stored feature table that is kept up to date as new and late quotes and prices arrive."""
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, Rules
-from strikewise.operators.features import FEATURE_TABLE_COLUMNS, build_examples
+from strikewise.operators.features import FEATURE_TABLE_COLUMNS, from_slice_totals
 from strikewise.operators.market import daily_closes, daily_indicators
 from strikewise.operators.quotes import clean_quotes
-from strikewise.runtime import Lookup, materialize
+from strikewise.operators.slices import best_bucket
+from strikewise.sources.change_table import ChangeTable
 from strikewise.sources.feature_files import COLUMN_TYPES
-from strikewise.sources.monthly_table import MonthlyTable, replace_by_key
-from strikewise.sources.storage import read_table, write_table
+from strikewise.sources.slice_store import SliceStore
+from strikewise.sources.storage import append_batch, exists, fingerprint, read_batches
+from strikewise.sources.versions import Versions
 
 SCHEMA = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in FEATURE_TABLE_COLUMNS)
 
@@ -21,49 +23,67 @@ SCHEMA = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in FEAT
 class FeatureStore:
     """The feature table under `path`, with a ledger of the inputs that it reflects.
 
-    A new quote can change any row of its underlying, through the mean IV, a settlement or a filled
-    gap, but no row of another. So an update recomputes just the underlyings whose inputs changed,
-    and writes just the rows that came out different. Quotes are taken never to be withdrawn.
+    An update reads only the raw quotes loaded since the last one, and keeps them, typed, in the
+    table `quotes`. It sums only the slices that they or a moved settlement touch, and writes only
+    the feature rows that came out different. Quotes are never withdrawn or backdated in `loaded_at`.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
-        self._spark, self._rules = spark, rules
-        self._table = MonthlyTable(spark, path, StructType.fromDDL(SCHEMA), "quote_date")
-        self._ledger_path = f"{path}/ledger"
+        self._spark, self._rules, self._quotes_path = spark, rules, f"{path}/quotes"
+        schema = StructType.fromDDL(f"{SCHEMA}, update_no int")
+        self._table = ChangeTable(spark, f"{path}/features", schema, EXAMPLE_KEY, _newest)
+        self._slices = SliceStore(spark, f"{path}/slices", rules)
+        self._ledger = Versions(spark, f"{path}/ledger")
 
     def read(self) -> DataFrame:
         """The current feature table."""
-        return self._table.read()
+        return self._table.read().drop("update_no")
+
+    def updates(self) -> int:
+        """How many updates have been finished."""
+        return self._ledger.latest()
 
     def update(self, chain: DataFrame, prices: DataFrame, macro: DataFrame) -> None:
-        """Bring the table in line with `chain`, which holds all raw quotes received so far.
-
-        The ledger is written last, so an update that was stopped is simply done again.
-        """
-        self._table.recover()
-        received = materialize(_ledger_of(chain, prices, macro))
-        applied = read_table(self._spark, self._ledger_path, received.schema)
-        stale = Lookup(received.subtract(applied).select("symbol"), ["symbol"])
-        if stale.table.isEmpty():
-            return
-        quotes = clean_quotes(stale.join_to(chain, "semi"), self._rules)
-        fresh = build_examples(quotes, prices, macro, self._rules).select(*FEATURE_TABLE_COLUMNS)
-        changes = _not_stored(fresh, stale.join_to(self.read(), "semi"))
-        self._table.merge(uuid.uuid4().hex, changes, replace_by_key(EXAMPLE_KEY))
-        write_table(received, self._ledger_path)
-
-
-def _ledger_of(chain: DataFrame, prices: DataFrame, macro: DataFrame) -> DataFrame:
-    """Per underlying: how many quotes it has, and fingerprints of these and of its other inputs."""
-    quotes = chain.groupBy("symbol").agg(
-        F.count("*").alias("quotes"),
-        F.max("loaded_at").alias("loaded_through"),
-        F.bit_xor(F.xxhash64("quote_id")).alias("quotes_hash"),
-    )
-    content_hash = F.bit_xor(F.xxhash64(F.struct("*").cast("string")))
-    closes = daily_closes(prices).groupBy("symbol").agg(content_hash.alias("closes_hash"))
-    indicators_hash = F.lit(daily_indicators(macro).agg(content_hash).first()[0]).cast("long")
-    return quotes.join(closes, "symbol", "left").withColumn("indicators_hash", indicators_hash)
+        """Bring the table in line with `chain`, which holds all raw quotes received so far."""
+        if exists(self._spark, f"{self._quotes_path}/batch_id={self.updates() + 1}"):
+            # A stopped update may have seen other inputs, so it is finished and then followed up.
+            self._apply(self._unapplied(chain), prices, macro, lookups=None)
+        new_quotes = self._unapplied(chain)
+        lookups = [fingerprint(daily_closes(prices)), fingerprint(daily_indicators(macro))]
+        if lookups != self._last_facts().get("lookups") or not new_quotes.isEmpty():
+            self._apply(new_quotes, prices, macro, lookups)
+
+    def _last_facts(self) -> dict:
+        return self._ledger.facts(self.updates()) or {}
+
+    def _unapplied(self, chain: DataFrame) -> DataFrame:
+        quotes, loaded_through = clean_quotes(chain, self._rules), self._last_facts().get("through")
+        if loaded_through is None:
+            return quotes
+        is_recent = F.col("loaded_at") >= F.lit(loaded_through).cast("timestamp_ntz")
+        stored = read_batches(self._spark, self._quotes_path, quotes.schema)
+        applied = stored.where(is_recent & (F.col("batch_id") <= self.updates()))
+        return quotes.where(is_recent).join(applied, "quote_id", "anti")
+
+    def _apply(
+        self, new_quotes: DataFrame, prices: DataFrame, macro: DataFrame, lookups: list[str] | None
+    ) -> None:
+        number = self.updates() + 1
+        by_expiry = new_quotes.sortWithinPartitions("expire_date")
+        added = append_batch(by_expiry, self._quotes_path, number)
+        quotes = read_batches(self._spark, self._quotes_path, added.schema)
+        slices = self._slices.update(number, quotes, added, prices)
+        fresh = best_bucket(from_slice_totals(slices, macro, self._rules))
+        changes = _not_stored(fresh.select(*FEATURE_TABLE_COLUMNS), self.read())
+        self._table.merge(f"update-{number}", changes.withColumn("update_no", F.lit(number)))
+        through = added.selectExpr("string(max(loaded_at))").first()[0]
+        through = through or self._last_facts().get("through")
+        self._ledger.mark_published(number, through=through, lookups=lookups)
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(F.max_by(values, "update_no").alias("row")).select(*key, "row.*")
 
 
 def _not_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:

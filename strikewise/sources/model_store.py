@@ -14,6 +14,7 @@ from strikewise.learning.forests import Models
 from strikewise.runtime import run_concurrently, union_all
 from strikewise.sources.storage import read_marker, write_marker, write_table
 from strikewise.sources.tables import SCHEMAS, empty_input
+from strikewise.sources.versions import Versions
 
 # What a model's inputs and classes stand for, in order. A forest itself knows only their positions.
 LAYOUT = {"features": list(FEATURES), "classes": list(BUCKETS)}
@@ -29,6 +30,11 @@ class MissingModelError(FileNotFoundError):
     """A strategy's model was never saved, or its saving did not finish."""
 
 
+def releases_in(spark: SparkSession, folder: str) -> Versions:
+    """The releases of a folder, each of which has a table `forest_nodes`."""
+    return Versions(spark, f"{folder}/releases")
+
+
 def _card_path(folder: str, strategy: str) -> str:
     return f"{folder}/{strategy}/card.json"
 

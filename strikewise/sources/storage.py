@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikewise.runtime import output_folder
@@ -41,6 +42,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(*paths)
 
 
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store rows as a table's partition `batch_id`, unless that is done, and read them back."""
+    folder = f"{path}/batch_id={batch_id}"
+    return write_table_once(rows.sparkSession, lambda: rows, folder, partition_by)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows appended to a table, each with its `batch_id`."""
+    return read_table(spark, path, StructType(list(schema)).add("batch_id", "long"))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short name for a set of distinct rows, to tell whether it has been seen before."""
+    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+    return f"{count}-{(digest or 0) % 2**64:016x}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at this path."""
     file_system, location = _locate(spark, path)

@@ -26,6 +26,7 @@ SCHEMAS = {
         leaf_itm double, leaf_atm double, leaf_otm double""",
     "run_metrics": "run_id bigint, metric string, metric_value double, logged_at timestamp_ntz",
 }
+SCHEMAS["live_requests"] = SCHEMAS["requests"]
 # A stream works off a longer backlog in several batches.
 FILES_PER_BATCH = 10_000
 

@@ -1,25 +1,18 @@
-"""Vendor CSV files: one layout at a time from disk, or a whole table of mixed deliveries.
+"""The vendors' feeds, and a table of their delivered CSV files.
 
 Fields are always found by name. The vendors change their column order and add columns, and a CSV
 schema, which binds by position, would silently read the wrong ones.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from strikewise.functions.options import choose
-from strikewise.operators.quotes import (
-    DATE_FIELDS,
-    QUOTE_FIELDS,
-    SHARED_FIELDS,
-    coerce_numeric,
-    parse_dates,
-)
-from strikewise.sources.tables import now_in_utc
+from strikewise.functions.parsing import ISO_DATE
+from strikewise.operators.quotes import DATE_FIELDS, QUOTE_FIELDS, coerce_numeric, parse_dates
 
 BYTE_ORDER_MARK = "\ufeff"
 # What may surround a name in a header line.
@@ -35,10 +28,10 @@ class Feed:
     dates: tuple[str, ...]
     per_symbol: bool
 
-    def parse(self, text_rows: DataFrame) -> DataFrame:
+    def parse(self, text_rows: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
         """Read this feed's text columns as dates and numbers."""
         numbers = [column for column in self.headers if column not in self.dates]
-        return coerce_numeric(parse_dates(text_rows, self.dates), numbers)
+        return coerce_numeric(parse_dates(text_rows, self.dates, date_formats), numbers)
 
 
 # The header names that each vendor feed uses for the columns that the jobs need.
@@ -63,48 +56,6 @@ MACRO = Feed(
 FEEDS = (CHAIN, PRICES, MACRO)
 
 
-def read_option_chain(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    """Chain CSV files in the layout of the `option_chain` table, with their lines numbered.
-
-    Unless `symbol` names their one underlying, they need a `symbol` column or `symbol=...` folders.
-    """
-    quotes = coerce_numeric(_by_name(_read_csv(spark, path), CHAIN, symbol), SHARED_FIELDS)
-    quote_id = F.monotonically_increasing_id().alias("quote_id")
-    return quotes.select(quote_id, "*", now_in_utc().alias("loaded_at"))
-
-
-def read_underlying_prices(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
-    """Price CSV files in the layout of `underlying_prices`; `symbol` is as for the chain."""
-    prices = PRICES.parse(_by_name(_read_csv(spark, path), PRICES, symbol))
-    return prices.dropna(subset=PRICES.dates)
-
-
-def read_macro(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """The indicator sheet, exported as CSV or Parquet, in the layout of the `macro_daily` table."""
-    sheet = _read_csv(spark, path) if file_format == "csv" else spark.read.load(path, file_format)
-    return MACRO.parse(_by_name(sheet, MACRO)).dropna(subset=MACRO.dates)
-
-
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text, those of folder names too. Fails if the files' headers disagree."""
-    names = spark.read.csv(path, header=True).columns
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.csv(path, schema, header=True, enforceSchema=False)
-
-
-def _by_name(raw: DataFrame, feed: Feed, symbol: str | None = None) -> DataFrame:
-    """A feed's columns under our names, as text. Fails if one is missing."""
-    wanted = {"symbol": "symbol", **feed.headers} if feed.per_symbol else feed.headers
-    if symbol is not None:
-        raw = raw.withColumn("symbol", F.lit(symbol))
-    found = {header.strip(NAME_PADDING): header for header in reversed(raw.columns)}
-    if missing := [name for name in wanted.values() if name not in found]:
-        raise ValueError(f"The {feed.name} files lack the columns {', '.join(missing)}")
-    return raw.select(
-        *(raw[f"`{found[name]}`"].cast("string").alias(ours) for ours, name in wanted.items())
-    )
-
-
 def _inspect(files: DataFrame) -> DataFrame:
     """Add each delivered file's `header` names and its `status`."""
     first_line = F.regexp_extract("csv_text", rf"(?s)^{BYTE_ORDER_MARK}?(.*?)(?:\r?\n|\z)", 1)

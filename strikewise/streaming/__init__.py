@@ -2,7 +2,7 @@
 
 Quotes arrive weeks late and prices years after their legs, so no watermark could ever release
 state. These jobs therefore keep none in the stream: their state is the table that they maintain,
-and each batch touches only the part of it that the batch concerns.
+and each batch appends only what it changes.
 
 Each job is a class whose `process` method takes one micro-batch and is safe to repeat. The
 `stream_*` functions run a job over a stored input table, replayed in order of arrival.

@@ -1,5 +1,6 @@
 """Jobs on the stream of raw quotes: ingest, each contract's latest quote, and volume features."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from strikewise.operators.quotes import (
 )
 from strikewise.operators.slices import mean_volumes, slice_totals, volume_measures
 from strikewise.runtime import output_folder, run_concurrently, union_all
-from strikewise.sources.monthly_table import MonthlyTable, add_by_key
+from strikewise.sources.change_table import ChangeTable, add_up
+from strikewise.sources.storage import append_batch, read_batches
 from strikewise.sources.tables import empty_input
-from strikewise.streaming.batches import append_batch, read_batches
 from strikewise.streaming.replay import Replay, backfill
 
 
@@ -77,15 +78,11 @@ class LatestQuotes:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = self._changes(empty_input(spark, "option_chain")).schema
-        self._table = MonthlyTable(spark, f"{folder}/latest_quotes", schema, "expire_date")
+        self._table = ChangeTable(spark, f"{folder}/latest_quotes", schema, CONTRACT_KEY, _latest)
 
     def process(self, chain: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw quotes. A late line for an earlier day only adds a version."""
-        self._table.merge(
-            f"batch-{batch_id}",
-            self._changes(chain),
-            lambda stored, changes: _latest_per_contract(stored.unionByName(changes)),
-        )
+        self._table.merge(f"batch-{batch_id}", self._changes(chain))
 
     def read(self) -> DataFrame:
         """The current table."""
@@ -94,16 +91,16 @@ class LatestQuotes:
     @staticmethod
     def _changes(chain: DataFrame) -> DataFrame:
         identified = type_chain(chain).dropna(subset=["quote_date", *CONTRACT_KEY])
-        return _latest_per_contract(identified.withColumn("versions", F.lit(1)))
+        return _latest(identified.withColumn("versions", F.lit(1)), CONTRACT_KEY)
 
 
-def _latest_per_contract(quotes: DataFrame) -> DataFrame:
+def _latest(quotes: DataFrame, key: Sequence[str]) -> DataFrame:
     quote = F.struct("quote_id", "quote_date", "dte", "underlying_last", *SIDE_FIELDS)
     latest = F.max_by(quote, F.struct("quote_date", "quote_id"))
     return (
-        quotes.groupBy(*CONTRACT_KEY)
+        quotes.groupBy(*key)
         .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
-        .select(*CONTRACT_KEY, "latest.*", "versions")
+        .select(*key, "latest.*", "versions")
     )
 
 
@@ -113,11 +110,11 @@ class SliceVolumes:
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._rules = rules
         schema = self._changes(empty_input(spark, "option_chain")).schema
-        self._table = MonthlyTable(spark, f"{folder}/slice_volumes", schema, "quote_date")
+        self._table = ChangeTable(spark, f"{folder}/slice_volumes", schema, SLICE_KEY, add_up)
 
     def process(self, chain: DataFrame, batch_id: int) -> None:
         """Add one batch of raw quotes to the sums."""
-        self._table.merge(f"batch-{batch_id}", self._changes(chain), add_by_key(SLICE_KEY))
+        self._table.merge(f"batch-{batch_id}", self._changes(chain))
 
     def read(self) -> DataFrame:
         """Each slice's legs and five volume features."""

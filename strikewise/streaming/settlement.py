@@ -1,28 +1,32 @@
 """Settling legs as expiry prices arrive, on the quote stream or on the price stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strikewise.domain import BUCKET_KEY, DEFAULT_RULES, Rules
-from strikewise.functions.options import month_text
+from strikewise.functions.options import month_text, symbol_shard
 from strikewise.functions.parsing import finite
 from strikewise.operators.legs import profit_labels, traded_legs
 from strikewise.operators.market import PRICE_KEY
 from strikewise.operators.quotes import clean_quotes, filter_dated
 from strikewise.runtime import (
-    join_lookup,
+    Lookup,
+    among_values_of,
     materialize,
     output_folder,
     run_concurrently,
     union_all,
 )
-from strikewise.sources.monthly_table import MonthlyTable, add_by_key, months_of
+from strikewise.sources.change_table import ChangeTable, add_up
+from strikewise.sources.storage import append_batch, read_batches
 from strikewise.sources.tables import empty_input
-from strikewise.streaming.batches import append_batch, read_batches
 from strikewise.streaming.replay import Replay, backfill
 
 SOURCES = ("option_chain", "underlying_prices")
+SYMBOL_SHARDS = 256
 BUCKET_SCHEMA = """
     symbol string, side string, quote_date date, dte double, moneyness string,
     legs bigint, open_legs bigint, long_wins bigint, short_wins bigint"""
@@ -34,16 +38,16 @@ class BucketSettlement:
     Three tables hold the state: `legs` by month of expiry, `days` with what is known of each day's
     price, and `buckets`. When a batch moves a day's price, the legs expiring on that day are booked
     out at the old price and in at the new one. Settled legs are kept, since late quotes can move a
-    price again, but a batch reads only the expiry months that it has news for.
+    price again, but a batch reads only those of the days and symbol shards whose price moved.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         self._spark, self._rules, self._legs_path = spark, rules, f"{folder}/legs"
         no_arrivals = union_all(empty_input(spark, table) for table in SOURCES)
         day_schema = self._price_news(no_arrivals).schema
-        self._days = MonthlyTable(spark, f"{folder}/days", day_schema, "price_date")
+        self._days = ChangeTable(spark, f"{folder}/days", day_schema, PRICE_KEY, _per_day)
         bucket_schema = StructType.fromDDL(BUCKET_SCHEMA)
-        self._buckets = MonthlyTable(spark, f"{folder}/buckets", bucket_schema, "quote_date")
+        self._buckets = ChangeTable(spark, f"{folder}/buckets", bucket_schema, BUCKET_KEY, add_up)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Apply one batch of the union of both streams."""
@@ -57,9 +61,8 @@ class BucketSettlement:
         )
         # The buckets go first, because rebooking needs the prices from before this batch.
         if not self._buckets.is_applied(change_id):
-            bookings = self._bookings(new_legs, news, batch_id)
-            self._buckets.merge(change_id, bookings, add_by_key(BUCKET_KEY))
-        self._days.merge(change_id, news, lambda stored, new: _per_day(stored.unionByName(new)))
+            self._buckets.merge(change_id, self._bookings(new_legs, news, batch_id))
+        self._days.merge(change_id, news)
 
     def read(self) -> DataFrame:
         """Each bucket's legs, those still open, and its win rates."""
@@ -69,8 +72,9 @@ class BucketSettlement:
     def _legs(self, arrivals: DataFrame) -> DataFrame:
         legs = filter_dated(traded_legs(clean_quotes(arrivals, self._rules), self._rules))
         month = month_text(F.col("expire_date")).alias("month")
-        kept = legs.select(*BUCKET_KEY, "expire_date", "strike", "premium", month)
-        return kept.hint("rebalance", "month")
+        shard = symbol_shard(SYMBOL_SHARDS)
+        kept = legs.select(*BUCKET_KEY, "expire_date", "strike", "premium", shard, month)
+        return kept.hint("rebalance", "month").sortWithinPartitions("month", "expire_date", "shard")
 
     def _price_news(self, arrivals: DataFrame) -> DataFrame:
         """What a batch says about each underlying's price on each day."""
@@ -78,23 +82,23 @@ class BucketSettlement:
             "symbol", "quote_date AS price_date", "underlying_last AS price_sum", "1 AS price_count"
         )
         closes = arrivals.select(*PRICE_KEY, finite(F.col("close_price")).alias("close_price"))
-        return _per_day(union_all([quoted.dropna(), closes.dropna()]))
+        return _per_day(union_all([quoted.dropna(), closes.dropna()]), PRICE_KEY)
 
     def _bookings(self, new_legs: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
         """What this batch adds to, or takes from, the counts of each bucket."""
-        news_months = months_of(news, "price_date")
-        known = self._days.read([*news_months, *months_of(new_legs, "expire_date")])
-        prices = (
+        concerned = union_all([news, new_legs.selectExpr("expire_date AS price_date")])
+        known = self._days.read().where(among_values_of(concerned, "price_date"))
+        prices = Lookup(
             union_all([known.withColumn("was_known", F.lit(True)), news])
             .groupBy("symbol", F.col("price_date").alias("expire_date"))
-            .agg(_settle_price("was_known").alias("before"), _settle_price("true").alias("after"))
+            .agg(_settle_price("was_known").alias("before"), _settle_price("true").alias("after")),
+            ["symbol", "expire_date"],
         )
-        is_new = F.col("batch_id") == batch_id
-        legs = read_batches(self._spark, self._legs_path, new_legs.schema)
-        legs = legs.where(is_new | F.col("month").isin(news_months))
+        has_moved, is_new = ~F.col("before").eqNullSafe(F.col("after")), F.isnull("batch_id")
+        earlier = self._expiring_on(prices.table.where(has_moved), new_legs.schema)
         entries = (
-            join_lookup(legs, prices, ["symbol", "expire_date"])
-            .where(is_new | ~F.col("before").eqNullSafe(F.col("after")))
+            prices.join_to(union_all([new_legs, earlier.where(F.col("batch_id") < batch_id)]))
+            .where(is_new | has_moved)
             .selectExpr("*", "stack(2, 1, after, -1, before) AS (sign, settle_price)")
             .where((F.col("sign") == 1) | ~is_new)
         )
@@ -111,10 +115,17 @@ class BucketSettlement:
             .where("legs != 0 OR open_legs != 0 OR long_wins != 0 OR short_wins != 0")
         )
 
+    def _expiring_on(self, days: DataFrame, schema: StructType) -> DataFrame:
+        """The stored legs in the folders, and the parts of files, that these days concern."""
+        month = month_text(F.col("expire_date")).alias("month")
+        places = days.select(month, "expire_date", symbol_shard(SYMBOL_SHARDS))
+        stored = read_batches(self._spark, self._legs_path, schema)
+        return stored.where(among_values_of(places, *places.columns))
+
 
-def _per_day(prices: DataFrame) -> DataFrame:
+def _per_day(prices: DataFrame, key: Sequence[str]) -> DataFrame:
     """Quoted prices add up. Closes of the same day are copies, so one of them is kept."""
-    return prices.groupBy(*PRICE_KEY).agg(
+    return prices.groupBy(*key).agg(
         F.sum("price_sum").alias("price_sum"),
         F.sum("price_count").alias("price_count"),
         F.max("close_price").alias("close_price"),

@@ -11,7 +11,7 @@ from strikewise.learning.settings import ForestSettings
 from strikewise.operators.advice import ANSWER_COLUMNS, advice_menu
 from strikewise.plans import inputs
 from strikewise.runtime import union_all
-from strikewise.sources import monthly_table
+from strikewise.sources import change_table
 from strikewise.sources.model_store import load_models
 from strikewise.sources.tables import read_input
 from strikewise.streaming import advice
@@ -19,7 +19,7 @@ from strikewise.streaming.advice import MenuVersions, RequestDesk, Retrainer
 from strikewise.streaming.quotes import ChainIngest, LatestQuotes, SliceVolumes, stream_chain_ingest
 from strikewise.streaming.replay import Replay, backfill
 from strikewise.streaming.settlement import SOURCES, BucketSettlement
-from tests.markets import awkward_market
+from tests.markets import awkward_market, close, quote
 from tests.support import (
     Crash,
     assert_same_rows,
@@ -68,13 +68,28 @@ def test_settlement_survives_a_failure_between_its_tables(
 ):
     for batch_id, data_dir in enumerate(shuffled_batches):
         arrivals = union_all(read_input(spark, data_dir, table) for table in SOURCES)
-        with crash_when(monthly_table, "write_marker", "days/pending"), pytest.raises(Crash):
+        with crash_when(change_table, "write_marker", "days/log"), pytest.raises(Crash):
             BucketSettlement(spark, str(tmp_path)).process(arrivals, batch_id)
         restarted = BucketSettlement(spark, str(tmp_path))
         restarted.process(arrivals, batch_id)
     assert_same_rows(rows_of(restarted.read()), defined_rows("stream_settle_buckets", awkward_data))
 
 
+def test_settlement_reads_only_the_expiries_whose_price_moved(spark, tmp_path):
+    def process(batch_id, **tables):
+        data_dir = write_tables(tmp_path / str(batch_id), **tables)
+        job.process(union_all(read_input(spark, data_dir, table) for table in SOURCES), batch_id)
+
+    job, known = BucketSettlement(spark, str(tmp_path)), close("2022-02-01", 50.0)
+    chain = [quote(1), quote(2, dte=62.0, expire_date="2022-02-01")]
+    process(0, option_chain=chain, underlying_prices=[known])
+    (february,) = tmp_path.glob("legs/*/month=2022-02/*.parquet")
+    february.write_text("Deliberately corrupted: reading this would fail the batch.")
+    process(1, underlying_prices=[known, close("2021-12-31", 150.0)])
+    calls = job.read().where("side = 'call'").select("dte", "open_legs", "long_win_rate")
+    assert set(calls.collect()) == {(30, 0, 1), (62, 0, 0)}
+
+
 def test_a_stream_that_dies_before_its_commit_repeats_no_row(spark, awkward_data, tmp_path):
     folder = str(tmp_path / "chain_ingest")
     job = ChainIngest(spark, folder)
@@ -101,20 +116,37 @@ def test_a_request_retried_in_a_later_batch_is_answered_once(
         desk.process(read_input(spark, awkward_data, "requests"), 0)
     slices = inputs.slices_with_features(spark, awkward_data, DEFAULT_RULES)
     menus.publish(1, advice_menu(slices, inputs.stored_forests(spark, awkward_data)))
+    menus.close()
     process_each_twice(spark, desk, shuffled_batches, "requests")
     answers = rows_of(desk.read().select(*ANSWER_COLUMNS))
     assert_same_rows(answers, defined_rows("recommend_from_stored_models", awkward_data))
 
 
-def test_later_requests_get_later_models(spark, awkward_data, tmp_path):
+def test_requests_are_answered_during_a_retrain_and_never_refused_for_being_early(
+    spark, awkward_data, tmp_path, monkeypatch
+):
+    is_retraining, has_served = Event(), Event()
+    retrain, serve = Retrainer.process, RequestDesk.process
+
+    def retrain_until_served(self, chain, batch_id):
+        if batch_id == 1:
+            is_retraining.set()
+            assert has_served.wait(300)
+        retrain(self, chain, batch_id)
+
+    def serve_while_retraining(self, requests, batch_id):
+        assert is_retraining.wait(300)
+        serve(self, requests, batch_id)
+        has_served.set()
+
+    monkeypatch.setattr(Retrainer, "process", retrain_until_served)
+    monkeypatch.setattr(RequestDesk, "process", serve_while_retraining)
     result = advice.stream_retrain_and_swap(spark, awkward_data, str(tmp_path))
     answers = by_key(result, "request_id")
-    checked = by_key(defined_rows("validate_requests", awkward_data), "request_id")
-    assert {number: row["status"] == "invalid" for number, row in answers.items()} == {
-        number: row["status"] == "invalid" for number, row in checked.items()
-    }
-    versions = [answers[number]["model_version"] for number in sorted(answers)]
-    assert versions == sorted(versions)
+    dated = by_key(defined_rows("next_quote_date", awkward_data), "request_id")
+    assert set(answers) == set(dated)
+    for status in ("invalid", "no_quote_date"):
+        assert all((answers[n]["status"] == status) == (dated[n]["status"] == status) for n in dated)
     assert {row["model_version"] for row in answers.values() if row["status"] == "ok"} == {1, 2, 3}
     assert len(load_models(spark, f"{tmp_path}/retrain_and_swap/versions/3/models")) == 4
 
@@ -145,4 +177,7 @@ def test_the_old_version_serves_until_the_new_one_is_complete(
         retraining.result()
     desk.process(requests.where("request_id = 4"), 1)
     answers = desk.read().select("request_id", "model_version", "status").collect()
-    assert sorted(answers) == [(1, 1, "ok"), (3, 1, "no_quote_date"), (4, 2, "ok")]
+    assert sorted(answers) == [(1, 1, "ok"), (3, 2, "ok"), (4, 2, "ok")]
+
+    retrainer.process(chain.where("quote_id = 12"), 2)
+    assert (menus.latest(), menus.facts(3)["fitted_in"]) == (3, 2)

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from strikewise.domain import EXAMPLE_KEY
+from strikewise.operators.slices import slice_totals
 from strikewise.plans import deliveries, features
-from strikewise.sources import feature_store, monthly_table
+from strikewise.sources import change_table, slice_store, versions
+from strikewise.sources.change_table import ChangeTable, add_up
 from strikewise.sources.feature_store import FeatureStore
-from strikewise.sources.monthly_table import SYMBOL_SHARDS, MonthlyTable, add_by_key
 from strikewise.sources.tables import read_input
 from tests.markets import awkward_market, close, indicators, quote
 from tests.support import (
@@ -22,7 +23,6 @@ from tests.support import (
     file_names,
     frame,
     rows_of,
-    session_settings,
     values_of,
     write_tables,
 )
@@ -31,15 +31,16 @@ JANUARY, FEBRUARY = date(2021, 1, 5), date(2021, 2, 5)
 TALLY_SCHEMA = "symbol string, day date, amount bigint"
 
 
-class Tally(MonthlyTable):
+class Tally(ChangeTable):
     """A table that sums amounts per symbol and day."""
 
     def __init__(self, spark, folder):
-        super().__init__(spark, str(folder), StructType.fromDDL(TALLY_SCHEMA), "day")
+        schema = StructType.fromDDL(TALLY_SCHEMA)
+        super().__init__(spark, str(folder), schema, ["symbol", "day"], add_up)
 
     def add(self, change_id, amounts, symbols="A"):
         rows = [(symbol, *entry) for symbol in symbols for entry in amounts.items()]
-        self.merge(change_id, frame(self._spark, rows, TALLY_SCHEMA), add_by_key(["symbol", "day"]))
+        self.merge(change_id, frame(self._spark, rows, TALLY_SCHEMA))
 
     def totals(self):
         return dict(self.read().groupBy("day").sum("amount").collect())
@@ -52,54 +53,57 @@ def tally(spark, tmp_path):
     return table
 
 
-def test_a_change_is_applied_once_and_rewrites_only_its_months(tally, tmp_path):
-    january_files = file_names(tmp_path / "data" / "part=2021-01_0")
+def test_a_change_is_applied_once_and_writes_only_its_own_rows(spark, tmp_path):
+    tally = Tally(spark, tmp_path)
+    tally.add("first", {JANUARY: 1, FEBRUARY: 1}, symbols=ascii_uppercase)
+    before = file_names(tmp_path)
     for change_id in ("second", "second", "first"):
-        tally.add(change_id, {FEBRUARY: 10})
-    assert tally.totals() == {JANUARY: 1, FEBRUARY: 11}
-    assert file_names(tmp_path / "data" / "part=2021-01_0") == january_files
+        tally.add(change_id, {JANUARY: 10}, symbols="Q")
+    assert tally.totals() == {JANUARY: 36, FEBRUARY: 26} and tally.read().count() == 52
+    written = [str(file) for file in file_names(tmp_path) - before if file.suffix == ".parquet"]
+    assert before < file_names(tmp_path)
+    assert spark.read.parquet(*written).collect() == [("Q", JANUARY, 10)]
 
 
-def test_a_table_keeps_its_shards_and_a_symbols_change_rewrites_only_one(spark, tmp_path):
-    with session_settings(spark, {SYMBOL_SHARDS: "4"}):
-        Tally(spark, tmp_path).add("first", {JANUARY: 1, FEBRUARY: 1}, symbols=ascii_uppercase)
-    before, tally = file_names(tmp_path / "data"), Tally(spark, tmp_path)
-    tally.add("second", {JANUARY: 10}, symbols="Q")
-    assert len(list(tmp_path.glob("data/part=*"))) == 8
-    assert len({path.parent for path in before - file_names(tmp_path / "data")}) == 1
-    assert tally.totals() == {JANUARY: 36, FEBRUARY: 26}
-    assert tally.read(["2021-01"]).count() == 26
-
-
-@pytest.mark.parametrize("unwritten_marker", ["pending/_change", "applied/second"])
-def test_a_merge_that_dies_can_be_repeated(tally, unwritten_marker):
-    with crash_when(monthly_table, "write_marker", unwritten_marker), pytest.raises(Crash):
+def test_a_merge_that_dies_shows_nothing_and_can_be_repeated(tally, tmp_path):
+    with crash_when(change_table, "write_marker", "second"), pytest.raises(Crash):
         tally.add("second", {FEBRUARY: 10})
+    (tmp_path / "log" / f"{2:012}_second").write_text('{"parts": [[1, ')
+    assert tally.totals() == {JANUARY: 1, FEBRUARY: 1}
+    tally.add("third", {JANUARY: 100})
     tally.add("second", {FEBRUARY: 10})
-    assert tally.totals() == {JANUARY: 1, FEBRUARY: 11}
+    assert tally.totals() == {JANUARY: 101, FEBRUARY: 11}
 
 
-def test_a_month_lost_in_the_swap_is_restored_by_the_next_merge(spark, tally, tmp_path):
-    with crash_when(monthly_table, "write_marker", "applied/second"), pytest.raises(Crash):
-        tally.add("second", {FEBRUARY: 10})
-    february = str(tmp_path / "data" / "part=2021-02_0")
-    frame(spark, [], TALLY_SCHEMA).write.mode("overwrite").parquet(february)
-    tally.add("third", {JANUARY: 100})
-    assert tally.totals() == {JANUARY: 101, FEBRUARY: 11}
+def test_parts_are_folded_as_they_pile_up_and_a_stopped_fold_loses_nothing(tally, monkeypatch):
+    monkeypatch.setattr(change_table, "FAN_IN", 2)
+    tally.add("second", {FEBRUARY: 10})
+    tally.add("third", {FEBRUARY: 10})
+    with crash_when(change_table, "write_table", "parts/1-4"), pytest.raises(Crash):
+        tally.add("fourth", {JANUARY: 100})
+    assert tally.totals() == {JANUARY: 1, FEBRUARY: 21}
+    tally.add("fourth", {JANUARY: 100})
+    assert tally.totals() == {JANUARY: 101, FEBRUARY: 21}
+    assert all("/parts/1-4/" in file for file in tally.read().inputFiles())
 
 
 @pytest.mark.parametrize(
-    "job", [deliveries.merge_chain_deliveries, deliveries.merge_price_deliveries]
+    "job, reasons",
+    [
+        (deliveries.merge_chain_deliveries, {"no_quote_date", "no_expire_date", "no_strike"}),
+        (deliveries.merge_price_deliveries, {"no_price_date", "no_close_price"}),
+    ],
 )
-def test_merging_the_same_deliveries_again_changes_nothing(spark, awkward_data, tmp_path, job):
+def test_merging_the_same_deliveries_again_changes_nothing(
+    spark, awkward_data, tmp_path, job, reasons
+):
     job(spark, awkward_data, str(tmp_path))
+    files = file_names(tmp_path)
     merged_twice = rows_of(job(spark, awkward_data, str(tmp_path)))
     assert_same_rows(merged_twice, defined_rows(job.__name__, awkward_data))
-    reasons = {row["reason"] for row in rows_of(spark.read.parquet(f"{tmp_path}/*/quarantine"))}
-    assert reasons in (
-        {"no_quote_date", "no_expire_date", "no_strike"},
-        {"no_price_date", "no_close_price"},
-    )
+    assert file_names(tmp_path) == files
+    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/*/quarantine/*"))
+    assert {row["reason"] for row in quarantined} == reasons
 
 
 def test_refreshed_features_equal_a_rebuild_and_show_what_they_were(spark, awkward_data, tmp_path):
@@ -112,27 +116,39 @@ def test_refreshed_features_equal_a_rebuild_and_show_what_they_were(spark, awkwa
         before = first_load.get(values_of(row, *EXAMPLE_KEY), {})
         row |= {"previous_label": before.get("label"), "previous_iv_flag": before.get("iv_flag")}
     assert any(row["previous_label"] not in (None, row["label"]) for row in expected)
-    assert_same_rows(rows_of(features.refresh_features(spark, awkward_data)), expected)
+    out = str(tmp_path / "out")
+    with crash_when(versions, "write_marker", "published/2"), pytest.raises(Crash):
+        features.refresh_features(spark, awkward_data, out)
+    for _ in ("restarted after the merge", "run again"):
+        assert_same_rows(rows_of(features.refresh_features(spark, awkward_data, out)), expected)
 
 
-def test_the_feature_store_writes_only_changes_and_survives_a_stop(spark, tmp_path):
+def test_the_feature_store_redoes_only_what_changed_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def update(name, chain, **others):
         data_dir = write_tables(tmp_path / name, option_chain=chain, **others)
         tables = ("option_chain", "underlying_prices", "macro_daily")
         store.update(*(read_input(spark, data_dir, table) for table in tables))
         return data_dir
 
-    store, stored = FeatureStore(spark, str(tmp_path / "store")), tmp_path / "store" / "data"
+    def noting_slices(legs, *measures):
+        summed.update(legs.select("quote_date", "dte").collect())
+        return slice_totals(legs, *measures)
+
+    store, summed = FeatureStore(spark, str(tmp_path / "store")), set()
     chain = [quote(1), quote(2, quote_date="2021-06-01", expire_date="2021-07-01")]
+    chain.append(quote(3, dte=60.0, expire_date="2022-01-30"))
     update("first", chain)
-    june_files = file_names(stored / "part=2021-06_0")
 
-    chain.append(quote(3, quote_date="2021-12-31", underlying_last=150.0))
-    with crash_when(feature_store, "write_table", "ledger"), pytest.raises(Crash):
+    # The new day also settles the first quote. The other two slices have nothing to do with it.
+    monkeypatch.setattr(slice_store, "slice_totals", noting_slices)
+    chain.append(quote(4, quote_date="2021-12-31", underlying_last=150.0))
+    with crash_when(versions, "write_marker", "ledger"), pytest.raises(Crash):
         update("stopped", chain)
     data_dir = update("again", chain)
     assert_same_rows(rows_of(store.read()), defined_rows("build_features", data_dir))
-    assert file_names(stored / "part=2021-06_0") == june_files
+    written = spark.read.parquet(f"{tmp_path}/store/features/parts/[23]-*")
+    assert summed == {(date(2021, 12, 1), 30), (date(2021, 12, 31), 30)}
+    assert set(written.select("quote_date", "dte").collect()) == summed
 
     all_files = file_names(tmp_path / "store")
     update("nothing_new", chain)
