@@ -55,10 +55,10 @@ def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat()) ->
     Parts in ascending order make up the whole dialogue; a long message is never cut. Markers that
     occur inside a message or name are encoded as ordinary text, so they cannot forge a turn.
 
-    Messages are ordered by turn, null last, and then by speaker and text. A null text is empty, and
-    a null or blank role is the speaker `unknown`. Repeated rows count once. Rows without a
-    `conv_id` form one conversation. A conversation of narrators alone has no perspective and gives
-    no rows. Other columns are ignored.
+    Messages are ordered by turn, null last, then by speaker and a hash of the text. A null text is
+    empty, and a null or blank role is the speaker `unknown`. Repeated rows count once. Rows without
+    a `conv_id` form one conversation. A conversation of narrators alone has no perspective and
+    gives no rows. Other columns are ignored.
     """
     speaker = F.trim(F.regexp_replace("role", r"\s+", " "))
     distinct = messages.select(
@@ -69,9 +69,10 @@ def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat()) ->
         F.coalesce(F.nullif(speaker, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
-    order = ["is_unnumbered", "turn", "speaker", "text"]
+    hashed = distinct.withColumn("text_hash", F.xxhash64("text"))
+    order = ["is_unnumbered", "turn", "speaker", "text_hash"]
     chars = F.length("text").cast("long") + F.length("speaker") + MESSAGE_OVERHEAD
-    placed = running_totals_by_value(distinct, ["conversation"], order, {"chars": chars})
+    placed = running_totals_by_value(hashed, ["conversation"], order, {"chars": chars})
 
     part = F.floor(F.col("chars_before") / chat.part_chars).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("chars_before", "speaker", "text")))
