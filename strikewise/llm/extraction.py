@@ -22,6 +22,7 @@ from strikewise.llm.words import text_function
 TAG_COST = 3.25
 # The share assumed for a kind of token that no labelled page shows; it counts as one observation.
 PRIOR_SHARES = {"inside": 0.99, "outside": 0.01, "unmarked": 0.5}
+LINK_PRIOR_SHARE = 0.01
 # Pages can invent tag names. Kinds beyond the commonest so many keep the prior.
 MOST_KINDS = 10_000
 
@@ -39,7 +40,7 @@ class TokenWeights:
                 yield 0.0
                 continue
             zone = _zone(page, place)
-            share = self.shares.get((zone, token.kind), PRIOR_SHARES[zone])
+            share = self.shares.get((zone, token.kind), _prior(zone, token.kind))
             yield token.words * share if token.text else TAG_COST * (share - 1)
 
     def main_text(self, page: Page) -> str:
@@ -86,7 +87,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     commonest = totals.orderBy(F.desc("seen"), "zone", "kind").limit(MOST_KINDS).collect()
     return TokenWeights(
         {
-            (zone, kind): (content + PRIOR_SHARES[zone]) / (seen + 1)
+            (zone, kind): (content + _prior(zone, kind)) / (seen + 1)
             for zone, kind, content, seen in commonest
         }
     )
@@ -119,6 +120,10 @@ def best_subsequence(scores: Iterable[float]) -> range:
     return best
 
 
+def _prior(zone: str, kind: str) -> float:
+    return LINK_PRIOR_SHARE if kind == "link words" else PRIOR_SHARES[zone]
+
+
 def _draw() -> Column:
     return F.shiftrightunsigned(F.xxhash64("html"), 11) / 2**53
 

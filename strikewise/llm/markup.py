@@ -88,7 +88,8 @@ class _Reader:
         if name in VOID or attributes.endswith("/"):
             return
         is_furniture = parent.is_furniture or self._is_furniture(name, attributes)
-        in_link = parent.in_link or name == "a"
+        # A headline is often a link to its own page.
+        in_link = parent.in_link or (name == "a" and not self.depths["h1"])
         # Whatever wraps the main element is the page itself, not furniture.
         element = _Element(name, len(self.tokens), is_furniture and name != "main", in_link)
         self.stack.append(element)

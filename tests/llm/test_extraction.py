@@ -52,6 +52,10 @@ def test_the_scan_finds_the_highest_sum(scores):
         ("<form><div class='has-sidebar'><main><ul><li>a<li>b</ul></main></div></form>", "a\nb"),
         (f"<article><p>&#{'9' * 5000}; cut <a href='x", "� cut"),
         ("<div>" * 50_000 + "deep", "deep"),
+        (
+            "<article><h1><a>Head</a></h1><p>See <a>this</a></p><ul><li><a>Next story</a></ul>",
+            "Head\nSee this",
+        ),
         ("<footer>Only furniture</footer>", ""),
     ],
     ids=lambda text: text[:20],
