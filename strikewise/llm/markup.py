@@ -23,7 +23,8 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation
-    newsletter notice popup promo related share sidebar social sponsor sponsored subscribe""".split()
+    newsletter notice popup promo related share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 # Names such as `has-sidebar` or `tag-social` describe a wrapper of the article instead.
 _WRAPPER_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
@@ -53,7 +54,7 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """`landmark` is the range of tokens inside the wordiest `article` or `main`; it may be empty."""
+    """`landmark` is the range of tokens inside the wordiest `article` or `main`, if any."""
 
     tokens: list[Token]
     landmark: range
@@ -74,7 +75,7 @@ class _Reader:
     depths: Counter = field(default_factory=Counter)
 
     def add_text(self, source: str) -> None:
-        text, parent = html.unescape(_LONG_NUMBER.sub("�", source)), self.stack[-1]
+        text, parent = html.unescape(_LONG_NUMBER.sub("\ufffd", source)), self.stack[-1]
         kind = "link words" if parent.in_link else "words"
         self.tokens.append(Token(kind, text, len(text.split()), False, parent.is_furniture))
 
@@ -155,7 +156,7 @@ def _wordiest(landmarks: list[tuple[str, range]], tokens: list[Token]) -> range:
 
 
 def blocks(tokens: list[Token], places: Iterable[int]) -> Iterator[tuple[str, range]]:
-    """The text of each block among these tokens, without furniture, and the tokens that it spans."""
+    """The text of each block among these tokens, without furniture, and the tokens it spans."""
     shown = (place for place in places if not tokens[place].is_furniture)
     for is_break, run in groupby(shown, lambda place: tokens[place].ends_block):
         if not is_break:

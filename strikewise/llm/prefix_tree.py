@@ -1,4 +1,4 @@
-"""The join inside one task: a path-compressed trie of ordered sets, walked by many probes at once."""
+"""The join inside one task: a path-compressed trie of ordered sets, walked by many probes."""
 
 from collections.abc import Iterator
 from fractions import Fraction

@@ -65,7 +65,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights, and the rising curve through `knots` that maps their score to a probability."""
+    """Ridge weights, and the rising curve through `knots` from their score to a probability."""
 
     features: FourierFeatures
     weights: np.ndarray
@@ -117,7 +117,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def isotonic_curve(tallies: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators in (score, sum of labels, rows): the scores and their fitted means."""
+    """Pool adjacent violators in (score, sum of labels, rows): the scores and fitted means."""
     tallies, pools = sorted(tallies), []
     for _, good, rows in tallies:
         steps = 1

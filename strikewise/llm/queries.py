@@ -154,7 +154,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     weights = extraction.fit_token_weights(extraction.label_by_landmarks(pages))
     extracted = extraction.extract_main_text(pages, weights)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

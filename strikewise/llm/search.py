@@ -92,7 +92,8 @@ class Page:
         while unread.size and (len(rows) < k or most[unread[0]] >= scores[-1]):
             batch, unread = np.split(unread, [max(reads, k)])
             reads += len(batch)
-            rows, scores = np.append(rows, batch), np.append(scores, _dot(self.vectors[batch], query))
+            rows = np.append(rows, batch)
+            scores = np.append(scores, _dot(self.vectors[batch], query))
             leading = np.lexsort([rows, -scores])[:k]
             rows, scores = rows[leading], scores[leading]
         return self.ids[rows], scores, reads
@@ -130,8 +131,8 @@ class ApproximationFile:
         tiles = self.pages.withColumn("block", _each_of(block_count)).join(
             blocks.withColumn("page", _each_of(self.page_count)).hint("merge"), ["page", "block"]
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        hits = tiles.mapInArrow(search_tiles, HITS).withColumn("rank", rank)
+        ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        hits = tiles.mapInArrow(search_tiles, HITS).withColumn("rank", F.row_number().over(ranking))
         return hits.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

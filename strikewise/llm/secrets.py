@@ -77,8 +77,8 @@ def redact_secrets(
 
     def redact(texts):
         for text, found in zip(texts, _find_spans(texts, test, tokenizer)):
-            edges = [0, *(edge for span in merge_spans(s[1:] for s in found) for edge in span), None]
-            whole = _decoded(text)
+            whole, stretches = _decoded(text), merge_spans(span[1:] for span in found)
+            edges = [0, *(edge for stretch in stretches for edge in stretch), None]
             kept = (whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
             yield placeholder.join(kept) if text.is_valid else None
 

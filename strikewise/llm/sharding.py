@@ -141,7 +141,7 @@ def _widest_axes(points: DataFrame, shards: int, full_widths: Sequence[float]) -
     leaves = F.coalesce(F.max("shard_end"), F.lit(shards)) - F.col("shard")
     nodes = points.groupBy("shard").agg(*_extent(len(full_widths)), leaves.alias("leaves"))
     lows, highs = F.col("lows"), F.col("highs")
-    shares = (F.try_divide(highs[no] - lows[no], F.lit(full)) for no, full in enumerate(full_widths))
+    shares = (F.try_divide(highs[i] - lows[i], F.lit(full)) for i, full in enumerate(full_widths))
     widths = F.array(*(F.coalesce(share, F.lit(0.0)) for share in shares))
     widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int")
     left_leaves = F.shiftright("leaves", 1)

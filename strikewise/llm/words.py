@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 PIECE_BYTES = 2 * 1024 * 1024
 
 # Byte translations that `split_words` can apply first. Both leave non-ASCII text as it is.

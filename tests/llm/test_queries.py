@@ -80,7 +80,8 @@ def test_the_mix_is_as_large_as_the_corpus(ran):
 
 
 def test_the_digest_lists_the_known_shapes(ran, texts):
-    assign = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    keywords = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ia)(?:{keywords})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     shapes = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     for row in ran("secret_scan"):
         spans = sorted(
@@ -118,7 +119,8 @@ def test_every_spoken_message_is_trained_on_exactly_once(ran, medium_data):
 def test_each_stage_of_the_pipeline_takes_effect(ran, medium_data, out, texts):
     sharded = Counter(row["doc_id"] for row in ran("pipeline"))
     good, distinct, clean, mixed = (
-        Counter(row["doc_id"] for row in stored(out, name)) for name, _ in corpus_pipeline.STAGES[:4]
+        Counter(row["doc_id"] for row in stored(out, name))
+        for name, _ in corpus_pipeline.STAGES[:4]
     )
     labels = stored(medium_data, "labels.parquet")
     assert fmean((row["doc_id"] in good) == row["quality"] for row in labels) > 0.98

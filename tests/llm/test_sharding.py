@@ -65,7 +65,8 @@ def test_the_widest_dimension_is_cut_so_that_leaves_are_compact(spark, tmp_path)
 
 
 def test_repeated_rows_null_ids_and_a_giant_all_get_a_place(spark):
-    rows = [(None,) * 5] * 3 + [(1, "twice", "en", "a", 5.0)] * 2 + [(2, "x" * 10**6, "en", "a", 1e6)]
+    rows = [(None,) * 5] * 3 + [(1, "twice", "en", "a", 5.0)] * 2
+    rows.append((2, "x" * 10**6, "en", "a", 1e6))
     docs = table(spark, rows, DOCUMENTS)
     sharded = shard_documents(docs, min_shards=4)
     shards = by_shard(sharded)
