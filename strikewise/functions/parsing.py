@@ -19,7 +19,7 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
-    """A real calendar day written in an all-digit format, with optional spaces around, as a date."""
+    """A real calendar day in an all-digit format, with optional spaces around, as a date."""
     if date_format == ISO_DATE:
         return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 

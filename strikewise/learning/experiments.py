@@ -30,11 +30,12 @@ def grow_symbol_forests(examples: DataFrame, settings: ForestSettings) -> DataFr
     Every underlying's rows get a folder, so a fit reads nothing else. Fits run side by side, and
     each forest is saved and let go at once. The time grows with the number of underlyings.
     """
-    spark, name = examples.sparkSession, F.md5("symbol").alias("name")
+    spark = examples.sparkSession
     folder = output_folder(spark, None)
     columns = dict.fromkeys((*EXAMPLE_KEY, *FEATURES, "label"))
     train = examples.where(is_train() & is_complete()).select(*columns)
-    stored = write_table(train.select("*", name).hint("rebalance", "name"), f"{folder}/rows", ["name"])
+    named = train.withColumn("name", F.md5("symbol")).hint("rebalance", "name")
+    stored = write_table(named, f"{folder}/rows", ["name"])
 
     def fit_and_save(name: str, strategy: str, count: int) -> None:
         rows = spark.read.schema(train.schema).parquet(f"{folder}/rows/name={name}")

@@ -50,7 +50,7 @@ def daily_underlying(quotes: DataFrame) -> DataFrame:
 
 
 def daily_totals(quotes: DataFrame) -> DataFrame:
-    """Per underlying and day, null included: the mean `price`, and each side's sum and count of IVs.
+    """Per underlying and day, null included: the mean `price`, and each side's IV sum and count.
 
     Both the settlement prices and the mean IVs follow from this one pass over the quotes.
     """
@@ -71,7 +71,7 @@ def daily_prices(days: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def settlement_prices(days: DataFrame, prices: DataFrame) -> DataFrame:
-    """The `settle_price` of each underlying and day. The chain's own outranks the official close."""
+    """The `settle_price` of each underlying and day. The chain's own outranks the close."""
     return daily_prices(days, prices).select(
         "symbol",
         F.col("price_date").alias("expire_date"),

@@ -1,6 +1,7 @@
 """The first load: starting a data folder from CSV files on disk."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,14 @@ def import_csv_files(
     _claim(spark, data_dir, {**sources, "symbol": symbol, "dialect": repr(dialect)})
     described = spark.read.parquet(manifest) if manifest else None
 
-    def import_feed(feed: vendor.Feed) -> DataFrame:
+    def read(feed: vendor.Feed) -> Load:
         path = sources[feed.name]
         if feed is vendor.MACRO and path.endswith(".parquet"):
-            return _store(csv_files.read_sheet(spark, path, feed, dialect), feed, data_dir)
-        load = csv_files.read_feed(spark, path, feed, dialect, symbol, described)
-        return _store(load, feed, data_dir)
+            return csv_files.read_sheet(spark, path, feed, dialect)
+        return csv_files.read_feed(spark, path, feed, dialect, symbol, described)
 
-    return union_all(run_concurrently(spark, (partial(import_feed, f) for f in vendor.FEEDS)))
+    imports = (partial(_store, spark, data_dir, f, cache(partial(read, f))) for f in vendor.FEEDS)
+    return union_all(run_concurrently(spark, imports))
 
 
 def _claim(spark: SparkSession, data_dir: str, request: dict) -> None:
@@ -60,10 +61,13 @@ def _claim(spark: SparkSession, data_dir: str, request: dict) -> None:
     write_marker(spark, marker, **request)
 
 
-def _store(load: Load, feed: vendor.Feed, data_dir: str) -> DataFrame:
-    spark, table = load.rows.sparkSession, TABLES[feed.name]
-    rows = write_table_once(spark, lambda: load.rows, f"{data_dir}/imported/{feed.name}")
-    rejects = write_table_once(spark, lambda: load.rejects, f"{data_dir}/quarantine/{feed.name}")
+def _store(
+    spark: SparkSession, data_dir: str, feed: vendor.Feed, load: Callable[[], Load]
+) -> DataFrame:
+    """Write a feed's three tables, reading its files only if one of them still needs that."""
+    table = TABLES[feed.name]
+    rows = write_table_once(spark, lambda: load().rows, f"{data_dir}/imported/{feed.name}")
+    rejects = write_table_once(spark, lambda: load().rejects, f"{data_dir}/quarantine/{feed.name}")
 
     added = {"quote_id": F.col("row_no"), "loaded_at": now_in_utc()}
     columns = (

@@ -115,7 +115,7 @@ def join_lookup(
 
 
 def among_values_of(table: DataFrame, *columns: str) -> Column:
-    """A filter, which a scan can evaluate, for the values that each of these columns has in `table`.
+    """A filter, which a scan can evaluate, for the values that these columns have in `table`.
 
     The values are collected, so this is for days, months and shard numbers, which are few.
     """

@@ -24,14 +24,15 @@ class AdviceStore(Versions):
 
     def publish(self, menu: DataFrame, shards: int = 64) -> None:
         """Store a menu as the next version."""
-        sharded = menu.select("*", F.expr("size(call_tenors) > 0 AS has_calls"), symbol_shard(shards))
+        has_calls = (F.size("call_tenors") > 0).alias("has_calls")
+        sharded = menu.select("*", has_calls, symbol_shard(shards))
         ordered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "quote_date")
         version = self.latest() + 1
         stored = write_table(ordered, self.path(version), partition_by=["shard"])
         self.mark_published(version, shards=shards, schema=stored.schema.jsonValue())
 
     def answer(self, requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """Look every request up in the latest version, reading only the shards and days asked for."""
+        """Look requests up in the latest version, reading only the shards and days asked for."""
         version = self.latest()
         facts = self.facts(version)
         if facts is None:
@@ -44,5 +45,6 @@ class AdviceStore(Versions):
         calendar = menu.where("has_calls").join(asked, "symbol", "semi")
         dated = materialize(next_quote_date(validated, upcoming_dates(calendar, rules)))
         days = dated.select(*SYMBOL_DAY).distinct()
-        wanted = menu.where(among_values_of(days, "quote_date")).join(days, list(SYMBOL_DAY), "semi")
+        on_those_days = menu.where(among_values_of(days, "quote_date"))
+        wanted = on_those_days.join(days, list(SYMBOL_DAY), "semi")
         return answer_from_menu(dated, Lookup(wanted, SYMBOL_DAY))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strikewise.runtime import fits_broadcast
 from strikewise.sources.storage import list_names, read_marker, write_marker, write_table
 
 # Reduces rows to one per key. It must give the same result in any order and in several steps.
@@ -14,7 +15,7 @@ FAN_IN = 8
 
 
 class ChangeTable:
-    """The fold of all changes so far, stored under `path` by one writer.
+    """The fold of all changes so far, stored under `path` by one writer. Keys are never null.
 
     A change is appended as a part of its own, and counts once its entry in `log` lists the parts in
     force, so a reader never sees half of one. Reading folds those parts; filters on the key reach
@@ -62,9 +63,22 @@ class ChangeTable:
     def _folder(self, first: int, last: int) -> str:
         return f"{self._path}/parts/{first}-{last}"
 
+    def _rows(self, parts: Sequence[Sequence[int]]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(self._folder(*p) for p in parts))
+
     def _folded(self, parts: Sequence[Sequence[int]]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*(self._folder(*p) for p in parts))
-        return (self._fold(rows, self._key) if len(parts) > 1 else rows).select(self._schema.names)
+        oldest, newer = self._rows(parts[:1]), self._rows(parts[1:])
+        if len(parts) <= 1:
+            return oldest
+        changed = newer.select(*self._key)
+        if not fits_broadcast(changed):
+            return self._fold(oldest.union(newer), self._key).select(oldest.columns)
+        # The oldest part holds the most changes, and its other rows need no shuffle.
+        untouched, touched = (
+            oldest.join(F.broadcast(changed), list(self._key), how) for how in ("anti", "semi")
+        )
+        folded = self._fold(touched.unionByName(newer), self._key)
+        return untouched.unionByName(folded).select(oldest.columns)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> tuple[int, int]:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))

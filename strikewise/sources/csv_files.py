@@ -63,12 +63,12 @@ def read_feed(
 ) -> Load:
     """Read a file, or all files below a folder, each by the names in its own header.
 
-    Rows have their `file_id`, their `line_no` and a gapless `row_no` in order of file name and line.
+    Rows have their `file_id`, `line_no` and a gapless `row_no` in order of file name and line.
     Their underlying is `symbol`, or else named by a folder `symbol=<name>` or a column `symbol`.
     Files in folders `file_id=<n>` can take `file_name` and `symbol` from a `manifest` instead.
 
-    Whole files are rejected as `no_symbol`, `empty` or `missing_columns`, and lines as `open_quote`,
-    `wrong_field_count` or `no_date`. Any other unreadable value becomes null.
+    Whole files are rejected as `no_symbol`, `empty` or `missing_columns`, and lines as
+    `open_quote`, `wrong_field_count` or `no_date`. Any other unreadable value becomes null.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
@@ -98,9 +98,9 @@ def read_sheet(spark: SparkSession, path: str, feed: Feed, dialect: Dialect = Di
     named = sheet.select(*texts, F.to_json(F.struct("*")).alias("line"))
     parsed, has_date = feed.parse(named, dialect.date_formats), F.isnotnull(feed.dates[0])
     unknown = F.lit(None).cast("long")
-    origin = {"path": F.lit(path), "file_id": unknown, "line_no": unknown, "reason": F.lit("no_date")}
-    rejects = parsed.where(~has_date).withColumns(origin).select(*REJECT_COLUMNS)
-    return Load(parsed.where(has_date).drop("line"), rejects)
+    origin = {"path": F.lit(path), "file_id": unknown, "line_no": unknown}
+    rejects = parsed.where(~has_date).withColumns({**origin, "reason": F.lit("no_date")})
+    return Load(parsed.where(has_date).drop("line"), rejects.select(*REJECT_COLUMNS))
 
 
 def _plain_path(uri: str) -> Column:
@@ -131,7 +131,7 @@ def _described(files: DataFrame, symbol: str | None, manifest: DataFrame | None)
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's `first_line` and `file_lines`, and the `offset` from position to line."""
+    """Per split: its file's `first_line` and `file_lines`, and its line numbers' `offset`."""
     splits = lines.groupBy(*SPLIT).agg(
         F.count("*").alias("lines"),
         F.min("position").alias("start"),
@@ -169,7 +169,7 @@ def _inspected(splits: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, splits: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
-    """The data lines of usable files with their typed fields, and a `reason` if they are rejected."""
+    """The data lines of usable files with their typed fields, and a `reason` if rejected."""
 
     def field(column: str) -> Column:
         return F.get("fields", F.col("places")[column] - 1)

@@ -25,7 +25,8 @@ class FeatureStore:
 
     An update reads only the raw quotes loaded since the last one, and keeps them, typed, in the
     table `quotes`. It sums only the slices that they or a moved settlement touch, and writes only
-    the feature rows that came out different. Quotes are never withdrawn or backdated in `loaded_at`.
+    the feature rows that came out different. Quotes are never withdrawn, and `loaded_at`
+    never runs backwards.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):

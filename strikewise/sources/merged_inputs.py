@@ -1,4 +1,4 @@
-"""The stored chain, prices and indicators: a first load, with vendor deliveries upserted into it."""
+"""The stored chain, prices and indicators: a first load, with vendor deliveries upserted."""
 
 from collections.abc import Sequence
 from functools import cached_property, partial
@@ -70,9 +70,10 @@ class MergedInput:
 
     def _merge(self, change_id: str, rows: DataFrame, flaw: Column) -> None:
         unusable = partial(rows.withColumn("reason", flaw).where, "reason IS NOT NULL")
+        quarantine = f"{self._path}/quarantine/{change_id}"
         steps = [
             partial(self._table.merge, change_id, self._entries(rows.where(flaw.isNull()))),
-            partial(write_table_once, self._spark, unusable, f"{self._path}/quarantine/{change_id}"),
+            partial(write_table_once, self._spark, unusable, quarantine),
         ]
         run_concurrently(self._spark, steps)
 
@@ -116,7 +117,10 @@ class MergedIndicators(MergedInput):
 
     def read(self) -> DataFrame:
         """The current rows, each with the `action` by which deliveries changed it."""
-        values = (F.max(F.when(F.col("indicator") == i, F.col("value"))).alias(i) for i in INDICATORS)
+        values = (
+            F.max(F.when(F.col("indicator") == name, F.col("value"))).alias(name)
+            for name in INDICATORS
+        )
         origin = (F.max(name).alias(name) for name in ("file_id", "in_first_load"))
         return with_action(self._table.read().groupBy("macro_date").agg(*values, *origin))
 

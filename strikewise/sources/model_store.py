@@ -122,7 +122,7 @@ def _fitted_strategies(spark: SparkSession, folder: str) -> list[str]:
 
 
 def load_named_as_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """All forests saved as `<folder>/<name>/<strategy>`: the columns of `forest_nodes` and `name`."""
+    """All forests saved as `<folder>/<name>/<strategy>`, as `forest_nodes` with a `name`."""
     saved = spark.read.schema(SAVED_NODE_SCHEMA).parquet(f"{folder}/*/*/data")
     folders = F.split("_metadata.file_path", "/")
     names = {"name": F.element_at(folders, -4), "strategy": F.element_at(folders, -3)}

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, SLICE_KEY, Rules
 from strikewise.operators.legs import filter_traded, profit_labels, split_legs, traded_legs
@@ -57,7 +56,8 @@ class SliceStore:
         else:
             changed_days = Lookup(changed.select(*DAY).distinct(), DAY)
             recent = _restrict(quotes, changed_days, "quote_date")
-            days = self._once(state, "days", partial(self._days, state, quotes, recent, changed_days))
+            updated_days = partial(self._updated_days, state, quotes, recent, changed_days)
+            days = self._once(state, "days", updated_days)
             settlements = self._once(state, "settlements", partial(settlement_prices, days, prices))
             totals = partial(self._updated_totals, state, quotes, recent, changed_days, settlements)
             shares = partial(self._updated_shares, state, quotes, changed_days.table, days)
@@ -74,11 +74,12 @@ class SliceStore:
     def _once(self, state: int, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return write_table_once(self._spark, build, f"{self._path}/{state}/{name}")
 
-    def _days(
+    def _updated_days(
         self, state: int, quotes: DataFrame, recent: DataFrame, changed_days: Lookup
     ) -> DataFrame:
         kept = changed_days.join_to(filter_dated(self._table(state - 1, "days")), "anti")
-        return kept.unionByName(daily_totals(recent.unionByName(quotes.where("quote_date IS NULL"))))
+        undated = quotes.where("quote_date IS NULL")
+        return kept.unionByName(daily_totals(recent.unionByName(undated)))
 
     def _totals(self, quotes: DataFrame, settlements: DataFrame) -> DataFrame:
         legs = profit_labels(traded_legs(settle_at(quotes, settlements), self._rules))

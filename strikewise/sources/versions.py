@@ -17,8 +17,8 @@ class Versions:
 
     def latest(self) -> int:
         """The newest complete version, or 0 if there is none."""
-        marked = sorted(map(int, list_names(self._spark, f"{self._folder}/published")), reverse=True)
-        return next((version for version in marked if self.facts(version) is not None), 0)
+        marked = sorted(map(int, list_names(self._spark, f"{self._folder}/published")))
+        return next((number for number in reversed(marked) if self.facts(number) is not None), 0)
 
     def facts(self, version: int) -> dict | None:
         """What was recorded with a version; None unless it is published."""

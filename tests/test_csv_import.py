@@ -21,13 +21,13 @@ def folder_with(folder, texts: dict) -> str:
     return str(folder)
 
 
-def test_an_import_gives_the_same_features_as_the_tables_and_runs_once(spark, worked_data, tmp_path):
+def test_an_import_gives_the_features_of_the_tables_and_runs_once(spark, worked_data, tmp_path):
     header = [f"[{name}]" for name in vendor.CHAIN.headers.values()]
     lines = [[*header, "[C_DELTA]"], *([*line.split(","), "0.5"] for line in WORKED_CHAIN.split())]
     lines += [[*lines[1][:3], "1,204.5", *lines[1][4:]], lines[1][:5]]
     texts = {
         "chain": "\n".join(", ".join(reversed(fields)) for fields in lines),
-        "prices": "﻿Date,Adj Close,Close\r\n2021-12-31,1,999\r\n01/31/2022,1,100\r\n"
+        "prices": "\ufeffDate,Adj Close,Close\r\n2021-12-31,1,999\r\n01/31/2022,1,100\r\n"
         "2022-02-04 00:00:00,1,104\r\n2022-03-04,null,null\r\nnull,1,1\r\n",
         "macro": ",".join(vendor.MACRO.headers.values())
         + "\n2021-12-01,1,1,1,1,1,1,1,1\n2021-12-31,2,#N/A,2,2,2,2,2,2\n",

@@ -11,7 +11,7 @@ from strikewise.learning.settings import ForestSettings
 from strikewise.operators.advice import ANSWER_COLUMNS, advice_menu
 from strikewise.plans import inputs
 from strikewise.runtime import union_all
-from strikewise.sources import change_table
+from strikewise.sources import change_table, versions
 from strikewise.sources.model_store import load_models
 from strikewise.sources.tables import read_input
 from strikewise.streaming import advice
@@ -146,7 +146,8 @@ def test_requests_are_answered_during_a_retrain_and_never_refused_for_being_earl
     dated = by_key(defined_rows("next_quote_date", awkward_data), "request_id")
     assert set(answers) == set(dated)
     for status in ("invalid", "no_quote_date"):
-        assert all((answers[n]["status"] == status) == (dated[n]["status"] == status) for n in dated)
+        refused = [{n for n in rows if rows[n]["status"] == status} for rows in (answers, dated)]
+        assert refused[0] == refused[1]
     assert {row["model_version"] for row in answers.values() if row["status"] == "ok"} == {1, 2, 3}
     assert len(load_models(spark, f"{tmp_path}/retrain_and_swap/versions/3/models")) == 4
 
@@ -161,14 +162,14 @@ def test_the_old_version_serves_until_the_new_one_is_complete(
     chain, requests = (read_input(spark, worked_data, t) for t in ("option_chain", "requests"))
     retrainer.process(chain.where("quote_id <= 7"), 0)
 
-    is_written, may_publish, write_marker = Event(), Event(), advice.write_marker
+    is_written, may_publish, write_marker = Event(), Event(), versions.write_marker
 
-    def publish_when_allowed(*arguments):
+    def publish_when_allowed(*arguments, **facts):
         is_written.set()
         assert may_publish.wait(120)
-        write_marker(*arguments)
+        write_marker(*arguments, **facts)
 
-    monkeypatch.setattr(advice, "write_marker", publish_when_allowed)
+    monkeypatch.setattr(versions, "write_marker", publish_when_allowed)
     with ThreadPoolExecutor(1) as pool:
         retraining = pool.submit(retrainer.process, chain.where("quote_id > 7"), 1)
         assert is_written.wait(120)

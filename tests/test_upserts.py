@@ -123,7 +123,7 @@ def test_refreshed_features_equal_a_rebuild_and_show_what_they_were(spark, awkwa
         assert_same_rows(rows_of(features.refresh_features(spark, awkward_data, out)), expected)
 
 
-def test_the_feature_store_redoes_only_what_changed_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_the_feature_store_redoes_only_changes_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def update(name, chain, **others):
         data_dir = write_tables(tmp_path / name, option_chain=chain, **others)
         tables = ("option_chain", "underlying_prices", "macro_daily")

@@ -11,7 +11,8 @@ from tests.markets import close, delivery, indicators, node, quote, request, wor
 from tests.support import run_side_by_side, write_tables
 
 DEC_1, DEC_31 = date(2021, 12, 1), date(2021, 12, 31)
-JAN_1, JAN_3, JAN_31, FEB_4 = date(2022, 1, 1), date(2022, 1, 3), date(2022, 1, 31), date(2022, 2, 4)
+JAN_1, JAN_3 = date(2022, 1, 1), date(2022, 1, 3)
+JAN_31, FEB_4 = date(2022, 1, 31), date(2022, 2, 4)
 ITM, ATM, OTM = -1, 0, 1
 
 # Long calls pick ITM up to 45 days and ATM beyond, short calls ITM in calm markets and OTM in
@@ -23,11 +24,11 @@ FORESTS = [
     node("short_call", 3, shares=(0.0, 0.0, 1.0)),
     node("short_put", 1, shares=(0.0, 1.0, 0.0)),
 ]
-ON_THE_MARKET = """roll_positions recommended_contracts recommendation_outcomes backtest_settled_only
+ON_THE_MARKET = """roll_positions recommended_contracts recommendation_outcomes
     backtest_breakdown confusion_matrix daily_trade_sheet iv_view_sensitivity walk_forward_backtest
     relabel_after_new_prices check_lookup_dates reconcile_underlying_prices settlement_coverage
     label_balance split_leakage_report feature_drift moneyness_band_sweep strategy_payoff_summary
-    recommend_from_stored_advice merge_macro_deliveries""".split()
+    backtest_settled_only recommend_from_stored_advice merge_macro_deliveries""".split()
 ON_THE_EDGES = """roll_positions recommended_contracts backtest_breakdown chain_quality_report
     split_leakage_report""".split()
 
@@ -74,7 +75,7 @@ def edges() -> dict:
         {"strike": 30.0, "c_volume": "100", "c_last": "-2", "expire_date": None},
     ]
     fields = [contract | {"dte": 30.5} for contract in contracts] + [{"quote_date": "2021-12-31"}]
-    fields += [{"quote_date": "2022-01-01", "dte": dte, "c_iv": "11"} for dte in (180.0, 90.0, 89.9)]
+    fields += [{"quote_date": "2022-01-01", "dte": d, "c_iv": "11"} for d in (180.0, 90.0, 89.9)]
     return {
         "option_chain": [quote(number, **each) for number, each in enumerate(fields)],
         "macro_daily": [indicators("2021-12-01", 1.0)],
