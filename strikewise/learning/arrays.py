@@ -42,3 +42,16 @@ def descend(
         goes_left = features.take(row_starts + tested) <= trees.threshold.take(nodes)
         nodes = trees.children.take(2 * nodes + ~goes_left)
     return nodes
+
+
+def cut_off(trees: Trees, roots: np.ndarray, depth: int) -> Trees:
+    """The trees down to a depth. Like MLlib, this joins sibling leaves that pick the same class."""
+    is_leaf, picks, levels = trees.feature == NO_TEST, trees.votes.argmax(axis=1), [roots]
+    for _ in range(depth):
+        levels.append(trees.children[levels[-1][~is_leaf[levels[-1]]]].ravel())
+    is_leaf[levels.pop()] = True
+    for nodes in reversed(levels):
+        left, right = trees.children[nodes].T
+        is_leaf[nodes] |= is_leaf[left] & is_leaf[right] & (picks[left] == picks[right])
+    children = np.where(is_leaf[:, None], np.arange(len(is_leaf))[:, None], trees.children)
+    return trees._replace(feature=np.where(is_leaf, NO_TEST, trees.feature), children=children)

@@ -132,8 +132,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent Spark jobs side by side, so that none of them leaves the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikewise.domain import BUCKETS, FEATURES, LEAF_SHARES, STRATEGIES
+from strikewise.learning.arrays import NO_TEST, Trees, as_matrix
 from strikewise.learning.forests import Models
 from strikewise.runtime import run_concurrently, union_all
 from strikewise.sources.storage import read_marker, write_marker, write_table
@@ -22,7 +24,7 @@ LAYOUT = {"features": list(FEATURES), "classes": list(BUCKETS)}
 SAVED_NODE_SCHEMA = """
     treeID int,
     nodeData struct<
-        id int, leftChild int, impurityStats array<double>,
+        id int, leftChild int, rightChild int, impurityStats array<double>,
         split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"""
 
 
@@ -112,6 +114,26 @@ def _as_node_table(saved: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return nodes.groupBy(*by, "strategy", "tree_no").applyInPandas(number_nodes, schema)
 
 
+def load_as_arrays(spark: SparkSession, path: str) -> tuple[Trees, np.ndarray]:
+    """One saved forest with the class shares of all its nodes, and the place of each root."""
+    saved = spark.read.schema(SAVED_NODE_SCHEMA).parquet(f"{path}/data")
+    fields = saved.select("treeID", "nodeData.*").selectExpr(
+        *("treeID", "id", "impurityStats AS counts"),
+        f"if(leftChild < 0, {NO_TEST}, split.featureIndex) AS feature",
+        "if(leftChild < 0, 0, split.leftCategoriesOrThreshold[0]) AS threshold",
+        "if(leftChild < 0, array(0, 0), array(leftChild - id, rightChild - id)) AS steps",
+    )
+    nodes = fields.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    counts, steps = (as_matrix(nodes[name].combine_chunks()) for name in ("counts", "steps"))
+    trees = Trees(
+        feature=nodes["feature"].to_numpy(),
+        threshold=nodes["threshold"].to_numpy(),
+        children=np.arange(len(nodes))[:, None] + steps,
+        votes=counts / np.maximum(counts.sum(axis=1, keepdims=True), 1),
+    )
+    return trees, np.flatnonzero(nodes["id"].to_numpy() == 0)
+
+
 def _fitted_strategies(spark: SparkSession, folder: str) -> list[str]:
     cards = {strategy: read_card(spark, folder, strategy) for strategy in STRATEGIES}
     if missing := [strategy for strategy, card in cards.items() if card is None]:

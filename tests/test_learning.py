@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -19,7 +20,7 @@ from strikewise.learning.settings import (
     Grid,
 )
 from strikewise.plans import inputs
-from strikewise.runtime import materialize
+from strikewise.runtime import materialize, run_concurrently
 from strikewise.sources.model_store import LAYOUT, MissingModelError, load_models, save_models
 from strikewise.sources.tables import SCHEMAS
 from tests.markets import node
@@ -128,16 +129,22 @@ def test_a_bounded_search_still_counts_and_scores_every_row(planted):
 def test_fold_accuracies_are_those_of_directly_fitted_forests(spark, medium_data):
     examples = inputs.examples(spark, medium_data, DEFAULT_RULES).where("strategy = 'long_call'")
     examples = materialize(examples)
-    results = by_key(tuning.cross_validate(examples, Grid((1, 30), (10,))), "num_trees")
+    grid = Grid(num_trees=(1, 12), max_depths=(UNLIMITED, 5, 10))
+    results = by_key(tuning.cross_validate(examples, grid), "num_trees", "max_depth")
     folded = materialize(tuning.stratified_folds(examples).repartition(1).sort(*EXAMPLE_KEY))
     vectors = forests.labelled_vectors(folded.coalesce(1), "fold")
-    for fold in range(5):
-        forest = forests.random_forest(STANDARD_FOREST).fit(vectors.where(f"fold != {fold}"))
-        for num_trees, model in ((30, forest), (1, forest.trees[0])):
+
+    def compare(fold, depth):
+        train = vectors.where(f"fold != {fold}")
+        forest = forests.random_forest(ForestSettings(12, depth)).fit(train)
+        for num_trees, model in ((12, forest), (1, forest.trees[0])):
             model.setFeaturesCol("vector").setPredictionCol("predicted")
             scored = model.transform(vectors.where(f"fold = {fold}"))
             accuracy = scored.selectExpr("avg(double(predicted = class))").first()[0]
-            assert results[num_trees]["fold_accuracy"][fold] == pytest.approx(accuracy, abs=1e-12)
+            assert results[num_trees, depth]["fold_accuracy"][fold] == accuracy
+
+    cases = [*((fold, 10) for fold in range(5)), (0, 5), (1, UNLIMITED)]
+    run_concurrently(spark, (partial(compare, *case) for case in cases))
 
 
 def test_cross_validation_agrees_with_mllib_and_prefers_the_better_forest(planted):
