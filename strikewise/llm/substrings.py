@@ -34,6 +34,7 @@ from strikewise.llm.words import (
     split_words,
     text_function,
 )
+from strikewise.runtime import join_splitting_hot_keys
 
 # The hash of the text keeps rows apart that share an id but not their text.
 TEXT_KEY = ["doc_id", "text_hash"]
@@ -114,7 +115,7 @@ def _shared_anchors(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
     )
     origin_no = F.when(place == F.col("origin"), F.col("anchor_no"))
     return finish_step(
-        occurrences.join(shared, "anchor")
+        join_splitting_hot_keys(occurrences, shared, ["anchor"])
         .groupBy(*TEXT_KEY)
         .agg(F.collect_set("anchor_no").alias("shared"), F.collect_set(origin_no).alias("origins"))
     )
@@ -218,7 +219,8 @@ def _repeats(extended: DataFrame, min_words: int) -> DataFrame:
     holders = windows.groupBy("window").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
-    seen = windows.join(holders.where("first_id < last_id"), "window").where("first_id < doc_id")
+    shared = holders.where("first_id < last_id")
+    seen = join_splitting_hot_keys(windows, shared, ["window"]).where("first_id < doc_id")
     spans = seen.select(*TEXT_KEY, "start", (F.col("start") + min_words).alias("end")).union(
         extended.where("is_repeat").select(*TEXT_KEY, "start", "end")
     )
