@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.llm.tables import finish_step
+from strikewise.runtime import join_splitting_hot_keys
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select(
+    return join_splitting_hot_keys(edges, onward, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
@@ -37,7 +38,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach a node and all of its lower neighbours to the lowest of them."""
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_lowest_neighbours(edges), "high")
+    moved = join_splitting_hot_keys(edges, _lowest_neighbours(edges), ["high"])
     return moved.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

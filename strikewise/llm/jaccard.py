@@ -27,6 +27,7 @@ from strikewise.llm.components import connected_components
 from strikewise.llm.prefix_tree import OrderedSets, PrefixTree
 from strikewise.llm.tables import finish_step
 from strikewise.llm.words import LOWER_CASE, run_hashes, sorted_distinct, split_words, text_function
+from strikewise.runtime import join_splitting_hot_keys
 
 # The bits above an n-gram's hash hold its frequency class, so that sorting puts rare ones first.
 HASH_BITS = 57
@@ -170,7 +171,7 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _copies(sketches: DataFrame) -> DataFrame:
     """Links from the first document with a set to the others that have it."""
-    joined = _linkable(sketches).join(_distinct_sets(sketches), "set_id")
+    joined = join_splitting_hot_keys(_linkable(sketches), _distinct_sets(sketches), ["set_id"])
     return joined.where("first_id < doc_id").select("first_id", "doc_id")
 
 
@@ -223,11 +224,12 @@ def _ordered_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity)
         .where("holders > 1")
         .select("shingle", (frequency_class + F.col("shingle")).alias("place"), "leader")
     )
+    sizes = sets.select("set_no", "doc_id", F.size("shingles").cast("long").alias("size"))
     ordered = (
-        postings.join(shared, "shingle")
+        join_splitting_hot_keys(postings, shared, ["shingle"])
         .groupBy("set_no")
         .agg(F.sort_array(F.collect_list(F.struct("place", "leader"))).alias("shared"))
-        .join(sets.select("set_no", "doc_id", F.size("shingles").cast("long").alias("size")), "set_no")
+        .join(sizes, "set_no")
     )
     # The n-grams that a set has to itself come first in the order and use up part of its prefix.
     prefix_length = (_slack(similarity) + 1 - (F.col("size") - F.size("shared"))).cast("int")
@@ -247,8 +249,8 @@ def _deal_into_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     load = F.sum(F.greatest("size", F.lit(similarity.block_shingles // BLOCK_SETS)))
     blocks = F.least(F.ceil(load / similarity.block_shingles), F.count("*"))
     groups = members.groupBy("leader").agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    block = F.pmod(F.xxhash64("leader", "set_no"), "blocks")
-    return members.drop("members", "blocks").join(groups, "leader").withColumn("block", block)
+    counted = join_splitting_hot_keys(members.drop("members", "blocks"), groups, ["leader"])
+    return counted.withColumn("block", F.pmod(F.xxhash64("leader", "set_no"), "blocks"))
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
@@ -270,7 +272,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 def _outside_largest_class(members: DataFrame) -> DataFrame:
     classes = members.groupBy("leader", "component").count()
     largest = classes.groupBy("leader").agg(F.max(F.struct("count", "component")).alias("largest"))
-    return members.join(largest, "leader").where("component != largest.component").drop("largest")
+    joined = join_splitting_hot_keys(members, largest, ["leader"])
+    return joined.where("component != largest.component").drop("largest")
 
 
 def _tiles(probes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -278,7 +281,7 @@ def _tiles(probes: DataFrame, stored: DataFrame) -> DataFrame:
 
     def sent(rows: DataFrame, others: DataFrame, own: str, other: str, probing: bool) -> DataFrame:
         counts = others.groupBy("leader").agg(F.max("blocks").alias("other_blocks"))
-        return rows.join(counts, "leader").select(
+        return join_splitting_hot_keys(rows, counts, ["leader"]).select(
             *("leader", "set_no", "component"),
             F.col("block").alias(own),
             F.explode(_all_of("other_blocks")).alias(other),
