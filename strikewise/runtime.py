@@ -102,9 +102,9 @@ def join_splitting_hot_keys(
 ) -> DataFrame:
     """A shuffle join in which adaptive execution is free to spread one key over many tasks."""
     # Spark splits no hot key in a join that shares its partitioning with an earlier or later step.
-    # Nothing can share a partitioning that includes this extra column.
-    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
-    return left.join(right, [*on, "key_hash"], how).drop("key_hash")
+    # Nothing can share one that includes this extra column, which compresses to next to nothing.
+    left, right = (side.withColumn("key_mark", F.xxhash64(*on) == 0) for side in (rows, table))
+    return left.join(right, [*on, "key_mark"], how).drop("key_mark")
 
 
 def join_lookup(
