@@ -8,27 +8,30 @@ their own name. Only that participant's messages are trained on:
     <|im_start|>assistant
     Gladly.<|im_end|>
 
-A conversation is cut between messages into parts of bounded size, and its messages are put in
-order by distributed prefix sums, so no task ever holds a whole conversation.
+A conversation is cut between messages into parts of bounded size, so no task holds a long one.
+Only those with several parts need distributed prefix sums; all others are shuffled once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tiktoken import Encoding
 
-from strikewise.llm.vocabulary import Tokenizer, shared_tokenizer
+from strikewise.llm.vocabulary import encode, shared_encoding
 from strikewise.operators.ordered import running_totals_by_value
+from strikewise.runtime import Lookup
 
 START, END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 EXAMPLE = """perspective string, part bigint, n_messages int, text string,
     trained_spans array<struct<start: int, end: int>>,
     input_ids array<int>, loss_mask array<boolean>"""
+ORDER = ("is_unnumbered", "turn", "speaker", "text_hash")
 # Every message counts so many characters beyond its own, for its markers and role.
 MESSAGE_OVERHEAD = 32
 TOKENS_PER_BATCH = 500_000
@@ -61,73 +64,93 @@ def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat()) ->
     gives no rows. Other columns are ignored.
     """
     speaker = F.trim(F.regexp_replace("role", r"\s+", " "))
-    distinct = messages.select(
+    text = F.coalesce("text", F.lit(""))
+    cleaned = messages.select(
         # Inside a struct, a null id equals a null id in joins.
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce(F.nullif(speaker, F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    hashed = distinct.withColumn("text_hash", F.xxhash64("text"))
-    order = ["is_unnumbered", "turn", "speaker", "text_hash"]
-    chars = F.length("text").cast("long") + F.length("speaker") + MESSAGE_OVERHEAD
-    placed = running_totals_by_value(hashed, ["conversation"], order, {"chars": chars})
-
-    part = F.floor(F.col("chars_before") / chat.part_chars).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("chars_before", "speaker", "text")))
-    parts = placed.groupBy("conversation", part).agg(in_order.alias("messages"))
-    participants = distinct.where(~F.col("speaker").isin(*chat.narrators))
-    views = participants.select("conversation", F.col("speaker").alias("perspective")).distinct()
-    jobs = parts.join(views, "conversation").select(
-        "conversation.conv_id", "perspective", "part", "messages.speaker", "messages.text"
+        F.xxhash64(text).alias("text_hash"),
+        text.alias("text"),
     )
+    sizes = cleaned.groupBy("conversation").agg(F.sum(_chars()).alias("chars"))
+    long_ones = Lookup(sizes.where(F.col("chars") > chat.part_chars), ["conversation"])
+    whole = _as_single_parts(long_ones.join_to(cleaned, "anti"))
+    return _render(whole.unionByName(_in_parts(long_ones.join_to(cleaned, "semi"), chat)), chat)
+
+
+def _chars() -> Column:
+    return F.length("text").cast("long") + F.length("speaker") + MESSAGE_OVERHEAD
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*ORDER, "text"))).alias("messages")
+
+
+def _as_single_parts(messages: DataFrame) -> DataFrame:
+    """One row per conversation, with all its `speakers`."""
+    whole = messages.groupBy("conversation").agg(_in_order())
+    return whole.withColumns({"part": F.lit(0), "speakers": F.array_distinct("messages.speaker")})
+
+
+def _in_parts(messages: DataFrame, chat: ChatFormat) -> DataFrame:
+    """One row per part and speaker of the conversation, whether they speak in that part or not."""
+    placed = running_totals_by_value(messages.distinct(), ["conversation"], ORDER, {"n": _chars()})
+    part = F.floor(F.col("n_before") / chat.part_chars).alias("part")
+    parts = placed.groupBy("conversation", part).agg(_in_order())
+    speakers = messages.select("conversation", F.array("speaker").alias("speakers")).distinct()
     # One crowded conversation multiplies its parts, so the rendering is spread out anew.
-    return _render(jobs.hint("rebalance"), chat)
+    return parts.join(speakers, "conversation").hint("rebalance")
 
 
-def _render(jobs: DataFrame, chat: ChatFormat) -> DataFrame:
-    tokenizer = shared_tokenizer(jobs.sparkSession, chat.vocabulary)
-    schema = StructType([jobs.schema["conv_id"], *StructType.fromDDL(EXAMPLE)])
+def _render(parts: DataFrame, chat: ChatFormat) -> DataFrame:
+    encoding = shared_encoding(parts.sparkSession, chat.vocabulary)
+    flat = parts.select(
+        "conversation.conv_id", "part", "speakers", "messages.speaker", "messages.text"
+    )
+    schema = StructType([flat.schema["conv_id"], *StructType.fromDDL(EXAMPLE)])
     arrow_schema = to_arrow_schema(schema)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, tokens = [], 0
-        for batch in batches:
-            for row in batch.to_struct_array():
-                job = row.as_py()
-                messages = list(zip(job.pop("speaker"), job.pop("text")))
-                examples.append(job | _example(messages, job["perspective"], chat, tokenizer()))
-                tokens += len(examples[-1]["input_ids"])
+        for part in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            for example in _examples(part, chat, encoding.value):
+                examples.append(example)
+                tokens += len(example["input_ids"])
                 if tokens >= TOKENS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(examples, arrow_schema)
                     examples, tokens = [], 0
         if examples:
             yield pa.RecordBatch.from_pylist(examples, arrow_schema)
 
-    return jobs.mapInArrow(render, schema)
-
-
-def _example(
-    messages: list[tuple[str, str]], perspective: str, chat: ChatFormat, tokenizer: Tokenizer
-) -> dict:
-    start_id, end_id, line_break = tokenizer.size, tokenizer.size + 1, tokenizer.encode("\n")
-    rendered, length, spans, ids, mask = [], 0, [], [], []
-    for speaker, text in messages:
-        is_own = speaker == perspective
-        other_role = "system" if speaker in chat.narrators else f"user name={speaker}"
-        role_line = f"{'assistant' if is_own else other_role}\n"
-        rendered.append(f"{START}{role_line}{text}{END}\n")
-        if is_own:
-            spans.append((length + len(START + role_line), length + len(rendered[-1]) - 1))
-        length += len(rendered[-1])
-        head, body = [start_id, *tokenizer.encode(role_line)], [*tokenizer.encode(text), end_id]
-        ids += head + body + line_break
-        mask += [False] * len(head) + [is_own] * len(body) + [False] * len(line_break)
-    return {
-        "n_messages": len(messages),
-        "text": "".join(rendered),
-        "trained_spans": spans,
-        "input_ids": ids,
-        "loss_mask": mask,
-    }
+    return flat.mapInArrow(render, schema)
+
+
+def _examples(part: dict, chat: ChatFormat, encoding: Encoding) -> Iterator[dict]:
+    """A part as each of its `speakers` sees it. The texts are encoded once for all of them."""
+    start_id, end_id, line_break = encoding.n_vocab, encoding.n_vocab + 1, encode(encoding, "\n")
+    bodies = [[*encode(encoding, text), end_id] for text in part["text"]]
+    for perspective in (name for name in part["speakers"] if name not in chat.narrators):
+        rendered, length, spans, ids, mask = [], 0, [], [], []
+        for speaker, text, body in zip(part["speaker"], part["text"], bodies):
+            is_own = speaker == perspective
+            other_role = "system" if speaker in chat.narrators else f"user name={speaker}"
+            role_line = f"{'assistant' if is_own else other_role}\n"
+            rendered.append(f"{START}{role_line}{text}{END}\n")
+            if is_own:
+                spans.append((length + len(START + role_line), length + len(rendered[-1]) - 1))
+            length += len(rendered[-1])
+            head = [start_id, *encode(encoding, role_line)]
+            ids += head + body + line_break
+            mask += [False] * len(head) + [is_own] * len(body) + [False] * len(line_break)
+        yield {
+            "conv_id": part["conv_id"],
+            "perspective": perspective,
+            "part": part["part"],
+            "n_messages": len(bodies),
+            "text": "".join(rendered),
+            "trained_spans": spans,
+            "input_ids": ids,
+            "loss_mask": mask,
+        }

@@ -7,15 +7,16 @@ before the test. The scan is one pass without a shuffle.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from tiktoken import Encoding
 
-from strikewise.llm.vocabulary import Tokenizer, shared_tokenizer
+from strikewise.llm.vocabulary import encode, shared_encoding
 from strikewise.llm.words import merge_spans, text_function
 
 # The kinds of span, in the order in which those with the same start are listed.
@@ -60,10 +61,10 @@ def scan_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> Da
     A null or empty text has none. Rows are scanned whole and one by one, so ids, repeats and other
     columns do not matter, and no rows give no rows.
     """
-    tokenizer = shared_tokenizer(docs.sparkSession, test.vocabulary)
+    encoding = shared_encoding(docs.sparkSession, test.vocabulary)
 
     def scan(texts):
-        return _find_spans(texts, test, tokenizer)
+        return _find_spans(texts, test, encoding.value)
 
     spans_of = text_function(scan, "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("secrets", spans_of("text"))
@@ -73,10 +74,10 @@ def redact_secrets(
     docs: DataFrame, test: EfficiencyTest = EfficiencyTest(), placeholder: str = "[SECRET]"
 ) -> DataFrame:
     """The rows with a placeholder in `text` for each stretch that `scan_secrets` reports."""
-    tokenizer = shared_tokenizer(docs.sparkSession, test.vocabulary)
+    encoding = shared_encoding(docs.sparkSession, test.vocabulary)
 
     def redact(texts):
-        for text, found in zip(texts, _find_spans(texts, test, tokenizer)):
+        for text, found in zip(texts, _find_spans(texts, test, encoding.value)):
             whole, stretches = _decoded(text), merge_spans(span[1:] for span in found)
             edges = [0, *(edge for stretch in stretches for edge in stretch), None]
             kept = (whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
@@ -94,7 +95,7 @@ def is_digest_or_identifier(candidate: str) -> bool:
 
 
 def _find_spans(
-    texts: pa.Array, test: EfficiencyTest, tokenizer: Callable[[], Tokenizer]
+    texts: pa.Array, test: EfficiencyTest, encoding: Encoding
 ) -> list[list[tuple[str, int, int]]]:
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in KNOWN_SHAPES.items():
@@ -104,7 +105,7 @@ def _find_spans(
     for row, match in _matches(texts, rf"[A-Za-z0-9+/_-]{{{test.min_chars},}}={{0,2}}"):
         if is_digest_or_identifier(match[0]):
             continue
-        if len(match[0]) < test.chars_per_token * len(tokenizer().encode(match[0])):
+        if len(match[0]) < test.chars_per_token * len(encode(encoding, match[0])):
             spans[row].append(("random", *match.span()))
     return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
 

@@ -2,10 +2,10 @@
 
 import base64
 import os
-from collections.abc import Callable
 from pathlib import Path
 
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -16,27 +16,6 @@ LARGEST_FILE_BYTES = 64 * 1024 * 1024
 CHUNK_CHARS = 20_000
 
 
-class Tokenizer:
-    """Encodes any text as ordinary tokens; ids from `size` on are free for control tokens."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-        self.size = self._encoding.n_vocab
-
-    def encode(self, text: str) -> list[int]:
-        """The tokens of a whole text. A very long one is encoded chunk by chunk."""
-        tokens = []
-        for start in range(0, len(text), CHUNK_CHARS):
-            tokens += self._encoding.encode_ordinary(text[start : start + CHUNK_CHARS])
-        return tokens
-
-    def decode(self, tokens: list[int]) -> str:
-        """The text of ordinary tokens."""
-        return self._encoding.decode(tokens)
-
-
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
     """A rank file; by default the 50k byte-level one in the folder that TOKENIZER_DIR names."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
@@ -46,13 +25,17 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], Tokenizer]:
-    """A function that gives a task the tokenizer, building it on the first call."""
-    ranks, built = spark.sparkContext.broadcast(read_ranks(path)), []
+def shared_encoding(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """The encoding of a rank file, built once in each Python worker. It has no special tokens."""
+    encoding = tiktoken.Encoding(
+        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
+    )
+    return spark.sparkContext.broadcast(encoding)
 
-    def tokenizer() -> Tokenizer:
-        if not built:
-            built.append(Tokenizer(ranks.value))
-        return built[0]
 
-    return tokenizer
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a whole text. A very long one is encoded chunk by chunk."""
+    tokens = []
+    for start in range(0, len(text), CHUNK_CHARS):
+        tokens += encoding.encode_ordinary(text[start : start + CHUNK_CHARS])
+    return tokens
