@@ -30,7 +30,7 @@ def random_profit_rate(
 
 def stored_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each strategy's stored trees and nodes, and the trees in which a walk can get lost."""
-    return forest_health(read_input(spark, data_dir, "forest_nodes"))
+    return forest_health(inputs.forests_in_service(spark, data_dir))
 
 
 def score_stored_models(

@@ -111,7 +111,7 @@ class MergedPrices(MergedInput):
 
 
 class MergedIndicators(MergedInput):
-    """One row per day, stored cell by cell, so that each indicator has its own most recent value."""
+    """One row per day, stored cell by cell, since each indicator has its own most recent value."""
 
     feed, key, columns = vendor.MACRO, ("macro_date", "indicator"), ("macro_date", *INDICATORS)
 
