@@ -3,8 +3,8 @@
 Words score positive and tags negative, and one linear scan finds the stretch of a page with the
 highest sum. How much a token weighs is counted on labelled pages: a word earns the share of its
 kind that lay in the main text there, and a tag costs in proportion to the share that did not. A
-token's kind includes its zone: inside or outside the page's `article` or `main` element, or on a
-page that has neither. Extraction is one pass without a shuffle.
+token's kind includes its zone: inside or outside the page's landmark, such as an `article` element,
+or on a page that has none. Extraction is one pass without a shuffle.
 """
 
 from collections import Counter
@@ -94,7 +94,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def label_by_landmarks(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
-    """Labelled pages without hand labels: authors who use `article` or `main` have marked theirs.
+    """Labelled pages without hand labels: a page with a landmark has marked its own article.
 
     At most `max_pages` distinct pages are labelled, those with the lowest hashes.
     """

@@ -16,18 +16,25 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that the next one of their kind closes.
 CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are a paragraph or part of one. Any other element is a container of paragraphs.
+PARAGRAPH_LEVEL = INLINE | HEADINGS | {"p", "pre"}
+# Elements, and roles, by which a page marks its article.
+LANDMARKS = ("article", "main")
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav object select svg template".split()
+    "aside button dialog footer form menu nav object select svg template".split()
 )
 FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation
-    newsletter notice popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 # Names such as `has-sidebar` or `tag-social` describe a wrapper of the article instead.
-_WRAPPER_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+_WRAPPER_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_A-Z]\S*")
+_HEADER_NAME = re.compile(r"(?<![\w-])(?:(?:site|top|main|global)[-_]?)?header(?![\w-])", re.I)
+_WORD_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -54,7 +61,11 @@ class Token(NamedTuple):
 
 
 class Page(NamedTuple):
-    """`landmark` is the range of tokens inside the wordiest `article` or `main`, if any."""
+    """`landmark` is the range of tokens that the markup points out as the article, if any.
+
+    That is the wordiest `article` or `main`, by element or role. Without one, it is the container
+    with the wordiest paragraphs, if it also holds a top-level headline.
+    """
 
     tokens: list[Token]
     landmark: range
@@ -65,6 +76,10 @@ class _Element(NamedTuple):
     first_token: int = 0
     is_furniture: bool = False
     in_link: bool = False
+    landmark: str = ""
+    in_landmark: bool = False
+    # The first token of the nearest container, which may be the element itself.
+    container: int = 0
 
 
 @dataclass
@@ -73,26 +88,29 @@ class _Reader:
     landmarks: list[tuple[str, range]] = field(default_factory=list)
     stack: list[_Element] = field(default_factory=lambda: [_Element()])
     depths: Counter = field(default_factory=Counter)
+    # By container: the words of its own paragraphs, and its tokens if a headline is among those.
+    paragraph_words: Counter = field(default_factory=Counter)
+    headlined: dict[int, range] = field(default_factory=dict)
 
     def add_text(self, source: str) -> None:
         text, parent = html.unescape(_LONG_NUMBER.sub("\ufffd", source)), self.stack[-1]
-        kind = "link words" if parent.in_link else "words"
-        self.tokens.append(Token(kind, text, len(text.split()), False, parent.is_furniture))
+        kind, words = "link words" if parent.in_link else "words", len(text.split())
+        self.tokens.append(Token(kind, text, words, False, parent.is_furniture))
+        if not (parent.in_link or parent.is_furniture):
+            self.paragraph_words[parent.container] += words
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, name: str, source: str) -> None:
         if name not in INLINE and name not in VOID:
             self.close("p")
         if name in CLOSED_BY_SIBLING and self.stack[-1].name == name:
             self.close(name)
-        parent = self.stack[-1]
         self.add_tag(name)
-        if name in VOID or attributes.endswith("/"):
+        if name in VOID or source.endswith("/"):
             return
-        is_furniture = parent.is_furniture or self._is_furniture(name, attributes)
-        # A headline is often a link to its own page.
-        in_link = parent.in_link or (name == "a" and not self.depths["h1"])
-        # Whatever wraps the main element is the page itself, not furniture.
-        element = _Element(name, len(self.tokens), is_furniture and name != "main", in_link)
+        pairs = _ATTRIBUTE.findall(source) if name not in ("html", "body") else ()
+        element = self._child(name, {key.lower(): value.strip("\"'") for key, value in pairs})
+        if name == "h1" and not element.is_furniture:
+            self.headlined[element.container] = range(0)
         self.stack.append(element)
         self.depths[name] += 1
 
@@ -102,27 +120,55 @@ class _Reader:
         while depth and self.depths[name] == depth:
             element = self.stack.pop()
             self.depths[element.name] -= 1
-            if element.name in ("article", "main"):
-                self.landmarks.append((element.name, range(element.first_token, len(self.tokens))))
+            inside = range(element.first_token, len(self.tokens))
+            if element.landmark:
+                self.landmarks.append((element.landmark, inside))
+            if inside.start in self.headlined and element.name not in ("html", "body"):
+                self.headlined[inside.start] = inside
 
     def add_tag(self, name: str) -> None:
         is_furniture = self.stack[-1].is_furniture
         self.tokens.append(Token(f"<{name}>", "", 0, name not in INLINE, is_furniture))
 
-    def _is_furniture(self, name: str, source: str) -> bool:
-        if name in FURNITURE_TAGS:
-            # An article's own header holds its headline.
-            return name != "header" or not self.depths["article"]
-        if not source or name in ("html", "body"):
-            return False
-        attributes = dict(_ATTRIBUTE.findall(source.lower()))
-        names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-        return (
-            not FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", _WRAPPER_NAME.sub("", names)))
-            or "hidden" in attributes
-            or "display:none" in attributes.get("style", "").replace(" ", "")
+    def headlined_story(self) -> range:
+        """The wordiest container, if it has a headline and a quarter of the page's prose."""
+        for container, words in self.paragraph_words.most_common(1):
+            if 4 * words >= self.paragraph_words.total():
+                return self.headlined.get(container, range(0))
+        return range(0)
+
+    def _child(self, name: str, attributes: dict[str, str]) -> _Element:
+        parent, role = self.stack[-1], attributes.get("role", "").lower()
+        landmark = name if name in LANDMARKS else role if role in LANDMARKS else ""
+        is_furniture = parent.is_furniture or self._is_furniture(name, attributes)
+        return _Element(
+            name,
+            first_token=len(self.tokens),
+            # Whatever wraps the main element is the page itself, not furniture.
+            is_furniture=is_furniture and landmark != "main",
+            # A headline is often a link to its own page.
+            in_link=parent.in_link or (name == "a" and not self.depths["h1"]),
+            landmark=landmark,
+            in_landmark=parent.in_landmark or bool(landmark),
+            container=parent.container if name in PARAGRAPH_LEVEL else len(self.tokens),
         )
 
+    def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
+        style = attributes.get("style", "").lower().replace(" ", "")
+        if name in FURNITURE_TAGS or "hidden" in attributes or "display:none" in style:
+            return True
+        # Classes in code name its syntax, and the id of a heading repeats its own words.
+        if self.depths["pre"] or self.depths["code"]:
+            return False
+        keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+        names = _WRAPPER_NAME.sub("", " ".join(filter(None, map(attributes.get, keys))))
+        is_header = name == "header" or (name == "div" and _HEADER_NAME.search(names))
+        # An article's own header holds its headline.
+        if is_header and not self.stack[-1].in_landmark:
+            return True
+        words = _WORD_OF_NAME.findall(f"{names} {names.lower()}")
+        return not FURNITURE_NAMES.isdisjoint(map(str.lower, words))
+
 
 def read_page(source: str) -> Page:
     """Tokenize a page. Scripts, styles, comments and the title leave no token."""
@@ -140,7 +186,8 @@ def read_page(source: str) -> Page:
         reader.add_text(source[done:])
     while len(reader.stack) > 1:
         reader.close(reader.stack[-1].name)
-    return Page(reader.tokens, _wordiest(reader.landmarks, reader.tokens))
+    landmark = _wordiest(reader.landmarks, reader.tokens) or reader.headlined_story()
+    return Page(reader.tokens, landmark)
 
 
 def _wordiest(landmarks: list[tuple[str, range]], tokens: list[Token]) -> range:

@@ -57,6 +57,20 @@ def test_the_scan_finds_the_highest_sum(scores):
             "Head\nSee this",
         ),
         ("<footer>Only furniture</footer>", ""),
+        (f"<form><div role=main><header><h1>Top</h1></header>Body</div></form>{LONG}", "Top\nBody"),
+        (
+            f"<div><h1>Head</h1><p>{LONG}<p>{LONG}<ul><li>a</ul></div><div><p>{LONG}</div>",
+            f"Head\n{LONG.strip()}\n{LONG.strip()}\na",
+        ),
+        (
+            f"<div><h1>Site</h1></div><ul><li><a>Home</a></ul><div><p>{LONG}</div>",
+            LONG.strip(),
+        ),
+        (f"<div id=siteHeader>{LONG}</div><p>Body</p><div class=commentList>{LONG}</div>", "Body"),
+        (
+            "<article><h2 id=related-work>Related work</h2><pre>x <i class=comment># y</i></pre>",
+            "Related work\nx # y",
+        ),
     ],
     ids=lambda text: text[:20],
 )
