@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -50,7 +50,10 @@ class KdTree:
             points = _descend(points, cuts)
         blocks = max(FEWEST_BLOCKS, math.ceil(self.total_bytes / self.shards / BLOCK_BYTES))
         placed = points.select("row", "shard", "tie", F.pmod("tie", F.lit(blocks)).alias("block"))
-        numbered = running_totals(placed, ["shard"], ["block"], ["tie"], {"rows": F.lit(1)})
+        # Copies share a `tie`. Drawing again from a row's number keeps them from coming in a run.
+        row_no = F.row_number().over(Window.partitionBy("shard", "block").orderBy("tie"))
+        drawn = placed.withColumn("draw", F.xxhash64("tie", row_no))
+        numbered = running_totals(drawn, ["shard"], ["block"], ["draw"], {"rows": F.lit(1)})
         own = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
         slot = F.col("rows_before").alias("slot")
         return numbered.select(*(F.col("row")[name].alias(name) for name in own), "shard", slot)

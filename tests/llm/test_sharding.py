@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +65,13 @@ def test_the_widest_dimension_is_cut_so_that_leaves_are_compact(spark, tmp_path)
     assert pq.read_table(file)["slot"].to_pylist() == list(range(64))
 
 
+def test_copies_of_a_document_seldom_follow_one_another(spark):
+    docs = table(spark, [(number, "text", "en", "a", 4.0) for number in range(2000)] * 3, DOCUMENTS)
+    (rows,) = by_shard(shard_documents(docs)).values()
+    ids = [row["doc_id"] for row in sorted(rows, key=lambda row: row["slot"])]
+    assert len(ids) == 6000 and sum(a == b for a, b in pairwise(ids)) < 0.05 * len(ids)
+
+
 def test_repeated_rows_null_ids_and_a_giant_all_get_a_place(spark):
     rows = [(None,) * 5] * 3 + [(1, "twice", "en", "a", 5.0)] * 2
     rows.append((2, "x" * 10**6, "en", "a", 1e6))
