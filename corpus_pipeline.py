@@ -5,12 +5,15 @@ the `labels` and `benchmark` tables. Columns beyond those of `documents` are car
 rows give no rows.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strikewise.llm import decontamination, jaccard, mixing, quality, sharding
 from strikewise.llm.queries import QUALITY_THRESHOLD, SHARDS, SOURCE_WEIGHTS, training_labels
 from strikewise.llm.tables import read_table
 from strikewise.runtime import output_folder
+from strikewise.sources.storage import exists, read_marker, write_marker
 
 LARGEST_SHARD_BYTES = 2**30
 
@@ -59,12 +62,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, and return the last one's rows.
 
-    Each stage is stored as Parquet in a subfolder of its name, which must not exist yet, and read
-    back for the next. Without `out_dir`, a new folder under `spark.checkpoint.dir` is used.
+    Each stage is stored as Parquet in a subfolder of its name and read back for the next. Without
+    `out_dir`, a new folder under `spark.checkpoint.dir` is used. A rerun into the same folder goes
+    on after the last finished stage, so the inputs must not have changed in between. It leaves a
+    half-written stage where it is and writes `<name>.1`, `<name>.2` and so on beside it.
     """
     folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path, finished = _finished_or_free(spark, f"{folder}/{name}")
+        if finished is None:
+            stage(spark, docs, sf_dir).write.parquet(path)
+            write_marker(spark, f"{path}/_finished", source=sf_dir)
+        elif finished["source"] != sf_dir:
+            raise FileExistsError(f"{path} was made from {finished['source']}")
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _finished_or_free(spark: SparkSession, first_path: str) -> tuple[str, dict | None]:
+    """A stage's finished attempt with its marker, or else the path for a new attempt."""
+    for attempt in count():
+        path = f"{first_path}.{attempt}" if attempt else first_path
+        marker = read_marker(spark, f"{path}/_finished")
+        if marker is not None or not exists(spark, path):
+            return path, marker
