@@ -3,11 +3,15 @@
 The file is a table of pages. A page holds some thousands of vectors, a grid of equally filled cells
 for each dimension, and one byte for each component that names its cell. A query first scans those
 bytes for the least and the most that each vector can score. It then reads exact vectors, the most
-promising bound first, until no unread vector could still enter its top k. Blocks of queries meet
-pages in tiles of bounded size, and each tile hands on k rows for each query.
+promising bound first, until no unread vector could still enter its top k.
+
+Blocks of queries meet shelves of pages in tiles of bounded size. Within a tile, a query takes its
+k best from page to page, so later pages need few exact reads, and k rows for each query leave it.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,32 +24,62 @@ from pyspark.sql import functions as F
 from strikewise.llm.tables import finish_step
 from strikewise.llm.words import expand_ranges
 
-PAGE = "page bigint, ids binary, edges binary, cells binary, vectors binary"
+PAGE = "page bigint, ids binary, copy_nos binary, edges binary, cells binary, vectors binary"
 HITS = "query_id bigint, vec_id bigint, score double"
-# Queries whose bounds for a page are held at once, as a number of bounds.
-BOUNDS_PER_SCAN = 2**20
+TILE = ("shelf", "block")
+# How many bounds, or components of exact vectors, are worked on at once.
+VALUES_PER_STEP = 2**19
 
 
 @dataclass(frozen=True)
 class Layout:
-    """`cells` per dimension, and the components in a page or a block of queries.
+    """`cells` per dimension, the components in a page, and the pages on each side of a tile.
 
-    More cells give tighter bounds and fewer exact reads. Neither setting changes a result.
+    More cells give tighter bounds and fewer exact reads. Larger tiles take more memory in a task
+    and shuffle less. No setting changes a result.
     """
 
     cells: int = 128
     page_values: int = 2**18
+    tile_pages: int = 16
 
     def __post_init__(self):
-        if not 1 <= self.cells <= 256 or self.page_values < 1:
+        if not 1 <= self.cells <= 256 or min(self.page_values, self.tile_pages) < 1:
             raise ValueError(f"Not a usable layout: {self}")
 
 
+class Ranking:
+    """Each query's k best `ids` and `scores` so far, and its count of exact `reads`.
+
+    A place that no vector has taken yet scores minus infinity.
+    """
+
+    def __init__(self, query_count: int, k: int):
+        self.k = k
+        self.ids = np.zeros((query_count, k), np.int64)
+        self.scores = np.full((query_count, k), -np.inf)
+        self.reads = np.zeros(query_count, np.int64)
+
+    def offer(self, query_nos: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in exact scores. Of equal ones, that of the smaller id ranks first."""
+        touched, reads = np.unique(query_nos, return_counts=True)
+        self.reads[touched] += reads
+        query_nos = np.append(np.repeat(touched, self.k), query_nos)
+        ids, scores = np.append(self.ids[touched], ids), np.append(self.scores[touched], scores)
+        order = np.lexsort([ids, -scores, query_nos])
+        best = order[np.searchsorted(query_nos[order], touched)[:, None] + np.arange(self.k)]
+        self.ids[touched], self.scores[touched] = ids[best], scores[best]
+
+
 @dataclass(frozen=True)
 class Page:
-    """Vectors by ascending id, each component between two consecutive `edges` of its dimension."""
+    """Vectors by ascending id, each component between two consecutive `edges` of its dimension.
+
+    `copy_nos` counts, for each vector, the equal ones that come before it on the page.
+    """
 
     ids: np.ndarray
+    copy_nos: np.ndarray
     edges: np.ndarray
     cells: np.ndarray
     vectors: np.ndarray
@@ -53,50 +87,63 @@ class Page:
     @classmethod
     def approximate(cls, ids: np.ndarray, vectors: np.ndarray, cell_count: int) -> "Page":
         """Quantise vectors on a grid through their own quantiles."""
-        by_id = np.argsort(ids)
+        by_id, counters = np.argsort(ids), defaultdict(itertools.count)
         ids, vectors = ids[by_id], vectors[by_id]
+        copy_nos = np.array([next(counters[vector.tobytes()]) for vector in vectors], np.int32)
         edges = np.quantile(vectors, np.linspace(0, 1, cell_count + 1), axis=0, method="nearest")
         cells = [np.searchsorted(inner, values) for inner, values in zip(edges[1:-1].T, vectors.T)]
-        return cls(ids, edges, np.column_stack(cells).astype(np.uint8), vectors)
+        return cls(ids, copy_nos, edges, np.column_stack(cells).astype(np.uint8), vectors)
 
     @classmethod
     def from_row(cls, row: dict[str, bytes]) -> "Page":
         ids = np.frombuffer(row["ids"], np.int64)
         vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
+        edges = np.frombuffer(row["edges"]).reshape(-1, vectors.shape[1])
         cells = np.frombuffer(row["cells"], np.uint8).reshape(vectors.shape)
-        return cls(ids, np.frombuffer(row["edges"]).reshape(-1, vectors.shape[1]), cells, vectors)
+        return cls(ids, np.frombuffer(row["copy_nos"], np.int32), edges, cells, vectors)
 
     def to_row(self) -> dict[str, bytes]:
         return {name: values.tobytes() for name, values in vars(self).items()}
 
-    def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the least and the most that each vector can score, from its cells."""
+    def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The numbers of some queries, and the least and the most that each vector can score."""
         dimensions, cells = np.arange(self.cells.shape[1]), self.cells.astype(np.intp)
         low, high = self.edges[cells, dimensions], self.edges[cells + 1, dimensions]
         # The margin is far above the rounding errors of the products, so the bounds always hold.
         centres, radii = (low + high) / 2, (high - low) / 2 + 1e-9 * (abs(low) + abs(high))
-        step = max(BOUNDS_PER_SCAN // len(self.ids), 1)
-        for first in range(0, len(queries), step):
-            some = queries[first : first + step]
+        for query_nos in _in_steps(np.arange(len(queries)), len(self.ids)):
+            some = queries[query_nos]
             middle, spread = some @ centres.T, abs(some) @ radii.T
-            yield from zip(middle - spread, middle + spread)
-
-    def best(
-        self, query: np.ndarray, least: np.ndarray, most: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the k best vectors, and how many exact vectors that took."""
-        k = min(k, len(self.ids))
-        unread = np.flatnonzero(most >= np.partition(least, -k)[-k])
-        unread = unread[np.argsort(-most[unread])]
-        rows, scores, reads = np.empty(0, np.intp), np.empty(0), 0
-        while unread.size and (len(rows) < k or most[unread[0]] >= scores[-1]):
-            batch, unread = np.split(unread, [max(reads, k)])
-            reads += len(batch)
-            rows = np.append(rows, batch)
-            scores = np.append(scores, _dot(self.vectors[batch], query))
-            leading = np.lexsort([rows, -scores])[:k]
-            rows, scores = rows[leading], scores[leading]
-        return self.ids[rows], scores, reads
+            yield query_nos, middle - spread, middle + spread
+
+    def search(self, queries: np.ndarray, ranking: Ranking) -> None:
+        """Enter this page's vectors into the ranking wherever they belong there."""
+        k = ranking.k
+        for query_nos, least, most in self.bounds(queries):
+            needed = ranking.scores[query_nos, -1]
+            if np.isinf(needed).any() and len(self.ids) >= k:
+                needed = np.partition(least, -k)[:, -k]
+            # A vector with k copies before it loses the tie to each of them.
+            places, rows = np.nonzero((most >= needed[:, None]) & (self.copy_nos < k))
+            self._read_by_bound(queries, query_nos[places], rows, most[places, rows], ranking)
+
+    def _read_by_bound(
+        self,
+        queries: np.ndarray,
+        query_nos: np.ndarray,
+        rows: np.ndarray,
+        most: np.ndarray,
+        ranking: Ranking,
+    ) -> None:
+        """Score candidates in doubling batches, highest bound first, while any could still rank."""
+        unread, last_turn = np.lexsort([-most, query_nos]), ranking.k
+        turns = np.arange(len(unread)) - np.searchsorted(query_nos[unread], query_nos[unread])
+        while unread.size:
+            for due in _in_steps(unread[turns < last_turn], queries.shape[1]):
+                scores = _dot(self.vectors[rows[due]], queries[query_nos[due]])
+                ranking.offer(query_nos[due], self.ids[rows[due]], scores)
+            is_open = (turns >= last_turn) & (most[unread] >= ranking.scores[query_nos[unread], -1])
+            unread, turns, last_turn = unread[is_open], turns[is_open], 2 * last_turn
 
 
 @dataclass(frozen=True)
@@ -116,25 +163,29 @@ class ApproximationFile:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        usable, block_count = _in_parts(queries, self.layout)
-        blocks = usable.groupBy(F.col("part").alias("block")).agg(
-            F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-        )
-
-        def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row_no in range(len(batch)):
-                    (page,) = batch.drop_columns("queries").slice(row_no, 1).to_pylist()
-                    block = batch["queries"][row_no].values
-                    yield _search_tile(Page.from_row(page), block, k, exclude_own_id)
-
-        tiles = self.pages.withColumn("block", _each_of(block_count)).join(
-            blocks.withColumn("page", _each_of(self.page_count)).hint("merge"), ["page", "block"]
-        )
-        ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        hits = tiles.mapInArrow(search_tiles, HITS).withColumn("rank", F.row_number().over(ranking))
+        usable, part_count = _in_parts(queries, self.layout)
+        packed = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+        shelves, blocks = self._tiling(part_count)
+        shelved = self.pages.select("*", (F.col("page") % shelves).alias("shelf"))
+        asked = usable.groupBy("part").agg(packed).withColumn("block", F.col("part") % blocks)
+        by_shelf = shelved.withColumn("block", _each_of(blocks)).groupBy(*TILE)
+        by_block = asked.withColumn("shelf", _each_of(shelves)).groupBy(*TILE)
+
+        def search_tile(shelf, block):
+            return _search_tile(shelf, block, k, exclude_own_id)
+
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        hits = by_shelf.cogroup(by_block).applyInArrow(search_tile, HITS)
+        hits = hits.withColumn("rank", F.row_number().over(best_first))
         return hits.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
+    def _tiling(self, query_parts: int) -> tuple[int, int]:
+        """The fewest shelves and blocks that bound each tile and still give every core one."""
+        blocks = math.ceil(query_parts / self.layout.tile_pages)
+        cores = self.pages.sparkSession.sparkContext.defaultParallelism
+        shelves = math.ceil(max(self.page_count / self.layout.tile_pages, cores / blocks))
+        return min(shelves, self.page_count), blocks
+
 
 def build_approximation_file(vectors: DataFrame, layout: Layout = Layout()) -> ApproximationFile:
     """Index every row's `embedding` under its `vec_id`.
@@ -176,18 +227,25 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
     return matrix[:, :width]
 
 
-def _dot(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _in_steps(items: np.ndarray, values_each: int) -> Iterator[np.ndarray]:
+    step = max(VALUES_PER_STEP // values_each, 1)
+    return (items[first : first + step] for first in range(0, len(items), step))
+
+
+def _dot(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Unlike a matrix product, this rounds a row the same way wherever it stands, so ties hold."""
-    return (vectors * query).sum(axis=1)
-
-
-def _search_tile(page: Page, block: pa.StructArray, k: int, exclude_own_id: bool) -> pa.RecordBatch:
-    queries = _matrix(block.field("embedding"), page.vectors.shape[1])
-    found = [
-        page.best(query, least, most, k + exclude_own_id)[:2]
-        for query, (least, most) in zip(queries, page.bounds(queries))
-    ]
-    ids, scores = (np.concatenate(column) for column in zip(*found))
-    query_ids = np.repeat(block.field("vec_id").to_numpy(), len(ids) // len(block))
-    hits = pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
-    return hits.filter(query_ids != ids) if exclude_own_id else hits
+    return (vectors * queries).sum(axis=1)
+
+
+def _search_tile(shelf: pa.Table, block: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
+    asked = block["queries"].combine_chunks().flatten()
+    ranking = Ranking(len(asked), k + exclude_own_id)
+    if len(shelf) and len(asked):
+        pages = [Page.from_row(row) for row in shelf.to_pylist()]
+        queries = _matrix(asked.field("embedding"), max(page.cells.shape[1] for page in pages))
+        for page in pages:
+            page.search(queries[:, : page.cells.shape[1]], ranking)
+    query_ids = np.repeat(asked.field("vec_id").to_numpy(), ranking.k)
+    ids, scores = ranking.ids.ravel(), ranking.scores.ravel()
+    hits = pa.table({"query_id": query_ids, "vec_id": ids, "score": scores})
+    return hits.filter((scores > -np.inf) & ~((query_ids == ids) & exclude_own_id))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from strikewise.llm.search import Layout, Page, build_approximation_file
+from strikewise.llm.search import Layout, Page, Ranking, build_approximation_file
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -24,14 +24,31 @@ def brute_force(queries, rows, k):
 def test_bounds_hold_and_spare_nearly_all_exact_reads():
     matrix = np.random.default_rng(7).normal(size=(4000, 32))
     page, queries = Page.approximate(np.arange(4000), matrix, 128), matrix[:50] + 0.5
-    for query, (least, most) in zip(queries, page.bounds(queries)):
-        scores = matrix @ query
-        ids, _, reads = page.best(query, least, most, 5)
-        assert (least <= scores).all() and (scores <= most).all()
-        assert ids.tolist() == np.argsort(-scores)[:5].tolist() and reads < 100
+    scores, ranking = queries @ matrix.T, Ranking(len(queries), 5)
+    ((_, least, most),) = page.bounds(queries)
+    page.search(queries, ranking)
+    assert (least <= scores).all() and (scores <= most).all()
+    assert (ranking.ids == np.argsort(-scores)[:, :5]).all() and ranking.reads.max() < 100
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout(cells=2, page_values=150)])
+def test_a_page_that_cannot_improve_the_ranking_is_not_read():
+    matrix = np.random.default_rng(9).uniform(1, 2, (500, 8))
+    ranking = Ranking(20, 5)
+    Page.approximate(np.arange(500), matrix, 128).search(matrix[:20], ranking)
+    reads = ranking.reads.copy()
+    Page.approximate(np.arange(500, 1000), matrix / 3, 128).search(matrix[:20], ranking)
+    assert (ranking.reads == reads).all() and ranking.ids.max() < 500
+
+
+def test_only_the_first_k_copies_of_a_vector_are_read():
+    copies, ranking = np.ones((3000, 8)), Ranking(1, 5)
+    Page.approximate(np.arange(3000)[::-1], copies, 128).search(copies[:1], ranking)
+    assert ranking.ids.tolist() == [[0, 1, 2, 3, 4]] and ranking.reads.tolist() == [5]
+
+
+@pytest.mark.parametrize(
+    "layout", [Layout(), Layout(cells=2, page_values=150), Layout(page_values=20, tile_pages=4)]
+)
 def test_results_are_exact_with_many_ties_whatever_the_layout(spark, layout):
     matrix = np.random.default_rng(8).integers(-3, 4, (300, 6)).astype(float)
     matrix[::3] = matrix[0]
