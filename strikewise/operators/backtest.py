@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikewise.domain import BUCKET_CODES, EXAMPLE_KEY, STRATEGIES
+from strikewise.domain import BUCKET_CODES, EXAMPLE_KEY, PROBABILITIES, STRATEGIES
 from strikewise.functions.options import (
     bucket_measure,
     decode_moneyness,
@@ -106,6 +106,37 @@ def backtest_breakdown(scored: DataFrame) -> DataFrame:
     return backtest(tested, by=("strategy", "dimension", "segment"))
 
 
+def backtest_by_confidence(scored: DataFrame) -> DataFrame:
+    """The test-period backtest per `confidence`: the pick's share of votes, in whole tenths."""
+    # The last bits of a share depend on the order of summation, and must not decide its tenth.
+    tenths = F.round(F.greatest(*PROBABILITIES) * 10, 8)
+    picked = scored.where(is_test() & F.isnotnull("prediction"))
+    banded = picked.withColumn("confidence", F.floor(tenths) / 10)
+    return backtest(banded, by=("strategy", "confidence"))
+
+
+def fixed_bucket_baselines(scored: DataFrame) -> DataFrame:
+    """Per strategy and bucket: `p_fixed` of always trading that bucket, beside `p_model`.
+
+    Both are means over the same test `slices`, those in which this bucket and the predicted one
+    traded. In `same_picks` of them, the model chose this very bucket.
+    """
+    code = F.col("code")
+    fixed_rate = bucket_measure(code, "rate")
+    return (
+        scored.where(is_test() & chosen_rate().isNotNull())
+        .withColumn("code", each_of(tuple(BUCKET_CODES.values())))
+        .where(fixed_rate.isNotNull())
+        .groupBy("strategy", decode_moneyness(code).alias("moneyness"))
+        .agg(
+            F.count("*").alias("slices"),
+            F.count_if(code == F.col("prediction")).alias("same_picks"),
+            F.avg(fixed_rate).alias("p_fixed"),
+            F.avg(chosen_rate()).alias("p_model"),
+        )
+    )
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """All nine pairs of label and prediction per strategy and split, with recall and precision."""
     codes = BUCKET_CODES.values()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.domain import PRICE_TOLERANCE
+from strikewise.functions.options import buyer_profit
 from strikewise.functions.parsing import is_blank
 from strikewise.operators.market import daily_prices, daily_underlying
 from strikewise.operators.quotes import (
@@ -93,6 +94,28 @@ def reconcile_prices(quotes: DataFrame, prices: DataFrame) -> DataFrame:
     return daily_prices(daily_underlying(quotes), prices).withColumn("status", status)
 
 
+def suspect_premiums(legs: DataFrame) -> DataFrame:
+    """Per underlying, side and bucket: the legs and their wins by `finding` on the premium.
+
+    The finding is the first that applies of `unpriced`, `not_positive`, `below_intrinsic` (less
+    than exercising at once would pay), `unchecked` (no strike or underlying price) and `plausible`.
+    """
+    premium = F.col("premium")
+    instant_profit = buyer_profit(F.col("underlying_last"), F.col("strike"), premium)
+    finding = (
+        F.when(premium.isNull(), "unpriced")
+        .when(premium <= 0, "not_positive")
+        .when(instant_profit > PRICE_TOLERANCE, "below_intrinsic")
+        .when(instant_profit.isNull(), "unchecked")
+        .otherwise("plausible")
+    )
+    return legs.groupBy("symbol", "side", "moneyness", finding.alias("finding")).agg(
+        F.count("*").alias("legs"),
+        F.sum("long_win").alias("long_wins"),
+        F.sum("short_win").alias("short_wins"),
+    )
+
+
 def settlement_coverage(legs: DataFrame) -> DataFrame:
     """Per underlying, side and month: where legs got their settlement price, and how they ended."""
     source, pnl = F.col("settle_source"), F.col("pnl")

@@ -73,6 +73,24 @@ def backtest_breakdown(
     )
 
 
+def backtest_by_confidence(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Show whether a stored forest's surer picks do better, and so whether to skip the others."""
+    results = backtest.backtest_by_confidence(_scored(spark, data_dir, rules, test_only=True))
+    return results.select(
+        *("strategy", "confidence", "test_slices", "chosen_slices"),
+        *("test_accuracy", "p_random", "p_model"),
+    )
+
+
+def fixed_bucket_baselines(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Hold each stored forest against always trading one bucket, which needs no model at all."""
+    return backtest.fixed_bucket_baselines(_scored(spark, data_dir, rules, test_only=True))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show which buckets each stored forest confuses, since accuracy hides the rare labels."""
     return backtest.confusion_matrix(_scored(spark, data_dir, rules))

@@ -41,6 +41,11 @@ def settlement_coverage(
     return quality.settlement_coverage(inputs.legs_with_outcomes(spark, data_dir, rules))
 
 
+def suspect_premiums(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Count the wins that rest on a last price at which nobody could have traded that day."""
+    return quality.suspect_premiums(inputs.legs_with_outcomes(spark, data_dir, rules))
+
+
 def label_balance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show how the labels are distributed, and how many rest on the tie rule alone."""
     labelled = best_bucket(inputs.slices_with_outcomes(spark, data_dir, rules))
