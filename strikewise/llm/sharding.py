@@ -96,9 +96,12 @@ def grow_tree(
     full_widths = [(high or 0.0) - (low or 0.0) for low, high in zip(root.lows, root.highs)]
     levels = []
     for _ in range((shards - 1).bit_length()):
-        axes = _widest_axes(points, shards, full_widths)
-        levels.append(materialize(_weighted_medians(points, axes).repartition(1)))
-        points = _descend(points, levels[-1])
+        axes = materialize(_widest_axes(points, shards, full_widths).repartition(1))
+        # Stored once for a level, the points need not descend from the root in each of its passes.
+        on_axes = points.join(F.broadcast(axes), "shard").withColumn("position", _position())
+        placed = materialize(on_axes.select(*points.columns, "position", "wanted"))
+        levels.append(materialize(_weighted_medians(placed, axes).repartition(1)))
+        points = _descend(placed.select(*points.columns), levels[-1])
     return KdTree(tuple(dimensions), shards, total_bytes, tuple(levels))
 
 
@@ -110,11 +113,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _points(docs: DataFrame, dimensions: Sequence[str], carried: Column) -> DataFrame:
     """Rows at the root. `shard_end` is the first shard beyond a row's node; null at the far end."""
+    tie = F.xxhash64("doc_id", *dimensions)
     return docs.select(
         carried,
         F.array(*(_coordinate(docs, name) for name in dimensions)).alias("coordinates"),
-        F.xxhash64("doc_id", *dimensions).alias("tie"),
-        F.lit(0).alias("shard"),
+        tie.alias("tie"),
+        # Always 0. A literal would be folded into the root's join and leave it without a key.
+        F.pmod(tie, F.lit(1)).cast("int").alias("shard"),
         F.lit(None).cast("int").alias("shard_end"),
     )
 
@@ -167,10 +172,9 @@ def _position() -> Column:
     return F.shiftleft(digit, tie_bits) + F.shiftrightunsigned("tie", 64 - tie_bits)
 
 
-def _weighted_medians(points: DataFrame, axes: DataFrame) -> DataFrame:
+def _weighted_medians(placed: DataFrame, axes: DataFrame) -> DataFrame:
     """The axes with their `cut`. Each pass finds one more digit of the median's position."""
-    placed = points.join(F.broadcast(axes), "shard")
-    near_median = placed.select("shard", "bytes", _position().alias("position"), "wanted")
+    near_median = placed.select("shard", "bytes", "position", "wanted")
     positions = near_median.drop("wanted")
     for shift in range(DIGIT_BITS * TIE_DIGITS, -1, -DIGIT_BITS):
         prefix = F.shiftright("position", shift)
