@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 Result = TypeVar("Result")
 
@@ -64,19 +64,30 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to copy to every executor."""
-    row_bytes = sum(_value_bytes(field) for field in table.schema)
-    total_bytes = table.select(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    total_bytes = table.select(F.sum(F.lit(row_bytes))).first()[0] or 0
     return total_bytes <= broadcast_limit(table.sparkSession)
 
 
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)).cast("long") + 16
-    if isinstance(field.dataType, ArrayType):
-        element = field.dataType.elementType
-        words = len(element) + 2 if isinstance(element, StructType) else 1
-        return F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * (8 * words) + 24
-    return F.lit(8)
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """What a value takes in a row, with all that is nested in it; a number if the type fixes it."""
+    if isinstance(kind, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind) + 16
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(_element_bytes(value, kind.elementType), F.lit(0)) + 24
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
+    return 8
+
+
+def _element_bytes(items: Column, kind: DataType) -> Column:
+    each = _value_bytes(items[0], kind)
+    if isinstance(each, int):
+        return F.array_size(items).cast("long") * each
+    return F.aggregate(items, F.lit(0).cast("long"), lambda n, item: n + _value_bytes(item, kind))
 
 
 class Lookup:
