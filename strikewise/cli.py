@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, fields, is_dataclass, replace
 from datetime import date, datetime
+from types import ModuleType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -36,14 +37,16 @@ BATCH_MODULES = (
     *(training, release, evaluation, serving, reports),
 )
 STREAMING_MODULES = (quotes, settlement, advice)
-READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+JOB_MODULES = BATCH_MODULES + STREAMING_MODULES
+# A setting that is unset by default, such as a path, is read as text.
+READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): str}
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules, by name."""
     return {
         name: function
-        for module in BATCH_MODULES + STREAMING_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -51,11 +54,15 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "strikewise",
+    purpose: str = "Option-chain analytics on Spark.",
+    modules: Sequence[ModuleType] = JOB_MODULES,
+) -> argparse.ArgumentParser:
     """A parser with one command per job, described by that job's docstring."""
-    parser = argparse.ArgumentParser("strikewise", description="Option-chain analytics on Spark.")
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -116,9 +123,11 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return {p.name: argument(p.name, p.default) for p in _parameters(options.job)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run one job, and print the start of its result or store all of it."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("strikewise").setLevel(logging.INFO)
 
