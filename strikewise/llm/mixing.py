@@ -4,6 +4,9 @@ Every source gets a share of the token budget. It first gives as many complete e
 that share. For the rest, each document draws an exponential key divided by its quality weight, and
 documents are taken in order of their keys until the share is spent. That is a weighted sample
 without replacement. Draws are hashes of the row, so reruns and retried tasks agree.
+
+Only keys and sizes are sorted. What a source gives then comes down to its epochs and the last key
+drawn. Each row is compared with that key where it lies, so the texts need not be shuffled.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.operators.ordered import running_totals_by_value
-from strikewise.runtime import join_lookup, materialize
+from strikewise.runtime import Lookup, join_lookup, materialize
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LOWEST_QUALITY = 1e-6
@@ -70,7 +73,7 @@ def plan_mix(
     whose quality is null, NaN or not positive comes last. Rows that agree in id, source and text
     count once. Other columns are ignored, and no rows give no rows.
     """
-    plan = _plan(docs, weights, budget, size, quality)
+    plan = _plan(_keyed_documents(docs, budget.seed, size, quality), weights, budget)
     return plan.select("document.doc_id", "group.source", "size", "source_size", "target", "copies")
 
 
@@ -81,11 +84,22 @@ def mix_sources(
     size: Column | None = None,
     quality: Column | None = None,
 ) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as `plan_mix` takes it."""
-    taken = _plan(docs, weights, budget, size, quality).where("copies > 0")
-    rows = docs.select(_document(budget.seed), F.struct("*").alias("row"))
-    chosen = rows.dropDuplicates(["document"]).join(taken.select("document", "copies"), "document")
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mix itself: every row, with all its columns, as often as `plan_mix` takes it.
+
+    `docs` is read more than once, so `size` and `quality` must be deterministic. Texts are shuffled
+    only if they are repeated, or if sources or repeated rows are too many to broadcast.
+    """
+    keyed = _keyed_documents(docs, budget.seed, size, quality)
+    last_drawn = F.max(F.when(F.col("is_drawn"), _place())).alias("last_drawn")
+    by_source = _plan(keyed, weights, budget).groupBy("group")
+    quotas = by_source.agg(F.max("epochs").alias("epochs"), last_drawn)
+
+    has_tokens = F.col("text").rlike(WORD_PATTERN) if size is None else size.cast("long") > 0
+    rows = _with_keys(docs.where(has_tokens), budget.seed, quality, F.struct("*").alias("row"))
+    is_drawn = F.coalesce(_place() <= F.col("last_drawn"), F.lit(False))
+    each_copy = F.explode(F.array_repeat(F.lit(True), _copies(is_drawn)))
+    chosen = join_lookup(_without_repeats(rows, keyed), quotas, ["group"])
+    return chosen.select("row", each_copy).select("row.*")
 
 
 def _group() -> Column:
@@ -99,10 +113,16 @@ def _document(seed: int) -> Column:
     return F.struct(draw, "doc_id").alias("document")
 
 
-def _plan(
-    docs: DataFrame, weights: DataFrame, budget: Budget, size: Column | None, quality: Column | None
-) -> DataFrame:
-    keyed = _keyed_documents(docs, budget.seed, size, quality)
+def _place() -> Column:
+    """A document's place in the order in which its source is drawn."""
+    return F.struct("key", "document")
+
+
+def _copies(is_drawn: Column) -> Column:
+    return (F.col("epochs") + is_drawn.cast("int")).cast("int")
+
+
+def _plan(keyed: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
     # Prefix sums run in range-partitioned blocks, so a source of any size is summed in parallel.
     summed = running_totals_by_value(keyed, ["group"], ["key", "document"], {"size": F.col("size")})
     planned = join_lookup(summed, _targets(keyed, weights, budget), ["group"])
@@ -110,25 +130,46 @@ def _plan(
     epochs = F.floor(F.try_divide("target", "source_size"))
     remainder = F.col("target") - epochs * F.col("source_size")
     is_drawn = F.col("size_before") + F.col("size") / 2 < remainder
-    copies = F.when(F.col("size") > 0, epochs + is_drawn.cast("int")).otherwise(0)
-    return planned.withColumn("copies", copies.cast("int"))
+    copies = F.when(F.col("size") > 0, _copies(F.col("is_drawn"))).otherwise(0)
+    drawn = planned.withColumns({"epochs": epochs, "is_drawn": is_drawn})
+    return drawn.withColumn("copies", copies)
+
+
+def _with_keys(docs: DataFrame, seed: int, quality: Column | None, carried: Column) -> DataFrame:
+    """Each row's `document`, `group` and exponential `key`, beside the `carried` column."""
+    quality = F.nanvl((prose_share() if quality is None else quality).cast("double"), F.lit(0.0))
+    measured = docs.select(_document(seed), _group(), quality.alias("quality"), carried)
+    uniform = (F.shiftrightunsigned("document.draw", 12) + 0.5) / 2**52
+    key = -F.log(uniform) / F.greatest("quality", F.lit(LOWEST_QUALITY))
+    return measured.withColumn("key", key).drop("quality")
 
 
 def _keyed_documents(
     docs: DataFrame, seed: int, size: Column | None, quality: Column | None
 ) -> DataFrame:
-    size = word_count() if size is None else size
-    quality = prose_share() if quality is None else quality
-    measured = docs.select(
-        _document(seed),
-        _group(),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.nanvl(quality.cast("double"), F.lit(0.0)).alias("quality"),
+    """One row per document, with its `size`, its `key` and whether it `is_repeated`."""
+    tokens = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
+    rows = _with_keys(docs, seed, quality, tokens.alias("size"))
+    documents = rows.groupBy("document", "group").agg(
+        F.max("size").alias("size"),
+        F.min("key").alias("key"),
+        (F.count("*") > 1).alias("is_repeated"),
     )
-    uniform = (F.shiftrightunsigned("document.draw", 12) + 0.5) / 2**52
-    key = -F.log(uniform) / F.greatest("quality", F.lit(LOWEST_QUALITY))
-    distinct = measured.groupBy("document", "group")
-    return materialize(distinct.agg(F.max("size").alias("size"), F.min(key).alias("key")))
+    return materialize(documents)
+
+
+def _without_repeats(rows: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Keep the row with the lowest key of each repeated document, and leave the others in place."""
+    repeats = keyed.where("is_repeated").select("document")
+    if not repeats.count():
+        return rows
+    repeated = Lookup(repeats, ["document"])
+    firsts = (
+        repeated.join_to(rows, "semi")
+        .groupBy("document", "group")
+        .agg(F.min_by("row", "key").alias("row"), F.min("key").alias("key"))
+    )
+    return repeated.join_to(rows, "anti").unionByName(firsts)
 
 
 def _targets(keyed: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strikewise.llm.mixing import Budget, cycled_weights, mix_sources, plan_mix
-from tests.llm.corpora import table
+from tests.llm.corpora import ODD_TEXTS, table
 from tests.support import by_key, frame, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -45,6 +45,29 @@ def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     assert taken == {number: row["copies"] for number, row in plan.items() if row["copies"]}
 
 
+def test_the_mix_follows_the_plan_when_nothing_can_be_broadcast(spark, without_broadcasts):
+    draw = random.Random(8)
+    texts = [*ODD_TEXTS, "1 2 3 4", "a few plain words", "word " * 40]
+    rows = [
+        (draw.choice([None, number, number]), draw.choice(texts), draw.choice(["a", "b", "", None]))
+        for number in range(400)
+    ]
+    docs = table(spark, rows + [(-1, "one hot row", "a")] * 200, DOCUMENTS)
+    weights = frame(spark, [("a", 5.0), ("b", 1.0), (None, 2.0)], WEIGHTS)
+    planned = Counter()
+    for row in rows_of(plan_mix(docs, weights)):
+        planned[row["doc_id"], row["source"]] += row["copies"]
+    mixed = Counter((row["doc_id"], row["source"]) for row in rows_of(mix_sources(docs, weights)))
+    assert mixed == +planned and mixed[-1, "a"] in (2, 3)
+
+
+def test_distinct_documents_are_mixed_without_a_shuffle(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "'two words' AS text", "'a' AS source")
+    mixed = mix_sources(docs, frame(spark, [("a", 1.0)], WEIGHTS), Budget(share=1.5))
+    assert len(mixed.collect()) == 150
+    assert "partitioning" not in mixed._jdf.queryExecution().simpleString()
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = table(spark, [(number, "word", "only") for number in range(9000)], DOCUMENTS)
     quality = F.lit([1.0, 3.0, float("nan")])[(F.col("doc_id") % 3).cast("int")]
