@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strikewise.llm import (
     chat,
+    clustering,
     decontamination,
     extraction,
     jaccard,
+    manifest,
     mixing,
     quality,
     search,
@@ -19,6 +21,7 @@ from strikewise.llm import (
     substrings,
 )
 from strikewise.llm.tables import read_table
+from strikewise.llm.token_counts import TokenCountCache
 
 
 def extract_main_text(
@@ -113,3 +116,41 @@ def search_embeddings(
     """
     index = search.build_approximation_file(read_table(spark, data_dir, "embeddings"))
     return index.search(spark.read.parquet(queries_path), k)
+
+
+def cluster_embeddings(
+    spark: SparkSession, data_dir: str, settings: clustering.KMeans = clustering.KMeans()
+) -> DataFrame:
+    """Give every usable embedding its k-means cluster and its squared distance from the centroid."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return clustering.cluster_vectors(embeddings, settings).distances()
+
+
+def count_tokens(
+    spark: SparkSession, data_dir: str, cache_path: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Count every document's tokens, encoding only the texts that the cache has not seen yet.
+
+    `tokenizer` is the path of a `.model` file of sentencepiece or a `.json` file of tokenizers.
+    """
+    cache = TokenCountCache(spark, cache_path, tokenizer)
+    return cache.count(read_table(spark, data_dir, "documents"))
+
+
+def build_manifest(
+    spark: SparkSession, data_dir: str, tree: manifest.MerkleTree = manifest.MerkleTree()
+) -> DataFrame:
+    """Give the documents one Merkle root, and each of them a proof that leads to it."""
+    return manifest.build_manifest(read_table(spark, data_dir, "documents"), tree)
+
+
+def audit_copy(
+    spark: SparkSession,
+    data_dir: str,
+    manifest_path: str,
+    root: str,
+    tree: manifest.MerkleTree = manifest.MerkleTree(),
+) -> DataFrame:
+    """List the documents that were altered, lost or added since a manifest with this root."""
+    docs = read_table(spark, data_dir, "documents")
+    return manifest.audit_copy(docs, spark.read.parquet(manifest_path), root, tree)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from strikewise.llm import (
     chat,
+    clustering,
     decontamination,
     extraction,
     jaccard,
+    manifest,
     mixing,
     quality,
     search,
@@ -22,10 +24,13 @@ from strikewise.llm import (
     substrings,
 )
 from strikewise.llm.tables import read_table
+from strikewise.llm.token_counts import TokenCountCache
+from strikewise.runtime import output_folder
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.7
+CONTEXT_TOKENS = 4096
 
 
 def sql_for(name: str) -> str:
@@ -133,7 +138,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_held_out() -> Column:
     """The quarter of the documents whose labels are kept for measuring the classifier."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return _id_checksum() % 4 == 2
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,5 +169,42 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_classes(read_table(spark, data_dir, "documents"), similarity)
 
 
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster after ten passes of k-means with eight centroids, and the inertia.
+
+    `centroid_sha256` digests the components of its centroid, joined by commas.
+    """
+    report = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings")).report()
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return report.select("*", _sha256(components, "centroid")).drop("centroid")
+
+
+def token_counts(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is over a context of 4,096 tokens.
+
+    Without a `cache_path`, the counts start a new cache in the shared folder.
+    """
+    cache = TokenCountCache(spark, output_folder(spark, cache_path))
+    counted = cache.count(read_table(spark, data_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the manifest, with a drill that shows tampering to be detected.
+
+    Where 7 divides the CRC-32 of the id, the proof is folded from a leaf whose `n_chars` is one too
+    high, and so must fail. `proof_sha256` digests the siblings on the way to the root.
+    """
+    tree, is_drilled = manifest.MerkleTree(), _id_checksum() % 7 == 0
+    presented = tree.leaf(n_chars=F.col("n_chars").cast("decimal(20)") + is_drilled.cast("int"))
+    entries = manifest.build_manifest(read_table(spark, data_dir, "documents"), tree, presented)
+    proof = _sha256(manifest.siblings(F.col("proof")), "proof")
+    return entries.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def _sha256(text: Column, name: str) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256).alias(f"{name}_sha256")

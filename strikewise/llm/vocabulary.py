@@ -16,12 +16,19 @@ LARGEST_FILE_BYTES = 64 * 1024 * 1024
 CHUNK_CHARS = 20_000
 
 
-def read_ranks(path: str | None = None) -> dict[bytes, int]:
-    """A rank file; by default the 50k byte-level one in the folder that TOKENIZER_DIR names."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+def locate(path: str | None, default_file: str) -> Path:
+    """The vocabulary at `path`, or else the default one in the folder that TOKENIZER_DIR names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a path, or set TOKENIZER_DIR to a folder that holds {default_file}")
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_file)
     if file.stat().st_size > LARGEST_FILE_BYTES:
         raise ValueError(f"{file} is too large to send to every executor")
-    lines = (line.split() for line in file.read_bytes().splitlines() if line)
+    return file
+
+
+def read_ranks(path: str | None = None) -> dict[bytes, int]:
+    """A rank file; by default the 50k byte-level one in the folder that TOKENIZER_DIR names."""
+    lines = (line.split() for line in locate(path, DEFAULT_FILE).read_bytes().splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 

@@ -51,6 +51,9 @@ def data(tmp_path_factory):
         ("mix_sources --weights-path {data}/weights.csv --max-epochs 2", "doc_id", [3, 3, 4, 4]),
         ("rotate_perspectives --narrators B --vocabulary {vocabulary}", "perspective", ["A"]),
         ("search_embeddings --queries-path {data}/embeddings.parquet --k 1", "vec_id", [2, 3, 3]),
+        ("cluster_embeddings --clusters 1 --dimensions 2 --scale 1", "distance", [0, 2, 5]),
+        ("count_tokens --cache-path {data}/cache", "n_bytes", [len(t or "") for t in TEXTS]),
+        ("build_manifest --group source --fan-out 3", "verified", [True] * 5),
     ],
 )
 def test_a_job_takes_its_options_and_stores_its_rows(spark, data, tmp_path, line, column, expected):

@@ -16,14 +16,19 @@ import pytest
 
 import corpus_pipeline
 from strikewise.llm import queries
+from strikewise.llm.clustering import KMeans
 from strikewise.llm.tables import SCHEMAS
 from tests.llm.corpora import CLASHING
+from tests.llm.test_clustering import plain_k_means
 from tests.llm.test_jaccard import all_links, components, shingles
+from tests.llm.test_manifest import digest, plain_manifest
+from tests.llm.test_token_counts import library_count
 from tests.support import assert_same_rows, by_key, run_side_by_side
 
 WITH_SQL = ("substring_dedup", "exact_top_k", "benchmark_contamination", "ngram_jaccard_join")
 OTHERS = ("kd_tree_shards", "source_mix", "secret_scan", "quality_scores", "page_main_text")
-QUERIES = {name: getattr(queries, name) for name in (*WITH_SQL, *OTHERS, "chat_perspectives")}
+OTHERS += ("chat_perspectives", "centroid_clusters", "token_counts", "merkle_manifest")
+QUERIES = {name: getattr(queries, name) for name in WITH_SQL + OTHERS}
 
 
 def stored(folder, name):
@@ -116,6 +121,40 @@ def test_every_spoken_message_is_trained_on_exactly_once(ran, medium_data):
     assert sum(len(row["trained_spans"]) for row in ran("chat_perspectives")) == len(spoken)
 
 
+def test_clusters_are_those_of_plain_k_means(ran, medium_data):
+    rows = [(row["vec_id"], row["embedding"]) for row in stored(medium_data, "embeddings.parquet")]
+    expected = plain_k_means(rows, KMeans())
+    for row in expected:
+        row["centroid_sha256"] = digest(",".join(map(str, row.pop("centroid"))))
+    assert_same_rows(ran("centroid_clusters"), expected)
+
+
+def test_tokens_are_counted_as_the_library_counts_them(ran, texts):
+    count = library_count("piece_bpe_32k.model")
+    expected = [
+        {"doc_id": number, "n_bytes": len(text.encode()), "n_tokens": n, "over_limit": n > 4096}
+        for number, text in texts.items()
+        for n in [count(text)]
+    ]
+    assert_same_rows(ran("token_counts"), expected)
+    assert any(row["over_limit"] for row in expected)
+
+
+def test_exactly_the_tampered_documents_fail_their_proof(ran, medium_data):
+    def tampered(row):
+        return row | {"n_chars": row["n_chars"] + (zlib.crc32(b"%d" % row["doc_id"]) % 7 == 0)}
+
+    expected = [
+        {
+            name.replace("proof", "proof_sha256"): value
+            for name, value in (row | {"proof": digest("".join(row["proof"]).replace("*", ""))}).items()
+        }
+        for row in plain_manifest(stored(medium_data, "documents.parquet"), present=tampered)
+    ]
+    assert_same_rows(ran("merkle_manifest"), expected)
+    assert fmean(row["verified"] for row in expected) == pytest.approx(6 / 7, abs=0.05)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(ran, medium_data, out, texts):
     sharded = Counter(row["doc_id"] for row in ran("pipeline"))
     good, distinct, clean, mixed = (
