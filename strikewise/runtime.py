@@ -1,5 +1,6 @@
 """How jobs use the cluster: sessions, the shared folder, checkpoints and size-checked lookups."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -57,6 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and a few aggregates of the rows that are taken on the way, as JSON values."""
+    named = F.struct(*(measure.alias(name) for name, measure in measures.items()))
+    observed = rows.observe("measures", F.to_json(named, {"ignoreNullFields": "false"}))
+    table = materialize(observed)
+    # An `Observation` would wait for a listener event, and a busy application can drop those.
+    metrics = observed._jdf.queryExecution().observedMetrics()
+    return table, json.loads(metrics.apply("measures").getString(0))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast in this session."""
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
@@ -64,9 +75,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to copy to every executor."""
+    return table.select(_total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+
+
+def _total_bytes(table: DataFrame) -> Column:
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    total_bytes = table.select(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return total_bytes <= broadcast_limit(table.sparkSession)
+    return F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0))
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
@@ -93,19 +107,30 @@ def _element_bytes(items: Column, kind: DataType) -> Column:
 class Lookup:
     """A derived table, whose size Spark can only guess, made ready to be joined to many rows.
 
-    The table is computed and measured first. A small one is broadcast, so the other side isn't
-    shuffled at all. A large one takes a shuffle join in which adaptive execution splits hot keys.
+    The table is measured while it is computed, by its bytes and by any further `measures`. A small
+    one is broadcast, so the other side isn't shuffled at all. A large one takes a shuffle join in
+    which adaptive execution splits hot keys.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table, self._on = materialize(table), list(on)
-        self._is_small = fits_broadcast(self.table)
+    def __init__(self, table: DataFrame, on: Sequence[str], **measures: Column):
+        self.table, self.measures = materialize_measuring(
+            table, bytes=_total_bytes(table), **measures
+        )
+        self._on = list(on)
+        self._is_small = self.measures["bytes"] <= broadcast_limit(table.sparkSession)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.measures["bytes"] == 0
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows`, as the left side, with the table."""
+        return self._join(rows, self.table, self._on, how)
+
+    def _join(self, rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
         if self._is_small:
-            return rows.join(F.broadcast(self.table), self._on, how)
-        return join_splitting_hot_keys(rows, self.table, self._on, how)
+            return rows.join(F.broadcast(table), on, how)
+        return join_splitting_hot_keys(rows, table, on, how)
 
 
 def join_splitting_hot_keys(
