@@ -2,7 +2,9 @@
 
 They are written for clarity rather than speed, and the tests hold the Spark jobs to them. Each is
 one `SELECT` in a `sql` folder beside its job. It reads the input tables by name, and any other
-definitions that it lists in a `-- uses:` comment.
+definitions that it lists in a `-- uses:` comment. Where it says `{name}`, that definition is worked
+out anew in place, so that a `WITH` around it can stand in for an input table. `{name given step}`
+leaves one of its steps to such a `WITH` as well.
 """
 
 import re
@@ -23,12 +25,18 @@ def names() -> list[str]:
     return sorted(_statements())
 
 
-def sql_for(name: str) -> str:
-    """A definition as one statement over the input tables."""
-    steps = (f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in _steps(name))
+def sql_for(name: str, given: str | None = None) -> str:
+    """A definition as one statement over the input tables, and over the step that is `given`."""
+    needed = (step for step in _steps(name) if step != given)
+    steps = (f"{step} AS MATERIALIZED (\n{_expanded(step)})" for step in needed)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
+def _expanded(name: str) -> str:
+    nested = r"\{([a-z_]+)(?: given ([a-z_]+))?\}"
+    return re.sub(nested, lambda found: f"({sql_for(*found.groups())})", _statements()[name])
+
+
 def _steps(name: str) -> list[str]:
     """A definition, preceded by all that it builds on."""
     listed = " ".join(re.findall(r"^-- uses:(.*)$", _statements()[name], re.MULTILINE))

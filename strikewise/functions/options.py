@@ -124,6 +124,26 @@ def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
+def has_expired_by(start: Column) -> Column:
+    """Whether a slice's outcome was known before the day `start`."""
+    return whole_days(F.col("dte")) < F.datediff(start, "quote_date")
+
+
+def quarter_of(day: date) -> int:
+    """The number of a day's quarter, counted from the year 0."""
+    return day.year * 4 + (day.month - 1) // 3
+
+
+def quarter_number(moment: Column) -> Column:
+    """`quarter_of` for a column of dates or timestamps."""
+    return F.year(moment) * 4 + F.quarter(moment) - 1
+
+
+def quarter_start(number: Column) -> Column:
+    """The first day of the quarter with this number."""
+    return F.make_date(F.shiftright(number, 2), F.pmod(number, F.lit(4)) * 3 + 1, F.lit(1))
+
+
 def month_text(day: Column) -> Column:
     """The month of a date, written YYYY-MM."""
     return F.substring(day.cast("string"), 1, 7)

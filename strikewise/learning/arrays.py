@@ -1,19 +1,23 @@
 """Walking stored trees inside one task, for one batch of rows.
 
-This module travels with each task, so executors need NumPy but no copy of the package. It must
-therefore import nothing else from the package.
+This module travels with each task, so executors need the libraries but no copy of the package. It
+must therefore import nothing else from the package.
 """
 
 import sys
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NO_TEST = -1
+# Node numbers double at each level, so a 64-bit number has room for this many splits.
+MOST_SPLITS = 62
+NODE_KEY = ["model", "tree_no", "node_no"]
 
 
 class Trees(NamedTuple):
@@ -30,6 +34,32 @@ def as_matrix(features: pa.ListArray) -> np.ndarray:
     return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
 
+def as_lists(values: np.ndarray) -> pa.ListArray:
+    """An array with one entry for each row as an Arrow column of flat arrays."""
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values[0].size), values.ravel())
+
+
+def link(nodes: pd.DataFrame) -> Trees:
+    """Arrays for a node table. An extra last node, which casts no vote, stands for missing ones.
+
+    A leaf's `votes` are a 1, which counts the vote, followed by its `leaf_` columns.
+    """
+    known = pd.MultiIndex.from_frame(nodes[NODE_KEY])
+    is_leaf, dead_end = nodes.feature_no.isna().to_numpy(), len(nodes)
+    children = np.full((dead_end + 1, 2), dead_end)
+    for side in (0, 1):
+        wanted = pd.MultiIndex.from_arrays([nodes.model, nodes.tree_no, 2 * nodes.node_no + side])
+        found = known.get_indexer(wanted)
+        children[:dead_end, side] = np.select([is_leaf, found < 0], [nodes.index, dead_end], found)
+    votes = np.column_stack([is_leaf, nodes.filter(like="leaf_").to_numpy(float)])
+    return Trees(
+        feature=np.append(nodes.feature_no.fillna(NO_TEST).to_numpy(int), NO_TEST),
+        threshold=np.append(nodes.threshold.to_numpy(float), 0.0),
+        children=children,
+        votes=np.vstack([votes, np.zeros(votes.shape[1])]),
+    )
+
+
 def descend(
     trees: Trees, features: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int
 ) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.domain import BUCKET_CODES, EXAMPLE_KEY, FEATURES, STRATEGIES
-from strikewise.functions.options import each_of, is_test, is_train, whole_days
+from strikewise.functions.options import each_of, has_expired_by, is_test, is_train, quarter_of
 from strikewise.learning.forests import fit_forest, fit_models, predict_bucket
 from strikewise.learning.node_tables import StoredForests
 from strikewise.learning.settings import ForestSettings
@@ -63,8 +63,7 @@ def backtest_symbol_forests(examples: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def quarters_after(day: date, count: int) -> tuple[date, ...]:
     """The first days of the next `count` quarters."""
-    this_quarter = day.year * 4 + (day.month - 1) // 3
-    numbers = range(this_quarter + 1, this_quarter + 1 + count)
+    numbers = range(quarter_of(day) + 1, quarter_of(day) + 1 + count)
     return tuple(date(number // 4, number % 4 * 3 + 1, 1) for number in numbers)
 
 
@@ -72,9 +71,8 @@ def walk_forward(
     examples: DataFrame, quarters: Sequence[date], settings: ForestSettings
 ) -> DataFrame:
     """Backtest each quarter with forests fitted on the examples that had expired before it."""
-    start, quote_date = F.col("quarter_start"), F.col("quote_date")
-    has_expired = whole_days(F.col("dte")) < F.datediff(start, quote_date)
-    role = F.when(has_expired, "train").when(F.trunc(quote_date, "quarter") == start, "test")
+    start, own_quarter = F.col("quarter_start"), F.trunc("quote_date", "quarter")
+    role = F.when(has_expired_by(start), "train").when(own_quarter == start, "test")
     trials = (
         examples.where(is_complete())
         .withColumn("quarter_start", each_of(tuple(quarters)))

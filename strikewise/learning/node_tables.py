@@ -6,38 +6,54 @@ walk that meets a missing or unusable node casts no vote.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strikewise.domain import FEATURES, LEAF_SHARES, PROBABILITIES
 from strikewise.functions.options import likeliest_bucket
 from strikewise.functions.parsing import finite
-from strikewise.learning.arrays import NO_TEST, Trees, as_matrix, descend
+from strikewise.learning.arrays import (
+    MOST_SPLITS,
+    NODE_KEY,
+    Trees,
+    as_lists,
+    as_matrix,
+    descend,
+    link,
+)
 from strikewise.operators.backtest import for_every_strategy
 from strikewise.operators.features import feature_array, is_complete
-from strikewise.runtime import fits_broadcast, join_lookup, materialize
+from strikewise.runtime import Lookup, fits_broadcast, join_lookup, materialize
 
-# Node numbers double at each level, so a 64-bit number has room for this many splits.
-MOST_SPLITS = 62
-NODE_KEY = ["model", "tree_no", "node_no"]
+# Either block is about 32 MB. Equal sizes make the copies of rows and of nodes least in sum.
+ROWS_PER_BLOCK, NODES_PER_BLOCK = 200_000, 400_000
+BLOCK_PAIR = ("model", "row_block", "tree_block")
+PARTIAL_TALLY = pa.schema(
+    [("row_no", pa.int64()), *((name, pa.float64()) for name in ("votes", *LEAF_SHARES))]
+)
 
 
 class StoredForests:
     """The forests of a node table, one for each value of `model_key`, ready to predict.
 
     Forests small enough to broadcast are applied where the rows are, in Arrow batches. Larger ones
-    stay a table, and are walked with one join per level.
+    stay a table, and blocks of their trees are cogrouped with blocks of the rows.
     """
 
     def __init__(self, nodes: DataFrame, model_key: Sequence[str] = ("strategy",)):
         self._model_key = model_key
-        self._nodes = _usable_nodes(nodes, model_key)
-        self._tally = _broadcast_tally(self._nodes) if fits_broadcast(self._nodes) else None
+        usable = _usable_nodes(nodes, model_key)
+        if fits_broadcast(usable):
+            tally = _broadcast_tally(usable)
+            self._with_tally = lambda rows: rows.withColumn("tally", tally("model", "features"))
+        else:
+            self._with_tally = partial(_tally_by_blocks, nodes=_in_tree_blocks(usable))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `votes`, the three mean class shares and the `prediction` of each row's own forest.
@@ -45,11 +61,7 @@ class StoredForests:
         A row that is incomplete or gets no vote has `votes` 0 and nulls.
         """
         model = F.when(is_complete(), F.concat_ws("/", *self._model_key))
-        inputs = rows.withColumns({"model": model, "features": feature_array()})
-        if self._tally is None:
-            tallied = _tally_by_joins(inputs, self._nodes)
-        else:
-            tallied = inputs.withColumn("tally", self._tally("model", "features"))
+        tallied = self._with_tally(rows.withColumns({"model": model, "features": feature_array()}))
         votes, *sums = (F.col("tally")[place] for place in range(1 + len(LEAF_SHARES)))
         shares = [F.try_divide(total, votes) for total in sums]
         return tallied.select(
@@ -86,7 +98,7 @@ def _broadcast_tally(usable: DataFrame) -> Callable[[str, str], Column]:
     sizes = np.bincount(roots.model, minlength=len(names) + 1)
     # Only plain arrays are broadcast, which executors can load without this package.
     forests = usable.sparkSession.sparkContext.broadcast(
-        (names, sizes, roots.index.to_numpy(), tuple(_link(nodes)))
+        (names, sizes, roots.index.to_numpy(), tuple(link(nodes)))
     )
 
     @F.arrow_udf("array<double>")
@@ -100,61 +112,61 @@ def _broadcast_tally(usable: DataFrame) -> Callable[[str, str], Column]:
             walkers = np.flatnonzero(tree_count > tree)
             start = all_roots[first_root[walkers] + tree]
             sums[walkers] += trees.votes[descend(trees, matrix, walkers, start, MOST_SPLITS)]
-        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+        return as_lists(sums)
 
     # The mark keeps Spark from copying the call into a later filter and scoring every row twice.
     return tally.asNondeterministic()
 
 
-def _link(nodes: pd.DataFrame) -> Trees:
-    """Arrays for a node table. An extra last node, which casts no vote, stands for missing ones."""
-    known = pd.MultiIndex.from_frame(nodes[NODE_KEY])
-    is_leaf, dead_end = nodes.feature_no.isna().to_numpy(), len(nodes)
-    children = np.full((dead_end + 1, 2), dead_end)
-    for side in (0, 1):
-        wanted = pd.MultiIndex.from_arrays([nodes.model, nodes.tree_no, 2 * nodes.node_no + side])
-        found = known.get_indexer(wanted)
-        children[:dead_end, side] = np.select([is_leaf, found < 0], [nodes.index, dead_end], found)
-    votes = np.column_stack([is_leaf, nodes[list(LEAF_SHARES)].to_numpy(float)])
-    return Trees(
-        feature=np.append(nodes.feature_no.fillna(NO_TEST).to_numpy(int), NO_TEST),
-        threshold=np.append(nodes.threshold.to_numpy(float), 0.0),
-        children=children,
-        votes=np.vstack([votes, np.zeros(1 + len(LEAF_SHARES))]),
-    )
+def _in_tree_blocks(usable: DataFrame) -> DataFrame:
+    """The stored nodes, with each forest's whole trees dealt out over its `tree_blocks`."""
+    blocks = usable.groupBy("model").agg(F.ceil(F.count("*") / NODES_PER_BLOCK).alias("tree_blocks"))
+    tree_block = F.pmod(F.xxhash64("tree_no"), "tree_blocks")
+    return materialize(join_lookup(usable, blocks, ["model"]).withColumn("tree_block", tree_block))
 
 
-def _tally_by_joins(rows: DataFrame, usable: DataFrame) -> DataFrame:
+def _tally_by_blocks(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add `tally`, the number of votes and their three sums, for forests of any size.
 
-    Each level is a lookup of its own. The top levels, where most rows share a node, are small and
-    get broadcast; a level too large for that has enough nodes to spread the rows evenly.
+    Each block of a model's rows is cogrouped with each block of its trees, and walks those from
+    root to leaf in one task. So the shuffles are the same whatever the depth, a row travels once
+    per block of trees and not once per tree, and a model with most of the rows has most blocks.
     """
+
+    def walk(block: pa.Table, own_nodes: pa.Table) -> pa.Table:
+        if not len(block) or not len(own_nodes):
+            return PARTIAL_TALLY.empty_table()
+        table, matrix = own_nodes.to_pandas(), as_matrix(block["features"].combine_chunks())
+        trees, walkers = link(table), np.arange(len(block))
+        sums = np.zeros((len(block), trees.votes.shape[1]))
+        for root in table[table.node_no == 1].sort_values("tree_no").index:
+            start = np.full_like(walkers, root)
+            sums += trees.votes[descend(trees, matrix, walkers, start, MOST_SPLITS)]
+        return pa.table([block["row_no"], *sums.T], schema=PARTIAL_TALLY)
+
+    def each_block(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name)
+
     numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    nodes = materialize(usable.withColumn("level", F.length(F.bin("node_no"))))
-    splits, leaves = nodes.where(F.isnotnull("feature_no")), nodes.where(F.isnull("feature_no"))
-    roots = nodes.where(F.col("node_no") == 1).select(NODE_KEY)
+    row_blocks = F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("row_blocks")
+    tree_blocks = nodes.select("model", "tree_blocks").distinct()
+    grid = Lookup(numbered.groupBy("model").agg(row_blocks).join(tree_blocks, "model"), ["model"])
 
-    walks = join_lookup(numbered.select("row_no", "model", "features"), roots, ["model"], "inner")
-    for level in range(1, 1 + (splits.agg(F.max("level")).first()[0] or 0)):
-        walks = _step_down(walks, splits.where(F.col("level") == level), NODE_KEY)
+    row_block = F.pmod(F.xxhash64("row_no"), "row_blocks").alias("row_block")
+    left = grid.join_to(numbered.select("model", "row_no", "features"), "inner").select(
+        "model", row_block, each_block("tree_block"), "row_no", "features"
+    )
+    unsized = nodes.drop("tree_blocks")
+    right = grid.join_to(unsized, "inner").select(each_block("row_block"), *unsized.columns)
+    pairs = left.groupBy(*BLOCK_PAIR).cogroup(right.groupBy(*BLOCK_PAIR))
     tallies = (
-        join_lookup(walks, leaves.select(*NODE_KEY, *LEAF_SHARES), NODE_KEY, "inner")
+        pairs.applyInArrow(walk, from_arrow_schema(PARTIAL_TALLY))
         .groupBy("row_no")
-        .agg(F.array(F.count("*"), *map(F.sum, LEAF_SHARES)).alias("tally"))
+        .agg(F.array(*map(F.sum, PARTIAL_TALLY.names[1:])).alias("tally"))
     )
     return numbered.join(tallies, "row_no", "left")
 
 
-def _step_down(walks: DataFrame, splits: DataFrame, node_key: Sequence[str]) -> DataFrame:
-    """Move each walk that stands on one of `splits` to the child that its `features` select."""
-    tests = splits.select(*node_key, "feature_no", "threshold")
-    goes_right = (F.get("features", "feature_no") > F.col("threshold")).cast("long")
-    node_no = F.col("node_no")
-    moved = F.when(F.isnull("feature_no"), node_no).otherwise(2 * node_no + goes_right)
-    return join_lookup(walks, tests, node_key).withColumn("node_no", moved).select(walks.columns)
-
-
 def forest_health(nodes: DataFrame) -> DataFrame:
     """Per strategy: its stored `trees` and `nodes`, and the `broken_trees` that can lose a vote.
 

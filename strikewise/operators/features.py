@@ -88,8 +88,12 @@ def build_examples(
     quotes: DataFrame, prices: DataFrame, macro: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The examples of all four strategies: features, label, and the outcomes for a backtest."""
-    examples = best_bucket(feature_slices(quotes, macro, prices, rules))
-    return examples.select(*FEATURE_TABLE_COLUMNS, *OUTCOME_COLUMNS)
+    return as_examples(feature_slices(quotes, macro, prices, rules))
+
+
+def as_examples(slices: DataFrame) -> DataFrame:
+    """Slices with features and outcomes, each as its buyer's and its seller's example."""
+    return best_bucket(slices).select(*FEATURE_TABLE_COLUMNS, *OUTCOME_COLUMNS)
 
 
 def is_complete() -> Column:

@@ -7,12 +7,12 @@ reads the slices twice, so they should be stored or materialized.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, INDICATORS, Rules
 from strikewise.functions.options import flag_above, is_train, split_name
-from strikewise.operators.market import attach_macro
+from strikewise.operators.market import attach_macro, daily_indicators
 from strikewise.operators.ordered import earlier_rows, running_totals
 from strikewise.runtime import join_lookup
 
@@ -45,11 +45,9 @@ def fill_context(slices: DataFrame, macro: DataFrame) -> DataFrame:
     Values come from earlier slices only, so indicators of a day without a slice are never seen,
     and gaps before the first known value stay. `filled_values` counts the gaps filled in a row.
     """
-    price = F.col("underlying_last")
     earlier_days = earlier_rows(HISTORY_KEY, ["quote_date"])
     days = (
-        slices.groupBy(*DAY_KEY)
-        .agg(F.max_by(price, F.when(price.isNotNull(), F.col("dte"))).alias("final_price"))
+        final_prices(slices)
         .transform(attach_macro, macro)
         .select(
             *DAY_KEY,
@@ -58,14 +56,56 @@ def fill_context(slices: DataFrame, macro: DataFrame) -> DataFrame:
             F.last("final_price", ignorenulls=True).over(earlier_days).alias("earlier_price"),
         )
     )
-    price_today = forward_fill("underlying_last", earlier_rows(DAY_KEY, ["dte"]))
     known_before = F.col("published") + _known(["own_price"])
+    return (
+        fill_from_days(slices.withColumn("own_price", F.col("underlying_last")), days)
+        .withColumn("filled_values", _known(["underlying_last", *INDICATORS]) - known_before)
+        .drop("own_price", "published")
+    )
+
+
+def final_prices(slices: DataFrame) -> DataFrame:
+    """One row per history and day, with the `final_price`: the last that its slices know."""
+    price = F.col("underlying_last")
+    last_known = F.max_by(price, F.when(price.isNotNull(), F.col("dte")))
+    return slices.groupBy(*DAY_KEY).agg(last_known.alias("final_price"))
+
+
+def fill_from_days(slices: DataFrame, days: DataFrame) -> DataFrame:
+    """Add each day's columns, and fill `underlying_last` within it from its `earlier_price` on."""
+    price_today = forward_fill("underlying_last", earlier_rows(DAY_KEY, ["dte"]))
     return (
         slices.join(days, list(DAY_KEY), "left")
-        .withColumn("own_price", price)
         .withColumn("underlying_last", F.coalesce(price_today, "earlier_price"))
-        .withColumn("filled_values", _known(["underlying_last", *INDICATORS]) - known_before)
-        .drop("own_price", "earlier_price", "published")
+        .drop("earlier_price")
+    )
+
+
+def daily_sheet(macro: DataFrame) -> DataFrame:
+    """A row for every calendar day from the first `macro_date` to the last, without gaps.
+
+    Each indicator has its latest value up to that day, however old, and is null before its first.
+    `carried_values` counts those taken from an earlier day, and `stalest_days` is the oldest's age.
+    """
+    day, value = F.col("macro_date"), F.col("value")
+    in_time = Window.partitionBy("indicator").orderBy(day)
+    latest = F.last(F.when(value.isNotNull(), F.struct(day, value)), ignorenulls=True)
+    stretches = (
+        daily_indicators(macro)
+        .unpivot("macro_date", list(INDICATORS), "indicator", "value")
+        .withColumn("latest", latest.over(in_time))
+        .withColumn("until", F.coalesce(F.date_sub(F.lead(day).over(in_time), 1), day))
+    )
+    age = F.datediff(day, "latest.macro_date")
+    cells = (F.when(F.col("indicator") == name, F.col("latest.value")) for name in INDICATORS)
+    return (
+        stretches.withColumn("macro_date", F.explode(F.sequence(day, "until")))
+        .groupBy("macro_date")
+        .agg(
+            *(F.max(cell).alias(name) for cell, name in zip(cells, INDICATORS)),
+            F.count_if(age > 0).cast("int").alias("carried_values"),
+            F.coalesce(F.max(age), F.lit(0)).alias("stalest_days"),
+        )
     )
 
 

@@ -46,12 +46,15 @@ def volume_measures() -> list[Column]:
     ]
 
 
-def outcome_measures() -> list[Column]:
-    """The counts that `win_rate` and `by_strategy` need, and the unsettled `open_legs`."""
+def outcome_measures(weight: str = "1") -> list[Column]:
+    """The counts that `win_rate` and `by_strategy` need, and the unsettled `open_legs`.
+
+    `weight` can name a column that says how often a leg counts; -1 takes an outcome back.
+    """
     return [
-        *_sum_per_bucket("long_win", "long_wins"),
-        *_sum_per_bucket("short_win", "short_wins"),
-        F.count_if(F.col("settle_price").isNull()).alias("open_legs"),
+        *_sum_per_bucket(f"long_win * {weight}", "long_wins"),
+        *_sum_per_bucket(f"short_win * {weight}", "short_wins"),
+        F.expr(f"sum(if(settle_price IS NULL, {weight}, 0)) AS open_legs"),
     ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, Rules
 from strikewise.operators.deliveries import as_delivery, as_first_load, most_recent, relabel
+from strikewise.operators.history import daily_sheet
 from strikewise.operators.market import PRICE_KEY, daily_closes
 from strikewise.plans import inputs
 from strikewise.runtime import output_folder, run_concurrently
@@ -70,6 +71,19 @@ def merge_macro_deliveries(
     return MergedIndicators(macro, files, output_folder(spark, out_dir)).upsert()
 
 
+def build_daily_indicators(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the merged indicators to one row for every calendar day, as `daily_indicators`.
+
+    Monthly and quarterly series are carried forward, never interpolated. `build_features` can read
+    the table as its `macro_path`.
+    """
+    folder = output_folder(spark, out_dir)
+    sheet = daily_sheet(merge_macro_deliveries(spark, data_dir, folder))
+    return write_table(sheet, f"{folder}/daily_indicators")
+
+
 def relabel_after_new_prices(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -43,8 +43,8 @@ def pivot_bucket_volume(
 
 def slice_stats(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Summarise each slice's legs: win rates, the share with high IV, and mean volumes."""
-    quotes = inputs.quotes(spark, data_dir, rules)
-    legs = features.flagged_legs(quotes, inputs.prices(spark, data_dir), rules)
+    market = inputs.Market(spark, data_dir, rules)
+    legs = features.flagged_legs(market.quotes(), market.prices(), rules)
     measures = [*slices.volume_measures(), *slices.outcome_measures(), slices.iv_share()]
     return slices.mean_volumes(slices.slice_totals(legs, *measures)).select(
         *SLICE_KEY,
@@ -61,8 +61,9 @@ def fill_slice_context(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give each slice its underlying's price and the indicators, carried forward over gaps."""
-    priced = slices.slice_totals(inputs.legs(spark, data_dir, rules), slices.first_underlying())
-    filled = history.fill_context(materialize(priced), inputs.macro(spark, data_dir))
+    market = inputs.Market(spark, data_dir, rules)
+    priced = slices.slice_totals(market.legs(), slices.first_underlying())
+    filled = history.fill_context(materialize(priced), market.macro())
     return filled.select(*SLICE_KEY, "underlying_last", *INDICATORS, "filled_values")
 
 
@@ -80,17 +81,26 @@ def binarize_iv_share(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Split slices by date and flag the volatile ones, by a threshold taken from train only."""
-    legs = features.flagged_legs(inputs.quotes(spark, data_dir, rules), rules=rules)
+    legs = features.flagged_legs(inputs.Market(spark, data_dir, rules).quotes(), rules=rules)
     shares = materialize(slices.slice_totals(legs, slices.iv_share()))
     flagged = history.binarize_iv_share(history.time_split(shares, rules))
     return flagged.select(*SLICE_KEY, "split", "iv_share", "threshold", "iv_flag")
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    macro_path: str | None = None,
 ) -> DataFrame:
-    """Store every strategy's 16 features and label per slice as the table `features`."""
-    table = inputs.examples(spark, data_dir, rules).select(*features.FEATURE_TABLE_COLUMNS)
+    """Store every strategy's 16 features and label per slice as the table `features`.
+
+    `macro_path` names other indicators, such as the sheet of `build_daily_indicators`.
+    """
+    macro = read_input(spark, data_dir, "macro_daily", macro_path) if macro_path else None
+    examples = inputs.Market(spark, data_dir, rules).examples(macro)
+    table = examples.select(*features.FEATURE_TABLE_COLUMNS)
     path = f"{output_folder(spark, out_dir)}/features"
     return write_table(table, path, partition_by=["strategy", "split"])
 

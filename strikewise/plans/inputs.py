@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from strikewise.domain import Rules
 from strikewise.learning.node_tables import StoredForests, forest_health
 from strikewise.operators.advice import Predictor
-from strikewise.operators.features import build_examples, feature_slices
+from strikewise.operators.features import (
+    as_examples,
+    build_examples,
+    feature_slices,
+    from_slice_totals,
+)
 from strikewise.operators.legs import labelled_legs, traded_legs
 from strikewise.operators.quotes import clean_quotes
 from strikewise.operators.slices import outcome_measures, slice_totals
 from strikewise.runtime import run_concurrently
+from strikewise.sources.key_sets import KeySet
+from strikewise.sources.market_store import MarketStore
 from strikewise.sources.model_store import releases_in
 from strikewise.sources.storage import write_scratch_table
 from strikewise.sources.tables import read_input
@@ -22,45 +29,100 @@ logger = logging.getLogger(__name__)
 
 
 def quotes(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The cleaned quotes."""
+    """The cleaned lines of the data folder's own chain."""
     return clean_quotes(read_input(spark, data_dir, "option_chain"), rules)
 
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily closing prices."""
+    """The data folder's own closing prices."""
     return read_input(spark, data_dir, "underlying_prices")
 
 
 def macro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily economic indicators."""
+    """The data folder's own economic indicators."""
     return read_input(spark, data_dir, "macro_daily")
 
 
+class Market:
+    """A data folder's quotes, prices and indicators, with all deliveries that have been published.
+
+    Those are the latest version of its nightly store, or its own tables if it has no store. A job
+    makes one `Market`, so that all it reads belongs to the same version.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules):
+        store = MarketStore(spark, data_dir)
+        self._spark, self._data_dir, self._rules = spark, data_dir, rules
+        self._published = store.published() if store.latest() else None
+
+    def quotes(self) -> DataFrame:
+        """The clean quotes."""
+        if self._published:
+            return self._published.quotes(self._rules)
+        return quotes(self._spark, self._data_dir, self._rules)
+
+    def prices(self) -> DataFrame:
+        """The daily closing prices."""
+        return self._table("underlying_prices")
+
+    def macro(self) -> DataFrame:
+        """The daily economic indicators."""
+        return self._table("macro_daily")
+
+    def legs(self) -> DataFrame:
+        """The traded legs with their buckets."""
+        return traded_legs(self.quotes(), self._rules)
+
+    def legs_with_outcomes(self) -> DataFrame:
+        """The traded legs with their buckets, settlement prices and profits."""
+        return labelled_legs(self.quotes(), self.prices(), self._rules)
+
+    def slices(self, symbols: KeySet | None = None) -> DataFrame:
+        """The slices of all or of some underlyings, with their 16 features and without outcomes."""
+        if self._has_features():
+            return self._published.slices(symbols)
+        wanted = symbols.pick(self.quotes()) if symbols else self.quotes()
+        return feature_slices(wanted, self.macro(), rules=self._rules)
+
+    def examples(self, macro: DataFrame | None = None) -> DataFrame:
+        """The labelled examples of all four strategies, optionally with other indicators."""
+        macro = self.macro() if macro is None else macro
+        if self._has_features():
+            return as_examples(from_slice_totals(self._published.slice_totals(), macro, self._rules))
+        return build_examples(self.quotes(), self.prices(), macro, self._rules)
+
+    def _has_features(self) -> bool:
+        return self._published is not None and self._published.follows(self._rules)
+
+    def _table(self, name: str) -> DataFrame:
+        if self._published:
+            return self._published.table(name)
+        return read_input(self._spark, self._data_dir, name)
+
+
 def legs(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The traded legs with their buckets."""
-    return traded_legs(quotes(spark, data_dir, rules), rules)
+    """The market's traded legs with their buckets."""
+    return Market(spark, data_dir, rules).legs()
 
 
 def legs_with_outcomes(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The traded legs with their buckets, settlement prices and profits."""
-    return labelled_legs(quotes(spark, data_dir, rules), prices(spark, data_dir), rules)
+    """The market's traded legs with their buckets, settlement prices and profits."""
+    return Market(spark, data_dir, rules).legs_with_outcomes()
 
 
 def slices_with_outcomes(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The slices with each bucket's legs and wins."""
+    """The market's slices with each bucket's legs and wins."""
     return slice_totals(legs_with_outcomes(spark, data_dir, rules), *outcome_measures())
 
 
 def slices_with_features(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The slices with their 16 features. Serving needs no outcomes, so no prices are read."""
-    return feature_slices(quotes(spark, data_dir, rules), macro(spark, data_dir), rules=rules)
+    """The market's slices with their 16 features. That needs no outcomes, so no price is read."""
+    return Market(spark, data_dir, rules).slices()
 
 
 def examples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    """The labelled examples of all four strategies."""
-    return build_examples(
-        quotes(spark, data_dir, rules), prices(spark, data_dir), macro(spark, data_dir), rules
-    )
+    """The market's labelled examples of all four strategies."""
+    return Market(spark, data_dir, rules).examples()
 
 
 def stored_examples(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
@@ -76,8 +138,12 @@ def forests_in_service(spark: SparkSession, data_dir: str, path: str | None = No
 
 
 def stored_forests(spark: SparkSession, data_dir: str, path: str | None = None) -> Predictor:
-    """Load the `forests_in_service`, and warn of any missing or damaged one."""
-    nodes = forests_in_service(spark, data_dir, path)
+    """Load the `forests_in_service`."""
+    return predictor_of(forests_in_service(spark, data_dir, path))
+
+
+def predictor_of(nodes: DataFrame) -> Predictor:
+    """Load the forests of a node table, and warn of any missing or damaged one."""
     for strategy, trees, _, broken_trees in forest_health(nodes).collect():
         if trees == 0:
             logger.warning("No stored forest for %s", strategy)

@@ -58,7 +58,7 @@ def flag_iv_above_median(
 
 def traded_legs(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the call and put legs that traded, each classed as in, at or out of the money."""
-    return inputs.legs(spark, data_dir, rules).select(
+    return legs.traded_legs(inputs.quotes(spark, data_dir, rules), rules).select(
         *LEG_KEY,
         *("symbol", "quote_date", "expire_date", "dte", "underlying_last", "strike"),
         *("premium", "iv", "volume", "overall_volume", "moneyness", "bucket_code"),

@@ -56,7 +56,8 @@ def split_leakage_report(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Measure what training learns about the test period from late expiries and the mean IV."""
-    return diagnostics.split_leakage(split_legs(inputs.quotes(spark, data_dir, rules)), rules)
+    quotes = inputs.Market(spark, data_dir, rules).quotes()
+    return diagnostics.split_leakage(split_legs(quotes), rules)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,8 +76,8 @@ def strategy_payoff_summary(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Set how often each strategy wins beside how much it wins or loses, with subtotals."""
-    quotes = inputs.quotes(spark, data_dir, rules)
-    return diagnostics.payoff_summary(flagged_legs(quotes, inputs.prices(spark, data_dir), rules))
+    market = inputs.Market(spark, data_dir, rules)
+    return diagnostics.payoff_summary(flagged_legs(market.quotes(), market.prices(), rules))
 
 
 def bull_spread_outcomes(
@@ -90,7 +91,7 @@ def approx_iv_quantiles(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Estimate IV percentiles per underlying and side, as cheap candidates for a threshold."""
-    return sketches.iv_quantiles(split_legs(inputs.quotes(spark, data_dir, rules)))
+    return sketches.iv_quantiles(split_legs(inputs.Market(spark, data_dir, rules).quotes()))
 
 
 def approx_pnl_quantiles(

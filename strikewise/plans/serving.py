@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, FEATURES, SLICE_KEY, STRATEGIES, Rules
 from strikewise.functions.options import month_text
-from strikewise.learning.forests import fit_on_train, predict_bucket
+from strikewise.learning.forests import fit_on_train
+from strikewise.learning.groves import saved_predictor
 from strikewise.learning.settings import STANDARD_FOREST
 from strikewise.operators import advice, requests
-from strikewise.operators.features import assemble_features, feature_slices
+from strikewise.operators.features import assemble_features
 from strikewise.operators.slices import slice_totals
 from strikewise.plans import inputs
 from strikewise.runtime import join_lookup, materialize, output_folder, run_concurrently
 from strikewise.sources.advice_store import AdviceStore
 from strikewise.sources.feature_files import read_feature_files, write_feature_files
-from strikewise.sources.model_store import load_models, save_models
+from strikewise.sources.key_sets import symbols_of
+from strikewise.sources.model_store import save_models
 from strikewise.sources.storage import write_table
 from strikewise.sources.tables import read_input
 
@@ -53,7 +55,8 @@ def nearest_dte(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 
 def request_vectors(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show the model inputs behind each request: its slices' features, with the user's view."""
-    slices = _serving_slices(spark, data_dir, rules)
+    asked = read_input(spark, data_dir, "requests")
+    slices = _serving_slices(inputs.Market(spark, data_dir, rules), asked)
     matched = join_lookup(_matches(spark, data_dir, slices, rules), slices, SLICE_KEY, "inner")
     viewed = advice.override_iv(matched.withColumn("stored_iv_flag", F.col("iv_flag")))
     return assemble_features(viewed).select("request_id", "side", "stored_iv_flag", "features")
@@ -72,7 +75,8 @@ def recommend_from_stored_models(
     Requests and forests come from the data folder unless other paths are given. A request that
     cannot be answered gets a `status` that says why, and never fails the job.
     """
-    answered = _recommendations(spark, data_dir, rules, requests_path, forests_path)
+    market = inputs.Market(spark, data_dir, rules)
+    answered = _recommendations(spark, data_dir, market, rules, requests_path, forests_path)
     path = f"{output_folder(spark, out_dir)}/recommendations"
     return write_table(advice.as_answers(answered), path)
 
@@ -130,10 +134,9 @@ def recommend_from_run(
     of the four models picked.
     """
     files = read_feature_files(spark, f"{run_dir}/feature_files").select(*SERVING_COLUMNS)
-    slices, models = run_concurrently(
-        spark, [partial(materialize, files), partial(load_models, spark, f"{run_dir}/models")]
+    slices, predict = run_concurrently(
+        spark, [partial(materialize, files), partial(saved_predictor, spark, f"{run_dir}/models")]
     )
-    predict = partial(predict_bucket, models=models)
     asked = read_input(spark, data_dir, "requests", requests_path)
     answered = advice.recommend(asked, slices, predict, rules)
     explained = answered.select(
@@ -164,21 +167,18 @@ def recommended_contracts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Name the five most traded contracts in every bucket that a request should buy or sell."""
-    answered = _recommendations(spark, data_dir, rules)
-    return advice.recommended_contracts(answered, inputs.legs(spark, data_dir, rules))
+    market = inputs.Market(spark, data_dir, rules)
+    answered = _recommendations(spark, data_dir, market, rules)
+    return advice.recommended_contracts(answered, market.legs())
 
 
 def recommendation_outcomes(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Measure how often the advice would have profited, by trade, volatility view and period."""
-    answered, legs = run_concurrently(
-        spark,
-        [
-            partial(_recommendations, spark, data_dir, rules),
-            partial(inputs.legs_with_outcomes, spark, data_dir, rules),
-        ],
-    )
+    market = inputs.Market(spark, data_dir, rules)
+    answer = partial(_recommendations, spark, data_dir, market, rules)
+    answered, legs = run_concurrently(spark, [answer, market.legs_with_outcomes])
     return advice.recommendation_outcomes(answered, legs, rules)
 
 
@@ -208,14 +208,9 @@ def iv_view_sensitivity(
     return advice.iv_view_sensitivity(slices, predict)
 
 
-def _serving_slices(
-    spark: SparkSession, data_dir: str, rules: Rules, requests_path: str | None = None
-) -> DataFrame:
+def _serving_slices(market: inputs.Market, asked: DataFrame) -> DataFrame:
     """The features of the underlyings that are asked about, materialized for several readers."""
-    symbols = read_input(spark, data_dir, "requests", requests_path).select("symbol").distinct()
-    quotes = join_lookup(inputs.quotes(spark, data_dir, rules), symbols, ["symbol"], "semi")
-    slices = feature_slices(quotes, inputs.macro(spark, data_dir), rules=rules)
-    return materialize(slices.select(*SERVING_COLUMNS))
+    return materialize(market.slices(symbols_of(asked)).select(*SERVING_COLUMNS))
 
 
 def _dated_requests(
@@ -233,11 +228,12 @@ def _matches(spark: SparkSession, data_dir: str, slices: DataFrame, rules: Rules
 def _recommendations(
     spark: SparkSession,
     data_dir: str,
+    market: inputs.Market,
     rules: Rules,
     requests_path: str | None = None,
     forests_path: str | None = None,
 ) -> DataFrame:
-    build = partial(_serving_slices, requests_path=requests_path)
-    slices, predict = inputs.beside_forests(build, spark, data_dir, rules, forests_path)
     asked = read_input(spark, data_dir, "requests", requests_path)
+    load = partial(inputs.stored_forests, spark, data_dir, forests_path)
+    slices, predict = run_concurrently(spark, [partial(_serving_slices, market, asked), load])
     return advice.recommend(asked, slices, predict, rules)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, STRATEGIES, Rules
 from strikewise.functions.options import is_train
-from strikewise.learning.forests import fit_models, predict_bucket
+from strikewise.learning.groves import fit_and_save_models, saved_predictor
 from strikewise.learning.settings import FULL_GRID, ForestSettings, Grid
 from strikewise.learning.tuning import best_settings, cross_validate
 from strikewise.operators.backtest import backtest, for_every_strategy
@@ -16,7 +16,7 @@ from strikewise.operators.scorecard import collect_metrics
 from strikewise.plans import inputs
 from strikewise.runtime import run_concurrently
 from strikewise.sources.feature_files import write_feature_files
-from strikewise.sources.model_store import load_models, read_card, save_models
+from strikewise.sources.model_store import read_card
 from strikewise.sources.run_log import read_run_log, write_metrics
 from strikewise.sources.storage import list_names, read_marker, write_marker, write_table_once
 
@@ -74,8 +74,8 @@ class TrainingRun:
             settings = {name: winners[name] for name in unfinished if name in winners}
         else:
             settings = dict.fromkeys(unfinished, self._forests)
-        models = fit_models(self.examples.where(is_train()), settings)
-        save_models(self._spark, models, self._models_folder, unfinished, attempt=self.attempt)
+        train = self.examples.where(is_train())
+        fit_and_save_models(train, settings, self._models_folder, unfinished, attempt=self.attempt)
 
     def finish(self) -> DataFrame:
         """Do all remaining steps, and return the backtest of the saved models."""
@@ -83,8 +83,8 @@ class TrainingRun:
         run_concurrently(self._spark, [self.train, self.export_features])
 
         def evaluate() -> DataFrame:
-            scored = predict_bucket(examples, load_models(self._spark, self._models_folder))
-            return for_every_strategy(backtest(scored))
+            predict = saved_predictor(self._spark, self._models_folder)
+            return for_every_strategy(backtest(predict(examples)))
 
         results = write_table_once(self._spark, evaluate, f"{self.folder}/backtest")
         write_metrics(collect_metrics(results), self._log_path, self.run_id)

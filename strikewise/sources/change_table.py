@@ -12,6 +12,8 @@ from strikewise.sources.storage import list_names, read_marker, write_marker, wr
 # Reduces rows to one per key. It must give the same result in any order and in several steps.
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 FAN_IN = 8
+# A filter on the key skips whole Parquet pages, so this is the least that it reads of a file.
+PAGE_ROWS = 2_000
 
 
 class ChangeTable:
@@ -20,18 +22,41 @@ class ChangeTable:
     A change is appended as a part of its own, and counts once its entry in `log` lists the parts in
     force, so a reader never sees half of one. Reading folds those parts; filters on the key reach
     the files, which are sorted by it. Whenever `FAN_IN` parts hold equally many changes they are
-    folded into one, so a row is rewritten only logarithmically often. Nothing is ever deleted.
+    folded into one, so a row is rewritten only logarithmically often. Nothing is ever deleted, and
+    so the table can also be read as it was after any number of changes.
+
+    Rows that agree in the columns `cluster_by` are written to as few files as their size allows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold: Fold
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        fold: Fold,
+        cluster_by: Sequence[str] = (),
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._key, self._fold = key, fold
+        self._key, self._fold, self._cluster_by = key, fold, cluster_by
+
+    def read(self, changes: int | None = None) -> DataFrame:
+        """One row per key, now or after so many changes."""
+        return self._folded(self._parts_in_force(changes))
+
+    def read_some(self, changes: int | None = None) -> DataFrame:
+        """`read`, for a reader that goes on to pick a few keys: only those rows are folded."""
+        parts = self._parts_in_force(changes)
+        rows = self._rows(parts)
+        return self._fold(rows, self._key).select(rows.columns) if len(parts) > 1 else rows
+
+    def read_change(self, number: int) -> DataFrame:
+        """The rows of one change, counted from 1."""
+        return self._rows([(number, number)])
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._folded(self._parts_in_force())
+    def changes(self) -> int:
+        """How many changes have been merged."""
+        return max((last for _, last in self._parts_in_force()), default=0)
 
     def is_applied(self, change_id: str) -> bool:
         """Whether a change has been merged completely."""
@@ -56,9 +81,10 @@ class ChangeTable:
     def _entry(self, name: str) -> dict | None:
         return read_marker(self._spark, f"{self._path}/log/{name}")
 
-    def _parts_in_force(self) -> list[Sequence[int]]:
+    def _parts_in_force(self, changes: int | None = None) -> list[Sequence[int]]:
         """Each part as the numbers of its first and last change."""
-        return next(filter(None, map(self._entry, self._log())), {"parts": []})["parts"]
+        names = (n for n in self._log() if changes is None or int(n.partition("_")[0]) <= changes)
+        return next(filter(None, map(self._entry, names)), {"parts": []})["parts"]
 
     def _folder(self, first: int, last: int) -> str:
         return f"{self._path}/parts/{first}-{last}"
@@ -82,7 +108,9 @@ class ChangeTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> tuple[int, int]:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        write_table(typed.sortWithinPartitions(*self._key), self._folder(first, last))
+        clustered = typed.hint("rebalance", *self._cluster_by) if self._cluster_by else typed
+        ordered = clustered.sortWithinPartitions(*self._key)
+        write_table(ordered, self._folder(first, last), page_rows=PAGE_ROWS)
         return first, last
 
 

@@ -1,44 +1,35 @@
 """A stored feature table that is kept up to date as new and late quotes and prices arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, Rules
-from strikewise.operators.features import FEATURE_TABLE_COLUMNS, from_slice_totals
+from strikewise.domain import DEFAULT_RULES, Rules
+from strikewise.operators.features import FEATURE_TABLE_COLUMNS
 from strikewise.operators.market import daily_closes, daily_indicators
 from strikewise.operators.quotes import clean_quotes
-from strikewise.operators.slices import best_bucket
-from strikewise.sources.change_table import ChangeTable
-from strikewise.sources.feature_files import COLUMN_TYPES
-from strikewise.sources.slice_store import SliceStore
+from strikewise.sources.example_store import ExampleStore
+from strikewise.sources.slice_store import MarketChange
 from strikewise.sources.storage import append_batch, exists, fingerprint, read_batches
 from strikewise.sources.versions import Versions
 
-SCHEMA = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in FEATURE_TABLE_COLUMNS)
-
 
 class FeatureStore:
     """The feature table under `path`, with a ledger of the inputs that it reflects.
 
-    An update reads only the raw quotes loaded since the last one, and keeps them, typed, in the
-    table `quotes`. It sums only the slices that they or a moved settlement touch, and writes only
-    the feature rows that came out different. Quotes are never withdrawn, and `loaded_at`
-    never runs backwards.
+    An update parses only the raw quotes loaded since the last one, keeps them in the table `quotes`,
+    and hands them to an `ExampleStore`. It also counts the quotes loaded before that. If there are
+    more than the ledger knows, some were backfilled, and all ids are compared to find them. Quotes
+    are never withdrawn.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self._spark, self._rules, self._quotes_path = spark, rules, f"{path}/quotes"
-        schema = StructType.fromDDL(f"{SCHEMA}, update_no int")
-        self._table = ChangeTable(spark, f"{path}/features", schema, EXAMPLE_KEY, _newest)
-        self._slices = SliceStore(spark, f"{path}/slices", rules)
+        self._store = ExampleStore(spark, path, rules)
         self._ledger = Versions(spark, f"{path}/ledger")
 
     def read(self) -> DataFrame:
-        """The current feature table."""
-        return self._table.read().drop("update_no")
+        """The feature table after the last finished update."""
+        return self._store.examples.read(self.updates()).select(*FEATURE_TABLE_COLUMNS)
 
     def updates(self) -> int:
         """How many updates have been finished."""
@@ -55,39 +46,29 @@ class FeatureStore:
             self._apply(new_quotes, prices, macro, lookups)
 
     def _last_facts(self) -> dict:
-        return self._ledger.facts(self.updates()) or {}
+        return self._ledger.facts(self.updates()) or {"through": None, "quotes": 0}
 
     def _unapplied(self, chain: DataFrame) -> DataFrame:
-        quotes, loaded_through = clean_quotes(chain, self._rules), self._last_facts().get("through")
-        if loaded_through is None:
+        quotes, last = clean_quotes(chain, self._rules), self._last_facts()
+        if last["through"] is None:
             return quotes
-        is_recent = F.col("loaded_at") >= F.lit(loaded_through).cast("timestamp_ntz")
         stored = read_batches(self._spark, self._quotes_path, quotes.schema)
-        applied = stored.where(is_recent & (F.col("batch_id") <= self.updates()))
-        return quotes.where(is_recent).join(applied, "quote_id", "anti")
+        applied = stored.where(F.col("batch_id") <= self.updates())
+        is_recent = F.col("loaded_at") >= F.lit(last["through"]).cast("timestamp_ntz")
+        if quotes.where(~is_recent).count() + applied.where(is_recent).count() == last["quotes"]:
+            quotes, applied = quotes.where(is_recent), applied.where(is_recent)
+        return quotes.join(applied, "quote_id", "anti")
 
     def _apply(
         self, new_quotes: DataFrame, prices: DataFrame, macro: DataFrame, lookups: list[str] | None
     ) -> None:
-        number = self.updates() + 1
-        by_expiry = new_quotes.sortWithinPartitions("expire_date")
-        added = append_batch(by_expiry, self._quotes_path, number)
+        number, last = self.updates() + 1, self._last_facts()
+        by_day = new_quotes.sortWithinPartitions("quote_date", "expire_date")
+        added = append_batch(by_day, self._quotes_path, number)
         quotes = read_batches(self._spark, self._quotes_path, added.schema)
-        slices = self._slices.update(number, quotes, added, prices)
-        fresh = best_bucket(from_slice_totals(slices, macro, self._rules))
-        changes = _not_stored(fresh.select(*FEATURE_TABLE_COLUMNS), self.read())
-        self._table.merge(f"update-{number}", changes.withColumn("update_no", F.lit(number)))
-        through = added.selectExpr("string(max(loaded_at))").first()[0]
-        through = through or self._last_facts().get("through")
-        self._ledger.mark_published(number, through=through, lookups=lookups)
-
-
-def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(F.max_by(values, "update_no").alias("row")).select(*key, "row.*")
-
-
-def _not_stored(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fresh rows that are new or differ from the stored ones in any column."""
-    same = [fresh[name].eqNullSafe(stored[name]) for name in fresh.columns]
-    return fresh.join(stored, same, "anti")
+        earlier = quotes.where(F.col("batch_id") < number)
+        self._store.update(number, MarketChange(quotes, earlier, added, prices), macro)
+        latest = F.greatest(F.max("loaded_at"), F.lit(last["through"]).cast("timestamp_ntz"))
+        through, count = added.select(latest.cast("string"), F.count("*")).first()
+        facts = {"through": through, "quotes": last["quotes"] + count, "lookups": lookups}
+        self._ledger.mark_published(number, **facts)

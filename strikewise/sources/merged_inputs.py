@@ -58,15 +58,32 @@ class MergedInput:
     def upsert(self) -> DataFrame:
         """Load the table if need be, merge the deliveries, and return it as read back."""
         self.load()
-        change_id = fingerprint(self._files.select("file_id"))
-        rejects = partial(vendor.rejects, self._files)
-        write_table_once(self._spark, rejects, f"{self._path}/rejects/{change_id}")
-        self._merge(change_id, self.delivered, self._flaw())
+        self.merge_deliveries()
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the `action` by which deliveries changed it."""
-        return with_action(self._table.read())
+    def merge_deliveries(self) -> None:
+        """Merge the delivered files into the loaded table, unless that is done."""
+        change_id = fingerprint(self._files.select("file_id"))
+        rejects, path = partial(vendor.rejects, self._files), f"{self._path}/rejects/{change_id}"
+        run_concurrently(
+            self._spark,
+            [
+                partial(write_table_once, self._spark, rejects, path),
+                lambda: self._merge(change_id, self.delivered, self._flaw()),
+            ],
+        )
+
+    def merges(self) -> int:
+        """How many changes the table has taken, its first load included."""
+        return self._table.changes()
+
+    def read(self, merges: int | None = None) -> DataFrame:
+        """The rows now or after so many merges, each with the `action` that deliveries took."""
+        return self._as_rows(self._table.read(merges))
+
+    def read_some(self, merges: int | None = None) -> DataFrame:
+        """`read`, for a reader that goes on to pick a few keys."""
+        return self._as_rows(self._table.read_some(merges))
 
     def _merge(self, change_id: str, rows: DataFrame, flaw: Column) -> None:
         unusable = partial(rows.withColumn("reason", flaw).where, "reason IS NOT NULL")
@@ -88,11 +105,16 @@ class MergedInput:
         """Rows as the table stores them."""
         return rows
 
+    def _as_rows(self, entries: DataFrame) -> DataFrame:
+        return with_action(entries)
+
 
 class MergedChain(MergedInput):
     """One row per quote. The most recent line supplies all values, nulls included."""
 
-    feed, key, columns = vendor.CHAIN, QUOTE_KEY, QUOTE_COLUMNS
+    # Updates look for a few days or expiries of all underlyings, so the files are sorted by those.
+    key = ("quote_date", "expire_date", "symbol", "strike")
+    feed, columns = vendor.CHAIN, QUOTE_COLUMNS
 
     def _as_first_load(self, source: DataFrame) -> DataFrame:
         return as_first_load(type_chain(source), self.columns, line_no="quote_id")
@@ -115,14 +137,13 @@ class MergedIndicators(MergedInput):
 
     feed, key, columns = vendor.MACRO, ("macro_date", "indicator"), ("macro_date", *INDICATORS)
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the `action` by which deliveries changed it."""
+    def _as_rows(self, entries: DataFrame) -> DataFrame:
         values = (
             F.max(F.when(F.col("indicator") == name, F.col("value"))).alias(name)
             for name in INDICATORS
         )
         origin = (F.max(name).alias(name) for name in ("file_id", "in_first_load"))
-        return with_action(self._table.read().groupBy("macro_date").agg(*values, *origin))
+        return with_action(entries.groupBy("macro_date").agg(*values, *origin))
 
     def _as_first_load(self, source: DataFrame) -> DataFrame:
         return super()._as_first_load(daily_indicators(source))

@@ -1,8 +1,10 @@
 """Where models are kept between training and serving, under one naming rule for both."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,14 @@ class MissingModelError(FileNotFoundError):
     """A strategy's model was never saved, or its saving did not finish."""
 
 
+class Grove(NamedTuple):
+    """Some trees of a forest, saved at `path` as an MLlib model of their own."""
+
+    path: str
+    trees: int
+    nodes: int
+
+
 def releases_in(spark: SparkSession, folder: str) -> Versions:
     """The releases of a folder, each of which has a table `forest_nodes`."""
     return Versions(spark, f"{folder}/releases")
@@ -43,7 +53,7 @@ def _card_path(folder: str, strategy: str) -> str:
 
 def read_card(spark: SparkSession, folder: str, strategy: str) -> dict | None:
     """The facts recorded with a strategy's model; None unless the model was saved completely."""
-    return read_marker(spark, _card_path(folder, strategy))
+    return read_marker(spark, _card_path(folder, strategy)) or None
 
 
 def save_models(
@@ -62,12 +72,47 @@ def save_models(
     def save(strategy: str) -> None:
         if strategy in models:
             models[strategy].write().overwrite().save(f"{folder}/{strategy}")
-        card = {"fitted": strategy in models, "layout": LAYOUT, **facts}
-        write_marker(spark, _card_path(folder, strategy), **card)
+        nodes = models[strategy].totalNumNodes if strategy in models else 0
+        _write_card(spark, folder, strategy, nodes, facts)
 
     run_concurrently(spark, (partial(save, strategy) for strategy in strategies))
 
 
+def save_groves(
+    spark: SparkSession, groves: Sequence[Grove], folder: str, strategy: str, **facts: object
+) -> None:
+    """Join saved groves, file to file, into the strategy's model as `save_models` would leave it."""
+    path = f"{folder}/{strategy}"
+    *firsts, trees = accumulate((grove.trees for grove in groves), initial=0)
+
+    def join(table: str) -> None:
+        schema = spark.read.parquet(f"{groves[0].path}/{table}").schema
+        parts = (spark.read.schema(schema).parquet(f"{grove.path}/{table}") for grove in groves)
+        renumbered = (p.withColumn("treeID", p["treeID"] + first) for p, first in zip(parts, firsts))
+        write_table(union_all(renumbered), f"{path}/{table}")
+
+    def describe() -> None:
+        metadata = json.loads(spark.read.text(f"{groves[0].path}/metadata").first()[0])
+        metadata["numTrees"] = metadata["paramMap"]["numTrees"] = trees
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(metadata)))
+        line.write.mode("overwrite").text(f"{path}/metadata")
+
+    # A blank card withdraws an earlier model while its files are being replaced.
+    write_marker(spark, _card_path(folder, strategy))
+    run_concurrently(spark, [partial(join, "data"), partial(join, "treesMetadata"), describe])
+    _write_card(spark, folder, strategy, sum(grove.nodes for grove in groves), facts)
+
+
+def _write_card(spark: SparkSession, folder: str, strategy: str, nodes: int, facts: dict) -> None:
+    card = {"fitted": nodes > 0, "nodes": nodes, "layout": LAYOUT, **facts}
+    write_marker(spark, _card_path(folder, strategy), **card)
+
+
+def saved_nodes(spark: SparkSession, folder: str) -> int:
+    """How many nodes the saved models have together, by their cards."""
+    return sum(read_card(spark, folder, name)["nodes"] for name in _fitted_strategies(spark, folder))
+
+
 def load_models(spark: SparkSession, folder: str) -> Models:
     """The model of every strategy that has one. Fails if a strategy was not saved at all."""
     fitted = _fitted_strategies(spark, folder)

@@ -1,123 +1,171 @@
-"""Slice totals that follow a changing chain without being rebuilt from it."""
+"""Slice totals that follow a changing chain at the cost of the change."""
 
-from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strikewise.domain import DEFAULT_RULES, SLICE_KEY, Rules
+from strikewise.domain import BUCKETS, DEFAULT_RULES, SIDES, SLICE_KEY, Rules
+from strikewise.functions.options import bucket_column, by_side, each_of, flag_above
+from strikewise.operators.history import HISTORY_KEY
 from strikewise.operators.legs import filter_traded, profit_labels, split_legs, traded_legs
-from strikewise.operators.market import daily_totals, settle_at, settlement_prices
+from strikewise.operators.market import PRICE_KEY, daily_closes, daily_totals
 from strikewise.operators.quotes import filter_dated
 from strikewise.operators.slices import (
     first_underlying,
-    iv_share,
     outcome_measures,
     slice_totals,
     volume_measures,
 )
-from strikewise.operators.volatility import flag_high_iv, mean_iv_over_days
-from strikewise.runtime import Lookup, among_values_of, run_concurrently, union_all
-from strikewise.sources.storage import write_table_once
+from strikewise.runtime import Lookup, join_lookup, materialize, run_concurrently, union_all
+from strikewise.sources.change_table import add_up
+from strikewise.sources.key_sets import AllKeys, KeySet
+from strikewise.sources.mean_index import MeanIndex
+from strikewise.sources.versioned_table import VersionedTable
 
 DAY = ("symbol", "quote_date")
-TENOR = (*DAY, "dte")
 EXPIRY = ("symbol", "expire_date")
+DAY_TOTALS = """price double, close_price double,
+    c_iv_sum double, p_iv_sum double, c_iv_count bigint, p_iv_count bigint"""
+SIZES = ("legs", *(bucket_column(bucket, "legs") for bucket in BUCKETS))
+WINS = tuple(bucket_column(b, wins) for wins in ("long_wins", "short_wins") for b in BUCKETS)
+AMOUNTS = ("volume_sum", "overall_volume_sum", *(bucket_column(b, "volume_sum") for b in BUCKETS))
+SLICE_TOTALS = ", ".join(
+    [
+        *(f"{name} bigint" for name in (*SIZES, *WINS, "open_legs", "high_legs")),
+        *(f"{name} double" for name in (*AMOUNTS, "underlying_last")),
+    ]
+)
 
 
-class SliceStore:
-    """Numbered states under `path`, each worked out from the one before it.
+class MarketChange(NamedTuple):
+    """An update's inputs. The tables are whole, and only the rows that it needs are read.
 
-    A state holds the totals per underlying and day, the settlement prices, and the totals per
-    slice. Only slices that have changed quotes or a moved settlement are summed anew. The mean IV
-    moves with every quote, so `iv_share` takes a pass over the IVs and volumes of the underlyings
-    that changed. Each table is written once, so a stopped update goes on where it was.
+    `touched` has the `symbol` and `quote_date` of the clean quotes that came, went or differ.
+    `repriced` has the `symbol` and `price_date` of the closes that may differ; without it, all
+    closes are compared with the stored ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
-        self._spark, self._path, self._rules = spark, path, rules
-
-    def read(self, state: int) -> DataFrame:
-        """A state's slices, as `features.from_slice_totals` takes them."""
-        return self._table(state, "slices")
+    quotes: DataFrame
+    earlier_quotes: DataFrame
+    touched: DataFrame
+    prices: DataFrame
+    repriced: DataFrame | None = None
 
-    def update(
-        self, state: int, quotes: DataFrame, changed: DataFrame, prices: DataFrame
-    ) -> DataFrame:
-        """Write and return a state, numbered from 1, given all clean quotes as they are now.
-
-        `changed` has the `symbol` and `quote_date` of the quotes that came, went or differ.
-        """
-        if state == 1:
-            days = self._once(state, "days", partial(daily_totals, quotes))
-            settlements = self._once(state, "settlements", partial(settlement_prices, days, prices))
-            totals = partial(self._totals, quotes, settlements)
-            shares = partial(_iv_shares, quotes, days)
-        else:
-            changed_days = Lookup(changed.select(*DAY).distinct(), DAY)
-            recent = _restrict(quotes, changed_days, "quote_date")
-            updated_days = partial(self._updated_days, state, quotes, recent, changed_days)
-            days = self._once(state, "days", updated_days)
-            settlements = self._once(state, "settlements", partial(settlement_prices, days, prices))
-            totals = partial(self._updated_totals, state, quotes, recent, changed_days, settlements)
-            shares = partial(self._updated_shares, state, quotes, changed_days.table, days)
 
-        def slices() -> DataFrame:
-            summed, shared = run_concurrently(self._spark, [totals, shares])
-            return summed.join(shared, list(SLICE_KEY))
-
-        return self._once(state, "slices", slices)
-
-    def _table(self, state: int, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._path}/{state}/{name}")
+class SliceStore:
+    """Numbered versions of the slice totals under `path`, each worked out from the one before it.
 
-    def _once(self, state: int, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return write_table_once(self._spark, build, f"{self._path}/{state}/{name}")
+    An update sums the slices of its touched days anew. All other slices keep their sums, and only
+    their counts are corrected: the wins from the quotes of expiries whose settlement moved, and
+    `high_legs` from an index of the legs by IV, in which it looks between the old mean and the new.
+    Each table takes a version once, so a stopped update goes on where it was.
+    """
 
-    def _updated_days(
-        self, state: int, quotes: DataFrame, recent: DataFrame, changed_days: Lookup
-    ) -> DataFrame:
-        kept = changed_days.join_to(filter_dated(self._table(state - 1, "days")), "anti")
-        undated = quotes.where("quote_date IS NULL")
-        return kept.unionByName(daily_totals(recent.unionByName(undated)))
-
-    def _totals(self, quotes: DataFrame, settlements: DataFrame) -> DataFrame:
-        legs = profit_labels(traded_legs(settle_at(quotes, settlements), self._rules))
-        return slice_totals(legs, *volume_measures(), first_underlying(), *outcome_measures())
-
-    def _updated_totals(
-        self,
-        state: int,
-        quotes: DataFrame,
-        recent: DataFrame,
-        changed_days: Lookup,
-        settlements: DataFrame,
-    ) -> DataFrame:
-        earlier = self._table(state - 1, "slices").drop("iv_share")
-        both = union_all([self._table(state - 1, "settlements"), settlements])
-        moved = both.groupBy(*EXPIRY, "settle_price").count().where("count = 1")
-        resettled = _restrict(quotes, _keys([moved], EXPIRY), "expire_date")
-        stale = _keys([recent, resettled, changed_days.join_to(earlier, "semi")], TENOR)
-        summed_anew = self._totals(_restrict(quotes, stale, "quote_date"), settlements)
-        return stale.join_to(earlier, "anti").unionByName(summed_anew)
-
-    def _updated_shares(
-        self, state: int, quotes: DataFrame, changed: DataFrame, days: DataFrame
+    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
+        day, slice_key = "quote_date date, symbol string", "symbol string, side string"
+        self._spark, self._rules = spark, rules
+        self._days = VersionedTable(spark, f"{path}/days", day, DAY_TOTALS)
+        self._ivs = MeanIndex(spark, f"{path}/ivs")
+        self.totals = VersionedTable(
+            spark, f"{path}/totals", f"{slice_key}, quote_date date, dte double", SLICE_TOTALS
+        )
+
+    def read(self, version: int) -> DataFrame:
+        """A version's slices, as `features.from_slice_totals` takes them."""
+        return with_iv_share(self.totals.read(version))
+
+    def update(self, version: int, change: MarketChange) -> DataFrame:
+        """Write a version, numbered from 1, and return its change rows."""
+        return self.totals.write(version, partial(self._changes, version, change))
+
+    def _changes(self, version: int, change: MarketChange) -> DataFrame:
+        if version == 1:
+            touched, recent = AllKeys(), change.quotes
+        else:
+            touched = KeySet.of(DAY, change.touched)
+            recent = materialize(touched.pick(change.quotes))
+        day_changes = self._days.write(
+            version, partial(self._day_changes, version, change, touched, recent)
+        )
+        means = self._ivs.move_means(version, partial(self._iv_totals, version, touched))
+        ivs = _iv_entries(recent, 1).union(_iv_entries(touched.pick(change.earlier_quotes), -1))
+        steps = [
+            partial(self._ivs.add, version, means, ivs),
+            partial(self._summed, version, recent, means),
+        ]
+        stored = self.totals.read_some(version - 1)
+        if version == 1:
+            return self.totals.differences(stored, run_concurrently(self._spark, steps)[1])
+
+        def corrections() -> KeySet:
+            flags = self._ivs.crossings(version, means).withColumnRenamed("gained", "high_legs")
+            both = union_all([flags, self._resettled(change.quotes, day_changes)])
+            return KeySet(touched.omit(both), SLICE_KEY)
+
+        _, summed, corrected = run_concurrently(self._spark, [*steps, corrections])
+        outdated = corrected.pick(stored)
+        fresh = summed.unionByName(add_up(union_all([outdated, corrected.table]), SLICE_KEY))
+        return self.totals.differences(touched.pick(stored).unionByName(outdated), fresh)
+
+    def _day_changes(
+        self, version: int, change: MarketChange, touched: KeySet | AllKeys, recent: DataFrame
     ) -> DataFrame:
-        symbols = _keys([changed], ["symbol"])
-        kept = symbols.join_to(self.read(state - 1).select(*SLICE_KEY, "iv_share"), "anti")
-        return kept.unionByName(_iv_shares(symbols.join_to(quotes, "semi"), days))
-
-
-def _keys(tables: Sequence[DataFrame], key: Sequence[str]) -> Lookup:
-    return Lookup(union_all(table.select(*key) for table in tables).distinct(), key)
-
-
-def _restrict(quotes: DataFrame, keys: Lookup, date_column: str) -> DataFrame:
-    """The quotes with these keys. The list of their days lets the scan skip the rest."""
-    return keys.join_to(quotes.where(among_values_of(keys.table, date_column)), "semi")
-
-
-def _iv_shares(quotes: DataFrame, days: DataFrame) -> DataFrame:
-    legs = flag_high_iv(filter_traded(split_legs(filter_dated(quotes))), mean_iv_over_days(days))
-    return legs.groupBy(*SLICE_KEY).agg(iv_share())
+        stored = self._days.read_some(version - 1)
+        closes = daily_closes(change.prices).withColumnRenamed("price_date", "quote_date")
+        if change.repriced is None:
+            known = union_all([closes, stored]).where("close_price IS NOT NULL")
+            repriced = known.groupBy(*DAY, "close_price").count().where("count = 1")
+        else:
+            repriced = change.repriced.select(*PRICE_KEY).toDF(*DAY)
+        days = touched if version == 1 else KeySet.of(DAY, touched.table, repriced)
+        old = days.pick(stored)
+        totals = touched.omit(old).drop("close_price").unionByName(daily_totals(recent))
+        return self._days.differences(old, totals.join(days.pick(closes), list(DAY), "full"))
+
+    def _iv_totals(self, version: int, touched: KeySet | AllKeys) -> DataFrame:
+        """Summed over the days anew, since subtracting an outlier from a total would blur it."""
+        days = touched.pick(self._days.read_some(version), ["symbol"])
+        sides = days.withColumn("side", each_of(SIDES)).groupBy(*HISTORY_KEY)
+        return sides.agg(
+            by_side(F.sum("c_iv_sum"), F.sum("p_iv_sum")).alias("total"),
+            by_side(F.sum("c_iv_count"), F.sum("p_iv_count")).alias("counted"),
+        )
+
+    def _summed(self, version: int, quotes: DataFrame, means: Lookup) -> DataFrame:
+        settlements = filter_dated(self._days.read_some(version)).selectExpr(
+            "symbol", "quote_date AS expire_date", "coalesce(price, close_price) AS settle_price"
+        )
+        expiries = AllKeys() if version == 1 else KeySet.of(EXPIRY, quotes)
+        settled = join_lookup(quotes, expiries.pick(settlements), EXPIRY)
+        legs = means.join_to(profit_labels(traded_legs(settled, self._rules)))
+        high_legs = F.sum(flag_above(F.col("iv"), F.col("mean"))).alias("high_legs")
+        measures = [*volume_measures(), first_underlying(), *outcome_measures(), high_legs]
+        return slice_totals(legs, *measures)
+
+    def _resettled(self, quotes: DataFrame, day_changes: DataFrame) -> DataFrame:
+        """Per slice, the outcomes at the moved settlement prices less those at the old ones."""
+        prices = filter_dated(day_changes).selectExpr(
+            *("symbol", "quote_date AS expire_date"),
+            "coalesce(before.price, before.close_price) AS old_price",
+            "coalesce(after.price, after.close_price) AS new_price",
+        )
+        moved = KeySet(prices.where("old_price IS DISTINCT FROM new_price"), EXPIRY)
+        twice = (
+            moved.join_to(moved.pick(quotes), "inner")
+            .withColumn("weight", each_of((-1, 1)))
+            .withColumn("settle_price", F.expr("if(weight < 0, old_price, new_price)"))
+        )
+        legs = profit_labels(traded_legs(twice, self._rules))
+        return slice_totals(legs, *outcome_measures("weight")).drop(*SIZES)
+
+
+def with_iv_share(totals: DataFrame) -> DataFrame:
+    """Add `iv_share` to stored slice totals."""
+    return totals.withColumn("iv_share", F.col("high_legs") / F.col("legs"))
+
+
+def _iv_entries(quotes: DataFrame, weight: int) -> DataFrame:
+    legs = filter_traded(split_legs(filter_dated(quotes)))
+    return legs.selectExpr(*SLICE_KEY, "iv AS value", f"{weight} AS weight")

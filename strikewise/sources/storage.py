@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 from strikewise.runtime import output_folder
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), page_rows: int | None = None
+) -> DataFrame:
     """Store rows as a Parquet table, in place of any earlier version, and read them back."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows)
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 

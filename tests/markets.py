@@ -133,10 +133,10 @@ DAYS = tuple(date(2021, 12, 31) + timedelta(days=15 * step) for step in range(-8
 
 
 def awkward_market() -> dict[str, list[dict]]:
-    """All seven tables, with one dominant symbol and every kind of dirt that the jobs must bear."""
+    """All eight tables, with one dominant symbol and every kind of dirt that the jobs must bear."""
     draw = random.Random(7)
     chain = _awkward_chain(draw)
-    return {
+    tables = {
         "option_chain": chain,
         "underlying_prices": _with_repeats(draw, _awkward_prices(draw)),
         "macro_daily": _with_repeats(draw, _awkward_macro(draw)),
@@ -145,6 +145,9 @@ def awkward_market() -> dict[str, list[dict]]:
         "forest_nodes": _awkward_forests(draw),
         "run_metrics": _with_repeats(draw, _awkward_metrics(draw)),
     }
+    first_sent = datetime(2021, 12, 20)
+    sent = ({"submitted_at": first_sent + timedelta(row["request_id"])} for row in tables["requests"])
+    return tables | {"live_requests": [row | when for row, when in zip(tables["requests"], sent)]}
 
 
 def _sometimes(draw, usual, oddities, rate=0.06):

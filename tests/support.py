@@ -54,6 +54,24 @@ def rows_of(result) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def rows_scanned(collected) -> int:
+    """How many rows the file scans of a collected DataFrame have read, by Spark's own metrics."""
+
+    def below(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        return sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    scanned = below(collected._jdf.queryExecution().executedPlan())
+    assert scanned > 0
+    return scanned
+
+
 def run_side_by_side(calls: dict) -> dict:
     """The future rows of each call. Tiny jobs mostly wait for Spark, so several run at once."""
     with ThreadPoolExecutor(6) as pool:
@@ -90,7 +108,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert list(found) == list(wanted)
-        assert all(map(_same, found.values(), wanted.values())), f"{found} != {wanted}"
+        assert is_same_row(found, wanted), f"{found} != {wanted}"
+
+
+def is_same_row(found: dict, wanted: dict) -> bool:
+    return all(map(_same, found.values(), wanted.values()))
 
 
 def _order(row: dict) -> list[str]:

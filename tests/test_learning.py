@@ -1,6 +1,8 @@
 """The learners, on examples whose labels follow a planted rule."""
 
 import random
+import re
+import time
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from strikewise.domain import DEFAULT_RULES, EXAMPLE_KEY, FEATURES, PROBABILITIES
-from strikewise.learning import experiments, forests, tuning
+from strikewise.learning import experiments, forests, groves, node_tables, tuning
 from strikewise.learning.node_tables import StoredForests, forest_health
 from strikewise.learning.settings import (
     SMALL_FOREST,
@@ -20,11 +22,11 @@ from strikewise.learning.settings import (
     Grid,
 )
 from strikewise.plans import inputs
-from strikewise.runtime import materialize, run_concurrently
+from strikewise.runtime import BROADCAST_BYTES, materialize, run_concurrently
 from strikewise.sources.model_store import LAYOUT, MissingModelError, load_models, save_models
 from strikewise.sources.tables import SCHEMAS
 from tests.markets import node
-from tests.support import assert_same_rows, by_key, frame, rows_of, values_of
+from tests.support import assert_same_rows, by_key, frame, rows_of, session_settings, values_of
 
 EXAMPLE_SCHEMA = "strategy string, symbol string, quote_date date, split string, label int, " + (
     ", ".join(f"{name} double" for name in FEATURES)
@@ -173,6 +175,80 @@ def test_cross_validation_agrees_with_mllib_and_prefers_the_better_forest(plante
     assert points[30, 6]["mean_accuracy"] == pytest.approx(by_mllib.avgMetrics[0], abs=0.02)
 
 
+def test_a_large_forest_is_divided_into_groves_of_bounded_size():
+    deep = groves.groves_of(ForestSettings(200, UNLIMITED), count=10**9)
+    assert sum(grove.num_trees for grove in deep) == 200
+    assert len({grove.seed for grove in deep}) == len(deep) == 25
+    assert max(groves.growing_bytes(grove, 10**9) for grove in deep) <= groves.GROVE_BYTES
+    for whole in (STANDARD_FOREST, Grid().trial()):
+        assert groves.groves_of(whole, count=10**9) == [whole]
+
+
+def test_work_is_admitted_by_memory_and_runs_alone_if_it_never_fits(spark):
+    def work(size):
+        with budget.reserve(size, capacity=10):
+            running.append(size)
+            seen.append(list(running))
+            time.sleep(0.3)
+            running.remove(size)
+
+    budget, running, seen = groves.HeapBudget(), [], []
+    run_concurrently(spark, (partial(work, size) for size in (4, 4, 4, 25, 6, 6)))
+    assert len(seen) == 6 and all(sum(sizes) <= 10 or sizes == [25] for sizes in seen)
+    assert max(map(len, seen)) == 2
+
+
+def test_groves_join_into_one_model_that_scores_alike_loaded_and_as_a_table(
+    spark, planted, tmp_path, monkeypatch
+):
+    shape, grid = ForestSettings(5, 3), Grid(num_trees=(2, 5), max_depths=(3,), folds=2)
+    monkeypatch.setattr(groves, "GROVE_BYTES", groves.growing_bytes(ForestSettings(3, 3), 700))
+    examples = planted.where("strategy = 'long_call'")
+    folded = materialize(tuning.stratified_folds(examples, grid.folds))
+    groves.fit_and_save_models(folded.where("fold = 1"), {"long_call": shape}, str(tmp_path))
+    (model,) = load_models(spark, str(tmp_path)).values()
+    different_trees = {tree.toDebugString.partition("\n")[2] for tree in model.trees}
+    assert model.getNumTrees == len(different_trees) == 5
+
+    held_out = folded.where("fold = 0")
+    columns = (*EXAMPLE_KEY, *PROBABILITIES, "prediction", "label")
+    loaded = rows_of(forests.predict_bucket(held_out, {"long_call": model}).select(*columns))
+    with session_settings(spark, {BROADCAST_BYTES: "1000"}):
+        as_table = groves.saved_predictor(spark, str(tmp_path))(held_out)
+    assert_same_rows(rows_of(as_table.select(*columns)), loaded)
+    accuracy = sum(row["prediction"] == row["label"] for row in loaded) / len(loaded)
+    searched = by_key(tuning.cross_validate(examples, grid), "num_trees")
+    assert searched[5]["fold_accuracy"][0] == accuracy != searched[2]["fold_accuracy"][0]
+
+
+def test_blocks_of_trees_predict_as_a_broadcast_does_with_the_same_shuffles_at_any_depth(
+    spark, planted, monkeypatch
+):
+    def forest(depth):
+        nodes = [
+            node(strategy, number, *split, tree_no=tree_no)
+            if number < 2**depth
+            else node(strategy, number, shares=draw.sample((0.0, 0.25, 0.75), 3), tree_no=tree_no)
+            for strategy in ("long_call", "long_put")
+            for tree_no in range(6)
+            for number in range(1, 2 ** (depth + 1) - tree_no % 2)
+            for split in [(draw.choice(FEATURES), draw.uniform(-1, 1))]
+        ]
+        return frame(spark, [tuple(row.values()) for row in nodes], SCHEMAS["forest_nodes"])
+
+    monkeypatch.setattr(node_tables, "ROWS_PER_BLOCK", 400)
+    monkeypatch.setattr(node_tables, "NODES_PER_BLOCK", 600)
+    draw, shuffles = random.Random(8), set()
+    rows = planted.withColumn("m1", F.expr("if(m1 > 0.9, NULL, m1)"))
+    for nodes in (forest(1), forest(7)):
+        with session_settings(spark, {BROADCAST_BYTES: "1000"}):
+            in_blocks = StoredForests(nodes).predict(rows)
+        plan = in_blocks._jdf.queryExecution().simpleString()
+        shuffles.add((len(re.findall("Exchange hash", plan)), plan.count("FlatMapCoGroupsInArrow")))
+        assert_same_rows(rows_of(in_blocks), rows_of(StoredForests(nodes).predict(rows)))
+    assert len(shuffles) == 1 and shuffles.pop()[1] == 1
+
+
 def test_other_symbols_never_influence_a_symbols_forest(planted):
     noise = planted.withColumns({"symbol": F.lit("OTHER"), "label": F.lit(1)})
     alone, together = (

@@ -6,12 +6,11 @@ import pytest
 
 from strikewise.domain import EXAMPLE_KEY, STRATEGIES
 from strikewise.learning.settings import SMALL_FOREST
-from strikewise.operators.quotes import DATE_FIELDS, SIDE_FIELDS
 from strikewise.plans import evaluation, inputs, release, serving
 from strikewise.plans.nightly import apply_deliveries_end_to_end
 from strikewise.sources import vendor, versions
 from strikewise.sources.tables import read_input
-from tests.markets import NOON, awkward_market, delivery, quote, request, worked_example
+from tests.markets import awkward_market, delivery, quote, request, worked_example
 from tests.support import (
     Crash,
     assert_same_rows,
@@ -27,24 +26,8 @@ from tests.support import (
 
 def rebuilt_state(folder, market) -> dict:
     """The scored examples that the SQL definitions give on a market's merged tables."""
-    raw = write_tables(folder / "raw", **market)
-    chain = defined_rows("merge_chain_deliveries", raw)
-    chain.sort(key=lambda row: values_of(row, "expire_date", "strike"))
-    for number, row in enumerate(chain):
-        texts = {name: str(row[name]) for name in DATE_FIELDS + SIDE_FIELDS}
-        row |= {**texts, "quote_id": number, "loaded_at": NOON}
-    merged = write_tables(
-        folder / "merged",
-        option_chain=chain,
-        underlying_prices=defined_rows("merge_price_deliveries", raw),
-        macro_daily=defined_rows("merge_macro_deliveries", raw),
-        forest_nodes=market["forest_nodes"],
-    )
-    scored = by_key(defined_rows("score_stored_models", merged), *EXAMPLE_KEY)
-    return {
-        key: row | {"prediction": scored.get(key, {}).get("prediction")}
-        for key, row in by_key(defined_rows("build_features", merged), *EXAMPLE_KEY).items()
-    }
+    rows = defined_rows("examples_after_deliveries", write_tables(folder, **market))
+    return by_key(rows, *EXAMPLE_KEY)
 
 
 def test_a_stopped_nightly_update_shows_nothing_and_then_equals_a_rebuild(

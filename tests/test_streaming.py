@@ -1,7 +1,7 @@
 """Streams end in the batch result, whatever the order, the batch boundaries and the failures."""
 
 import random
-from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from threading import Event
 
 import pytest
@@ -9,13 +9,15 @@ import pytest
 from strikewise.domain import DEFAULT_RULES
 from strikewise.learning.settings import ForestSettings
 from strikewise.operators.advice import ANSWER_COLUMNS, advice_menu
+from strikewise.operators.features import FEATURE_TABLE_COLUMNS, as_examples
 from strikewise.plans import inputs
 from strikewise.runtime import union_all
 from strikewise.sources import change_table, versions
 from strikewise.sources.model_store import load_models
 from strikewise.sources.tables import read_input
 from strikewise.streaming import advice
-from strikewise.streaming.advice import MenuVersions, RequestDesk, Retrainer
+from strikewise.streaming.advice import Retrainer
+from strikewise.streaming.desk import MenuVersions, RequestDesk
 from strikewise.streaming.quotes import ChainIngest, LatestQuotes, SliceVolumes, stream_chain_ingest
 from strikewise.streaming.replay import Replay, backfill
 from strikewise.streaming.settlement import SOURCES, BucketSettlement
@@ -30,6 +32,8 @@ from tests.support import (
     write_tables,
 )
 
+STUMPS = ForestSettings(num_trees=3, max_depth=1)
+
 
 @pytest.fixture(scope="module")
 def shuffled_batches(tmp_path_factory):
@@ -112,8 +116,6 @@ def test_a_request_retried_in_a_later_batch_is_answered_once(
 ):
     menus = MenuVersions(spark, str(tmp_path))
     desk = RequestDesk(spark, str(tmp_path), menus)
-    with pytest.raises(RuntimeError, match="before a first menu"):
-        desk.process(read_input(spark, awkward_data, "requests"), 0)
     slices = inputs.slices_with_features(spark, awkward_data, DEFAULT_RULES)
     menus.publish(1, advice_menu(slices, inputs.stored_forests(spark, awkward_data)))
     menus.close()
@@ -122,63 +124,53 @@ def test_a_request_retried_in_a_later_batch_is_answered_once(
     assert_same_rows(answers, defined_rows("recommend_from_stored_models", awkward_data))
 
 
-def test_requests_are_answered_during_a_retrain_and_never_refused_for_being_early(
+def test_requests_are_answered_during_a_retrain_by_the_version_of_their_time(
     spark, awkward_data, tmp_path, monkeypatch
 ):
-    is_retraining, has_served = Event(), Event()
-    retrain, serve = Retrainer.process, RequestDesk.process
-
-    def retrain_until_served(self, chain, batch_id):
-        if batch_id == 1:
-            is_retraining.set()
-            assert has_served.wait(300)
-        retrain(self, chain, batch_id)
-
-    def serve_while_retraining(self, requests, batch_id):
-        assert is_retraining.wait(300)
-        serve(self, requests, batch_id)
-        has_served.set()
-
-    monkeypatch.setattr(Retrainer, "process", retrain_until_served)
-    monkeypatch.setattr(RequestDesk, "process", serve_while_retraining)
-    result = advice.stream_retrain_and_swap(spark, awkward_data, str(tmp_path))
-    answers = by_key(result, "request_id")
-    dated = by_key(defined_rows("next_quote_date", awkward_data), "request_id")
-    assert set(answers) == set(dated)
-    for status in ("invalid", "no_quote_date"):
-        refused = [{n for n in rows if rows[n]["status"] == status} for rows in (answers, dated)]
-        assert refused[0] == refused[1]
-    assert {row["model_version"] for row in answers.values() if row["status"] == "ok"} == {1, 2, 3}
-    assert len(load_models(spark, f"{tmp_path}/retrain_and_swap/versions/3/models")) == 4
-
-
-def test_the_old_version_serves_until_the_new_one_is_complete(
-    spark, worked_data, tmp_path, monkeypatch
-):
-    folder, menus = str(tmp_path), MenuVersions(spark, str(tmp_path))
-    prices, macro = inputs.prices(spark, worked_data), inputs.macro(spark, worked_data)
-    retrainer = Retrainer(prices, macro, folder, menus, ForestSettings(num_trees=10, max_depth=2))
-    desk = RequestDesk(spark, folder, menus)
-    chain, requests = (read_input(spark, worked_data, t) for t in ("option_chain", "requests"))
-    retrainer.process(chain.where("quote_id <= 7"), 0)
-
-    is_written, may_publish, write_marker = Event(), Event(), versions.write_marker
-
-    def publish_when_allowed(*arguments, **facts):
-        is_written.set()
-        assert may_publish.wait(120)
-        write_marker(*arguments, **facts)
-
-    monkeypatch.setattr(versions, "write_marker", publish_when_allowed)
-    with ThreadPoolExecutor(1) as pool:
-        retraining = pool.submit(retrainer.process, chain.where("quote_id > 7"), 1)
-        assert is_written.wait(120)
-        desk.process(requests.where("request_id IN (1, 3)"), 0)
-        may_publish.set()
-        retraining.result()
-    desk.process(requests.where("request_id = 4"), 1)
-    answers = desk.read().select("request_id", "model_version", "status").collect()
-    assert sorted(answers) == [(1, 1, "ok"), (3, 2, "ok"), (4, 2, "ok")]
-
-    retrainer.process(chain.where("quote_id = 12"), 2)
-    assert (menus.latest(), menus.facts(3)["fitted_in"]) == (3, 2)
+    has_answered, train, answer = Event(), Retrainer._train, RequestDesk._answers
+
+    def train_until_answered(self, version):
+        assert version == 1 or has_answered.wait(600)
+        train(self, version)
+
+    def note_and_answer(self, *arguments):
+        has_answered.set()
+        return answer(self, *arguments)
+
+    monkeypatch.setattr(Retrainer, "_train", train_until_answered)
+    monkeypatch.setattr(RequestDesk, "_answers", note_and_answer)
+    result = advice.stream_retrain_and_swap(spark, awkward_data, str(tmp_path), settings=STUMPS)
+    refusal = "if(status IN ('invalid', 'no_quote_date'), status, NULL) AS refusal"
+    expected = defined_rows("answering_versions", awkward_data)
+    assert_same_rows(rows_of(result.selectExpr("request_id", refusal, "model_version")), expected)
+    advising = {row.model_version for row in result.where("status = 'ok'").collect()}
+    assert {1, 2, 3} <= advising
+
+    last = f"{tmp_path}/retrain_and_swap/versions/{max(row['model_version'] for row in expected)}"
+    examples = as_examples(spark.read.parquet(f"{last}/features")).select(*FEATURE_TABLE_COLUMNS)
+    assert_same_rows(rows_of(examples), defined_rows("build_features", awkward_data))
+    assert len(load_models(spark, f"{last}/models")) == 4
+
+
+def test_a_version_is_published_whole_and_knows_only_what_was_loaded_before_it(spark, tmp_path):
+    def loaded(number, day, moment):
+        return quote(number, quote_date=day, loaded_at=datetime.fromisoformat(moment))
+
+    def days_of(version):
+        return sorted(str(row.quote_date) for row in menus.read(version).collect())
+
+    quotes = [loaded(1, "2021-12-01", "2021-12-31 23:59"), loaded(2, "2021-12-02", "2022-01-01")]
+    data_dir = write_tables(tmp_path, option_chain=[*quotes, loaded(3, "2021-12-03", "2021-12-03")])
+    menus, chain = MenuVersions(spark, data_dir), read_input(spark, data_dir, "option_chain")
+    prices, macro = inputs.prices(spark, data_dir), inputs.macro(spark, data_dir)
+    retrainer = Retrainer(prices, macro, data_dir, menus, STUMPS)
+    retrainer.ingest(chain.where("quote_id = 1"), 0)
+    retrainer.publish_due()
+    retrainer.ingest(chain.where("quote_id = 2"), 1)
+    with crash_when(versions, "write_marker", f"{data_dir}/published/1"), pytest.raises(Crash):
+        retrainer.publish_due()
+    assert menus.shelf() == (0, False)
+
+    retrainer.ingest(chain.where("quote_id = 3"), 2)
+    retrainer.close()
+    assert menus.shelf() == (2, True) and days_of(1) == ["2021-12-01"] and len(days_of(2)) == 3

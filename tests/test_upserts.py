@@ -154,6 +154,8 @@ def test_the_feature_store_redoes_only_changes_and_survives_a_stop(spark, tmp_pa
     update("nothing_new", chain)
     assert file_names(tmp_path / "store") == all_files
 
+    # A backfill: this quote claims to have been loaded long before the last update.
+    chain.append(quote(5, quote_date="2021-07-01", loaded_at=datetime(2021, 7, 1)))
     others = {}
     for table, row in (
         ("underlying_prices", close("2021-07-01", 200.0)),
