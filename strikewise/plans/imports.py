@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strikewise.operators.quotes import QUOTE_FIELDS
 from strikewise.runtime import run_concurrently, union_all
 from strikewise.sources import csv_files, vendor
 from strikewise.sources.csv_files import Dialect, Load
@@ -50,6 +51,30 @@ def import_csv_files(
     return union_all(run_concurrently(spark, imports))
 
 
+def load_chain_history(
+    spark: SparkSession, data_dir: str, history: str, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """Load a CSV export of the whole chain, however large, as the table `imported/history`.
+
+    The file has the chain's own column names and a `note`, whose quoted text may run over several
+    lines. Every whole record becomes a row, undated and repeated ones too, with its `record_no` and
+    the `line_no` on which it begins. Others go to `quarantine/history` with a reason. A rerun
+    finishes a stopped load.
+    """
+    marker, request = f"{data_dir}/imported/history.json", {"from": history, "as": repr(dialect)}
+    if read_marker(spark, marker) not in (None, request):
+        raise FileExistsError(f"{data_dir} already holds a history from another source")
+    write_marker(spark, marker, **request)
+    load = cache(partial(csv_files.read_feed, spark, history, vendor.HISTORY, dialect))
+
+    def quotes() -> DataFrame:
+        numbers = ("row_no AS record_no", "line_no", "try_cast(quote_id AS bigint) AS quote_id")
+        return load().rows.selectExpr(*numbers, "symbol", *QUOTE_FIELDS, "note")
+
+    write_table_once(spark, lambda: load().rejects, f"{data_dir}/quarantine/history")
+    return write_table_once(spark, quotes, f"{data_dir}/imported/history")
+
+
 def _claim(spark: SparkSession, data_dir: str, request: dict) -> None:
     """Record what the folder is imported from, unless it already holds anything else."""
     marker = f"{data_dir}/imported/sources.json"

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from strikewise.operators.ordered import earlier_rows, running_totals_by_value
 from strikewise.runtime import join_lookup, materialize, union_all
+from strikewise.sources.csv_records import FIELD, SPLIT, ends_in_quotes, join_quoted_lines
 from strikewise.sources.vendor import NAME_PADDING, Feed
 
-SPLIT = ("path", "split_start")
 FILE_ORDER = ("file_name", "file_id", *SPLIT)
 REJECT_COLUMNS = ("path", "file_id", "line_no", "reason", "line")
 
@@ -24,26 +24,35 @@ REJECT_COLUMNS = ("path", "file_id", "line_no", "reason", "line")
 class Dialect:
     """The accepted date formats, in Spark's notation and all digits, and how quotes are read.
 
-    With `quoting` "double", a field in double quotes may hold commas, though no line break. With
-    "none", fields end at every comma.
+    With `quoting` "double", a field in double quotes may hold commas, doubled quotes and line
+    breaks, and a quote that is still open after `record_lines` lines is a stray one. With "none",
+    fields end at every comma and records at every line break.
     """
 
     date_formats: tuple[str, ...] = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy-MM-dd 00:00:00")
     quoting: str = "double"
+    record_lines: int = 100_000
 
     def __post_init__(self):
         if self.quoting not in ("double", "none"):
             raise ValueError(f"Unknown quoting: {self.quoting}")
 
-    def fields(self, line: Column) -> Column:
-        """A line's fields; null if it leaves a quote open."""
+    def records(self, lines: DataFrame) -> DataFrame:
+        """One row per record, as `csv_records.join_quoted_lines` gives them."""
+        return lines if self.quoting == "none" else join_quoted_lines(lines, self.record_lines)
+
+    def fields(self, record: Column) -> Column:
+        """A record's fields; null if it leaves a quote open."""
         if self.quoting == "none":
-            return F.split(line, ",")
-        field = F.lit(r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),')
-        found = F.regexp_extract_all(F.concat(line, F.lit(",")), field)
-        bare = F.transform(found, lambda text: F.regexp_replace(text, r'^ *"|" *\z|"(")', "$1"))
-        is_closed = F.regexp_count(line, F.lit('"')) % 2 == 0
-        return F.when(~line.contains('"'), F.split(line, ",")).when(is_closed, bare)
+            return F.split(record, ",")
+
+        def bare(text: Column) -> Column:
+            unquoted = F.regexp_replace(text, r'^ *"|" *\z|"(")', "$1")
+            return F.when(F.ltrim(text).startswith('"'), unquoted).otherwise(text)
+
+        found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
+        plain = F.when(~record.contains('"'), F.split(record, ","))
+        return plain.when(~ends_in_quotes(record), F.transform(found, bare))
 
 
 class Load(NamedTuple):
@@ -67,7 +76,8 @@ def read_feed(
     Their underlying is `symbol`, or else named by a folder `symbol=<name>` or a column `symbol`.
     Files in folders `file_id=<n>` can take `file_name` and `symbol` from a `manifest` instead.
 
-    Whole files are rejected as `no_symbol`, `empty` or `missing_columns`, and lines as
+    A record with quoted line breaks has the number of its first line, wherever the file is split.
+    Whole files are rejected as `no_symbol`, `empty` or `missing_columns`, and records as
     `open_quote`, `wrong_field_count` or `no_date`. Any other unreadable value becomes null.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -76,7 +86,7 @@ def read_feed(
             _plain_path("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("value").alias("line"),
         )
     )
     # The listing also has the files without a single line.
@@ -103,6 +113,10 @@ def read_sheet(spark: SparkSession, path: str, feed: Feed, dialect: Dialect = Di
     return Load(parsed.where(has_date).drop("line"), rejects.select(*REJECT_COLUMNS))
 
 
+def _without_ending(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r\z", "")
+
+
 def _plain_path(uri: str) -> Column:
     return F.regexp_replace(uri, "^([^/]*)///", "$1/").alias("path")
 
@@ -135,7 +149,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy(*SPLIT).agg(
         F.count("*").alias("lines"),
         F.min("position").alias("start"),
-        F.min_by("line", "position").alias("line"),
+        _without_ending(F.min_by("line", "position")).alias("line"),
     )
     before = F.coalesce(F.sum("lines").over(earlier_rows(["path"], ["split_start"])), F.lit(0))
     whole_file = Window.partitionBy("path")
@@ -169,15 +183,17 @@ def _inspected(splits: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, splits: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
-    """The data lines of usable files with their typed fields, and a `reason` if rejected."""
+    """The records of usable files with their typed fields, and a `reason` if rejected."""
 
     def field(column: str) -> Column:
         return F.get("fields", F.col("places")[column] - 1)
 
+    line_no = F.col("position") + F.col("offset")
+    numbered = join_lookup(lines, splits, SPLIT, "inner").withColumn("line_no", line_no)
     texts = (
-        join_lookup(lines, splits, SPLIT, "inner")
-        .withColumn("line_no", F.col("position") + F.col("offset"))
-        .where("line_no > 1 AND line != ''")
+        dialect.records(numbered.where("line_no > 1"))
+        .withColumn("line", _without_ending(F.col("line")))
+        .where("line != ''")
         .withColumn("fields", dialect.fields(F.col("line")))
         .withColumns({column: field(column) for column in feed.headers})
         .withColumn("symbol", F.coalesce("file_symbol", field("symbol")))
@@ -185,7 +201,7 @@ def _parsed(lines: DataFrame, splits: DataFrame, feed: Feed, dialect: Dialect) -
     reason = (
         F.when(F.isnull("fields"), "open_quote")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
-        .when(F.isnull(feed.dates[0]), "no_date")
+        .when(F.isnull(feed.dates[0]) & F.lit(feed.needs_date), "no_date")
     )
     return feed.parse(texts, dialect.date_formats).withColumn("reason", reason)
 

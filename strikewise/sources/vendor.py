@@ -21,16 +21,22 @@ NAME_PADDING = " []"
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of file: our column for each header name that it must have, and which are dates."""
+    """A kind of file: our column for each header name that it must have.
+
+    Columns are numbers unless listed as `dates` or `texts`. With `needs_date`, a line whose first
+    date cannot be read is of no use.
+    """
 
     name: str
     headers: Mapping[str, str]
     dates: tuple[str, ...]
     per_symbol: bool
+    texts: tuple[str, ...] = ()
+    needs_date: bool = True
 
     def parse(self, text_rows: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
         """Read this feed's text columns as dates and numbers."""
-        numbers = [column for column in self.headers if column not in self.dates]
+        numbers = [column for column in self.headers if column not in self.dates + self.texts]
         return coerce_numeric(parse_dates(text_rows, self.dates, date_formats), numbers)
 
 
@@ -54,6 +60,15 @@ MACRO = Feed(
     False,
 )
 FEEDS = (CHAIN, PRICES, MACRO)
+# An export of the whole chain under its own column names, with a free-text note on each quote.
+HISTORY = Feed(
+    "history",
+    {name: name for name in ("quote_id", *QUOTE_FIELDS, "note")},
+    DATE_FIELDS,
+    per_symbol=True,
+    texts=("quote_id", "note"),
+    needs_date=False,
+)
 
 
 def _inspect(files: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Importing CSV files from disk. All files, and the damage in them, are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date
 
 import pytest
@@ -57,20 +60,53 @@ def test_every_line_is_loaded_or_rejected_with_a_reason(spark, tmp_path):
         '2021-01-05,4,"two\nlines"',
         '2021-01-05,"1,204.5",',
         "2021-01-05,9",
+        '2021-01-05,5,"never closed',
+        "2021-01-05,6,B",
     ]
     texts = {"a": "\n".join(lines), "b": "Date,symbol\n2021-01-05,A", "c": "Date,Close"}
     load = read_feed(spark, folder_with(tmp_path, texts | {"symbol=X/d": ""}), vendor.PRICES)
     assert sorted(load.rows.drop("file_id").collect()) == [
         (1, 2, 'A, "B"', JAN_5, 7.0),
-        (2, 8, "", JAN_5, None),
+        (2, 6, "two\nlines", JAN_5, 4.0),
+        (3, 8, "", JAN_5, None),
+        (4, 11, "B", JAN_5, 6.0),
     ]
     assert {(r.path[-1], r.line_no, r.reason) for r in load.rejects.collect()} == {
         *(("a", 3, "wrong_field_count"), ("a", 5, "no_date"), ("a", 9, "wrong_field_count")),
-        *(("a", 6, "open_quote"), ("a", 7, "open_quote")),
+        ("a", 10, "open_quote"),
         *(("b", None, "missing_columns"), ("c", None, "no_symbol"), ("d", None, "empty")),
     }
 
 
+@pytest.mark.parametrize("split_bytes", [256, 10**6])
+def test_quoted_line_breaks_are_read_as_a_sequential_reader_does(spark, tmp_path, split_bytes):
+    draw, text = random.Random(4), io.StringIO(newline="")
+    pieces = ("\n", "\r\n", '"', ",", "x", "\\", '\n2021-01-05,1,"')
+    symbols = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(150)]
+    symbols[70] = "a note that is longer than a split\n" * 30
+    text.write("Date,Close,symbol\n")
+    for number, symbol in enumerate(symbols):
+        csv.writer(text).writerow([JAN_5, number, symbol])
+        # A quote within a field is an ordinary character, and must not invert all that follows.
+        text.write(f'{JAN_5},0,5" disks\n' if number % 40 == 0 else "")
+    reader, expected = csv.reader(io.StringIO(text.getvalue(), newline="")), []
+    next(reader)
+    while (line_no := reader.line_num + 1) and (fields := next(reader, None)):
+        expected.append((len(expected) + 1, line_no, fields[2], JAN_5, float(fields[1])))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        load = read_feed(spark, folder_with(tmp_path, {"a": text.getvalue()}), vendor.PRICES)
+    assert sorted(load.rows.drop("file_id").collect()) == expected
+
+
+def test_a_quote_that_stays_open_for_too_long_costs_only_its_own_line(spark, tmp_path):
+    lines = ["Date,Close,symbol", f'{JAN_5},1,"cut off', *[f"{JAN_5},2,A"] * 3, f'{JAN_5},3,"B"']
+    folder = folder_with(tmp_path, {"a": "\n".join(lines)})
+    load = read_feed(spark, folder, vendor.PRICES, Dialect(record_lines=4))
+    assert sorted(row.line_no for row in load.rows.collect()) == [3, 4, 5, 6]
+    assert load.rejects.select("line_no", "reason").collect() == [(2, "open_quote")]
+
+
 def test_rows_follow_file_and_line_order_across_splits_and_column_orders(spark, tmp_path):
     texts = {
         "symbol=0700/1.csv": "Date,Close\n2021-01-05,1\n",
