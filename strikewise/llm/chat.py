@@ -22,15 +22,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tiktoken import Encoding
 
-from strikewise.llm.vocabulary import encode, shared_encoding
+from strikewise.llm.vocabulary import shared_encoding
 from strikewise.operators.ordered import running_totals_by_value
-from strikewise.runtime import Lookup
+from strikewise.runtime import Lookup, join_lookup
 
 START, END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
-EXAMPLE = """perspective string, part bigint, n_messages int, text string,
-    trained_spans array<struct<start: int, end: int>>,
+EXAMPLE = """perspective string, part bigint, n_parts bigint, first_message bigint, n_messages int,
+    text string, trained_spans array<struct<start: int, end: int>>,
     input_ids array<int>, loss_mask array<boolean>"""
+PLACE = ("part", "n_parts", "first_message")
 ORDER = ("is_unnumbered", "turn", "speaker", "text_hash")
 # Every message counts so many characters beyond its own, for its markers and role.
 MESSAGE_OVERHEAD = 32
@@ -53,15 +54,17 @@ class ChatFormat:
 def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
     """Render `conv_id`, `turn`, `role` (the speaker) and `text` once for every participant.
 
-    Returns `conv_id`, `perspective`, `part`, `n_messages`, `text`, `trained_spans` in code points,
+    Returns `conv_id`, `perspective`, `n_messages`, `text`, `trained_spans` in code points,
     `input_ids` and `loss_mask`. Spans and mask cover the participant's texts and their end markers.
-    Parts in ascending order make up the whole dialogue; a long message is never cut. Markers that
-    occur inside a message or name are encoded as ordinary text, so they cannot forge a turn.
+    A row is a whole example if `n_parts` is 1. Otherwise it is the `part`, from 0, that begins with
+    the message `first_message`, and `join_parts` gives the whole. A message of any length is kept
+    and encoded in one piece. Markers that occur inside a message or name are encoded as ordinary
+    text, so they cannot forge a turn.
 
     Messages are ordered by turn, null last, then by speaker and a hash of the text. A null text is
     empty, and a null or blank role is the speaker `unknown`. Repeated rows count once. Rows without
     a `conv_id` form one conversation. A conversation of narrators alone has no perspective and
-    gives no rows. Other columns are ignored.
+    gives no rows, as does an empty table. Other columns are ignored.
     """
     speaker = F.trim(F.regexp_replace("role", r"\s+", " "))
     text = F.coalesce("text", F.lit(""))
@@ -80,6 +83,28 @@ def rotate_perspectives(messages: DataFrame, chat: ChatFormat = ChatFormat()) ->
     return _render(whole.unionByName(_in_parts(long_ones.join_to(cleaned, "semi"), chat)), chat)
 
 
+def join_parts(examples: DataFrame) -> DataFrame:
+    """The whole examples, each as one part, from the rows of `rotate_perspectives`.
+
+    This puts a conversation into one row however long it is, so first filter by `n_parts` to those
+    that a model can take. Rows that are whole already are not shuffled.
+    """
+    fields = (name for name in examples.columns if name not in ("conv_id", "perspective"))
+    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("parts")
+    split = examples.where("n_parts > 1").groupBy("conv_id", "perspective").agg(in_order)
+    starts = "aggregate(parts.text, array(0), (n, text) -> n || array(array_max(n) + length(text)))"
+    joined = split.withColumn("starts", F.expr(starts)).selectExpr(
+        *("conv_id", "perspective", "0L AS part", "1L AS n_parts", "0L AS first_message"),
+        "aggregate(parts.n_messages, 0, (total, n) -> total + n) AS n_messages",
+        "array_join(parts.text, '') AS text",
+        """flatten(zip_with(parts.trained_spans, slice(starts, 1, size(parts)), (spans, offset) ->
+            transform(spans, s -> named_struct('start', s.start + offset, 'end', s.end + offset))
+        )) AS trained_spans""",
+        *("flatten(parts.input_ids) AS input_ids", "flatten(parts.loss_mask) AS loss_mask"),
+    )
+    return examples.where("n_parts = 1").unionByName(joined)
+
+
 def _chars() -> Column:
     return F.length("text").cast("long") + F.length("speaker") + MESSAGE_OVERHEAD
 
@@ -91,14 +116,20 @@ def _in_order() -> Column:
 def _as_single_parts(messages: DataFrame) -> DataFrame:
     """One row per conversation, with all its `speakers`."""
     whole = messages.groupBy("conversation").agg(_in_order())
-    return whole.withColumns({"part": F.lit(0), "speakers": F.array_distinct("messages.speaker")})
+    place = ("0L AS part", "1L AS n_parts", "0L AS first_message")
+    return whole.selectExpr("*", *place, "array_distinct(messages.speaker) AS speakers")
 
 
 def _in_parts(messages: DataFrame, chat: ChatFormat) -> DataFrame:
     """One row per part and speaker of the conversation, whether they speak in that part or not."""
     placed = running_totals_by_value(messages.distinct(), ["conversation"], ORDER, {"n": _chars()})
-    part = F.floor(F.col("n_before") / chat.part_chars).alias("part")
-    parts = placed.groupBy("conversation", part).agg(_in_order())
+    key = ["conversation", "stretch"]
+    stretches = placed.withColumn("stretch", F.expr(f"n_before DIV {chat.part_chars}")).groupBy(key)
+    # A long message covers stretches in which none starts, so parts need numbers of their own.
+    amounts = {"parts": F.lit(1), "messages": F.col("count")}
+    counted = running_totals_by_value(stretches.count(), key[:1], key[1:], amounts)
+    places = counted.select(*key, "parts_before", "parts_total", "messages_before")
+    parts = join_lookup(stretches.agg(_in_order()), places.toDF(*key, *PLACE), key).drop("stretch")
     speakers = messages.select("conversation", F.array("speaker").alias("speakers")).distinct()
     # One crowded conversation multiplies its parts, so the rendering is spread out anew.
     return parts.join(speakers, "conversation").hint("rebalance")
@@ -107,7 +138,7 @@ def _in_parts(messages: DataFrame, chat: ChatFormat) -> DataFrame:
 def _render(parts: DataFrame, chat: ChatFormat) -> DataFrame:
     encoding = shared_encoding(parts.sparkSession, chat.vocabulary)
     flat = parts.select(
-        "conversation.conv_id", "part", "speakers", "messages.speaker", "messages.text"
+        "conversation.conv_id", *PLACE, "speakers", "messages.speaker", "messages.text"
     )
     schema = StructType([flat.schema["conv_id"], *StructType.fromDDL(EXAMPLE)])
     arrow_schema = to_arrow_schema(schema)
@@ -129,8 +160,8 @@ def _render(parts: DataFrame, chat: ChatFormat) -> DataFrame:
 
 def _examples(part: dict, chat: ChatFormat, encoding: Encoding) -> Iterator[dict]:
     """A part as each of its `speakers` sees it. The texts are encoded once for all of them."""
-    start_id, end_id, line_break = encoding.n_vocab, encoding.n_vocab + 1, encode(encoding, "\n")
-    bodies = [[*encode(encoding, text), end_id] for text in part["text"]]
+    start_id, end_id, encode = encoding.n_vocab, encoding.n_vocab + 1, encoding.encode_ordinary
+    bodies, line_break = [[*encode(text), end_id] for text in part["text"]], encode("\n")
     for perspective in (name for name in part["speakers"] if name not in chat.narrators):
         rendered, length, spans, ids, mask = [], 0, [], [], []
         for speaker, text, body in zip(part["speaker"], part["text"], bodies):
@@ -141,13 +172,13 @@ def _examples(part: dict, chat: ChatFormat, encoding: Encoding) -> Iterator[dict
             if is_own:
                 spans.append((length + len(START + role_line), length + len(rendered[-1]) - 1))
             length += len(rendered[-1])
-            head = [start_id, *encode(encoding, role_line)]
+            head = [start_id, *encode(role_line)]
             ids += head + body + line_break
             mask += [False] * len(head) + [is_own] * len(body) + [False] * len(line_break)
         yield {
             "conv_id": part["conv_id"],
             "perspective": perspective,
-            "part": part["part"],
+            **{name: part[name] for name in PLACE},
             "n_messages": len(bodies),
             "text": "".join(rendered),
             "trained_spans": spans,

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tiktoken import Encoding
 
-from strikewise.llm.vocabulary import encode, shared_encoding
+from strikewise.llm.vocabulary import shared_encoding
 from strikewise.llm.words import merge_spans, text_function
 
 # The kinds of span, in the order in which those with the same start are listed.
@@ -37,7 +37,10 @@ _DIGEST = re.compile(
 )
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 # Part of a name, path or date: a number, or words in one case or in camel case and then a number.
-_NAME_PART = re.compile(r"(?:[a-z]*(?:[A-Z][a-z]{2,})*|[A-Z]+|[A-Z][a-z]|\d+T)\d*")
+_NAME_PART = re.compile(r"(?:[a-z]{,15}(?:[A-Z][a-z]{2,14})*|[A-Z]{1,15}|[A-Z][a-z]|\d+T)\d*")
+# Longer runs of letters may be keys, and are spared the test only with twice the vowels of chance.
+VOWEL_SHARE = 0.4
+_LONG_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SEPARATORS = re.compile(r"[+/_=-]")
 
 
@@ -90,10 +93,15 @@ def is_digest_or_identifier(candidate: str) -> bool:
     """Whether a string is made of nothing but digests, UUIDs, words and numbers."""
     parts = _SEPARATORS.split(_UUID.sub("-", candidate))
     return bool(_DIGEST.fullmatch(candidate)) or all(
-        _NAME_PART.fullmatch(part) or _DIGEST.fullmatch(part) for part in parts
+        _NAME_PART.fullmatch(part) or _DIGEST.fullmatch(part) or _is_word(part) for part in parts
     )
 
 
+def _is_word(part: str) -> bool:
+    vowels = sum(map(part.lower().count, "aeiou"))
+    return vowels >= VOWEL_SHARE * len(part) and bool(_LONG_WORD.fullmatch(part))
+
+
 def _find_spans(
     texts: pa.Array, test: EfficiencyTest, encoding: Encoding
 ) -> list[list[tuple[str, int, int]]]:
@@ -105,7 +113,7 @@ def _find_spans(
     for row, match in _matches(texts, rf"[A-Za-z0-9+/_-]{{{test.min_chars},}}={{0,2}}"):
         if is_digest_or_identifier(match[0]):
             continue
-        if len(match[0]) < test.chars_per_token * len(encode(encoding, match[0])):
+        if len(match[0]) < test.chars_per_token * len(encoding.encode_ordinary(match[0])):
             spans[row].append(("random", *match.span()))
     return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
 

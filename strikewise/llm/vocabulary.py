@@ -12,8 +12,8 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How byte-level vocabularies split text before merging: contractions, letters, digits, the rest.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LARGEST_FILE_BYTES = 64 * 1024 * 1024
-# The encoder is slow on, or gives up on, endless runs of one kind of character.
-CHUNK_CHARS = 20_000
+# The same pieces. Taking white space in strides keeps a huge run of it within the matcher's stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{256})*\s+(?!\S)")
 
 
 def locate(path: str | None, default_file: str) -> Path:
@@ -35,14 +35,6 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 def shared_encoding(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The encoding of a rank file, built once in each Python worker. It has no special tokens."""
     encoding = tiktoken.Encoding(
-        "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
+        "corpus", pat_str=_STRIDING_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
     )
     return spark.sparkContext.broadcast(encoding)
-
-
-def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """The tokens of a whole text. A very long one is encoded chunk by chunk."""
-    tokens = []
-    for start in range(0, len(text), CHUNK_CHARS):
-        tokens += encoding.encode_ordinary(text[start : start + CHUNK_CHARS])
-    return tokens
