@@ -1,8 +1,8 @@
 """Shards of near-equal bytes that keep like documents together: the leaves of a k-d tree.
 
 The tree grows a level at a time. Every node is cut along the metadata dimension in which it is
-widest, at the median weighted by bytes. Medians are found by narrowing pre-aggregated histograms,
-so growing the tree shuffles no document. Everything here is DataFrame code.
+widest, at the median weighted by bytes. Medians are found exactly, by narrowing pre-aggregated
+histograms, so growing the tree shuffles no document. Everything here is DataFrame code.
 """
 
 import math
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from strikewise.operators.ordered import earlier_rows, running_totals
-from strikewise.runtime import materialize
+from strikewise.runtime import materialize, materialize_measuring
 
 DIMENSIONS = ("lang", "source", "n_chars")
 # Only tables with one short row per node are broadcast, and this bounds the number of nodes.
 MOST_SHARDS = 2**20
-# A position along a dimension has three digits: one from the coordinate and two that break ties.
-DIGIT_BITS, TIE_DIGITS = 14, 2
+# The bins of a node's histogram. They decide how many passes a median takes, not where it is.
+BINS = 2**14
+# Rows are ordered along an axis by their `place`, and those in the same place by their `lot`.
+POSITION = ("place", "lot")
 # Slots are numbered in blocks of at most about this size, so that no task holds a whole shard.
 BLOCK_BYTES, FEWEST_BLOCKS = 32 * 1024 * 1024, 64
 
@@ -34,8 +36,8 @@ def stored_bytes(text: str = "text") -> Column:
 class KdTree:
     """The cuts of each level. A node goes by the first `shard` below it.
 
-    A cut sends rows on to `right_shard` if their position in the range from `low` to `high` of the
-    `dimension` is `cut` or more.
+    A cut sends rows on to `right_shard` if their position along its `dimension` is that of the
+    `cut` or beyond.
     """
 
     dimensions: tuple[str, ...]
@@ -99,8 +101,8 @@ def grow_tree(
         axes = materialize(_widest_axes(points, shards, full_widths).repartition(1))
         # Stored once for a level, the points need not descend from the root in each of its passes.
         on_axes = points.join(F.broadcast(axes), "shard").withColumn("position", _position())
-        placed = materialize(on_axes.select(*points.columns, "position", "wanted"))
-        levels.append(materialize(_weighted_medians(placed, axes).repartition(1)))
+        placed = materialize(on_axes.select(*points.columns, "position.*"))
+        levels.append(_weighted_medians(placed, axes))
         points = _descend(placed.select(*points.columns), levels[-1])
     return KdTree(tuple(dimensions), shards, total_bytes, tuple(levels))
 
@@ -164,31 +166,47 @@ def _widest_axes(points: DataFrame, shards: int, full_widths: Sequence[float]) -
 
 
 def _position() -> Column:
-    """A row's place along its node's axis as a whole number. Null coordinates come first."""
-    coordinate = F.get("coordinates", F.col("dimension"))
-    share = F.try_divide(coordinate - F.col("low"), F.col("high") - F.col("low"))
-    digit = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (2**DIGIT_BITS - 1))
-    tie_bits = DIGIT_BITS * TIE_DIGITS
-    return F.shiftleft(digit, tie_bits) + F.shiftrightunsigned("tie", 64 - tie_bits)
+    """A row's `POSITION` along its node's axis. Null coordinates come first."""
+    place = F.coalesce(F.get("coordinates", F.col("dimension")), F.lit(-math.inf))
+    return F.struct(place.alias("place"), F.shiftrightunsigned("tie", 11).alias("lot"))
 
 
 def _weighted_medians(placed: DataFrame, axes: DataFrame) -> DataFrame:
-    """The axes with their `cut`. Each pass finds one more digit of the median's position."""
-    near_median = placed.select("shard", "bytes", "position", "wanted")
-    positions = near_median.drop("wanted")
-    for shift in range(DIGIT_BITS * TIE_DIGITS, -1, -DIGIT_BITS):
-        prefix = F.shiftright("position", shift)
-        bins = near_median.groupBy("shard", prefix.alias("prefix")).agg(
-            F.sum("bytes").alias("bin_bytes"), F.max("wanted").alias("wanted")
+    """The axes with their `cut`.
+
+    A pass spreads a node's candidates over bins, by place until they all have the same and then by
+    lot. The least and the greatest in the median's bin bound the next pass's candidates. So an
+    outlier costs one more pass, and the passes end with a single position.
+    """
+
+    def bin_of(value: str, low: str, high: str) -> str:
+        return f"floor(try_divide({value} - {low}, {high} - {low}) * {BINS - 1})"
+
+    by_place = f"if(low < high, {bin_of('greatest(place, low)', 'low', 'high')}, NULL)"
+    digit = f"coalesce({by_place}, {bin_of('lot', 'low_lot', 'high_lot')}, 0)"
+    bin_no = F.expr(f"{digit} - if(place < low, {BINS}, 0) AS bin")
+    positions = placed.select("shard", "bytes", *POSITION)
+    ranges = axes.selectExpr("*", "0L AS low_lot", f"{2**53}L AS high_lot")
+    candidates, found = positions.join(F.broadcast(ranges), "shard"), {"is_open": True}
+    while found["is_open"]:
+        bins = candidates.groupBy("shard", bin_no).agg(
+            *(F.min("place").alias("low"), F.max("place").alias("high")),
+            *(F.min("lot").alias("low_lot"), F.max("lot").alias("high_lot")),
+            *(F.max(name).alias(name) for name in ("dimension", "right_shard", "wanted")),
+            F.sum("bytes").alias("bin_bytes"),
+        )
+        before = F.coalesce(F.sum("bin_bytes").over(earlier_rows(["shard"], ["bin"])), F.lit(0))
+        medians = bins.withColumn("wanted", F.col("wanted") - before).drop("bin")
+        ranges, found = materialize_measuring(
+            medians.where("wanted >= 0 AND wanted < bin_bytes").repartition(1),
+            is_open=F.expr("bool_or(low < high OR low_lot < high_lot)"),
         )
-        before = F.coalesce(F.sum("bin_bytes").over(earlier_rows(["shard"], ["prefix"])), F.lit(0))
-        medians = bins.withColumn("wanted", F.col("wanted") - before).where(
-            "wanted >= 0 AND wanted < bin_bytes"
+        candidates = positions.join(F.broadcast(ranges), "shard").where(
+            "place >= low AND place <= high AND lot >= low_lot AND lot <= high_lot"
         )
-        near_median = positions.join(F.broadcast(medians), "shard").where(prefix == F.col("prefix"))
     # The median row itself goes to the side that leaves the smaller error.
-    cut = F.col("prefix") + (2 * F.col("wanted") >= F.col("bin_bytes")).cast("long")
-    return medians.select("shard", cut.alias("cut")).join(F.broadcast(axes), "shard").drop("wanted")
+    cut = "struct(low AS place, low_lot + bigint(2 * wanted >= bin_bytes) AS lot) AS cut"
+    return ranges.selectExpr("shard", "dimension", "right_shard", cut)
 
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,3 +80,28 @@ def test_repeated_rows_null_ids_and_a_giant_all_get_a_place(spark):
     shards = by_shard(sharded)
     assert sharded.columns == [*docs.columns, "shard", "slot"]
     assert set(shards) <= {0, 1, 2, 3} and sum(map(len, shards.values())) == len(rows)
+
+
+def test_shards_are_the_leaves_of_a_recursive_tree_whatever_the_outliers(spark):
+    def width(points, axis):
+        known = [point[axis] for point in points if point[axis] is not None]
+        return max(known, default=0) - min(known, default=0)
+
+    def split(points, first, leaves):
+        if leaves == 1:
+            return {point["doc_id"]: first for point in points}
+        axis = max(axes, key=lambda name: width(points, name) / width(everything, name))
+        points = sorted(points, key=lambda p: (p[axis] is not None, p[axis], p["lot"] % 2**64))
+        before = list(accumulate(map(size, points), initial=0))
+        wanted = leaves // 2 / leaves * before[-1]
+        cut = min(range(len(before)), key=lambda place: (abs(before[place] - wanted), -place))
+        left = split(points[:cut], first, leaves // 2)
+        return left | split(points[cut:], first + leaves // 2, leaves - leaves // 2)
+
+    draw, axes = random.Random(8), ["n_chars", "year"]
+    lengths = [1e9, -1e200, 1e18, *[None] * 700, *(draw.randrange(5000) for _ in range(1500))]
+    rows = [(n, "x" * (n % 9), length, draw.choice([1, 2, None])) for n, length in enumerate(lengths)]
+    docs = table(spark, rows, "doc_id bigint, text string, n_chars double, year int")
+    everything = rows_of(docs.selectExpr("*", "xxhash64(doc_id, n_chars, year) AS lot"))
+    sharded = shard_documents(docs, math.inf, min_shards=7, dimensions=axes)
+    assert dict(sharded.select("doc_id", "shard").collect()) == split(everything, 0, 7)
