@@ -1,21 +1,24 @@
 """Finding benchmark text in training documents with suffix arrays of the training side.
 
 Each task cuts its documents into shards, builds a suffix array for each, and binary-searches every
-suffix of the benchmark in it. The documents are never shuffled. The benchmark reaches the tasks in
-blocks of bounded size, with one pass over the documents for each block.
+suffix of the benchmark in it. The documents are never shuffled. An array is built once, and the
+benchmark is streamed past it in blocks. Only a benchmark too large to broadcast takes several passes
+over the documents, and between those nothing is kept but the findings.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikewise.llm.suffix_arrays import SuffixArray
-from strikewise.llm.tables import finish_step
 from strikewise.llm.words import (
     LOWER_CASE_WITHOUT_PUNCTUATION,
     Words,
@@ -24,6 +27,7 @@ from strikewise.llm.words import (
     split_words,
     text_function,
 )
+from strikewise.runtime import Lookup
 
 FINDINGS = """struct<
     n_words: bigint,
@@ -37,15 +41,17 @@ class Overlap:
 
     An item of fewer words counts only as a whole. A-Z are lower-cased, and words are runs of ASCII
     letters, digits and non-ASCII characters. `shard_bytes` is the training text in one suffix
-    array and `block_bytes` the benchmark text in one broadcast; neither changes a result.
+    array, `block_bytes` the benchmark text that is searched at once, and `pass_bytes` the most of it
+    that is broadcast. None of the three changes a result.
     """
 
     window_words: int = 10
     shard_bytes: int = 4 * 1024 * 1024
     block_bytes: int = 8 * 1024 * 1024
+    pass_bytes: int = 128 * 1024 * 1024
 
     def __post_init__(self):
-        if min(self.window_words, self.shard_bytes, self.block_bytes) < 1:
+        if min(self.window_words, self.shard_bytes, self.block_bytes, self.pass_bytes) < 1:
             raise ValueError(f"Sizes must be positive: {self}")
 
 
@@ -58,8 +64,9 @@ def find_contamination(
     such a window, its longest verbatim match: `item_id` as text, the `start` word and the `length`.
     Of equally long matches the first is given. Null and wordless texts, on either side, match
     nothing. Items that share an id count as one, and a null `item_id` is the empty string. Rows are
-    judged one by one, so null and repeated document ids need no care. Other columns are ignored,
-    and an empty benchmark finds nothing.
+    judged one by one, so null and repeated document ids need no care, and a text of any length lies
+    whole in one suffix array. Other columns are ignored, an empty benchmark finds nothing, and no
+    documents give no rows.
     """
     searched = _search(docs.select("doc_id", "text"), benchmark, overlap)
     return searched.select("row.doc_id", "findings.*")
@@ -78,32 +85,48 @@ def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFram
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.where("text != ''").select(item_id, "text")
     total_bytes = items.select(F.sum(F.octet_length(F.concat("item_id", "text")))).first()[0]
-    blocks = math.ceil((total_bytes or 1) / overlap.block_bytes)
-
-    searched = docs.select(F.struct("*").alias("row"), F.lit(None).cast(FINDINGS).alias("findings"))
-    for block_no in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block_no)
-        # One pass at a time, so that an executor holds one block and one shard for each core.
-        searched = finish_step(searched) if block_no else searched
-        searched = searched.withColumn("findings", _findings_with(block.distinct(), overlap))
+    blocks = math.ceil((total_bytes or 1) / min(overlap.block_bytes, overlap.pass_bytes))
+    passes = math.ceil((total_bytes or 1) / overlap.pass_bytes)
+    block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+
+    rows = docs.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
+    searched = rows.withColumn("findings", F.lit(None).cast(FINDINGS))
+    for pass_no in range(passes):
+        if pass_no:
+            hits = searched.where(F.size("findings.matches") > 0).select("digest", "findings")
+            searched = Lookup(hits.dropDuplicates(["digest"]), ["digest"]).join_to(rows)
+        own = (items.where(block_no == n).distinct() for n in range(pass_no, blocks, passes))
+        shared = docs.sparkSession.sparkContext.broadcast(_as_words(own))
+        searched = searched.withColumn("findings", _findings_with(shared, overlap))
     return searched
 
 
-def _findings_with(block: DataFrame, overlap: Overlap) -> Column:
-    items = block.toArrow()
-    words = split_words(items["text"].combine_chunks(), LOWER_CASE_WITHOUT_PUNCTUATION)
-    shared = block.sparkSession.sparkContext.broadcast((items["item_id"].to_pylist(), vars(words)))
+def _as_words(blocks: Iterable[DataFrame]) -> list[tuple[list[str], dict]]:
+    """Each block's item ids and words, in plain types that executors can load."""
+    return [
+        (items["item_id"].to_pylist(), vars(_words_of(items["text"].combine_chunks())))
+        for items in (block.toArrow() for block in blocks)
+    ]
 
+
+def _words_of(texts: pa.Array) -> Words:
+    return split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
+
+
+def _findings_with(blocks: Broadcast, overlap: Overlap) -> Column:
     def search(texts, earlier):
-        item_ids, item_words = shared.value
-        shard = split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
-        spans, longest = _search_shard(shard, Words(**item_words), overlap.window_words)
+        shard, spans, matches = _words_of(texts), defaultdict(list), defaultdict(list)
+        index = SuffixArray(shard)
+        for item_ids, item_words in blocks.value:
+            hit, longest = _search_shard(shard, index, Words(**item_words), overlap.window_words)
+            for text_no, by_item in longest.items():
+                spans[text_no] += hit[text_no]
+                matches[text_no] += [(item_ids[item], *match) for item, match in by_item.items()]
         for text_no, ((start, end), known) in enumerate(zip(shard.ranges(), earlier.to_pylist())):
-            matches = [(item_ids[item], *match) for item, match in longest[text_no].items()]
             if known:
                 spans[text_no] += [tuple(span.values()) for span in known["hit_spans"]]
-                matches += [tuple(match.values()) for match in known["matches"]]
-            yield end - start, merge_spans(spans[text_no]), _best_per_item(matches)
+                matches[text_no] += [tuple(match.values()) for match in known["matches"]]
+            yield end - start, merge_spans(spans[text_no]), _best_per_item(matches[text_no])
 
     return text_function(search, FINDINGS, overlap.shard_bytes)("row.text", "findings")
 
@@ -113,9 +136,10 @@ def _best_per_item(matches: list[tuple[str, int, int]]) -> list[tuple[str, int,
     return sorted({match[0]: match for match in best_last}.values())
 
 
-def _search_shard(shard: Words, items: Words, window_words: int) -> tuple[dict, dict]:
+def _search_shard(
+    shard: Words, index: SuffixArray, items: Words, window_words: int
+) -> tuple[dict, dict]:
     """By document: the matched word ranges, and each item's longest match as (start, length)."""
-    index = SuffixArray(shard)
     ids_in_shard = pc.index_in(items.vocabulary, shard.vocabulary).fill_null(-1).to_numpy()
     pattern = np.insert(ids_in_shard[items.ids], items.bounds[1:], -1)
     item_lengths = np.diff(items.bounds)

@@ -29,7 +29,9 @@ class SuffixArray:
 
         Yields, by ascending length: the length, suffixes, and for each the first and the end of a
         range of `order` that agrees with it for exactly so many words. Matches of suffix `i` that
-        are shorter than `shortest[i]`, which is at least 1, are not reported.
+        are shorter than `shortest[i]`, which is at least 1, are not reported. Nor is a suffix
+        followed any further once all its matches are the tails of those of the suffix before it, so
+        a long verbatim passage is walked once and not from each of its words.
         """
         suffixes, length = np.arange(len(pattern)), 0
         first, end = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
@@ -38,10 +40,13 @@ class SuffixArray:
             next_first = self._first_at_least(word, length, first, end)
             next_end = self._first_at_least(word + 1, length, next_first, end)
             low, high = np.stack([first, next_end]), np.stack([next_first, end])
-            stops = (low < high) & (length >= shortest[suffixes])
+            is_long, is_tail = length >= shortest[suffixes], np.zeros(suffixes.size, bool)
+            matches, longer_matches = end - first, next_end - next_first
+            is_tail[1:] = (np.diff(suffixes) == 1) & (matches[1:] == longer_matches[:-1])
+            stops = (low < high) & is_long & ~is_tail
             if stops.any():
                 yield length, np.broadcast_to(suffixes, stops.shape)[stops], low[stops], high[stops]
-            goes_on = next_first < next_end
+            goes_on = (next_first < next_end) & ~(is_long & is_tail)
             suffixes, first, end = suffixes[goes_on], next_first[goes_on], next_end[goes_on]
             length += 1
 

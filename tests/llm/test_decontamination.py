@@ -4,12 +4,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strikewise.llm.decontamination import Overlap, find_contamination, remove_contaminated
-from strikewise.llm.suffix_arrays import sort_suffixes
+from strikewise.llm.suffix_arrays import SuffixArray, sort_suffixes
+from strikewise.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, numbered, prose, table
 from tests.support import by_key
 
@@ -41,7 +43,13 @@ def test_suffixes_are_sorted(values):
     assert sort_suffixes(np.array(tokens)).tolist() == expected
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(6, shard_bytes=300, block_bytes=300)])
+def test_a_long_verbatim_match_is_walked_once():
+    words = split_words(pa.array([" ".join(prose(random.Random(1), 3000))]))
+    found = SuffixArray(words).matches(np.append(words.ids, -1), np.full(3001, 10))
+    assert [(length, suffixes.tolist()) for length, suffixes, _, _ in found] == [(3000, [0])]
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(6, 300, block_bytes=150, pass_bytes=400)])
 def test_findings_equal_brute_force_whatever_the_shards_and_blocks(spark, overlap):
     draw = random.Random(4)
     items = [prose(draw, length, 3) for length in (4, 9, 10, 11, 25, 40)] + [prose(draw, 30)]
