@@ -2,11 +2,14 @@
 
 Words score positive and tags negative, and one linear scan finds the stretch of a page with the
 highest sum. How much a token weighs is counted on labelled pages: a word earns the share of its
-kind that lay in the main text there, and a tag costs in proportion to the share that did not. A
-token's kind includes its zone: inside or outside the page's landmark, such as an `article` element,
-or on a page that has none. Extraction is one pass without a shuffle.
+kind that lay in the main text there, and a tag costs in proportion to the share that did not. The
+names of elements, such as their classes, are counted in the same way, and lower the score of the
+words within. Where a page has a landmark, such as an `article` element, that shifts all its shares
+by a fixed rule. Landmarks can supply labels, so nothing is learned about them. Extraction is one
+pass without a shuffle.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
@@ -15,43 +18,66 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikewise.llm.markup import Page, blocks, read_page
+from strikewise.llm.markup import (
+    Page,
+    Token,
+    assumed_share,
+    blocks,
+    marked_as_furniture,
+    name_shares,
+    read_page,
+)
 from strikewise.llm.words import text_function
 
 # What a tag that never lies in the main text costs, in words that always do.
 TAG_COST = 3.25
-# The share assumed for a kind of token that no labelled page shows; it counts as one observation.
-PRIOR_SHARES = {"inside": 0.99, "outside": 0.01, "unmarked": 0.5}
-LINK_PRIOR_SHARE = 0.01
-# Pages can invent tag names. Kinds beyond the commonest so many keep the prior.
-MOST_KINDS = 10_000
+# The shares assumed for kinds of token that no labelled page shows. Each counts as one observation.
+PRIOR_SHARE, LINK_PRIOR_SHARE = 0.5, 0.01
+# How far a landmark draws the shares inside it towards 1, and those outside towards 0.
+LANDMARK_TRUST = 0.98
+# Pages can invent any number of names, so names are counted by a hash of this many values.
+NAME_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """By zone and kind, the share of tokens that belong to the main text."""
+    """By kind of token or name: how much of it lay in the main text, and how much was seen."""
 
-    shares: Mapping[tuple[str, str], float] = field(default_factory=dict)
+    counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
-    def scores(self, page: Page) -> Iterator[float]:
+    def scores(self, page: Page) -> list[float]:
         """Each token's score. Of a menu, an advert or the like, only the outer tags count."""
-        for place, token in enumerate(page.tokens):
-            if token.is_furniture:
-                yield 0.0
-                continue
-            zone = _zone(page, place)
-            share = self.shares.get((zone, token.kind), _prior(zone, token.kind))
-            yield token.words * share if token.text else TAG_COST * (share - 1)
+        return list(self._scores(page, *self._judged(page)))
 
     def main_text(self, page: Page) -> str:
         """The best stretch, widened to whole blocks."""
-        best, tokens = best_subsequence(self.scores(page)), page.tokens
+        tokens, by_name = self._judged(page)
+        best = best_subsequence(self._scores(page, tokens, by_name))
         start, end = best.start, best.stop
         while best and start > 0 and not tokens[start - 1].ends_block:
             start -= 1
         while best and end < len(tokens) and not tokens[end].ends_block:
             end += 1
-        return _text_of(page, range(start, end))
+        return _text_of(tokens, range(start, end))
+
+    def _share(self, kind: str, prior: float) -> float:
+        content, seen = self.counts.get(kind, (0, 0))
+        return (content + prior) / (seen + 1)
+
+    def _judged(self, page: Page) -> tuple[list[Token], list[float]]:
+        shares = name_shares(page.named, lambda n: self._share(_name_kind(n), assumed_share(n)))
+        return marked_as_furniture(page.tokens, shares), shares
+
+    def _scores(self, page: Page, tokens: list[Token], by_name: list[float]) -> Iterator[float]:
+        for place, token in enumerate(tokens):
+            is_link = token.kind == "link words"
+            share = self._share(token.kind, LINK_PRIOR_SHARE if is_link else PRIOR_SHARE)
+            if place not in page.story:
+                share *= min(by_name[token.named] / PRIOR_SHARE, 1)
+            if page.landmark and not (is_link and place in page.landmark):
+                share += LANDMARK_TRUST * ((place in page.landmark) - share)
+            score = token.words * share if token.text else TAG_COST * (share - 1)
+            yield 0.0 if token.is_furniture else score
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -75,26 +101,15 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
     Rows without a main text teach nothing, and without any the priors hold.
     """
-    tallies_of = text_function(
-        _tallies, "array<struct<zone: string, kind: string, content: bigint, seen: bigint>>"
-    )
+    tallies_of = text_function(_tallies, "array<struct<kind string, content bigint, seen bigint>>")
     tallies = labelled.where("main_text != ''").select(tallies_of("html", "main_text").alias("all"))
-    totals = (
-        tallies.select(F.inline("all"))
-        .groupBy("zone", "kind")
-        .agg(F.sum("content").alias("content"), F.sum("seen").alias("seen"))
-    )
-    commonest = totals.orderBy(F.desc("seen"), "zone", "kind").limit(MOST_KINDS).collect()
-    return TokenWeights(
-        {
-            (zone, kind): (content + _prior(zone, kind)) / (seen + 1)
-            for zone, kind, content, seen in commonest
-        }
-    )
+    # There are a few hundred kinds of token, and `NAME_BUCKETS` kinds of name.
+    totals = tallies.select(F.inline("all")).groupBy("kind").sum("content", "seen").collect()
+    return TokenWeights({kind: (content, seen) for kind, content, seen in totals})
 
 
 def label_by_landmarks(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
-    """Labelled pages without hand labels: a page with a landmark has marked its own article.
+    """Labelled pages without hand labels: a page with a `story` has marked its own article.
 
     At most `max_pages` distinct pages are labelled, those with the lowest hashes.
     """
@@ -102,7 +117,9 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = 5_000) -> DataFrame:
     lowest = pages.select("html").where(_draw() <= share).distinct().orderBy(_draw())
 
     def marked_texts(sources):
-        return (_text_of(page, page.landmark) for page in _pages(sources))
+        for page in _pages(sources):
+            tokens = marked_as_furniture(page.tokens, name_shares(page.named, assumed_share))
+            yield _text_of(tokens, page.story)
 
     sample = lowest.limit(max_pages).repartition("html")
     return sample.withColumn("main_text", text_function(marked_texts, "string")("html"))
@@ -120,8 +137,8 @@ def best_subsequence(scores: Iterable[float]) -> range:
     return best
 
 
-def _prior(zone: str, kind: str) -> float:
-    return LINK_PRIOR_SHARE if kind == "link words" else PRIOR_SHARES[zone]
+def _name_kind(name: str) -> str:
+    return f"name {zlib.crc32(name.encode()) % NAME_BUCKETS}"
 
 
 def _draw() -> Column:
@@ -133,32 +150,34 @@ def _pages(sources: pa.Array) -> Iterator[Page]:
         yield read_page((source or b"").decode("utf-8-sig", "replace"))
 
 
-def _zone(page: Page, place: int) -> str:
-    if not page.landmark:
-        return "unmarked"
-    return "inside" if place in page.landmark else "outside"
-
-
-def _text_of(page: Page, places: range) -> str:
-    return "\n".join(text for text, _ in blocks(page.tokens, places))
+def _text_of(tokens: list[Token], places: range) -> str:
+    return "\n".join(text for text, _ in blocks(tokens, places))
 
 
-def _labelled_region(page: Page, main_text: str) -> range:
-    """The stretch of blocks that agrees best with the label, with the two tags around it."""
+def _labelled_places(page: Page, main_text: str) -> set[int]:
+    """The stretch that agrees best with the label, with two tags around it and no other blocks."""
     lines = {" ".join(line.split()) for line in main_text.split("\n")}
     found = list(blocks(page.tokens, range(len(page.tokens))))
     best = best_subsequence(len(text) if text in lines else -len(text) for text, _ in found)
-    return range(found[best[0]][1].start - 1, found[best[-1]][1].stop + 1) if best else best
+    region = range(found[best[0]][1].start - 1, found[best[-1]][1].stop + 1) if best else best
+    return set(region).difference(*(places for text, places in found if text not in lines))
 
 
 def _tallies(sources: pa.Array, main_texts: pa.Array) -> Iterator[list[tuple]]:
     for page, main_text in zip(_pages(sources), main_texts.to_pylist()):
-        region, content, seen = _labelled_region(page, main_text), Counter(), Counter()
+        labelled, content, seen = _labelled_places(page, main_text), Counter(), Counter()
+        # For each named element with words in it, whether any of them are main text.
+        has_content = {}
         for place, token in enumerate(page.tokens):
             amount = token.words if token.text else 1
-            # Every page also shows what its tokens would mean if nothing on it were marked.
-            zones = {"unmarked"} if token.is_furniture else {"unmarked", _zone(page, place)}
-            for zone in zones:
-                seen[zone, token.kind] += amount
-                content[zone, token.kind] += amount * (place in region and not token.is_furniture)
-        yield [(*key, content[key], count) for key, count in seen.items()]
+            is_content = place in labelled and not token.is_furniture
+            seen[token.kind] += amount
+            content[token.kind] += amount * is_content
+            if token.words:
+                has_content[token.named] = is_content or has_content.get(token.named, False)
+        for number, (names, parent) in reversed(list(enumerate(page.named))):
+            if number in has_content:
+                has_content[parent] = has_content[number] or has_content.get(parent, False)
+                seen.update(map(_name_kind, names))
+                content.update(map(_name_kind, names if has_content[number] else ()))
+        yield [(kind, content[kind], count) for kind, count in seen.items()]

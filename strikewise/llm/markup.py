@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -19,21 +19,30 @@ CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are a paragraph or part of one. Any other element is a container of paragraphs.
 PARAGRAPH_LEVEL = INLINE | HEADINGS | {"p", "pre"}
+# HTML's other elements that hold text. Any further name counts as one kind of tag.
+CONTAINERS = frozenset(
+    """address article aside blockquote body caption center details div dl fieldset figcaption
+    figure footer form head header html main nav ol section summary table tbody thead ul""".split()
+)
 # Elements, and roles, by which a page marks its article.
 LANDMARKS = ("article", "main")
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form menu nav object select svg template".split()
-)
-FURNITURE_NAMES = frozenset(
+# Elements whose meaning in HTML rules out that they are part of an article.
+FURNITURE_TAGS = frozenset("aside button dialog footer menu nav object select svg template".split())
+# Words in a class, id or role that speak of what surrounds an article, and words of mere layout.
+FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+    comments complementary consent contentinfo cookie cookies dialog footer form gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content global inline inner item
+    left links list main posts right section site slot stories top unit widget wrap
+    wrapper""".split()
 )
-# Names such as `has-sidebar` or `tag-social` describe a wrapper of the article instead.
-_WRAPPER_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)[-_A-Z]\S*")
-_HEADER_NAME = re.compile(r"(?<![\w-])(?:(?:site|top|main|global)[-_]?)?header(?![\w-])", re.I)
+# An element is furniture if one of its names is found on main text less often than this.
+FURNITURE_SHARE = 0.05
+_KNOWN_TAGS = PARAGRAPH_LEVEL | VOID | CLOSED_BY_SIBLING | CONTAINERS
 _WORD_OF_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MARKUP = re.compile(
@@ -51,24 +60,41 @@ _LONG_NUMBER = re.compile(r"&#\d{100,};?")
 
 
 class Token(NamedTuple):
-    """A tag, of the kind `<name>`, or a run of text, of the kind `words` or `link words`."""
+    """A tag, of the kind `<name>`, or a run of text, of the kind `link words` or `words in <name>`.
+
+    `named` is the nearest element around it that has names, and `container` the first token of the
+    nearest one that holds paragraphs.
+    """
 
     kind: str
     text: str
     words: int
     ends_block: bool
     is_furniture: bool
+    named: int
+    container: int
+
+
+class Named(NamedTuple):
+    """An element's classes, id and role, and the nearest element around it that has any."""
+
+    names: tuple[str, ...]
+    parent: int
 
 
 class Page(NamedTuple):
     """`landmark` is the range of tokens that the markup points out as the article, if any.
 
     That is the wordiest `article` or `main`, by element or role. Without one, it is the container
-    with the wordiest paragraphs, if it also holds a top-level headline.
+    with the wordiest paragraphs, if it also holds a top-level headline. `story` is the same, but
+    content with a heading of any level. Elements that wrap the article have lost their names, since
+    those describe the page.
     """
 
     tokens: list[Token]
+    named: list[Named]
     landmark: range
+    story: range
 
 
 class _Element(NamedTuple):
@@ -78,26 +104,35 @@ class _Element(NamedTuple):
     in_link: bool = False
     landmark: str = ""
     in_landmark: bool = False
-    # The first token of the nearest container, which may be the element itself.
+    named: int = 0
     container: int = 0
+    block_kind: str = "<body>"
+
+
+class _Heading(NamedTuple):
+    level: int
+    container: int
+    named: int
+    in_landmark: bool
 
 
 @dataclass
 class _Reader:
     tokens: list[Token] = field(default_factory=list)
+    named: list[Named] = field(default_factory=lambda: [Named((), 0)])
     landmarks: list[tuple[str, range]] = field(default_factory=list)
+    headings: list[_Heading] = field(default_factory=list)
+    # By first token: where a container ends, and the nearest named element at or around it.
+    containers: dict[int, tuple[int, int]] = field(default_factory=dict)
     stack: list[_Element] = field(default_factory=lambda: [_Element()])
     depths: Counter = field(default_factory=Counter)
-    # By container: the words of its own paragraphs, and its tokens if a headline is among those.
-    paragraph_words: Counter = field(default_factory=Counter)
-    headlined: dict[int, range] = field(default_factory=dict)
 
     def add_text(self, source: str) -> None:
         text, parent = html.unescape(_LONG_NUMBER.sub("\ufffd", source)), self.stack[-1]
-        kind, words = "link words" if parent.in_link else "words", len(text.split())
-        self.tokens.append(Token(kind, text, words, False, parent.is_furniture))
-        if not (parent.in_link or parent.is_furniture):
-            self.paragraph_words[parent.container] += words
+        self._add("link words" if parent.in_link else f"words in {parent.block_kind}", text, False)
+
+    def add_tag(self, name: str) -> None:
+        self._add(_tag_kind(name), "", name not in INLINE)
 
     def open(self, name: str, source: str) -> None:
         if name not in INLINE and name not in VOID:
@@ -108,66 +143,120 @@ class _Reader:
         if name in VOID or source.endswith("/"):
             return
         pairs = _ATTRIBUTE.findall(source) if name not in ("html", "body") else ()
-        element = self._child(name, {key.lower(): value.strip("\"'") for key, value in pairs})
-        if name == "h1" and not element.is_furniture:
-            self.headlined[element.container] = range(0)
-        self.stack.append(element)
+        child = self._child(name, {key.lower(): value.strip("\"'") for key, value in pairs})
+        if name in HEADINGS and not child.is_furniture:
+            heading = _Heading(int(name[1]), child.container, child.named, child.in_landmark)
+            self.headings.append(heading)
+        self.stack.append(child)
         self.depths[name] += 1
 
     def close(self, name: str) -> None:
         """Close the innermost open element of this name, and all that was left open inside it."""
         depth = self.depths[name]
         while depth and self.depths[name] == depth:
-            element = self.stack.pop()
+            element, end = self.stack.pop(), len(self.tokens)
             self.depths[element.name] -= 1
-            inside = range(element.first_token, len(self.tokens))
             if element.landmark:
-                self.landmarks.append((element.landmark, inside))
-            if inside.start in self.headlined and element.name not in ("html", "body"):
-                self.headlined[inside.start] = inside
+                self.landmarks.append((element.landmark, range(element.first_token, end)))
+            if element.name not in PARAGRAPH_LEVEL and element.name not in ("html", "body"):
+                self.containers[element.first_token] = end, element.named
 
-    def add_tag(self, name: str) -> None:
-        is_furniture = self.stack[-1].is_furniture
-        self.tokens.append(Token(f"<{name}>", "", 0, name not in INLINE, is_furniture))
-
-    def headlined_story(self) -> range:
-        """The wordiest container, if it has a headline and a quarter of the page's prose."""
-        for container, words in self.paragraph_words.most_common(1):
-            if 4 * words >= self.paragraph_words.total():
-                return self.headlined.get(container, range(0))
-        return range(0)
+    def finish(self) -> Page:
+        while len(self.stack) > 1:
+            self.close(self.stack[-1].name)
+        for wrapper in self._wrappers():
+            self.named[wrapper] = self.named[wrapper]._replace(names=())
+        prose = _prose(marked_as_furniture(self.tokens, name_shares(self.named, assumed_share)))
+        landmark = _wordiest(self.landmarks, prose) or self._headed(prose, level=1)
+        return Page(self.tokens, self.named, landmark, landmark or self._headed(prose, level=6))
+
+    def _add(self, kind: str, text: str, ends_block: bool) -> None:
+        parent = self.stack[-1]
+        place = parent.is_furniture, parent.named, parent.container
+        self.tokens.append(Token(kind, text, len(text.split()), ends_block, *place))
 
     def _child(self, name: str, attributes: dict[str, str]) -> _Element:
         parent, role = self.stack[-1], attributes.get("role", "").lower()
         landmark = name if name in LANDMARKS else role if role in LANDMARKS else ""
-        is_furniture = parent.is_furniture or self._is_furniture(name, attributes)
+        style = attributes.get("style", "").lower().replace(" ", "")
+        is_furniture = name in FURNITURE_TAGS or "hidden" in attributes or "display:none" in style
+        if names := self._names(name, attributes):
+            self.named.append(Named(names, parent.named))
+        # Whatever wraps the main element is the page itself.
+        is_main = landmark == "main"
         return _Element(
             name,
             first_token=len(self.tokens),
-            # Whatever wraps the main element is the page itself, not furniture.
-            is_furniture=is_furniture and landmark != "main",
+            is_furniture=(parent.is_furniture or is_furniture) and not is_main,
             # A headline is often a link to its own page.
             in_link=parent.in_link or (name == "a" and not self.depths["h1"]),
             landmark=landmark,
             in_landmark=parent.in_landmark or bool(landmark),
+            named=0 if is_main else len(self.named) - 1 if names else parent.named,
             container=parent.container if name in PARAGRAPH_LEVEL else len(self.tokens),
+            block_kind=parent.block_kind if name in INLINE else _tag_kind(name),
         )
 
-    def _is_furniture(self, name: str, attributes: dict[str, str]) -> bool:
-        style = attributes.get("style", "").lower().replace(" ", "")
-        if name in FURNITURE_TAGS or "hidden" in attributes or "display:none" in style:
-            return True
+    def _names(self, name: str, attributes: dict[str, str]) -> tuple[str, ...]:
+        """Each as lower-case words with spaces between. Two tags are no surer than such a name."""
+        given = [name] if name in ("form", "header") else []
         # Classes in code name its syntax, and the id of a heading repeats its own words.
-        if self.depths["pre"] or self.depths["code"]:
-            return False
-        keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
-        names = _WRAPPER_NAME.sub("", " ".join(filter(None, map(attributes.get, keys))))
-        is_header = name == "header" or (name == "div" and _HEADER_NAME.search(names))
+        if attributes and not (self.depths["pre"] or self.depths["code"]):
+            keys = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+            given += " ".join(attributes.get(key, "") for key in keys).split()
+        names = (" ".join(_WORD_OF_NAME.findall(each)).lower() for each in given)
         # An article's own header holds its headline.
-        if is_header and not self.stack[-1].in_landmark:
-            return True
-        words = _WORD_OF_NAME.findall(f"{names} {names.lower()}")
-        return not FURNITURE_NAMES.isdisjoint(map(str.lower, words))
+        return tuple(n for n in names if n and not (self.stack[-1].in_landmark and "header" in n))
+
+    def _wrappers(self) -> set[int]:
+        """The named elements around the headline, or else around the bulk or all of the text."""
+        prose = _prose(self.tokens)
+        by_container, total = self._by_container(prose), sum(prose)
+
+        def may_be_headline(heading: _Heading) -> bool:
+            # A lesser heading, right in an element of ill name, only titles that element.
+            own = self.containers.get(heading.container, (0, 0))[1]
+            is_own = own != self.tokens[heading.container - 1].named
+            is_title = is_own and min(map(assumed_share, self.named[own].names), default=1) < 0.5
+            leads_prose = 0 < total <= 4 * by_container[heading.container]
+            if heading.level == 1:
+                return heading.in_landmark or leads_prose
+            return leads_prose and not is_title
+
+        if headlines := list(filter(may_be_headline, self.headings)):
+            headline = min(headlines, key=lambda each: (each.level, -by_container[each.container]))
+            return self._around(headline.named)
+        bulk = _wordiest(self.landmarks, prose) if len(self.landmarks) == 1 else range(0)
+        if bulk and 2 * sum(prose[bulk.start : bulk.stop]) >= total:
+            return self._around(self.tokens[bulk.start].named)
+        worded = [token for token in self.tokens if token.words]
+        if len({token.container for token in worded}) < 2:
+            return set()
+        return self._around(worded[0].named) & self._around(worded[-1].named)
+
+    def _around(self, named: int) -> set[int]:
+        elements = set()
+        while named:
+            elements.add(named)
+            named = self.named[named].parent
+        return elements
+
+    def _by_container(self, prose: list[int]) -> Counter:
+        """The words of each container's own paragraphs, headings aside."""
+        words = Counter()
+        for token, amount in zip(self.tokens, prose):
+            if amount and token.kind != "words in <h>":
+                words[token.container] += amount
+        return words
+
+    def _headed(self, prose: list[int], level: int) -> range:
+        """The wordiest container, if it has such a heading and a quarter of the page's prose."""
+        words = self._by_container(prose)
+        headed = {heading.container for heading in self.headings if heading.level <= level}
+        for start, most in words.most_common(1):
+            if 4 * most >= words.total() and start in headed and start in self.containers:
+                return range(start, self.containers[start][0])
+        return range(0)
 
 
 def read_page(source: str) -> Page:
@@ -184,15 +273,46 @@ def read_page(source: str) -> Page:
             reader.open(name, markup["attributes"])
     if done < len(source):
         reader.add_text(source[done:])
-    while len(reader.stack) > 1:
-        reader.close(reader.stack[-1].name)
-    landmark = _wordiest(reader.landmarks, reader.tokens) or reader.headlined_story()
-    return Page(reader.tokens, landmark)
+    return reader.finish()
+
+
+def assumed_share(name: str) -> float:
+    """How often an element of this name is taken to be main text, until labelled pages tell.
+
+    `ad slot` can only be furniture, `market share` merely might be, and `post` says nothing.
+    """
+    words = set(name.split())
+    if words.isdisjoint(FURNITURE_WORDS):
+        return 0.5
+    return 0.1 if words - FURNITURE_WORDS - LAYOUT_WORDS else 0.01
+
+
+def name_shares(named: list[Named], share_of: Callable[[str], float]) -> list[float]:
+    """For each named element, the lowest share among its own names and those around it."""
+    shares = [1.0]
+    for names, parent in named[1:]:
+        shares.append(min([shares[parent], *map(share_of, names)]))
+    return shares
+
+
+def marked_as_furniture(tokens: list[Token], shares: list[float]) -> list[Token]:
+    """The tokens, with those in elements of too low a share marked as furniture too."""
+    return [
+        token._replace(is_furniture=True) if shares[token.named] < FURNITURE_SHARE else token
+        for token in tokens
+    ]
+
+
+def _tag_kind(name: str) -> str:
+    return "<h>" if name in HEADINGS else f"<{name}>" if name in _KNOWN_TAGS else "<other>"
+
+
+def _prose(tokens: list[Token]) -> list[int]:
+    return [0 if each.is_furniture or each.kind == "link words" else each.words for each in tokens]
 
 
-def _wordiest(landmarks: list[tuple[str, range]], tokens: list[Token]) -> range:
+def _wordiest(landmarks: list[tuple[str, range]], prose: list[int]) -> range:
     """An article wins over the main element around it if it has a quarter of its words."""
-    prose = (0 if token.is_furniture or token.kind != "words" else token.words for token in tokens)
     before = list(accumulate(prose, initial=0))
     best, most = range(0), 0
     for name, inside in landmarks:

@@ -1,18 +1,28 @@
 """Main-text extraction. All pages are made up for the tests."""
 
 import random
+import re
+from html import unescape
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strikewise.llm import extraction
 from strikewise.llm.extraction import TokenWeights, best_subsequence
-from strikewise.llm.markup import read_page
+from strikewise.llm.markup import blocks, read_page
 from tests.llm.corpora import prose, table
 
 PAGES = "html string, main_text string"
 LONG = "many words " * 30
+PLAIN_DIVS = {r"<(/?)(?:article|nav|footer|div)[^>]*>": r"<\1div>", "<(/?)h1>": r"<\1h2>"}
+LAYOUTS = {
+    "ill-named article": {"<article>": '<article class="post comments-open sponsored">'},
+    "wrapper": {"(?s)<article>.*</article>": r'<div class="content-sidebar-wrap">\g<0></div>'},
+    "one form": {"<body>": "<body><form>", "</body>": "</form></body>"},
+    "plain divs": PLAIN_DIVS,
+}
 
 
 def unmarked_page(draw):
@@ -67,6 +77,14 @@ def test_the_scan_finds_the_highest_sum(scores):
             LONG.strip(),
         ),
         (f"<div id=siteHeader>{LONG}</div><p>Body</p><div class=commentList>{LONG}</div>", "Body"),
+        (
+            '<article><p>At <span class="share-price">9</span> cents<div class="ad-slot">Buy</div>'
+            '<table class="market-share"><td>Half</table><section id="related-work">Others',
+            "At 9 cents\nHalf\nOthers",
+        ),
+        ("<nav>Home</nav><div class=ad>Buy</div><article><h1></h1></article><footer>Us", ""),
+        (f"<p>Body</p><div id=comments><h3>Comments</h3><p>{LONG}</div>", "Body"),
+        (f"<form><ul><li><a>Home</a></ul><div>{LONG}</div></form>", LONG.strip()),
         (
             "<article><h2 id=related-work>Related work</h2><pre>x <i class=comment># y</i></pre>",
             "Related work\nx # y",
@@ -99,3 +117,48 @@ def test_marked_pages_label_themselves_up_to_the_bound_and_all_rows_are_kept(spa
     assert labelled.count() == 10 and labelled.subtract(pages.select(labelled.columns)).isEmpty()
     extracted = extraction.extract_main_text(pages, extraction.fit_token_weights(labelled))
     assert extracted.where("text = main_text").count() == 44
+
+
+def sample_pages(data_dir, layout):
+    """The sample pages with their markup changed, each with its article."""
+    for html in pq.read_table(f"{data_dir}/pages.parquet")["html"].to_pylist():
+        article = html.partition("<article>")[2].partition("</article>")[0]
+        lines = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
+        for pattern, replacement in layout.items():
+            html = re.sub(pattern, replacement, html)
+        yield html, "\n".join(filter(None, lines))
+
+
+def self_taught(spark, pages):
+    return extraction.fit_token_weights(extraction.label_by_landmarks(table(spark, pages, PAGES)))
+
+
+def exactly_right(weights, pages):
+    return sum(weights.main_text(read_page(html)) == text for html, text in pages)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_articles_are_whole_in_other_layouts(spark, medium_data, layout):
+    pages = list(sample_pages(medium_data, LAYOUTS[layout]))
+    assert exactly_right(self_taught(spark, pages), pages) == len(pages)
+
+
+def test_what_marked_pages_teach_carries_over_to_pages_without_any_marks(spark, medium_data):
+    weights = self_taught(spark, list(sample_pages(medium_data, {}))[:100])
+    held_out = list(sample_pages(medium_data, PLAIN_DIVS))[100:]
+    assert not any(read_page(html).landmark for html, _ in held_out)
+    assert exactly_right(weights, held_out) == len(held_out)
+    assert exactly_right(TokenWeights(), held_out) < len(held_out) / 2
+
+    for page in (read_page(html) for html, _ in held_out if len(html) < 1500):
+        scores = weights.scores(page)
+        ranges = (range(start, end) for end in range(len(scores) + 1) for start in range(end))
+        best = max(ranges, key=lambda each: sum(scores[each.start : each.stop]))
+        assert weights.main_text(page) == "\n".join(text for text, _ in blocks(page.tokens, best))
+
+
+def test_labelled_pages_overrule_what_a_name_seems_to_say(spark):
+    html = "<article><p>Story {0}<p class=outro>Tip us<p class=comment>Our view on {0}</article>"
+    pages = [(html.format(number), f"Story {number}\nOur view on {number}") for number in range(30)]
+    weights = extraction.fit_token_weights(table(spark, pages[:20], PAGES))
+    assert (exactly_right(weights, pages[20:]), exactly_right(TokenWeights(), pages)) == (10, 0)
