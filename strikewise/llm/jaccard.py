@@ -66,7 +66,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Only links that join two classes are looked for, so a huge group of near copies costs about as
     much as its members. Rows that share an id share a component. A row without an id links with
-    nothing and has a null component. Other columns are ignored, and no rows give no rows.
+    nothing and has a null component. A text of any length is compared by all its shingles. Other
+    columns are ignored, and no rows give no rows.
     """
     sketches = _sketch(docs, similarity)
     components = _components(docs, sketches, similarity)

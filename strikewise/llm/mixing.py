@@ -71,7 +71,8 @@ def plan_mix(
     without a positive weight gets nothing. Null is a source like any other. `size` and `quality`
     default to `word_count` and `prose_share`. A document without tokens is never taken, and one
     whose quality is null, NaN or not positive comes last. Rows that agree in id, source and text
-    count once. Other columns are ignored, and no rows give no rows.
+    count once. A text of any length is counted and taken whole or not at all. Other columns are
+    ignored, and no rows give no rows.
     """
     plan = _plan(_keyed_documents(docs, budget.seed, size, quality), weights, budget)
     return plan.select("document.doc_id", "group.source", "size", "source_size", "target", "copies")

@@ -73,7 +73,7 @@ class QualityModel:
     probabilities: np.ndarray
 
     def score(self, text: str = "text") -> Column:
-        """The probability that a text is good. A null or wordless text scores 0."""
+        """The probability that a whole text, however long, is good. Null or wordless scores 0."""
 
         def scores(texts):
             rows = list(text_statistics(texts))
@@ -111,7 +111,10 @@ def fit_quality_model(
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows whose text scores `threshold` or more, with all their columns and repeats."""
+    """The rows whose text scores `threshold` or more, with all their columns and repeats.
+
+    Null and wordless texts go, and no rows give no rows.
+    """
     scored = docs.select(F.struct("*").alias("row"), model.score().alias("score"))
     return scored.where(F.col("score") >= threshold).select("row.*")
 

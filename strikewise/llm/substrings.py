@@ -85,7 +85,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20)
     Returns for each row `doc_id`, the `text` that is left with its own spacing, `n_words`,
     `n_removed`, and the maximal `repeats` as word ranges. A null text has no words and stays null.
     Rows that share an id take nothing from each other, and a row without an id takes no part and is
-    returned whole. Other columns are ignored, and no rows give no rows.
+    returned whole. A text of any length is searched to its end, by one task. Other columns are
+    ignored, and no rows give no rows.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")

@@ -1,5 +1,6 @@
 """Targets, epochs and the weighted sample of the source mix."""
 
+import math
 import random
 from collections import Counter
 
@@ -83,3 +84,24 @@ def test_sources_without_weight_or_words_get_nothing_and_a_null_id_is_a_document
     weights = frame(spark, [("kept", 1.0), ("blank", 9.0), ("unlisted", None)], WEIGHTS)
     plan = plan_mix(table(spark, rows, DOCUMENTS), weights).select("doc_id", "target", "copies")
     assert set(plan.collect()) == {(None, 6, 3), (1, 0, 0), (2, 0, 0)}
+
+
+def test_the_plan_is_that_of_a_plain_sorted_draw(spark):
+    draw = random.Random(12)
+    rows = [(number, "word " * draw.randrange(1, 30), "ab"[number % 2]) for number in range(300)]
+    docs = table(spark, rows, DOCUMENTS)
+    hashes = dict(docs.selectExpr("doc_id", "xxhash64(0, doc_id, source, text)").collect())
+    sizes, expected = {number: len(text.split()) for number, text, _ in rows}, {}
+
+    def key(number):
+        return -math.log(hashes[number] % 2**64 / 2**64) / (1 + number % 5)
+
+    for first, share in enumerate((0.8, 0.2)):
+        own = sorted(range(first, len(rows), 2), key=key)
+        epochs, left = divmod(share * sum(sizes.values()), sum(map(sizes.get, own)))
+        for number in own:
+            expected[number] = epochs + (sizes[number] / 2 <= left)
+            left -= sizes[number]
+    weights = frame(spark, [("a", 4.0), ("b", 1.0)], WEIGHTS)
+    plan = plan_mix(docs, weights, quality=1 + F.col("doc_id") % 5)
+    assert dict(plan.select("doc_id", "copies").collect()) == expected

@@ -4,10 +4,12 @@ import random
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strikewise.llm import quality
 from strikewise.llm.quality import FourierFeatures, KernelRidge
+from strikewise.llm.text_statistics import text_statistics
 from tests.llm.corpora import ODD_TEXTS, table
 from tests.support import frame
 
@@ -70,3 +72,17 @@ def test_odd_texts_score_and_the_filter_keeps_columns_and_repeats(spark):
         assert {number for number, score in scored.items() if score != 1} == {0, 1, 2}
     kept = quality.drop_low_quality(docs, model)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 3
+
+
+def test_the_summed_normal_equations_give_the_dense_ridge_solution(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_PARTITION", 50)
+    draw, settings = random.Random(14), KernelRidge(features=32)
+    labels = [draw.randrange(2) for _ in range(200)]
+    texts = [document(draw, label) for label in labels]
+    known = frame(spark, list(enumerate(labels)), LABELS)
+    model = quality.fit_quality_model(table(spark, list(enumerate(texts))), known, settings)
+    statistics = np.array(list(text_statistics(pa.array(texts))))
+    design = FourierFeatures.draw(statistics.std(axis=0), settings)(statistics)
+    penalised = np.vstack([design, settings.penalty**0.5 * np.eye(33)])
+    weights = np.linalg.lstsq(penalised, np.append(labels, np.zeros(33)))[0]
+    assert model.weights == pytest.approx(weights, abs=1e-6)

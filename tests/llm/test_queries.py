@@ -174,6 +174,8 @@ def test_each_stage_of_the_pipeline_takes_effect(ran, medium_data, out, texts):
 def test_the_stages_take_nulls_repeats_and_clashing_columns(spark, small_data):
     rows = stored(small_data, "documents.parquet")
     rows += [row | {name: None} for row, name in zip(rows, list(rows[0]) * 3)] + rows[:20]
+    longest = " ".join(row["text"] for row in rows[:150])
+    rows += [rows[0] | {"doc_id": -1, "text": ""}, rows[0] | {"doc_id": -2, "text": longest}]
     docs = spark.createDataFrame(pa.Table.from_pylist(rows))
     docs = result = docs.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
     for _, stage in corpus_pipeline.STAGES:
