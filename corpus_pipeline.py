@@ -19,7 +19,11 @@ LARGEST_SHARD_BYTES = 2**30
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the labelled documents rejects, and texts without words."""
+    """Drop what a classifier fitted on the labelled documents rejects, and texts without words.
+
+    A null text has no words, and a long one is scored whole. Other nulls do not matter, and
+    repeated rows stay or go together.
+    """
     model = quality.fit_quality_model(docs, training_labels(spark, sf_dir))
     return quality.drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
@@ -27,25 +31,33 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles and a Jaccard index of 0.8.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Of rows that share an id one stays; rows without an id all stay. Null and wordless texts link
+    with nothing, and a long one is compared by all its shingles.
     """
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, a long one is searched to its end, and repeated rows share one fate.
+    """
     return decontamination.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources, null included, to their weights: a document comes up to three times."""
+    """Bring the sources, null included, to their weights: a document comes up to three times.
+
+    Repeated rows count once, null and wordless texts go, and a long one is never cut.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `shard` and `slot`: 16 shards of near-equal bytes, or more if they would pass 1 GiB.
 
-    The copies of a document share a shard and have slots of their own.
+    The copies of a document share a shard and have slots of their own. A null text takes one byte,
+    null metadata come first along their axis, and a long text lies whole in one shard.
     """
     return sharding.shard_documents(docs, LARGEST_SHARD_BYTES, min_shards=SHARDS)
 
