@@ -88,7 +88,8 @@ def save_groves(
     def join(table: str) -> None:
         schema = spark.read.parquet(f"{groves[0].path}/{table}").schema
         parts = (spark.read.schema(schema).parquet(f"{grove.path}/{table}") for grove in groves)
-        renumbered = (p.withColumn("treeID", p["treeID"] + first) for p, first in zip(parts, firsts))
+        tree_no = schema.names[0]
+        renumbered = (p.withColumn(tree_no, p[tree_no] + first) for p, first in zip(parts, firsts))
         write_table(union_all(renumbered), f"{path}/{table}")
 
     def describe() -> None:
