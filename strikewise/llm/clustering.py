@@ -13,6 +13,7 @@ vector is ever shuffled, and a cluster's heap is spread over as many tasks as it
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +125,13 @@ class GapHeaps:
         """All entries that are in the heaps."""
         opened, fresh = self._runs[: self._runs_at_last_pop], self._runs[self._runs_at_last_pop :]
         rest = self._read(opened).where(_key() > float(self.drift.min()))
-        return union_all([rest.where(_key() > self._own_drift()), self._read(fresh)])
+        entries = union_all([rest.where(_key() > self._own_drift()), self._read(fresh)])
+        return entries.coalesce(self._tasks)
+
+    @cached_property
+    def _tasks(self) -> int:
+        """As many as it takes to read the first run, which has an entry for every vector."""
+        return max(self._read(self._runs[:1]).rdd.getNumPartitions(), 1)
 
     def _read(self, runs: list[str]) -> DataFrame:
         return self._spark.read.schema(ENTRY).parquet(*runs)
