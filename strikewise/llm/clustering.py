@@ -2,10 +2,10 @@
 
 A vector's *gap* is the distance to its second-nearest centroid less that to its nearest. When the
 centroids move, the gap shrinks by at most the step of its own centroid plus the longest step of any
-other. Each cluster adds these steps up as its *drift*, and keeps its vectors in a heap under the key
-gap + drift at the time of entry. A key thus never changes, and a vector cannot have left its cluster
-before the drift reaches its key. Only then is it popped, compared with every centroid and pushed
-again. The centroids follow from sums that only the vectors which moved have to correct.
+other. Each cluster adds these steps up as its *drift*, and keeps its vectors in a heap under the
+key gap + drift at the time of entry. A key thus never changes, and a vector cannot have left its
+cluster before the drift reaches its key. Only then is it popped, compared with every centroid and
+pushed again. The centroids follow from sums that only the vectors which moved have to correct.
 
 The heaps are sequence heaps (Sanders, 2000) in the shared folder, so they outlive any executor. No
 vector is ever shuffled, and a cluster's heap is spread over as many tasks as its vectors are.
@@ -54,7 +54,7 @@ class KMeans:
 
 @dataclass(frozen=True)
 class Clustering:
-    """The final `centroids`, one to a row, and the `members` with `vec_id`, `cluster` and `vector`."""
+    """The final `centroids` as rows, and the `members` with `vec_id`, `cluster` and `vector`."""
 
     centroids: np.ndarray
     members: DataFrame
@@ -73,7 +73,10 @@ class Clustering:
         )
 
     def report(self) -> DataFrame:
-        """`distances`, with their sums `cluster_inertia` and `inertia`, and the `centroid`."""
+        """`distances`, with the `centroid` and their sums `cluster_inertia` and `inertia`.
+
+        A sum that does not fit 64 bits is null.
+        """
         distances = materialize(self.distances())
         centroids = distances.sparkSession.createDataFrame(
             pa.table(
@@ -209,7 +212,7 @@ def _rescanned(vectors: DataFrame, centroids: np.ndarray, drift: np.ndarray) ->
 
     def rescan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_centroids, drifts = shared.value
-        for rows in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        for rows in (each[at : at + step] for each in batches for at in range(0, len(each), step)):
             nearest, upper, lower = _bounds(_matrix(rows["vector"]), all_centroids)
             keys = (lower + drifts[nearest]) * (1 - ROUNDING) - upper
             with_cluster = rows.append_column("cluster", pa.array(nearest, pa.int32()))
@@ -219,7 +222,7 @@ def _rescanned(vectors: DataFrame, centroids: np.ndarray, drift: np.ndarray) ->
 
 
 def _bounds(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each vector's nearest centroid, the distance to it, and that to the next (if none, endless)."""
+    """Each vector's nearest centroid, the distance to it, and that to the next or infinity."""
     lengths, centroid_lengths = np.square(vectors).sum(axis=1), np.square(centroids).sum(axis=1)
     # Doubles multiply much faster, and are exact as long as no product can pass 2**53.
     kind = np.float64 if max(lengths.max(), centroid_lengths.max()) < 2**53 else np.int64

@@ -2,8 +2,8 @@
 
 Each task cuts its documents into shards, builds a suffix array for each, and binary-searches every
 suffix of the benchmark in it. The documents are never shuffled. An array is built once, and the
-benchmark is streamed past it in blocks. Only a benchmark too large to broadcast takes several passes
-over the documents, and between those nothing is kept but the findings.
+benchmark is streamed past it in blocks. Only a benchmark too large to broadcast takes several
+passes over the documents, and between those nothing is kept but the findings.
 """
 
 import math
@@ -41,8 +41,8 @@ class Overlap:
 
     An item of fewer words counts only as a whole. A-Z are lower-cased, and words are runs of ASCII
     letters, digits and non-ASCII characters. `shard_bytes` is the training text in one suffix
-    array, `block_bytes` the benchmark text that is searched at once, and `pass_bytes` the most of it
-    that is broadcast. None of the three changes a result.
+    array, `block_bytes` the benchmark text that is searched at once, and `pass_bytes` the most of
+    it that is broadcast. None of the three changes a result.
     """
 
     window_words: int = 10

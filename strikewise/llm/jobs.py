@@ -121,7 +121,7 @@ def search_embeddings(
 def cluster_embeddings(
     spark: SparkSession, data_dir: str, settings: clustering.KMeans = clustering.KMeans()
 ) -> DataFrame:
-    """Give every usable embedding its k-means cluster and its squared distance from the centroid."""
+    """Give every usable embedding its k-means cluster and its squared distance to the centroid."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return clustering.cluster_vectors(embeddings, settings).distances()
 

@@ -3,9 +3,10 @@
 Every group of rows, such as a language, has a tree of its own, and the groups' subroots are the
 leaves of one more tree. Each tree is cut into *superblocks*: complete subtrees of bounded size,
 whose tops are the nodes of the next *tier*. On the way up, a task reduces a superblock to its top.
-On the way down, a superblock's nodes are cogrouped with the one path of outer nodes that all of them
-need, and the task redoes the reduction, joins the inner to the outer proof and folds it. So a leaf
-is never shuffled with its proof, and no task holds more than a superblock, however large a group is.
+On the way down, a superblock's nodes are cogrouped with the one path of outer nodes that all of
+them need, and the task redoes the reduction, joins the inner to the outer proof and folds it. So a
+leaf is never shuffled with its proof, and no task holds more than a superblock, however large a
+group is.
 
 A proof is a list of steps from the leaf up. A step is the text that is hashed at that level, with
 `*` in the place of the proven node: `*9f86...` for a left child, and `*` alone for an only child.
@@ -117,9 +118,13 @@ def audit_copy(
     entry of the manifest whose proof does not lead to the root. Rows that share an id, null
     included, are judged together, and their number counts. A faithful copy gives no rows.
     """
-    folded = F.aggregate(
-        "proof", F.col("leaf"), lambda node, step: F.sha2(F.replace(step, F.lit(OWN_PLACE), node), 256)
-    )
+
+    def parent(node: Column, step: Column) -> Column:
+        # A step without a place for the node would lead to the root from any leaf.
+        children = F.when(step.contains(OWN_PLACE), F.replace(step, F.lit(OWN_PLACE), node))
+        return F.sha2(children, 256)
+
+    folded = F.aggregate("proof", F.col("leaf"), parent)
     listed = manifest.select(
         tree.id, "leaf", F.lit(-1).alias("surplus"), (~folded.eqNullSafe(root)).alias("is_forged")
     )

@@ -1,9 +1,9 @@
 """Token counts from a digest cache, so that no text is encoded twice by the same tokenizer.
 
-A count is stored under two digests: that of the text as the tokenizer normalises it, and that of the
-tokenizer's version. Counting joins a corpus's digests to the stored counts, encodes one text for
-each distinct miss, and appends those counts. Texts are shuffled at most once, to tell copies apart,
-and if the misses are few enough to broadcast, only theirs are.
+A count is stored under two digests: that of the text as the tokenizer normalises it, and that of
+the tokenizer's version. Counting joins a corpus's digests to the stored counts, encodes one text
+for each distinct miss, and appends those counts. Texts are shuffled at most once, to tell copies
+apart, and if the misses are few enough to broadcast, only theirs are.
 """
 
 import hashlib
@@ -41,7 +41,7 @@ class TokenCountCache:
         return read_table(self._spark, self._path, STORED_COUNT).drop("batch")
 
     def count(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """For each row: the columns in `keep`, and the `n_bytes` and `n_tokens` of its whole `text`.
+        """For each row: the columns in `keep`, and `n_bytes` and `n_tokens` of its whole `text`.
 
         No begin, end or padding token is counted, and a text of any length is encoded in one piece.
         A null text counts as the empty one, and bytes that are no UTF-8 as U+FFFD. Rows are matched

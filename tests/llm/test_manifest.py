@@ -77,7 +77,9 @@ def test_the_manifest_does_not_depend_on_the_superblocks(spark, fan_out, superbl
     rows += [(None, None, "it", None, "long " * 200_000), *[(5, "web", "it", 1, "same")] * 70]
     tree = MerkleTree(fan_out=fan_out, superblock_nodes=superblock_nodes)
     presented = tree.leaf(source=F.nullif("source", F.lit("")))
-    expected = plain_manifest(as_dicts(rows), fan_out, lambda r: r | {"source": r["source"] or None})
+    expected = plain_manifest(
+        as_dicts(rows), fan_out, present=lambda row: row | {"source": row["source"] or None}
+    )
     assert_same_rows(rows_of(build_manifest(documents(spark, rows), tree, presented)), expected)
     assert {row["verified"] for row in expected} == {True, False}
 
@@ -102,4 +104,7 @@ def test_an_audit_names_what_happened_to_a_copy(spark):
     copy = documents(spark, [*changed, *rows[3:], rows[-1], (9, "web", "en", 1, "new")])
     findings = audit_copy(copy, entries.withColumn("leaf", covered_up), root).collect()
     assert dict(findings) == {None: "missing", 0: "altered", 1: "forged", 7: "added", 9: "added"}
+    filled_in = F.expr("transform(proof, (step, n) -> if(n = 0, replace(step, '*', leaf), step))")
+    findings = audit_copy(copy, entries.withColumn("proof", filled_in), root).collect()
+    assert dict(findings)[2] == "forged"
     entries.unpersist()

@@ -144,13 +144,10 @@ def test_exactly_the_tampered_documents_fail_their_proof(ran, medium_data):
     def tampered(row):
         return row | {"n_chars": row["n_chars"] + (zlib.crc32(b"%d" % row["doc_id"]) % 7 == 0)}
 
-    expected = [
-        {
-            name.replace("proof", "proof_sha256"): value
-            for name, value in (row | {"proof": digest("".join(row["proof"]).replace("*", ""))}).items()
-        }
-        for row in plain_manifest(stored(medium_data, "documents.parquet"), present=tampered)
-    ]
+    expected = plain_manifest(stored(medium_data, "documents.parquet"), present=tampered)
+    for row in expected:
+        row["proof_sha256"] = digest("".join(row.pop("proof")).replace("*", ""))
+        row |= {name: row.pop(name) for name in ("folded_root", "verified")}
     assert_same_rows(ran("merkle_manifest"), expected)
     assert fmean(row["verified"] for row in expected) == pytest.approx(6 / 7, abs=0.05)
 

@@ -100,7 +100,7 @@ def test_shards_are_the_leaves_of_a_recursive_tree_whatever_the_outliers(spark):
 
     draw, axes = random.Random(8), ["n_chars", "year"]
     lengths = [1e9, -1e200, 1e18, *[None] * 700, *(draw.randrange(5000) for _ in range(1500))]
-    rows = [(n, "x" * (n % 9), length, draw.choice([1, 2, None])) for n, length in enumerate(lengths)]
+    rows = [(n, "x" * (n % 9), each, draw.choice([1, 2, None])) for n, each in enumerate(lengths)]
     docs = table(spark, rows, "doc_id bigint, text string, n_chars double, year int")
     everything = rows_of(docs.selectExpr("*", "xxhash64(doc_id, n_chars, year) AS lot"))
     sharded = shard_documents(docs, math.inf, min_shards=7, dimensions=axes)

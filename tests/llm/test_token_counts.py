@@ -64,7 +64,7 @@ def test_a_hit_is_answered_from_the_cache_alone(spark, tmp_path):
     for name in ("batch=a", "batch=b"):
         pq.write_to_dataset(planted, tmp_path / "planted" / batch.parent.name / name)
     counted = TokenCountCache(spark, str(tmp_path / "planted")).count(docs, keep=docs.columns)
-    assert [(row.text, row.row, row.n_tokens) for row in counted.collect()] == [("tea", "extra", 99)]
+    assert counted.select("text", "row", "n_tokens").collect() == [("tea", "extra", 99)]
 
 
 def test_texts_share_a_count_only_under_a_tokenizer_that_cannot_tell_them_apart(spark, tmp_path):
