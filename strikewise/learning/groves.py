@@ -2,9 +2,10 @@
 
 MLlib spreads the rows over the cluster, but keeps the growing trees in the application's own heap,
 and 200 deep trees on 50,000 rows take gigabytes there. The trees of a forest are independent, so a
-large one is fitted as several MLlib forests on the same rows with different seeds. How it is divided
-depends on its settings and rows alone, never on the memory at hand; that only decides how many
-groves grow at once. Spark then joins their files into one model, which is never whole in the heap.
+large one is fitted as several MLlib forests on the same rows with different seeds. How it is
+divided depends on its settings and rows alone, never on the memory at hand; that only decides how
+many groves grow at once. Spark then joins their files into one model, which is never whole in the
+heap.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,6 +23,7 @@ from strikewise.learning.settings import ForestSettings, depth_limit
 from strikewise.operators.advice import Predictor
 from strikewise.runtime import broadcast_limit, materialize, output_folder, run_concurrently
 from strikewise.sources import model_store
+from strikewise.sources.model_store import Grove
 
 # Session setting: the heap, in bytes, that growing trees may take. Unless set, it is this share.
 FIT_BYTES, HEAP_SHARE = "spark.strikewise.fitBytes", 0.8
@@ -44,7 +46,7 @@ class HeapBudget:
     def reserve(self, wanted: int, capacity: int) -> Iterator[None]:
         """Wait until there is room, and hold it."""
         with self._changed:
-            self._changed.wait_for(lambda: self._reserved == 0 or self._reserved + wanted <= capacity)
+            self._changed.wait_for(lambda: self._reserved <= max(capacity - wanted, 0))
             self._reserved += wanted
         try:
             yield
@@ -74,7 +76,7 @@ def groves_of(settings: ForestSettings, count: int) -> list[ForestSettings]:
     ]
 
 
-def grow_groves(examples: DataFrame, count: int, settings: ForestSettings) -> list[model_store.Grove]:
+def grow_groves(examples: DataFrame, count: int, settings: ForestSettings) -> list[Grove]:
     """Fit a forest on `count` complete examples, and save its groves in the shared folder."""
     spark, groves = examples.sparkSession, groves_of(settings, count)
     vectors = training_vectors(examples, count, settings)
@@ -82,12 +84,12 @@ def grow_groves(examples: DataFrame, count: int, settings: ForestSettings) -> li
     heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     capacity = int(spark.conf.get(FIT_BYTES, None) or HEAP_SHARE * heap_bytes)
 
-    def fit_and_save(grove: ForestSettings) -> model_store.Grove:
+    def fit_and_save(grove: ForestSettings) -> Grove:
         model, path = random_forest(grove).fit(sample), output_folder(spark, None)
         model.save(path)
-        return model_store.Grove(path, grove.num_trees, model.totalNumNodes)
+        return Grove(path, grove.num_trees, model.totalNumNodes)
 
-    def grow(grove: ForestSettings) -> model_store.Grove:
+    def grow(grove: ForestSettings) -> Grove:
         with _HEAP.reserve(growing_bytes(grove, count), capacity):
             return fit_and_save(grove)
 

@@ -120,7 +120,8 @@ def _broadcast_tally(usable: DataFrame) -> Callable[[str, str], Column]:
 
 def _in_tree_blocks(usable: DataFrame) -> DataFrame:
     """The stored nodes, with each forest's whole trees dealt out over its `tree_blocks`."""
-    blocks = usable.groupBy("model").agg(F.ceil(F.count("*") / NODES_PER_BLOCK).alias("tree_blocks"))
+    needed = F.ceil(F.count("*") / NODES_PER_BLOCK)
+    blocks = usable.groupBy("model").agg(needed.alias("tree_blocks"))
     tree_block = F.pmod(F.xxhash64("tree_no"), "tree_blocks")
     return materialize(join_lookup(usable, blocks, ["model"]).withColumn("tree_block", tree_block))
 

@@ -88,7 +88,8 @@ class Market:
         """The labelled examples of all four strategies, optionally with other indicators."""
         macro = self.macro() if macro is None else macro
         if self._has_features():
-            return as_examples(from_slice_totals(self._published.slice_totals(), macro, self._rules))
+            totals = self._published.slice_totals()
+            return as_examples(from_slice_totals(totals, macro, self._rules))
         return build_examples(self.quotes(), self.prices(), macro, self._rules)
 
     def _has_features(self) -> bool:

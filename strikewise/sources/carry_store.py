@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikewise.domain import INDICATORS
@@ -80,7 +80,7 @@ class CarryStore:
 
 
 def resume_fill(days: DataFrame, seeds: DataFrame, macro: DataFrame) -> DataFrame:
-    """Fill the last `days` of histories, given in `seeds` what is carried into the first of them."""
+    """Fill the last `days` of histories, given in `seeds` what is carried into the first one."""
     # A seed is one more day, dated before all others, whose own values are the carried ones.
     seed_days = seeds.selectExpr(*HISTORY_KEY, *(f"{CARRIED[name]} AS {name}" for name in CARRIED))
     earlier = earlier_rows(HISTORY_KEY, ["quote_date"])

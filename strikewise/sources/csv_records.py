@@ -2,10 +2,10 @@
 
 Whether a line break is quoted depends on everything before it, which is why Spark's own multi-line
 reader gives a whole file to one task. But a line can only begin outside or inside quotes, so two
-facts describe it: whether it `opens` a field that runs on when begun outside, and whether it `stays`
-in one when begun inside. Such pairs compose. They are composed along each split, then along the
-splits of a file, and that tells every line its true state. Only the numbers of the lines that can
-change the state take part, and only the texts of multi-line records are gathered.
+facts describe it: whether it `opens` a field that runs on when begun outside, and whether it
+`stays` in one when begun inside. Such pairs compose. They are composed along each split, then along
+the splits of a file, and that tells every line its true state. Only the numbers of the lines that
+can change the state take part, and only the texts of multi-line records are gathered.
 """
 
 from collections.abc import Sequence

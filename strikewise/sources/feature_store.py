@@ -16,10 +16,10 @@ from strikewise.sources.versions import Versions
 class FeatureStore:
     """The feature table under `path`, with a ledger of the inputs that it reflects.
 
-    An update parses only the raw quotes loaded since the last one, keeps them in the table `quotes`,
-    and hands them to an `ExampleStore`. It also counts the quotes loaded before that. If there are
-    more than the ledger knows, some were backfilled, and all ids are compared to find them. Quotes
-    are never withdrawn.
+    An update parses only the raw quotes loaded since the last one, keeps them in the table
+    `quotes`, and hands them to an `ExampleStore`. It also counts the quotes loaded before that. If
+    there are more than the ledger knows, some were backfilled, and all ids are compared to find
+    them. Quotes are never withdrawn.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):

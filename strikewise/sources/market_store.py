@@ -174,7 +174,12 @@ class MarketStore(Versions):
         return begun if begun["models"] == facts["models"] else begun | {"models": None}
 
     def _derive(
-        self, version: int, tables: dict[str, MergedInput], scorer: Scorer, rules: Rules, facts: dict
+        self,
+        version: int,
+        tables: dict[str, MergedInput],
+        scorer: Scorer,
+        rules: Rules,
+        facts: dict,
     ) -> None:
         """Bring the examples in line with the merged inputs, and record the version as staged."""
         chain, prices, macro = tables.values()

@@ -29,8 +29,8 @@ class MeanIndex:
 
     The anchor is the history's first mean. Later means stay near it, so whatever the level of each
     history, the values that their means pass lie in one narrow range of distances per shard of
-    underlyings. Those ranges are a filter for the scan. An entry has a `weight`, the number of times
-    that a slice has the value, and is withdrawn by adding its negative.
+    underlyings. Those ranges are a filter for the scan. An entry has a `weight`, the number of
+    times that a slice has the value, and is withdrawn by adding its negative.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,7 +57,8 @@ class MeanIndex:
             first_mean = finite(F.try_divide("total", "counted"))
             anchor = F.coalesce("before.anchor", first_mean, F.lit(0.0)).alias("anchor")
             after = F.struct("total", "counted", anchor).alias("after")
-            return totals().join(images, [*HISTORY_KEY], "left").select(*HISTORY_KEY, "before", after)
+            both = totals().join(images, list(HISTORY_KEY), "left")
+            return both.select(*HISTORY_KEY, "before", after)
 
         moves = self._means.write(version, anchored).selectExpr(
             *(*HISTORY_KEY, "after.anchor", "before IS NOT NULL AS has_entries"),

@@ -81,7 +81,7 @@ def save_models(
 def save_groves(
     spark: SparkSession, groves: Sequence[Grove], folder: str, strategy: str, **facts: object
 ) -> None:
-    """Join saved groves, file to file, into the strategy's model as `save_models` would leave it."""
+    """Join saved groves, file to file, into the strategy's model as `save_models` leaves it."""
     path = f"{folder}/{strategy}"
     *firsts, trees = accumulate((grove.trees for grove in groves), initial=0)
 
@@ -111,7 +111,8 @@ def _write_card(spark: SparkSession, folder: str, strategy: str, nodes: int, fac
 
 def saved_nodes(spark: SparkSession, folder: str) -> int:
     """How many nodes the saved models have together, by their cards."""
-    return sum(read_card(spark, folder, name)["nodes"] for name in _fitted_strategies(spark, folder))
+    cards = (read_card(spark, folder, strategy) for strategy in _fitted_strategies(spark, folder))
+    return sum(card.get("nodes", 0) for card in cards)
 
 
 def load_models(spark: SparkSession, folder: str) -> Models:

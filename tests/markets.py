@@ -145,9 +145,11 @@ def awkward_market() -> dict[str, list[dict]]:
         "forest_nodes": _awkward_forests(draw),
         "run_metrics": _with_repeats(draw, _awkward_metrics(draw)),
     }
-    first_sent = datetime(2021, 12, 20)
-    sent = ({"submitted_at": first_sent + timedelta(row["request_id"])} for row in tables["requests"])
-    return tables | {"live_requests": [row | when for row, when in zip(tables["requests"], sent)]}
+    tables["live_requests"] = [
+        row | {"submitted_at": datetime(2021, 12, 20) + timedelta(days=row["request_id"])}
+        for row in tables["requests"]
+    ]
+    return tables
 
 
 def _sometimes(draw, usual, oddities, rate=0.06):

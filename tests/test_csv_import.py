@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from strikewise.plans import features
-from strikewise.plans.imports import import_csv_files
+from strikewise.plans.imports import import_csv_files, load_chain_history
 from strikewise.sources import vendor
 from strikewise.sources.csv_files import Dialect, read_feed, read_sheet
 from tests.markets import WORKED_CHAIN
@@ -107,6 +107,19 @@ def test_a_quote_that_stays_open_for_too_long_costs_only_its_own_line(spark, tmp
     assert load.rejects.select("line_no", "reason").collect() == [(2, "open_quote")]
 
 
+def test_a_history_keeps_undated_and_repeated_records_with_their_notes(spark, tmp_path):
+    header = ",".join(["note", "symbol", "quote_id", *vendor.CHAIN.headers])
+    record = '"say ""hi""\r\nagain", A ,9007199254740993,junk,2021-01-05' + ",1" * 9
+    history = folder_with(tmp_path / "in", {"a": "\n".join([header, record, record, "too,short"])})
+    quotes = load_chain_history(spark, str(tmp_path / "data"), history)
+    values = (2**53 + 1, " A ", None, JAN_5, *[1.0] * 9, 'say "hi"\r\nagain')
+    assert sorted(quotes.collect()) == [(1, 2, *values), (2, 4, *values)]
+    rejects = spark.read.parquet(f"{tmp_path}/data/quarantine/history")
+    assert rejects.select("line_no", "reason").collect() == [(6, "wrong_field_count")]
+    with pytest.raises(FileExistsError):
+        load_chain_history(spark, str(tmp_path / "data"), f"{history}/other")
+
+
 def test_rows_follow_file_and_line_order_across_splits_and_column_orders(spark, tmp_path):
     texts = {
         "symbol=0700/1.csv": "Date,Close\n2021-01-05,1\n",

@@ -15,6 +15,7 @@ from strikewise.sources.tables import SCHEMAS
 from strikewise.sources.versioned_table import VersionedTable
 from tests.support import assert_same_rows, frame, rows_of, rows_scanned
 
+TOTALS = "symbol string, side string, total double, counted bigint"
 SLICES = "symbol string, side string, quote_date date, dte double"
 
 
@@ -31,16 +32,18 @@ def test_every_version_stays_readable_through_deletions_and_folds(spark, tmp_pat
         table.write(version, lambda: table.differences(table.read_some(version - 1), rows))
     assert [dict(table.read_some(version).collect()) for version in range(4)] == states
     assert dict(table.read(3).collect()) == states[3]
-    assert sorted(table.write(2, pytest.fail).collect()) == [("B", (None,), None), ("C", None, (3,))]
+    written_before = table.write(2, pytest.fail)
+    assert sorted(written_before.collect()) == [("B", (None,), None), ("C", None, (3,))]
     with pytest.raises(ValueError, match="cannot follow"):
         table.write(5, pytest.fail)
 
 
 @pytest.mark.parametrize("limits", ["spark", "without_broadcasts"])
-def test_a_key_set_matches_nulls_and_skips_the_pages_of_other_days(spark, tmp_path, request, limits):
+def test_a_key_set_matches_nulls_and_skips_pages_of_other_days(spark, tmp_path, request, limits):
     request.getfixturevalue(limits)
     day = "date_from_unix_date(nullif(int(id DIV 1000), 0)) AS day"
-    rows = spark.range(30_000, numPartitions=1).selectExpr("if(id % 2 = 0, 'A', \"é'\") symbol", day)
+    symbol = "if(id % 2 = 0, 'A', \"é'\") AS symbol"
+    rows = spark.range(30_000, numPartitions=1).selectExpr(symbol, day)
     rows.write.option("parquet.page.row.count.limit", 1000).parquet(str(tmp_path / "rows"))
     stored = spark.read.parquet(str(tmp_path / "rows"))
     wanted = frame(spark, [("A", None), ("é'", date(1970, 1, 8))], "symbol string, day date")
@@ -53,7 +56,7 @@ def test_a_key_set_matches_nulls_and_skips_the_pages_of_other_days(spark, tmp_pa
 def test_moving_a_mean_reads_only_the_values_that_it_passes(spark, tmp_path):
     def totals(*means):
         rows = [(symbol, "call", mean, 1) for symbol, mean in zip("ABC", means)]
-        return lambda: frame(spark, rows, "symbol string, side string, total double, counted bigint")
+        return lambda: frame(spark, rows, TOTALS)
 
     # Three histories at levels far apart, each with the values 0 to 39,999 above its level.
     entries = spark.range(120_000).selectExpr(
