@@ -10,6 +10,7 @@ from strikewise.operators.history import DAY_KEY, HISTORY_KEY, final_prices
 from strikewise.operators.market import attach_macro, daily_indicators
 from strikewise.operators.ordered import earlier_rows
 from strikewise.runtime import run_concurrently, union_all
+from strikewise.sources.change_table import Pick, Reader
 from strikewise.sources.key_sets import KeySet
 from strikewise.sources.versioned_table import VersionedTable, differs_in
 
@@ -39,12 +40,12 @@ class CarryStore:
         self._days = VersionedTable(spark, f"{path}/days", key, doubles(values))
         self._macro = VersionedTable(spark, f"{path}/macro", "macro_date date", doubles(INDICATORS))
 
-    def read_some(self, version: int) -> DataFrame:
+    def read_some(self, version: int, pick: Pick | None = None) -> DataFrame:
         """A version's days with their filled indicators and their `earlier_price`."""
-        return self._days.read_some(version).select(*DAY_KEY, *CONTEXT)
+        return self._days.read_some(version, pick).select(*DAY_KEY, *CONTEXT)
 
     def update(
-        self, version: int, slices: DataFrame, changes: DataFrame, macro: DataFrame
+        self, version: int, slices: Reader, changes: DataFrame, macro: DataFrame
     ) -> DataFrame:
         """Write a version, given its slices, their change rows and all indicators.
 
@@ -55,13 +56,13 @@ class CarryStore:
             repriced = partial(KeySet.of, DAY_KEY, changes.where(differs_in("underlying_last")))
             restated = partial(self._restated_days, version, macro)
             changed_days, restated_days = run_concurrently(self._spark, [repriced, restated])
-            stored = self._days.read_some(version - 1)
-            starts = _earliest(union_all([changed_days.table, restated_days.pick(stored)]))
+            stored = partial(self._days.read_some, version - 1)
+            starts = _earliest(union_all([changed_days.table, stored(restated_days.pick)]))
             tails = _from_start(stored, starts)
             days = union_all(
                 [
                     changed_days.omit(tails).where(f"quote_date < {END_OF_HISTORY}"),
-                    final_prices(changed_days.pick(slices)),
+                    final_prices(slices(changed_days.pick)),
                     starts.table.selectExpr(*HISTORY_KEY, f"{END_OF_HISTORY} AS quote_date"),
                 ]
             )
@@ -98,9 +99,13 @@ def _earliest(days: DataFrame) -> KeySet:
     return KeySet(starts, HISTORY_KEY, start=F.unix_date(F.min("start")))
 
 
-def _from_start(stored: DataFrame, starts: KeySet) -> DataFrame:
-    recent = stored.where(f"quote_date >= date_from_unix_date({starts.measures['start'] or 0})")
-    return starts.join_to(starts.pick(recent), "inner").where("quote_date >= start")
+def _from_start(stored: Reader, starts: KeySet) -> DataFrame:
+    def pick(days: DataFrame) -> DataFrame:
+        recent = days.where(f"quote_date >= date_from_unix_date({starts.measures['start'] or 0})")
+        tails = starts.join_to(starts.pick(recent), "inner").where("quote_date >= start")
+        return tails.select(days.columns)
+
+    return stored(pick)
 
 
 def _first_rows(tails: DataFrame) -> DataFrame:

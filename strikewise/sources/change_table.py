@@ -11,6 +11,10 @@ from strikewise.sources.storage import list_names, read_marker, write_marker, wr
 
 # Reduces rows to one per key. It must give the same result in any order and in several steps.
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
+# Keeps some of a table's rows, judging by nothing but their key.
+Pick = Callable[[DataFrame], DataFrame]
+# Gives the rows of a table that a pick keeps. For a plain DataFrame, that is its `transform`.
+Reader = Callable[[Pick], DataFrame]
 FAN_IN = 8
 # A filter on the key skips whole Parquet pages, so this is the least that it reads of a file.
 PAGE_ROWS = 2_000
@@ -44,10 +48,10 @@ class ChangeTable:
         """One row per key, now or after so many changes."""
         return self._folded(self._parts_in_force(changes))
 
-    def read_some(self, changes: int | None = None) -> DataFrame:
-        """`read`, for a reader that goes on to pick a few keys: only those rows are folded."""
+    def read_some(self, changes: int | None = None, pick: Pick | None = None) -> DataFrame:
+        """`read` for a few rows: those that pass `pick` and later filters on the key are folded."""
         parts = self._parts_in_force(changes)
-        rows = self._rows(parts)
+        rows = pick(self._rows(parts)) if pick else self._rows(parts)
         return self._fold(rows, self._key).select(rows.columns) if len(parts) > 1 else rows
 
     def read_change(self, number: int) -> DataFrame:

@@ -13,7 +13,7 @@ from strikewise.operators.history import DAY_KEY, HISTORY_KEY, fill_from_days, t
 from strikewise.operators.slices import best_bucket, mean_volumes
 from strikewise.runtime import join_lookup, run_concurrently, union_all
 from strikewise.sources.carry_store import CarryStore
-from strikewise.sources.change_table import add_up
+from strikewise.sources.change_table import Reader, add_up
 from strikewise.sources.feature_files import COLUMN_TYPES
 from strikewise.sources.key_sets import AllKeys, KeySet
 from strikewise.sources.mean_index import MeanIndex
@@ -62,7 +62,7 @@ class ExampleStore:
 
         def changes() -> DataFrame:
             slice_changes = self.slices.update(version, change)
-            slices = self.slices.totals.read_some(version)
+            slices = partial(self.slices.totals.read_some, version)
             reflagged, refilled = run_concurrently(
                 self._spark,
                 [
@@ -74,7 +74,9 @@ class ExampleStore:
                 days = AllKeys()
             else:
                 days = KeySet.of(DAY_KEY, slice_changes, reflagged, refilled)
-            stored = days.pick(with_side(self.examples.read_some(version - 1)))
+            stored = self.examples.read_some(
+                version - 1, lambda rows: days.pick(with_side(rows)).drop("side")
+            )
             paired = self.examples.paired(stored, unscored(self._examples(version, slices, days)))
             return _scored(paired if has_new_models else paired.where(differs_in(*VALUES)), predict)
 
@@ -98,14 +100,14 @@ class ExampleStore:
         self._shares.add(version, thresholds, entries)
         return self._shares.crossings(version, thresholds)
 
-    def _examples(self, version: int, slices: DataFrame, days: KeySet | AllKeys) -> DataFrame:
+    def _examples(self, version: int, slices: Reader, days: KeySet | AllKeys) -> DataFrame:
         thresholds = days.pick(self._shares.totals(version), HISTORY_KEY)
         flagged = (
-            join_lookup(with_iv_share(days.pick(slices)), thresholds, HISTORY_KEY)
+            join_lookup(with_iv_share(slices(days.pick)), thresholds, HISTORY_KEY)
             .withColumn("iv_flag", flag_above(F.col("iv_share"), F.col("mean")))
             .transform(time_split, self._rules)
         )
-        filled = fill_from_days(flagged, days.pick(self._carries.read_some(version)))
+        filled = fill_from_days(flagged, self._carries.read_some(version, days.pick))
         return best_bucket(mean_volumes(filled))
 
 

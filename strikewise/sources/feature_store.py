@@ -67,7 +67,8 @@ class FeatureStore:
         added = append_batch(by_day, self._quotes_path, number)
         quotes = read_batches(self._spark, self._quotes_path, added.schema)
         earlier = quotes.where(F.col("batch_id") < number)
-        self._store.update(number, MarketChange(quotes, earlier, added, prices), macro)
+        change = MarketChange(quotes.transform, earlier.transform, added, prices.transform)
+        self._store.update(number, change, macro)
         latest = F.greatest(F.max("loaded_at"), F.lit(last["through"]).cast("timestamp_ntz"))
         through, count = added.select(latest.cast("string"), F.count("*")).first()
         facts = {"through": through, "quotes": last["quotes"] + count, "lookups": lookups}

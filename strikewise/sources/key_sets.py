@@ -9,7 +9,7 @@ from strikewise.runtime import Lookup, union_all
 
 
 class KeySet(Lookup):
-    """A `Lookup` that picks rows by its keys, in which null equals null.
+    """A `Lookup` that picks rows by its keys. A null day equals a null day.
 
     Its days, which the calendar bounds, and its range of underlyings become a filter for the scan,
     so that files and pages without any of the keys are skipped. A join then decides exactly.

@@ -74,7 +74,7 @@ class PublishedMarket:
     def slices(self, symbols: KeySet | None = None) -> DataFrame:
         """The slices with their 16 features; with `symbols`, only those underlyings are read."""
         table = self._store.examples
-        rows = symbols.pick(table.read_some(self.version)) if symbols else table.read(self.version)
+        rows = table.read_some(self.version, symbols.pick) if symbols else table.read(self.version)
         bought = rows.where(F.col("strategy").isin([f"long_{side}" for side in SIDES]))
         return with_side(bought).drop("strategy", "win_rate", "label", "prediction")
 
@@ -184,11 +184,12 @@ class MarketStore(Versions):
         """Bring the examples in line with the merged inputs, and record the version as staged."""
         chain, prices, macro = tables.values()
         last = self.facts(version - 1) or {"merges": {"option_chain": 0}, "models": None}
+        earlier_merges = last["merges"]["option_chain"]
         change = MarketChange(
-            quotes=_clean(chain.read_some(), rules),
-            earlier_quotes=_clean(chain.read_some(last["merges"]["option_chain"]), rules),
+            quotes=lambda pick: _clean(chain.read_some(pick=pick), rules),
+            earlier_quotes=lambda pick: _clean(chain.read_some(earlier_merges, pick), rules),
             touched=chain.delivered,
-            prices=prices.read_some(),
+            prices=lambda pick: prices.read_some(pick=pick),
             repriced=prices.delivered,
         )
         ExampleStore(self._spark, self._folder, rules).update(

@@ -18,7 +18,7 @@ from strikewise.operators.market import PRICE_KEY, daily_closes, daily_indicator
 from strikewise.operators.quotes import QUOTE_FIELDS, type_chain
 from strikewise.runtime import materialize, run_concurrently
 from strikewise.sources import vendor
-from strikewise.sources.change_table import ChangeTable
+from strikewise.sources.change_table import ChangeTable, Pick
 from strikewise.sources.storage import fingerprint, write_table_once
 
 QUOTE_KEY = ("symbol", "quote_date", "expire_date", "strike")
@@ -81,9 +81,9 @@ class MergedInput:
         """The rows now or after so many merges, each with the `action` that deliveries took."""
         return self._as_rows(self._table.read(merges))
 
-    def read_some(self, merges: int | None = None) -> DataFrame:
-        """`read`, for a reader that goes on to pick a few keys."""
-        return self._as_rows(self._table.read_some(merges))
+    def read_some(self, merges: int | None = None, pick: Pick | None = None) -> DataFrame:
+        """`read` for a few rows, as in `ChangeTable`."""
+        return self._as_rows(self._table.read_some(merges, pick))
 
     def _merge(self, change_id: str, rows: DataFrame, flaw: Column) -> None:
         unusable = partial(rows.withColumn("reason", flaw).where, "reason IS NOT NULL")

@@ -19,7 +19,7 @@ from strikewise.operators.slices import (
     volume_measures,
 )
 from strikewise.runtime import Lookup, join_lookup, materialize, run_concurrently, union_all
-from strikewise.sources.change_table import add_up
+from strikewise.sources.change_table import Reader, add_up
 from strikewise.sources.key_sets import AllKeys, KeySet
 from strikewise.sources.mean_index import MeanIndex
 from strikewise.sources.versioned_table import VersionedTable
@@ -40,17 +40,17 @@ SLICE_TOTALS = ", ".join(
 
 
 class MarketChange(NamedTuple):
-    """An update's inputs. The tables are whole, and only the rows that it needs are read.
+    """An update's inputs, with readers of the whole tables from which it picks what it needs.
 
     `touched` has the `symbol` and `quote_date` of the clean quotes that came, went or differ.
     `repriced` has the `symbol` and `price_date` of the closes that may differ; without it, all
     closes are compared with the stored ones.
     """
 
-    quotes: DataFrame
-    earlier_quotes: DataFrame
+    quotes: Reader
+    earlier_quotes: Reader
     touched: DataFrame
-    prices: DataFrame
+    prices: Reader
     repriced: DataFrame | None = None
 
 
@@ -81,23 +81,21 @@ class SliceStore:
         return self.totals.write(version, partial(self._changes, version, change))
 
     def _changes(self, version: int, change: MarketChange) -> DataFrame:
-        if version == 1:
-            touched, recent = AllKeys(), change.quotes
-        else:
-            touched = KeySet.of(DAY, change.touched)
-            recent = materialize(touched.pick(change.quotes))
+        touched = AllKeys() if version == 1 else KeySet.of(DAY, change.touched)
+        recent = change.quotes(touched.pick)
+        recent = recent if version == 1 else materialize(recent)
         day_changes = self._days.write(
             version, partial(self._day_changes, version, change, touched, recent)
         )
         means = self._ivs.move_means(version, partial(self._iv_totals, version, touched))
-        ivs = _iv_entries(recent, 1).union(_iv_entries(touched.pick(change.earlier_quotes), -1))
+        ivs = _iv_entries(recent, 1).union(_iv_entries(change.earlier_quotes(touched.pick), -1))
         steps = [
             partial(self._ivs.add, version, means, ivs),
             partial(self._summed, version, recent, means),
         ]
-        stored = self.totals.read_some(version - 1)
+        stored = partial(self.totals.read_some, version - 1)
         if version == 1:
-            return self.totals.differences(stored, run_concurrently(self._spark, steps)[1])
+            return self.totals.differences(stored(), run_concurrently(self._spark, steps)[1])
 
         def corrections() -> KeySet:
             flags = self._ivs.crossings(version, means).withColumnRenamed("gained", "high_legs")
@@ -105,28 +103,34 @@ class SliceStore:
             return KeySet(touched.omit(both), SLICE_KEY)
 
         _, summed, corrected = run_concurrently(self._spark, [*steps, corrections])
-        outdated = corrected.pick(stored)
+        outdated = stored(corrected.pick)
         fresh = summed.unionByName(add_up(union_all([outdated, corrected.table]), SLICE_KEY))
-        return self.totals.differences(touched.pick(stored).unionByName(outdated), fresh)
+        return self.totals.differences(stored(touched.pick).unionByName(outdated), fresh)
 
     def _day_changes(
         self, version: int, change: MarketChange, touched: KeySet | AllKeys, recent: DataFrame
     ) -> DataFrame:
-        stored = self._days.read_some(version - 1)
-        closes = daily_closes(change.prices).withColumnRenamed("price_date", "quote_date")
+        def closes(days: KeySet | AllKeys) -> DataFrame:
+            def pick(prices: DataFrame) -> DataFrame:
+                dated = prices.withColumn("quote_date", F.col("price_date"))
+                return days.pick(dated).drop("quote_date")
+
+            return daily_closes(change.prices(pick)).withColumnRenamed("price_date", "quote_date")
+
+        stored = partial(self._days.read_some, version - 1)
         if change.repriced is None:
-            known = union_all([closes, stored]).where("close_price IS NOT NULL")
+            known = union_all([closes(AllKeys()), stored()]).where("close_price IS NOT NULL")
             repriced = known.groupBy(*DAY, "close_price").count().where("count = 1")
         else:
             repriced = change.repriced.select(*PRICE_KEY).toDF(*DAY)
         days = touched if version == 1 else KeySet.of(DAY, touched.table, repriced)
-        old = days.pick(stored)
+        old = stored(days.pick)
         totals = touched.omit(old).drop("close_price").unionByName(daily_totals(recent))
-        return self._days.differences(old, totals.join(days.pick(closes), list(DAY), "full"))
+        return self._days.differences(old, totals.join(closes(days), list(DAY), "full"))
 
     def _iv_totals(self, version: int, touched: KeySet | AllKeys) -> DataFrame:
         """Summed over the days anew, since subtracting an outlier from a total would blur it."""
-        days = touched.pick(self._days.read_some(version), ["symbol"])
+        days = self._days.read_some(version, partial(touched.pick, key=["symbol"]))
         sides = days.withColumn("side", each_of(SIDES)).groupBy(*HISTORY_KEY)
         return sides.agg(
             by_side(F.sum("c_iv_sum"), F.sum("p_iv_sum")).alias("total"),
@@ -134,17 +138,18 @@ class SliceStore:
         )
 
     def _summed(self, version: int, quotes: DataFrame, means: Lookup) -> DataFrame:
-        settlements = filter_dated(self._days.read_some(version)).selectExpr(
+        wanted = quotes.select(*EXPIRY).toDF(*DAY)
+        expiries = AllKeys() if version == 1 else KeySet.of(DAY, wanted)
+        settlements = filter_dated(self._days.read_some(version, expiries.pick)).selectExpr(
             "symbol", "quote_date AS expire_date", "coalesce(price, close_price) AS settle_price"
         )
-        expiries = AllKeys() if version == 1 else KeySet.of(EXPIRY, quotes)
-        settled = join_lookup(quotes, expiries.pick(settlements), EXPIRY)
+        settled = join_lookup(quotes, settlements, EXPIRY)
         legs = means.join_to(profit_labels(traded_legs(settled, self._rules)))
         high_legs = F.sum(flag_above(F.col("iv"), F.col("mean"))).alias("high_legs")
         measures = [*volume_measures(), first_underlying(), *outcome_measures(), high_legs]
         return slice_totals(legs, *measures)
 
-    def _resettled(self, quotes: DataFrame, day_changes: DataFrame) -> DataFrame:
+    def _resettled(self, quotes: Reader, day_changes: DataFrame) -> DataFrame:
         """Per slice, the outcomes at the moved settlement prices less those at the old ones."""
         prices = filter_dated(day_changes).selectExpr(
             *("symbol", "quote_date AS expire_date"),
@@ -153,7 +158,7 @@ class SliceStore:
         )
         moved = KeySet(prices.where("old_price IS DISTINCT FROM new_price"), EXPIRY)
         twice = (
-            moved.join_to(moved.pick(quotes), "inner")
+            moved.join_to(quotes(moved.pick), "inner")
             .withColumn("weight", each_of((-1, 1)))
             .withColumn("settle_price", F.expr("if(weight < 0, old_price, new_price)"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strikewise.sources.change_table import ChangeTable
+from strikewise.sources.change_table import ChangeTable, Pick
 
 
 class VersionedTable:
@@ -27,9 +27,9 @@ class VersionedTable:
         """All rows of a version."""
         return self._rows_after(self._table.read(version))
 
-    def read_some(self, version: int) -> DataFrame:
-        """`read`, for a reader that goes on to pick a few keys. Here a key may hold nulls."""
-        return self._rows_after(self._table.read_some(version))
+    def read_some(self, version: int, pick: Pick | None = None) -> DataFrame:
+        """`read` for a few rows, as in `ChangeTable`. Here a key may hold nulls."""
+        return self._rows_after(self._table.read_some(version, pick))
 
     def changes(self, version: int) -> DataFrame:
         """The change rows that lead to a version from the one before it."""

@@ -53,6 +53,16 @@ def test_a_key_set_matches_nulls_and_skips_pages_of_other_days(spark, tmp_path,
     assert keys.omit(stored).count() == 29_000
 
 
+def test_picked_keys_are_found_before_the_versions_are_folded(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "symbol string, day date", "price double")
+    rows = frame(spark, [("A", march(1), 1.0)], "symbol string, day date, price double")
+    for version in (1, 2):
+        table.write(version, lambda: table.paired(rows, rows))
+    picked = table.read_some(2, KeySet.of(["symbol", "day"], rows).pick)
+    below_the_fold = picked._jdf.queryExecution().simpleString().partition("Exchange hash")[2]
+    assert "LeftSemi" in below_the_fold and "2021-03-01" in below_the_fold
+
+
 def test_moving_a_mean_reads_only_the_values_that_it_passes(spark, tmp_path):
     def totals(*means):
         rows = [(symbol, "call", mean, 1) for symbol, mean in zip("ABC", means)]
@@ -87,7 +97,7 @@ def test_the_fill_resumes_at_the_earliest_changed_day(spark, tmp_path, monkeypat
         macro = frame(spark, sheet, SCHEMAS["macro_daily"])
         changes = table.differences(states[-1] if states else slices.limit(0), slices)
         states.append(slices)
-        changed = store.update(version, slices, changes, macro).select("symbol", "quote_date")
+        changed = store.update(version, slices.transform, changes, macro).drop("side")
         columns = [*SLICE_KEY, "underlying_last", *INDICATORS]
         filled = fill_from_days(slices, store.read_some(version)).select(columns)
         assert_same_rows(rows_of(filled), rows_of(fill_context(slices, macro).select(columns)))
