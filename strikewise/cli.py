@@ -21,6 +21,7 @@ from strikewise.plans import (
     features,
     imports,
     nightly,
+    nightly_advice,
     preparation,
     release,
     reports,
@@ -33,7 +34,7 @@ from strikewise.streaming import advice, quotes, settlement
 Job = Callable[..., DataFrame | None]
 
 BATCH_MODULES = (
-    *(imports, deliveries, nightly, preparation, features),
+    *(imports, deliveries, nightly, nightly_advice, preparation, features),
     *(training, release, evaluation, serving, reports),
 )
 STREAMING_MODULES = (quotes, settlement, advice)

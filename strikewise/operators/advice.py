@@ -44,6 +44,9 @@ Predictor = Callable[[DataFrame], DataFrame]
 
 TRADE_COLUMNS = ("trade", "buy_moneyness", "sell_moneyness")
 ANSWER_COLUMNS = ("request_id", "status", "quote_date", "dte", *TRADE_COLUMNS, "message")
+COMPARED_ANSWERS = ("status", "quote_date", "dte", *TRADE_COLUMNS)
+SHEET_KEY = (*SYMBOL_DAY, "horizon_days", "outlook", "volatility")
+SHEET_VALUES = ("status", "dte", *TRADE_COLUMNS)
 CONTRACTS_PER_ACTION = 5
 
 
@@ -56,6 +59,10 @@ def _pick_column(position: str, view: str) -> str:
     return f"{position}_{view.lower()}"
 
 
+# What a menu holds on each rung beside its `dte`.
+PICK_COLUMNS = tuple(_pick_column(each, view) for each in POSITIONS for view in VOLATILITY_FLAGS)
+
+
 def _predict_views(slices: DataFrame, predict: Predictor) -> DataFrame:
     """Per slice, the bucket picked for each position and view, in columns such as `long_high`."""
     cases = (
@@ -76,8 +83,7 @@ def _predict_views(slices: DataFrame, predict: Predictor) -> DataFrame:
 
 def advice_menu(slices: DataFrame, predict: Predictor) -> DataFrame:
     """The tenor ladders of each underlying and day, with the models' picks on every rung."""
-    picks = _predict_views(slices, predict)
-    return tenor_ladders(picks, [name for name in picks.columns if name not in SLICE_KEY])
+    return tenor_ladders(_predict_views(slices, predict), PICK_COLUMNS)
 
 
 def _read_matches(matched: DataFrame) -> DataFrame:
@@ -158,6 +164,13 @@ def as_answers(recommendations: DataFrame, *extra: str) -> DataFrame:
     return shown.select(*ANSWER_COLUMNS, *extra)
 
 
+def compare_answers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new answers, with the old ones in `previous_` columns and whether any has `changed`."""
+    previous = old.selectExpr("request_id", *(f"{n} AS previous_{n}" for n in COMPARED_ANSWERS))
+    differs = " OR ".join(f"{name} IS DISTINCT FROM previous_{name}" for name in COMPARED_ANSWERS)
+    return new.join(previous, "request_id").withColumn("changed", F.expr(differs))
+
+
 def trade_sheet(menu: DataFrame) -> DataFrame:
     """The advice for every outlook and volatility view, with each call tenor as the horizon."""
     cases = (
@@ -166,9 +179,18 @@ def trade_sheet(menu: DataFrame) -> DataFrame:
         .withColumn("volatility", each_of(tuple(VOLATILITY_FLAGS)))
         .withColumn("status", F.lit("ok"))
     )
-    return choose_trade(_read_matches(cases)).select(
-        *SYMBOL_DAY, "horizon_days", "outlook", "volatility", "status", "dte", *TRADE_COLUMNS
+    return choose_trade(_read_matches(cases)).select(*SHEET_KEY, *SHEET_VALUES)
+
+
+def trade_sheet_changes(old_menu: DataFrame, new_menu: DataFrame) -> DataFrame:
+    """The rows to `insert`, `update` or `delete` to turn one menu's trade sheet into another's."""
+    old, new = (
+        trade_sheet(menu).select(*SHEET_KEY, F.struct(*SHEET_VALUES).alias(name))
+        for name, menu in (("old", old_menu), ("new", new_menu))
     )
+    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    differing = new.join(old, list(SHEET_KEY), "full").where("old IS DISTINCT FROM new")
+    return differing.select(*SHEET_KEY, kind.alias("change"), "new.*")
 
 
 def iv_view_sensitivity(slices: DataFrame, predict: Predictor) -> DataFrame:

@@ -18,11 +18,11 @@ from strikewise.operators.features import (
 from strikewise.operators.legs import labelled_legs, traded_legs
 from strikewise.operators.quotes import clean_quotes
 from strikewise.operators.slices import outcome_measures, slice_totals
-from strikewise.runtime import run_concurrently
+from strikewise.runtime import output_folder, run_concurrently
 from strikewise.sources.key_sets import KeySet
-from strikewise.sources.market_store import MarketStore
+from strikewise.sources.market_store import MarketStore, Scorer
 from strikewise.sources.model_store import releases_in
-from strikewise.sources.storage import write_scratch_table
+from strikewise.sources.storage import fingerprint, write_scratch_table
 from strikewise.sources.tables import read_input
 
 logger = logging.getLogger(__name__)
@@ -153,6 +153,21 @@ def predictor_of(nodes: DataFrame) -> Predictor:
     return StoredForests(nodes).predict
 
 
+def loaded_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    rules: Rules,
+    forests_path: str | None = None,
+) -> tuple[MarketStore, Scorer]:
+    """The nightly store in `out_dir`, begun from the data folder if need be, and the models."""
+    nodes = forests_in_service(spark, data_dir, forests_path)
+    scorer = Scorer(predictor_of(nodes), fingerprint(nodes))
+    store = MarketStore(spark, output_folder(spark, out_dir))
+    store.load(data_dir, scorer, rules)
+    return store, scorer
+
+
 def beside_forests(
     build: Callable[[SparkSession, str, Rules], DataFrame],
     spark: SparkSession,

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikewise.domain import EXAMPLE_KEY, SIDES, Rules
+from strikewise.domain import EXAMPLE_KEY, FEATURES, SIDES, Rules
 from strikewise.operators.advice import Predictor
 from strikewise.operators.quotes import filter_min_dte, overall_volume
 from strikewise.runtime import run_concurrently
@@ -28,6 +28,7 @@ from strikewise.sources.storage import (
     write_table_once,
 )
 from strikewise.sources.tables import empty_input, read_input
+from strikewise.sources.versioned_table import differs_in
 from strikewise.sources.versions import Versions
 
 MERGED_INPUTS = {
@@ -71,10 +72,15 @@ class PublishedMarket:
         """The examples that this version inserted, updated or deleted."""
         return as_change_list(self._store.examples.changes(self.version))
 
-    def slices(self, symbols: KeySet | None = None) -> DataFrame:
-        """The slices with their 16 features; with `symbols`, only those underlyings are read."""
+    def changed_features(self) -> DataFrame:
+        """The keys of those changes that a model can see, as opposed to a new label alone."""
+        is_seen = differs_in(*(name for name in FEATURES if name in VALUES))
+        return self._store.examples.changes(self.version).where(is_seen).select(*EXAMPLE_KEY)
+
+    def slices(self, keys: KeySet | None = None) -> DataFrame:
+        """The slices with their 16 features; with `keys`, only those underlyings or days."""
         table = self._store.examples
-        rows = table.read_some(self.version, symbols.pick) if symbols else table.read(self.version)
+        rows = table.read_some(self.version, keys.pick) if keys else table.read(self.version)
         bought = rows.where(F.col("strategy").isin([f"long_{side}" for side in SIDES]))
         return with_side(bought).drop("strategy", "win_rate", "label", "prediction")
 
