@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from strikewise.llm.components import connected_components
 from strikewise.llm.prefix_tree import OrderedSets, PrefixTree
-from strikewise.llm.tables import finish_step
+from strikewise.llm.tables import finish_step, split_by_keys
 from strikewise.llm.words import LOWER_CASE, run_hashes, sorted_distinct, split_words, text_function
-from strikewise.runtime import join_splitting_hot_keys
+from strikewise.runtime import Lookup, join_lookup, join_splitting_hot_keys
 
 # The bits above an n-gram's hash hold its frequency class, so that sorting puts rare ones first.
 HASH_BITS = 57
@@ -83,12 +83,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share an id, the one with the first text stays. Rows without an id all stay.
     """
-    duplicates = _components(docs, _sketch(docs, similarity), similarity)
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    sketches = _sketch(docs, similarity)
+    duplicates = _components(docs, sketches, similarity).select("doc_id")
+    repeated = sketches.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+    contested = Lookup(repeated.join(duplicates, "doc_id", "anti").select("doc_id"), ["doc_id"])
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    kept = join_lookup(rows, duplicates.union(contested.table), ["doc_id"], "anti").select("row.*")
+    if contested.is_empty():
+        return kept
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    firsts = rows.withColumn("place", place).where("place = 1")
-    kept = firsts.join(duplicates, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where("doc_id IS NULL"))
+    firsts = contested.join_to(rows, "semi").withColumn("place", place).where("place = 1")
+    return kept.union(firsts.select("row.*"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -205,8 +210,9 @@ def _candidate_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity
         return _shingle_sets(texts, similarity.shingle_words)
 
     set_of = text_function(whole_sets, "set_id binary, shingles array<bigint>")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    candidates = texts.join(_candidate_ids(sketches, similarity), "doc_id", "left_semi")
+    ids = _candidate_ids(sketches, similarity)
+    texts, _ = split_by_keys(docs.select(F.col("doc_id").cast("long"), "text"), ids)
+    candidates = texts.join(ids, "doc_id", "left_semi")
     sets = candidates.select("doc_id", set_of("text").alias("set")).select("doc_id", "set.*")
     distinct = sets.dropDuplicates(["doc_id", "set_id"])
     return finish_step(

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strikewise.llm.tables import finish_step
+from strikewise.llm.tables import finish_step, split_by_keys
 from strikewise.llm.words import (
     bounds_of,
     doubling_steps,
@@ -34,7 +34,7 @@ from strikewise.llm.words import (
     split_words,
     text_function,
 )
-from strikewise.runtime import join_splitting_hot_keys
+from strikewise.runtime import join_splitting_hot_keys, union_all
 
 # The hash of the text keeps rows apart that share an id but not their text.
 TEXT_KEY = ["doc_id", "text_hash"]
@@ -95,7 +95,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 20)
     seeds = _seeds(texts.where("doc_id IS NOT NULL"), winnowing)
     repeats = _repeats(_extended(seeds, winnowing), min_words)
     cut = text_function(_cut, CUT_TEXT)("text", "spans.start", "spans.end").alias("cut")
-    kept = texts.join(repeats, TEXT_KEY, "left").select("doc_id", cut).select("doc_id", "cut.*")
+    touched, whole = split_by_keys(texts, repeats.select(TEXT_KEY))
+    marked = union_all([touched.join(repeats, TEXT_KEY, "left"), whole])
+    kept = marked.select("doc_id", cut).select("doc_id", "cut.*")
     return kept.withColumn("text", F.col("text").cast("string"))
 
 
@@ -130,7 +132,9 @@ def _seeds(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
             for piece in pieces(batch["text"]):
                 yield _seed_batch(batch[piece], winnowing)
 
-    seeded = texts.dropDuplicates(TEXT_KEY).join(_shared_anchors(texts, winnowing), TEXT_KEY)
+    shared = _shared_anchors(texts, winnowing)
+    candidates, _ = split_by_keys(texts, shared.select(TEXT_KEY))
+    seeded = candidates.dropDuplicates(TEXT_KEY).join(shared, TEXT_KEY)
     return finish_step(seeded.mapInArrow(seeds, SEED))
 
 

@@ -3,8 +3,9 @@
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strikewise.runtime import materialize
+from strikewise.runtime import fits_broadcast, materialize
 from strikewise.sources.tables import input_path
 
 SCHEMAS = {
@@ -40,3 +41,15 @@ def finish_step(rows: DataFrame) -> DataFrame:
         finally:
             settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(tidy)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of a finished step's keys, and those that surely have none.
+
+    Neither part is shuffled, so a join that follows moves only the texts of the first. If the keys
+    are too many to broadcast, that part is all rows.
+    """
+    if not fits_broadcast(keys):
+        return rows, rows.limit(0)
+    shared = F.broadcast(keys)
+    return rows.join(shared, keys.columns, "semi"), rows.join(shared, keys.columns, "anti")

@@ -34,3 +34,19 @@ def table(spark, rows, declared: str = TEXTS):
     """The rows in several partitions, with extra columns whose names clash."""
     extras = (f"'extra' AS {name}" for name in CLASHING)
     return frame(spark, rows, declared).selectExpr("*", *extras).repartition(3)
+
+
+def texts_shuffled(collected) -> int:
+    """How many rows with a text the last job of a collected DataFrame has shuffled."""
+
+    def below(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        moves_texts = kind == "ShuffleExchangeExec" and "text:" in plan.schema().catalogString()
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if moves_texts else 0
+        return own + sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())

@@ -13,7 +13,8 @@ from strikewise.llm import jaccard
 from strikewise.llm.components import connected_components
 from strikewise.llm.jaccard import Similarity
 from strikewise.llm.prefix_tree import OrderedSets, PrefixTree
-from tests.llm.corpora import ODD_TEXTS, edited, numbered, prose, table
+from strikewise.runtime import materialize
+from tests.llm.corpora import ODD_TEXTS, edited, numbered, prose, table, texts_shuffled
 from tests.support import frame
 
 
@@ -104,6 +105,18 @@ def test_a_pair_right_on_the_threshold_links_and_one_row_of_it_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("may_broadcast, shuffled", [(True, 0), (False, 42)])
+def test_dropping_few_duplicates_shuffles_no_text(spark, request, may_broadcast, shuffled):
+    if not may_broadcast:
+        request.getfixturevalue("without_broadcasts")
+    draw = random.Random(8)
+    texts = [" ".join(prose(draw, 60)) for _ in range(40)]
+    rows = list(enumerate([*texts, texts[7], f"{texts[9]} more"]))
+    kept = jaccard.drop_near_duplicates(materialize(table(spark, rows)))
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == rows[:40]
+    assert texts_shuffled(kept) == shuffled
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(300), 300)
     links = [*zip(path, path[1:]), *((2000, 1000 + spoke) for spoke in range(500)), (7, 7)]

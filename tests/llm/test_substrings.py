@@ -5,7 +5,8 @@ import random
 import pytest
 
 from strikewise.llm.substrings import remove_repeats
-from tests.llm.corpora import ODD_TEXTS, edited, numbered, prose, table
+from strikewise.runtime import materialize
+from tests.llm.corpora import ODD_TEXTS, edited, numbered, prose, table, texts_shuffled
 from tests.support import rows_of
 
 
@@ -57,3 +58,16 @@ def test_spacing_stays_and_odd_ids_have_defined_results(spark):
     found = remove_repeats(table(spark, rows), 3, 2).select("doc_id", "text", "n_removed").collect()
     expected = [(*row, 0) for row in rows[:5]] + [(2, "x\n\ny z", 3)] * 2
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("may_broadcast, shuffled", [(True, 1), (False, 41)])
+def test_only_texts_with_repeats_are_shuffled_if_they_are_few(
+    spark, request, may_broadcast, shuffled
+):
+    if not may_broadcast:
+        request.getfixturevalue("without_broadcasts")
+    draw = random.Random(8)
+    texts = [" ".join(prose(draw, 60)) for _ in range(40)]
+    kept = remove_repeats(materialize(table(spark, list(enumerate([*texts, texts[7]])))))
+    assert {row.doc_id: row.text for row in kept.collect()} == dict(enumerate([*texts, ""]))
+    assert shuffled - 1 <= texts_shuffled(kept) <= shuffled
