@@ -26,8 +26,9 @@ from tests.llm.test_token_counts import library_count
 from tests.support import assert_same_rows, by_key, run_side_by_side
 
 WITH_SQL = ("substring_dedup", "exact_top_k", "benchmark_contamination", "ngram_jaccard_join")
+WITH_SQL += ("centroid_clusters", "merkle_manifest")
 OTHERS = ("kd_tree_shards", "source_mix", "secret_scan", "quality_scores", "page_main_text")
-OTHERS += ("chat_perspectives", "centroid_clusters", "token_counts", "merkle_manifest")
+OTHERS += ("chat_perspectives", "token_counts")
 QUERIES = {name: getattr(queries, name) for name in WITH_SQL + OTHERS}
 
 
