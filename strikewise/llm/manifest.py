@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from strikewise.llm.tables import finish_step
 from strikewise.operators.ordered import running_totals_by_value
+from strikewise.runtime import union_all
 
 OWN_PLACE = "*"
+DIGEST_CHARS = 64
 # A node has a `position` among the `width` nodes that its `tree` has in its tier. Above the leaves,
 # it is the top of the superblock `block_below` of the tree `tree_below`.
 SUPERBLOCK = ("tree", "superblock")
@@ -110,13 +112,15 @@ def build_manifest(
 
 
 def audit_copy(
-    copy: DataFrame, manifest: DataFrame, root: str, tree: MerkleTree = MerkleTree()
+    copy: DataFrame, manifest: DataFrame, root: str | None, tree: MerkleTree = MerkleTree()
 ) -> DataFrame:
     """Where a copy of a dataset departs from its stored manifest, of which only `root` is trusted.
 
     Returns the id and a `finding`: `altered`, `missing` or `added` for rows, and `forged` for an
-    entry of the manifest whose proof does not lead to the root. Rows that share an id, null
-    included, are judged together, and their number counts. A faithful copy gives no rows.
+    entry of the manifest whose proof does not lead to the root, or that is listed twice. Rows that
+    share an id, null included, are judged together, and their number counts. Rows that were taken
+    out of the manifest as well have left no id behind, so each gap that the other proofs show is
+    `withheld`, with a null id, and stands for one row or more. Only a faithful copy gives no rows.
     """
 
     def parent(node: Column, step: Column) -> Column:
@@ -125,11 +129,14 @@ def audit_copy(
         return F.sha2(children, 256)
 
     folded = F.aggregate("proof", F.col("leaf"), parent)
-    listed = manifest.select(
-        tree.id, "leaf", F.lit(-1).alias("surplus"), (~folded.eqNullSafe(root)).alias("is_forged")
-    )
+    is_forged = (~folded.eqNullSafe(root)).alias("is_forged")
+    judged = manifest.select(F.col(tree.id).alias("id"), "leaf", "proof", is_forged)
+    entries = finish_step(_addressed(judged))
+    unbalanced = finish_step(_unbalanced_addresses(entries, root))
+    listed = entries.select("id", "leaf", F.lit(-1).alias("surplus"), "is_forged")
     found = copy.select(tree.id, tree.leaf(), F.lit(1), F.lit(False))
-    by_leaf = listed.union(found).groupBy(tree.id, "leaf")
+    doubled = unbalanced.where("is_doubled").selectExpr("id", "string(NULL)", "0", "true")
+    by_leaf = listed.union(found).union(doubled).groupBy("id", "leaf")
     totals = by_leaf.agg(F.sum("surplus").alias("surplus"), F.max("is_forged").alias("is_forged"))
     has_gained, has_lost = F.max("surplus") > 0, F.min("surplus") < 0
     finding = (
@@ -138,7 +145,9 @@ def audit_copy(
         .when(has_gained, "added")
         .otherwise("missing")
     )
-    return totals.where("is_forged OR surplus != 0").groupBy(tree.id).agg(finding.alias("finding"))
+    of_rows = totals.where("is_forged OR surplus != 0").groupBy("id").agg(finding)
+    gaps = unbalanced.where("is_vacant").select("id", F.lit("withheld"))
+    return of_rows.union(gaps).toDF(tree.id, "finding")
 
 
 def siblings(proof: Column) -> Column:
@@ -146,6 +155,45 @@ def siblings(proof: Column) -> Column:
     return F.replace(F.array_join(proof, ""), F.lit(OWN_PLACE))
 
 
+def _addressed(entries: DataFrame) -> DataFrame:
+    """In place of each `proof`, its leaf's `address` and the addresses that it `vouches_for`.
+
+    An address lists the leaf's place among its siblings at each level, from the first level on at
+    which it is not the first. Up to there, its proof names the subtrees that follow its own, and so
+    vouches for their first leaves. Every leaf but the very first is thus vouched for exactly once.
+    """
+    places = f"transform(proof, step -> int(instr(step, '{OWN_PLACE}') DIV {DIGEST_CHARS}))"
+    is_later = "transform(array_append(places, 1), place -> place > 0)"
+    later_places = f"array_remove(sequence(0, int(length(step) DIV {DIGEST_CHARS})), 0)"
+    above = "slice(places, level + 2, size(places))"
+    following = f"transform({later_places}, place -> array_prepend({above}, place))"
+    vouched_for = f"flatten(transform(slice(proof, 1, as_first), (step, level) -> {following}))"
+    return (
+        entries.withColumn("places", F.expr(places))
+        .withColumn("as_first", F.expr(f"int(array_position({is_later}, true)) - 1"))
+        .withColumn("address", F.expr("slice(places, as_first + 1, size(places))"))
+        .withColumn("vouches_for", F.expr(vouched_for))
+        .drop("proof", "places", "as_first")
+    )
+
+
+def _unbalanced_addresses(entries: DataFrame, root: str | None) -> DataFrame:
+    """Each address that `is_vacant` though vouched for, or that several entries of an `id` prove.
+
+    A forged entry vouches for nothing. It does fill its address, since it is reported anyway.
+    """
+    claimed = entries.selectExpr("address", "is_forged", "if(is_forged, NULL, id) AS id")
+    vouched_for = entries.where("NOT is_forged").selectExpr("explode(vouches_for) AS address")
+    # A root vouches for the very first leaf. Only an empty dataset has none.
+    first = entries.sparkSession.range(int(root is not None)).selectExpr("array() AS address")
+    by_address = union_all([claimed, vouched_for, first]).groupBy("address")
+    return by_address.agg(
+        F.expr("count(is_forged) = 0 AS is_vacant"),
+        F.expr("count_if(NOT is_forged) > 1 AS is_doubled"),
+        F.max("id").alias("id"),
+    ).where("is_vacant OR is_doubled")
+
+
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `position` and `width`, without gathering a tree's nodes in one task."""
     # Equal nodes can stand in any order, and a number of their own lets a range end among them.

@@ -2,13 +2,15 @@
 
 import hashlib
 import random
+from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strikewise.llm.manifest import MerkleTree, audit_copy, build_manifest
 from tests.llm.corpora import ODD_TEXTS, table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_side_by_side
 
 DOCUMENTS = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 FIELDS = MerkleTree().fields
@@ -108,3 +110,30 @@ def test_an_audit_names_what_happened_to_a_copy(spark):
     findings = audit_copy(copy, entries.withColumn("proof", filled_in), root).collect()
     assert dict(findings)[2] == "forged"
     entries.unpersist()
+
+
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_an_audit_notices_rows_that_left_or_joined_the_manifest_too(spark, fan_out):
+    def audit(ids):
+        listed = spark.createDataFrame(entries.take(pa.array(ids, pa.int64())))
+        return audit_copy(documents(spark, [rows[number] for number in ids]), listed, root)
+
+    def without(*lost):
+        return [number for number in range(len(rows)) if number not in lost]
+
+    rows = [(number, "web", lang, 1, "tea") for number, lang in enumerate("aaaaaaabcccc")]
+    entries = pa.Table.from_pylist(plain_manifest(as_dicts(rows), fan_out))
+    root, gap = entries["root"][0].as_py(), {"doc_id": None, "finding": "withheld"}
+    # Deliberately corrupted: the copy and its manifest always agree with each other.
+    cases = {
+        "whole": (without(), []),
+        "first row": (without(0), [gap]),
+        "only child": (without(6), [gap]),
+        "a language": (without(8, 9, 10, 11), [gap]),
+        "two places": (without(1, 7), [gap, gap]),
+        "everything": ([], [gap]),
+        "row doubled": ([*without(), 4], [{"doc_id": 4, "finding": "forged"}]),
+    }
+    found = run_side_by_side({name: partial(audit, ids) for name, (ids, _) in cases.items()})
+    for name, (_, expected) in cases.items():
+        assert found[name].result() == expected, name
