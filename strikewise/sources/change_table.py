@@ -1,6 +1,7 @@
 """A keyed Parquet table that takes each change exactly once, at the cost of the change alone."""
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,12 +101,14 @@ class ChangeTable:
         oldest, newer = self._rows(parts[:1]), self._rows(parts[1:])
         if len(parts) <= 1:
             return oldest
-        changed = newer.select(*self._key)
-        if not fits_broadcast(changed):
+        # Where the changed keys are too many, their days, or at least their underlyings, are few.
+        prefixes = (newer.select(*self._key[:-cut]).distinct() for cut in range(1, len(self._key)))
+        changed = next(filter(fits_broadcast, chain([newer.select(*self._key)], prefixes)), None)
+        if changed is None:
             return self._fold(oldest.union(newer), self._key).select(oldest.columns)
         # The oldest part holds the most changes, and its other rows need no shuffle.
         untouched, touched = (
-            oldest.join(F.broadcast(changed), list(self._key), how) for how in ("anti", "semi")
+            oldest.join(F.broadcast(changed), changed.columns, how) for how in ("anti", "semi")
         )
         folded = self._fold(touched.unionByName(newer), self._key)
         return untouched.unionByName(folded).select(oldest.columns)

@@ -56,20 +56,27 @@ def rows_of(result) -> list[dict]:
 
 def rows_scanned(collected) -> int:
     """How many rows the file scans of a collected DataFrame have read, by Spark's own metrics."""
+    return _metric_total(collected, "FileSourceScanExec", "numOutputRows")
 
+
+def rows_shuffled(collected) -> int:
+    """How many rows its shuffles have written."""
+    return _metric_total(collected, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def _metric_total(collected, operator: str, metric: str) -> int:
     def below(plan) -> int:
         kind = plan.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
-            return plan.metrics().apply("numOutputRows").value()
         if kind == "AdaptiveSparkPlanExec":
             return below(plan.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(plan.plan())
-        return sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+        own = plan.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
 
-    scanned = below(collected._jdf.queryExecution().executedPlan())
-    assert scanned > 0
-    return scanned
+    total = below(collected._jdf.queryExecution().executedPlan())
+    assert total > 0
+    return total
 
 
 def run_side_by_side(calls: dict) -> dict:

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from strikewise.domain import INDICATORS, SLICE_KEY
 from strikewise.operators.history import HISTORY_KEY, fill_context, fill_from_days
+from strikewise.runtime import BROADCAST_BYTES
 from strikewise.sources import carry_store, change_table
 from strikewise.sources.carry_store import CarryStore
 from strikewise.sources.key_sets import KeySet
 from strikewise.sources.mean_index import MeanIndex
 from strikewise.sources.tables import SCHEMAS
 from strikewise.sources.versioned_table import VersionedTable
-from tests.support import assert_same_rows, frame, rows_of, rows_scanned
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    rows_scanned,
+    rows_shuffled,
+    session_settings,
+)
 
 TOTALS = "symbol string, side string, total double, counted bigint"
 SLICES = "symbol string, side string, quote_date date, dte double"
@@ -63,6 +71,24 @@ def test_picked_keys_are_found_before_the_versions_are_folded(spark, tmp_path):
     assert "LeftSemi" in below_the_fold and "2021-03-01" in below_the_fold
 
 
+@pytest.mark.parametrize(
+    ("limit", "folded"), [(10**6, 50), (500, 500), (50, 2000), (-1, 4000)], ids=str
+)
+def test_changes_too_many_to_broadcast_fold_only_their_days(spark, tmp_path, limit, folded):
+    key = ["symbol", "day", "strike"]
+    rows = spark.range(4000, numPartitions=1).selectExpr(
+        "chr(65 + id DIV 2000) symbol", "id DIV 100 % 20 day", "id % 100 strike", "1L volume"
+    )
+    table = change_table.ChangeTable(spark, str(tmp_path), rows.schema, key, change_table.add_up)
+    table.merge("history", rows)
+    table.merge("night", rows.where("symbol = 'A' AND day < 5 AND strike < 10"))
+    with session_settings(spark, {BROADCAST_BYTES: str(limit)}):
+        merged = table.read()
+    expected = [(s, d, k, 1 + (s == "A" and d < 5 and k < 10)) for s, d, k, _ in rows.collect()]
+    assert sorted(merged.collect()) == expected
+    assert folded <= rows_shuffled(merged) <= folded + 55
+
+
 def test_moving_a_mean_reads_only_the_values_that_it_passes(spark, tmp_path):
     def totals(*means):
         rows = [(symbol, "call", mean, 1) for symbol, mean in zip("ABC", means)]
