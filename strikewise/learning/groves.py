@@ -8,6 +8,7 @@ many groves grow at once. Spark then joins their files into one model, which is
 heap.
 """
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -24,6 +25,7 @@ from strikewise.operators.advice import Predictor
 from strikewise.runtime import broadcast_limit, materialize, output_folder, run_concurrently
 from strikewise.sources import model_store
 from strikewise.sources.model_store import Grove
+from strikewise.sources.storage import done_once
 
 # Session setting: the heap, in bytes, that growing trees may take. Unless set, it is this share.
 FIT_BYTES, HEAP_SHARE = "spark.strikewise.fitBytes", 0.8
@@ -76,22 +78,30 @@ def groves_of(settings: ForestSettings, count: int) -> list[ForestSettings]:
     ]
 
 
-def grow_groves(examples: DataFrame, count: int, settings: ForestSettings) -> list[Grove]:
-    """Fit a forest on `count` complete examples, and save its groves in the shared folder."""
+def grow_groves(
+    examples: DataFrame, count: int, settings: ForestSettings, progress_folder: str | None = None
+) -> list[Grove]:
+    """Fit a forest on `count` complete examples, and save its groves in the shared folder.
+
+    With a `progress_folder`, which must belong to these examples alone, they are saved there, and
+    those that a stopped job has finished are not grown again.
+    """
     spark, groves = examples.sparkSession, groves_of(settings, count)
+    folder = output_folder(spark, progress_folder)
     vectors = training_vectors(examples, count, settings)
     sample = materialize(vectors) if len(groves) > 1 else vectors
     heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
     capacity = int(spark.conf.get(FIT_BYTES, None) or HEAP_SHARE * heap_bytes)
 
-    def fit_and_save(grove: ForestSettings) -> Grove:
-        model, path = random_forest(grove).fit(sample), output_folder(spark, None)
-        model.save(path)
-        return Grove(path, grove.num_trees, model.totalNumNodes)
+    def fit_and_save(grove: ForestSettings) -> tuple[str, int]:
+        model, name = random_forest(grove).fit(sample), f"grove-{uuid.uuid4().hex}"
+        model.save(f"{folder}/{name}")
+        return name, model.totalNumNodes
 
     def grow(grove: ForestSettings) -> Grove:
         with _HEAP.reserve(growing_bytes(grove, count), capacity):
-            return fit_and_save(grove)
+            name, nodes = done_once(spark, progress_folder, grove, partial(fit_and_save, grove))
+        return Grove(f"{folder}/{name}", grove.num_trees, nodes)
 
     return run_concurrently(spark, (partial(grow, grove) for grove in groves))
 
@@ -101,16 +111,19 @@ def fit_and_save_models(
     settings: Mapping[str, ForestSettings],
     folder: str,
     strategies: Sequence[str] = STRATEGIES,
+    progress_folder: str | None = None,
     **facts: object,
 ) -> None:
     """`forests.fit_models` and `model_store.save_models` in one, without holding any model.
 
-    Each strategy is saved as soon as its own groves are, so a stopped job keeps those.
+    Each strategy is saved as soon as its own groves are, so a stopped job keeps those. With a
+    `progress_folder`, as in `grow_groves`, it also keeps the groves of the unfinished ones.
     """
     spark = examples.sparkSession
 
     def refit(strategy: str, own: DataFrame, count: int) -> None:
-        groves = grow_groves(own, count, settings[strategy])
+        progress = progress_folder and f"{progress_folder}/{strategy}"
+        groves = grow_groves(own, count, settings[strategy], progress)
         model_store.save_groves(spark, groves, folder, strategy, **facts)
 
     fitted = fit_each(examples, [name for name in strategies if name in settings], refit)

@@ -25,8 +25,9 @@ class TrainingRun:
     """One attempt at the run `run_id`, whose steps are stored under `<out_dir>/runs/<run_id>`.
 
     Every step writes a marker after its output, and a step whose marker exists is not repeated.
-    Output without a marker is half-written and gets replaced. `forests` is either a grid to search
-    or the one setting to use. Metrics go to `<out_dir>/run_log`, which all runs share.
+    Output without a marker is half-written and gets replaced. The search and the refits, which take
+    longest, also keep each finished fit. `forests` is either a grid to search or the one setting to
+    use. Metrics go to `<out_dir>/run_log`, which all runs share.
     """
 
     def __init__(
@@ -54,7 +55,7 @@ class TrainingRun:
     @cached_property
     def search_results(self) -> DataFrame:
         """The stored cross-validation results of a run that searches a grid."""
-        search = partial(cross_validate, self.examples, self._forests)
+        search = partial(cross_validate, self.examples, self._forests, f"{self.folder}/trials")
         return write_table_once(self._spark, search, f"{self.folder}/search")
 
     def export_features(self) -> None:
@@ -74,8 +75,10 @@ class TrainingRun:
             settings = {name: winners[name] for name in unfinished if name in winners}
         else:
             settings = dict.fromkeys(unfinished, self._forests)
-        train = self.examples.where(is_train())
-        fit_and_save_models(train, settings, self._models_folder, unfinished, attempt=self.attempt)
+        train, groves = self.examples.where(is_train()), f"{self.folder}/groves"
+        fit_and_save_models(
+            train, settings, self._models_folder, unfinished, groves, attempt=self.attempt
+        )
 
     def finish(self) -> DataFrame:
         """Do all remaining steps, and return the backtest of the saved models."""

@@ -2,12 +2,13 @@
 
 import json
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strikewise.runtime import output_folder
+from strikewise.runtime import Result, output_folder
 
 
 def write_table(
@@ -103,6 +104,23 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def done_once(
+    spark: SparkSession, folder: str | None, task: object, work: Callable[[], Result]
+) -> Result:
+    """The small result of `work`, or as JSON that which an earlier job noted for the same `task`.
+
+    A task is known by its `repr`. Without a folder for the notes, the work is simply done.
+    """
+    if folder is None:
+        return work()
+    path = f"{folder}/done/{sha256(repr(task).encode()).hexdigest()}"
+    noted = read_marker(spark, path)
+    if noted is None:
+        noted = {"task": repr(task), "result": work()}
+        write_marker(spark, path, **noted)
+    return noted["result"]
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,6 +3,7 @@
 import random
 import re
 import time
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -26,7 +27,15 @@ from strikewise.runtime import BROADCAST_BYTES, materialize, run_concurrently
 from strikewise.sources.model_store import LAYOUT, MissingModelError, load_models, save_models
 from strikewise.sources.tables import SCHEMAS
 from tests.markets import node
-from tests.support import assert_same_rows, by_key, frame, rows_of, session_settings, values_of
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    by_key,
+    frame,
+    rows_of,
+    session_settings,
+    values_of,
+)
 
 EXAMPLE_SCHEMA = "strategy string, symbol string, quote_date date, split string, label int, " + (
     ", ".join(f"{name} double" for name in FEATURES)
@@ -175,6 +184,51 @@ def test_cross_validation_agrees_with_mllib_and_prefers_the_better_forest(plante
     assert points[30, 6]["mean_accuracy"] == pytest.approx(by_mllib.avgMetrics[0], abs=0.02)
 
 
+def test_the_best_depths_meet_again_on_all_rows_and_no_fit_is_repeated(
+    planted, tmp_path, monkeypatch
+):
+    def searched(grid, *progress):
+        return by_key(tuning.cross_validate(examples, grid, *progress), "max_depth", "num_trees")
+
+    examples = planted.where("strategy = 'long_call'")
+    grid = Grid(num_trees=(2, 6), max_depths=(1, 2, 5), folds=2, trial_rows=12, final_depths=2)
+    staged = searched(grid, str(tmp_path))
+    on_all_rows = searched(replace(grid, trial_rows=grid.max_fit_rows, final_depths=0))
+    ranked = sorted(staged, key=lambda point: (-staged[point]["mean_accuracy"], point))
+    depths = list(dict.fromkeys(depth for depth, _ in ranked))[:2]
+    finals = {p: on_all_rows[p]["mean_accuracy"] for p in sorted(staged) if p[0] in depths}
+    for point, row in staged.items():
+        expected = finals.get(point), point == ranked[0], point == max(finals, key=finals.get)
+        assert values_of(row, "final_accuracy", "won_trials", "is_best") == expected
+
+    monkeypatch.setattr(tuning, "grow_groves", None)
+    assert searched(grid, str(tmp_path)) == staged
+
+
+def test_a_stopped_refit_grows_only_its_missing_groves(spark, planted, tmp_path, monkeypatch):
+    def fit_or_die(settings):
+        fitted.append(settings)
+        if settings in doomed:
+            raise Crash(doomed.pop())
+        return forests.random_forest(settings)
+
+    def refit(name, **options):
+        train, folder = planted.where("split = 'train'"), str(tmp_path / name)
+        groves.fit_and_save_models(train, {"long_call": shape}, folder, **options)
+        return predictions(planted, load_models(spark, folder))
+
+    monkeypatch.setattr(groves, "GROVE_BYTES", groves.growing_bytes(ForestSettings(2, 3), 700))
+    monkeypatch.setattr(groves, "random_forest", fit_or_die)
+    shape, progress = ForestSettings(6, 3), str(tmp_path / "progress")
+    _, second, _ = groves.groves_of(shape, 700)
+    fitted, doomed = [], [second]
+    with pytest.raises(Crash):
+        refit("resumed", progress_folder=progress)
+    resumed = refit("resumed", progress_folder=progress)
+    assert fitted[3:] == [second]
+    assert_same_rows(resumed, refit("unbroken"))
+
+
 def test_a_large_forest_is_divided_into_groves_of_bounded_size():
     deep = groves.groves_of(ForestSettings(200, UNLIMITED), count=10**9)
     assert sum(grove.num_trees for grove in deep) == 200
