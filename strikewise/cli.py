@@ -22,6 +22,7 @@ from strikewise.plans import (
     imports,
     nightly,
     nightly_advice,
+    nightly_control,
     preparation,
     release,
     reports,
@@ -34,7 +35,7 @@ from strikewise.streaming import advice, quotes, settlement
 Job = Callable[..., DataFrame | None]
 
 BATCH_MODULES = (
-    *(imports, deliveries, nightly, nightly_advice, preparation, features),
+    *(imports, deliveries, nightly, nightly_advice, nightly_control, preparation, features),
     *(training, release, evaluation, serving, reports),
 )
 STREAMING_MODULES = (quotes, settlement, advice)

@@ -46,8 +46,8 @@ def macro(spark: SparkSession, data_dir: str) -> DataFrame:
 class Market:
     """A data folder's quotes, prices and indicators, with all deliveries that have been published.
 
-    Those are the latest version of its nightly store, or its own tables if it has no store. A job
-    makes one `Market`, so that all it reads belongs to the same version.
+    Those are the version that its nightly store has in service, or its own tables if it has no
+    store. A job makes one `Market`, so that all it reads belongs to the same version.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules):
@@ -153,6 +153,12 @@ def predictor_of(nodes: DataFrame) -> Predictor:
     return StoredForests(nodes).predict
 
 
+def scorer_in_service(spark: SparkSession, data_dir: str, path: str | None = None) -> Scorer:
+    """The `stored_forests`, with the fingerprint by which a store tells them from others."""
+    nodes = forests_in_service(spark, data_dir, path)
+    return Scorer(predictor_of(nodes), fingerprint(nodes))
+
+
 def loaded_store(
     spark: SparkSession,
     data_dir: str,
@@ -161,8 +167,7 @@ def loaded_store(
     forests_path: str | None = None,
 ) -> tuple[MarketStore, Scorer]:
     """The nightly store in `out_dir`, begun from the data folder if need be, and the models."""
-    nodes = forests_in_service(spark, data_dir, forests_path)
-    scorer = Scorer(predictor_of(nodes), fingerprint(nodes))
+    scorer = scorer_in_service(spark, data_dir, forests_path)
     store = MarketStore(spark, output_folder(spark, out_dir))
     store.load(data_dir, scorer, rules)
     return store, scorer

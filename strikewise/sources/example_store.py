@@ -122,14 +122,9 @@ def as_change_list(changes: DataFrame) -> DataFrame:
     return changes.select(*EXAMPLE_KEY, kind.otherwise("update").alias("change"), "after.*")
 
 
-def _scored(changes: DataFrame, predict: Predictor) -> DataFrame:
-    """The change rows with a new prediction, less those in which only the noise of sums differs."""
-    rows = predict(changes.select(*changes.columns, *(f"after.{name}" for name in VALUES)))
-    after = F.col("after").withField("prediction", F.col("prediction")).alias("after")
-    return rows.select(*EXAMPLE_KEY, "before", after).where(_differs_beyond_noise())
-
+def differs_beyond_noise() -> Column:
+    """Whether a change row of examples does more than the order of summing could account for."""
 
-def _differs_beyond_noise() -> Column:
     def is_near(old: str, new: str) -> str:
         gap, scale = f"abs({old} - {new})", f"greatest(1, abs({old}), abs({new}))"
         return f"({old} <=> {new} OR ({gap} / {scale} <= {CHANGE_TOLERANCE}) IS TRUE)"
@@ -138,3 +133,10 @@ def _differs_beyond_noise() -> Column:
     all_near = " AND ".join(is_near(f"before.{name}", f"after.{name}") for name in numbers)
     others = (name for name in VALUES if name not in numbers)
     return differs_in("prediction", *others) | ~F.expr(all_near)
+
+
+def _scored(changes: DataFrame, predict: Predictor) -> DataFrame:
+    """The change rows with a new prediction, less those in which only the noise of sums differs."""
+    rows = predict(changes.select(*changes.columns, *(f"after.{name}" for name in VALUES)))
+    after = F.col("after").withField("prediction", F.col("prediction")).alias("after")
+    return rows.select(*EXAMPLE_KEY, "before", after).where(differs_beyond_noise())

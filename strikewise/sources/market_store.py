@@ -28,7 +28,7 @@ from strikewise.sources.storage import (
     write_table_once,
 )
 from strikewise.sources.tables import empty_input, read_input
-from strikewise.sources.versioned_table import differs_in
+from strikewise.sources.versioned_table import VersionedTable, differs_in
 from strikewise.sources.versions import Versions
 
 MERGED_INPUTS = {
@@ -68,6 +68,10 @@ class PublishedMarket:
         """Every example with its split, features, label and `prediction`."""
         return self._store.examples.read(self.version).select(*EXAMPLE_KEY, *VALUES, "prediction")
 
+    def example_table(self) -> VersionedTable:
+        """The table behind `examples`, with its change rows and its other versions."""
+        return self._store.examples
+
     def changes(self) -> DataFrame:
         """The examples that this version inserted, updated or deleted."""
         return as_change_list(self._store.examples.changes(self.version))
@@ -99,6 +103,9 @@ class MarketStore(Versions):
     A version is *staged* by writing its changes to every table, and *published* by one marker that
     says how far each table then went. Readers go by that marker alone, so they see a version whole
     or not at all. A stopped version keeps its files, and is finished by the next job.
+
+    Each version builds on the latest one. Readers go by the one *in service*, which is the latest
+    too unless an earlier one is *held*.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -106,13 +113,27 @@ class MarketStore(Versions):
         self._inbox = f"{self._folder}/applied_files"
 
     def published(self, version: int | None = None) -> PublishedMarket:
-        """A published version; by default the one that is the latest at this moment."""
-        version = self.latest() if version is None else version
+        """A published version; by default the one that is in service at this moment."""
+        version = self.in_service() if version is None else version
         facts = self.facts(version)
         if facts is None:
             raise FileNotFoundError(f"{self._folder} has no published version {version or 'yet'}")
         return PublishedMarket(self._spark, self._folder, version, facts)
 
+    def in_service(self) -> int:
+        """The version that the last order holds, or else the latest; 0 if there is none."""
+        # A suspect version is held back first and published second, so look in the opposite order.
+        latest = self.latest()
+        paths = (f"{self._folder}/holds/{number}" for number in self._newest_first("holds"))
+        orders = filter(None, (read_marker(self._spark, path) for path in paths))
+        return next(orders, {}).get("version") or latest
+
+    def hold(self, version: int | None) -> None:
+        """Keep a published version in service, whatever follows it. None ends the hold."""
+        held = None if version is None else self.published(version).version
+        number = max(self._newest_first("holds"), default=0) + 1
+        write_marker(self._spark, f"{self._folder}/holds/{number}", version=held)
+
     def unapplied(self, files: DataFrame) -> DataFrame:
         """Those of the delivered files that no published version has applied."""
         stored = read_batches(self._spark, self._inbox, files.schema)
@@ -137,7 +158,7 @@ class MarketStore(Versions):
 
         `notes` are recorded with the version.
         """
-        last = self.published()
+        last = self.published(self.latest())
         version, new_files = last.version + 1, self.unapplied(files)
         if not last.follows(rules):
             raise ValueError(f"{self._folder} was made under other rules: {last.facts['rules']}")
@@ -158,14 +179,19 @@ class MarketStore(Versions):
         self._derive(version, tables, scorer, rules, facts)
         return True
 
-    def publish(self) -> PublishedMarket:
-        """Let readers see the staged version."""
+    def staged(self) -> PublishedMarket:
+        """The staged version as it will read once published, for checks that come before that."""
         version = self.latest() + 1
         facts = read_marker(self._spark, f"{self.path(version)}/staged")
         if facts is None:
             raise RuntimeError(f"Version {version} has not been staged in {self._folder}")
-        self.mark_published(version, **facts)
-        return self.published(version)
+        return PublishedMarket(self._spark, self._folder, version, facts)
+
+    def publish(self) -> PublishedMarket:
+        """Let readers see the staged version."""
+        market = self.staged()
+        self.mark_published(market.version, **market.facts)
+        return market
 
     def _begin(self, version: int, **facts: object) -> dict:
         """The facts with which a version was begun, by this job or by one that stopped."""

@@ -41,11 +41,11 @@ class MenuStore(Versions):
         self._calendar = VersionedTable(spark, f"{self._folder}/calendar", DAY, "call_slices int")
 
     def follow(self, scorer: Scorer) -> int:
-        """Publish the advice for the latest market under these models, and return its version.
+        """Publish the advice of these models for the market in service, and return its version.
 
-        Any number of nights is caught up with in one version, and new models score every day anew.
-        If the advice is current, nothing is written. A version that stopped after storing its menus
-        is published as it was meant, before any other.
+        Any number of nights is caught up with, or taken back, in one version, and new models score
+        every day anew. If the advice is current, nothing is written. A version that stopped after
+        storing its menus is published as it was meant, before any other.
         """
         wanted = {"market": self._market.published().version, "models": scorer.fingerprint}
         while self.facts(self.latest()) != wanted:
@@ -115,7 +115,8 @@ class MenuStore(Versions):
         last = self.facts(version - 1)
         days = None
         if last is not None and last["models"] == scorer.fingerprint:
-            nights = map(self._market.published, range(last["market"] + 1, market + 1))
+            earlier, later = sorted((last["market"], market))
+            nights = map(self._market.published, range(earlier + 1, later + 1))
             days = KeySet.of(SYMBOL_DAY, *(night.changed_features() for night in nights))
         stored = self._menus.read_some(version - 1, (days or AllKeys()).pick)
         fresh = advice.advice_menu(self._market.published(market).slices(days), scorer.predict)

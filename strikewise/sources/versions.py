@@ -17,8 +17,8 @@ class Versions:
 
     def latest(self) -> int:
         """The newest complete version, or 0 if there is none."""
-        marked = sorted(map(int, list_names(self._spark, f"{self._folder}/published")))
-        return next((number for number in reversed(marked) if self.facts(number) is not None), 0)
+        marked = self._newest_first("published")
+        return next((number for number in marked if self.facts(number) is not None), 0)
 
     def facts(self, version: int) -> dict | None:
         """What was recorded with a version; None unless it is published."""
@@ -27,3 +27,6 @@ class Versions:
     def mark_published(self, version: int, **facts: object) -> None:
         """Let readers know of a version whose tables are all written."""
         write_marker(self._spark, f"{self._folder}/published/{version}", **facts)
+
+    def _newest_first(self, markers: str) -> list[int]:
+        return sorted(map(int, list_names(self._spark, f"{self._folder}/{markers}")), reverse=True)
