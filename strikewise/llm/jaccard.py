@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strikewise.llm.components import connected_components
 from strikewise.llm.prefix_tree import OrderedSets, PrefixTree
-from strikewise.llm.tables import finish_step, split_by_keys
+from strikewise.llm.tables import finish_step
 from strikewise.llm.words import LOWER_CASE, run_hashes, sorted_distinct, split_words, text_function
 from strikewise.runtime import Lookup, join_lookup, join_splitting_hot_keys
 
@@ -210,9 +210,8 @@ def _candidate_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity
         return _shingle_sets(texts, similarity.shingle_words)
 
     set_of = text_function(whole_sets, "set_id binary, shingles array<bigint>")
-    ids = _candidate_ids(sketches, similarity)
-    texts, _ = split_by_keys(docs.select(F.col("doc_id").cast("long"), "text"), ids)
-    candidates = texts.join(ids, "doc_id", "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    candidates = join_lookup(texts, _candidate_ids(sketches, similarity), ["doc_id"], "semi")
     sets = candidates.select("doc_id", set_of("text").alias("set")).select("doc_id", "set.*")
     distinct = sets.dropDuplicates(["doc_id", "set_id"])
     return finish_step(
