@@ -57,7 +57,10 @@ class EfficiencyTest:
 
 
 def scan_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> DataFrame:
-    """Add `secrets`, a list of `kind`, `start` and `end`, replacing a column of that name.
+    """Add `secrets`, a list of `kind`, `start`, `end` and `match_start`, replacing any such column.
+
+    The secret itself begins at `start`. Its whole match begins earlier only if it is assigned to a
+    keyword, and then includes that.
 
     Offsets count code points and ends are exclusive. Spans are ordered by start and then as in
     `KINDS`. Spans of one kind never overlap, but a string may be reported under several kinds.
@@ -69,8 +72,8 @@ def scan_secrets(docs: DataFrame, test: EfficiencyTest = EfficiencyTest()) -> Da
     def scan(texts):
         return _find_spans(texts, test, encoding.value)
 
-    spans_of = text_function(scan, "array<struct<kind: string, start: int, end: int>>")
-    return docs.withColumn("secrets", spans_of("text"))
+    span = "struct<kind: string, start: int, end: int, match_start: int>"
+    return docs.withColumn("secrets", text_function(scan, f"array<{span}>")("text"))
 
 
 def redact_secrets(
@@ -81,7 +84,7 @@ def redact_secrets(
 
     def redact(texts):
         for text, found in zip(texts, _find_spans(texts, test, encoding.value)):
-            whole, stretches = _decoded(text), merge_spans(span[1:] for span in found)
+            whole, stretches = _decoded(text), merge_spans(span[1:3] for span in found)
             edges = [0, *(edge for stretch in stretches for edge in stretch), None]
             kept = (whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
             yield placeholder.join(kept) if text.is_valid else None
@@ -104,17 +107,17 @@ def _is_word(part: str) -> bool:
 
 def _find_spans(
     texts: pa.Array, test: EfficiencyTest, encoding: Encoding
-) -> list[list[tuple[str, int, int]]]:
+) -> list[list[tuple[str, int, int, int]]]:
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in KNOWN_SHAPES.items():
         for row, match in _matches(texts, pattern):
             if len(match[1]) >= shortest:
-                spans[row].append((kind, *match.span(1)))
+                spans[row].append((kind, *match.span(1), match.start()))
     for row, match in _matches(texts, rf"[A-Za-z0-9+/_-]{{{test.min_chars},}}={{0,2}}"):
         if is_digest_or_identifier(match[0]):
             continue
         if len(match[0]) < test.chars_per_token * len(encoding.encode_ordinary(match[0])):
-            spans[row].append(("random", *match.span()))
+            spans[row].append(("random", *match.span(), match.start()))
     return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
 
 

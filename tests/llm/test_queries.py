@@ -91,7 +91,7 @@ def test_the_digest_lists_the_known_shapes(ran, texts):
     shapes = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     for row in ran("secret_scan"):
         spans = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, shortest) in enumerate(shapes)
             for match in re.finditer(pattern, texts[row["doc_id"]])
             if len(match[1]) >= shortest
