@@ -1,8 +1,9 @@
 """Reading a feed's CSV files from disk, so that every line is either loaded or rejected.
 
 Spark's CSV reader binds all files to one header and pads or cuts lines that don't fit it. Here the
-files are read as lines, however large or many they are. A summary with one row per file split then
-tells each line its file's header and its own number, so no task needs a whole file.
+files are read as blocks of lines, however large or many they are. An outline with one row per block
+then tells each line its file's header and its own number, so no task needs a whole file. The text
+is never copied: each record is parsed once, where it is read, and only typed rows are stored.
 """
 
 from dataclasses import dataclass
@@ -12,12 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikewise.operators.ordered import earlier_rows, running_totals_by_value
-from strikewise.runtime import join_lookup, materialize, union_all
-from strikewise.sources.csv_records import FIELD, SPLIT, ends_in_quotes, join_quoted_lines
+from strikewise.runtime import join_lookup, materialize, output_folder, union_all
+from strikewise.sources import csv_records
+from strikewise.sources.csv_records import FIELD, ends_in_quotes
+from strikewise.sources.storage import write_table
 from strikewise.sources.vendor import NAME_PADDING, Feed
 
-FILE_ORDER = ("file_name", "file_id", *SPLIT)
+FILE_ORDER = ("file_name", "file_id", "path", "first_line")
+# What a record needs to know of its file in order to be parsed.
+LAYOUT = ("file_symbol", "width", "places")
 REJECT_COLUMNS = ("path", "file_id", "line_no", "reason", "line")
+# A field that reads the same without its quotes, if it has any.
+SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 
 
 @dataclass(frozen=True)
@@ -37,9 +44,11 @@ class Dialect:
         if self.quoting not in ("double", "none"):
             raise ValueError(f"Unknown quoting: {self.quoting}")
 
-    def records(self, lines: DataFrame) -> DataFrame:
-        """One row per record, as `csv_records.join_quoted_lines` gives them."""
-        return lines if self.quoting == "none" else join_quoted_lines(lines, self.record_lines)
+    def records(self, blocks: DataFrame, outline: DataFrame) -> DataFrame:
+        """Each record of the outlined blocks as a `line`, among empty ones, with its `LAYOUT`."""
+        if self.quoting == "none":
+            return csv_records.plain_records(blocks, outline, LAYOUT)
+        return csv_records.quoted_records(blocks, outline, LAYOUT, self.record_lines)
 
     def fields(self, record: Column) -> Column:
         """A record's fields; null if it leaves a quote open."""
@@ -51,7 +60,9 @@ class Dialect:
             return F.when(F.ltrim(text).startswith('"'), unquoted).otherwise(text)
 
         found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
-        plain = F.when(~record.contains('"'), F.split(record, ","))
+        is_simple = record.rlike(rf"\A{SIMPLE_FIELD}(?:,{SIMPLE_FIELD})*+\z")
+        simple_fields = F.split(F.replace(record, F.lit('"')), ",")
+        plain = F.when(~record.contains('"') | is_simple, simple_fields)
         return plain.when(~ends_in_quotes(record), F.transform(found, bare))
 
 
@@ -81,24 +92,20 @@ def read_feed(
     `open_quote`, `wrong_field_count` or `no_date`. Any other unreadable value becomes null.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            _plain_path("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    blocks = csv_records.read_blocks(text)
+    files = _described(_listing(text), symbol, manifest)
+    outline = materialize(
+        _inspected(files.join(_outline(blocks, dialect), "path", "left"), feed, dialect)
     )
-    # The listing also has the files without a single line.
-    listing = spark.createDataFrame([(name,) for name in text.inputFiles()], "path string")
-    files = _described(listing.select(_plain_path("path")), symbol, manifest)
-    splits = materialize(_inspected(files.join(_splits(lines), "path", "left"), feed, dialect))
-    parsed = _parsed(lines, splits.where("status = 'ok'"), feed, dialect)
-    bad_files = splits.where("status != 'ok'").selectExpr("path", "file_id", "status AS reason")
-    rejects = union_all([parsed.where("reason IS NOT NULL"), bad_files.distinct()])
-    columns = ["line_no", *(["symbol"] if feed.per_symbol else []), *feed.headers]
-    rows = _numbered(materialize(parsed.where("reason IS NULL").select(*FILE_ORDER, *columns)))
-    return Load(rows.select("row_no", "file_id", *columns), rejects.select(*REJECT_COLUMNS))
+    records = dialect.records(blocks.select("block", "text"), outline.where("status = 'ok'"))
+    parsed = write_table(_parsed(records, feed, dialect), output_folder(spark, None))
+    origins = outline.select("block", "path", "file_id")
+    bad_files = outline.where("status != 'ok'").selectExpr("path", "file_id", "status AS reason")
+    bad_lines = parsed.where("reason IS NOT NULL").join(origins, "block")
+    rejects = union_all([bad_lines, bad_files.distinct()])
+    rows = _numbered(parsed.where("reason IS NULL"), outline)
+    columns = ["row_no", "file_id", "line_no", *_value_columns(feed)]
+    return Load(rows.select(*columns), rejects.select(*REJECT_COLUMNS))
 
 
 def read_sheet(spark: SparkSession, path: str, feed: Feed, dialect: Dialect = Dialect()) -> Load:
@@ -114,7 +121,19 @@ def read_sheet(spark: SparkSession, path: str, feed: Feed, dialect: Dialect = Di
 
 
 def _without_ending(record: Column) -> Column:
-    return F.regexp_replace(record, r"\r\z", "")
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def _value_columns(feed: Feed) -> list[str]:
+    return [*(["symbol"] if feed.per_symbol else []), *feed.headers]
+
+
+def _listing(text: DataFrame) -> DataFrame:
+    """The `path` of every file of a scan, also of those without a single line."""
+    # Python's own `inputFiles` makes a call to the JVM for each name.
+    names = text.sparkSession._jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles())
+    paths = [(name,) for name in names.mkString("\n").split("\n") if name]
+    return text.sparkSession.createDataFrame(paths, "path string").select(_plain_path("path"))
 
 
 def _plain_path(uri: str) -> Column:
@@ -144,56 +163,56 @@ def _described(files: DataFrame, symbol: str | None, manifest: DataFrame | None)
     )
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: its file's `first_line` and `file_lines`, and its line numbers' `offset`."""
-    splits = lines.groupBy(*SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("start"),
-        _without_ending(F.min_by("line", "position")).alias("line"),
+def _outline(blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Per block, without its text: its `first_line`, and its file's `header` and `file_lines`."""
+    text, whole_file = F.col("text"), Window.partitionBy("path")
+    edges = [csv_records.quote_edges(text).alias("edges")] if dialect.quoting == "double" else []
+    sized = blocks.select(
+        *(_plain_path("path"), "split_start", "block", *edges),
+        csv_records.line_feeds(text).alias("lines"),
+        _without_ending(F.col("header")).alias("header"),
     )
-    before = F.coalesce(F.sum("lines").over(earlier_rows(["path"], ["split_start"])), F.lit(0))
-    whole_file = Window.partitionBy("path")
-    return splits.select(
-        *SPLIT,
-        (before + 1 - F.col("start")).alias("offset"),
-        F.min_by("line", "split_start").over(whole_file).alias("first_line"),
-        F.sum("lines").over(whole_file).alias("file_lines"),
+    before = F.sum("lines").over(earlier_rows(["path"], ["split_start", "block"]))
+    return sized.withColumns(
+        {
+            "first_line": F.coalesce(before, F.lit(0)) + 1,
+            "header": F.max("header").over(whole_file),
+            "file_lines": F.sum("lines").over(whole_file),
+        }
     )
 
 
-def _inspected(splits: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
+def _inspected(outline: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
     """Add the file's `status`, its header's `width`, and the `places` of the wanted fields."""
-    names = dialect.fields(F.col("first_line"))
+    names = dialect.fields(F.col("header_line"))
     header = F.transform(names, lambda name: F.btrim(name, F.lit(NAME_PADDING)))
     wanted = {**feed.headers, "symbol": "symbol"}
     places = (F.array_position("header", name).cast("int").alias(c) for c, name in wanted.items())
     lacks_symbol = F.isnull("file_symbol") & ~F.array_contains("header", "symbol").eqNullSafe(True)
     status = (
         F.when(lacks_symbol & F.lit(feed.per_symbol), "no_symbol")
-        .when(F.expr("first_line IS NULL OR (first_line = '' AND file_lines = 1)"), "empty")
+        .when(F.expr("header_line IS NULL OR (header_line = '' AND file_lines = 1)"), "empty")
         .when(F.size(F.array_except(F.lit(list(feed.headers.values())), "header")) == 0, "ok")
         .otherwise("missing_columns")
     )
-    return splits.withColumn("header", header).select(
-        *(*FILE_ORDER, "offset", "file_symbol"),
+    named = outline.withColumnRenamed("header", "header_line").withColumn("header", header)
+    return named.select(
+        *(name for name in outline.columns if name != "header"),
         status.alias("status"),
         F.size("header").alias("width"),
         F.struct(*places).alias("places"),
     )
 
 
-def _parsed(lines: DataFrame, splits: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
-    """The records of usable files with their typed fields, and a `reason` if rejected."""
+def _parsed(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
+    """The records' typed fields, and either a `position` or their `line` and a `reason`."""
 
     def field(column: str) -> Column:
         return F.get("fields", F.col("places")[column] - 1)
 
-    line_no = F.col("position") + F.col("offset")
-    numbered = join_lookup(lines, splits, SPLIT, "inner").withColumn("line_no", line_no)
     texts = (
-        dialect.records(numbered.where("line_no > 1"))
+        records.where(~F.col("line").isin("", "\r"))
         .withColumn("line", _without_ending(F.col("line")))
-        .where("line != ''")
         .withColumn("fields", dialect.fields(F.col("line")))
         .withColumns({column: field(column) for column in feed.headers})
         .withColumn("symbol", F.coalesce("file_symbol", field("symbol")))
@@ -203,12 +222,20 @@ def _parsed(lines: DataFrame, splits: DataFrame, feed: Feed, dialect: Dialect) -
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
         .when(F.isnull(feed.dates[0]) & F.lit(feed.needs_date), "no_date")
     )
-    return feed.parse(texts, dialect.date_formats).withColumn("reason", reason)
+    judged = feed.parse(texts, dialect.date_formats).withColumn("reason", reason)
+    return judged.select(
+        *("block", "line_no", *_value_columns(feed), "reason"),
+        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
+        # Only good records draw an id, so those of one block get consecutive ones.
+        F.when(F.isnull("reason"), F.monotonically_increasing_id()).alias("position"),
+    )
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    sizes = rows.groupBy(*FILE_ORDER).count()
-    before = running_totals_by_value(sizes, [], FILE_ORDER, {"rows": F.col("count")})
-    in_split = F.row_number().over(Window.partitionBy(*SPLIT).orderBy("line_no"))
-    placed = rows.join(before.select(*SPLIT, "rows_before"), list(SPLIT))
-    return placed.withColumn("row_no", F.col("rows_before") + in_split)
+def _numbered(rows: DataFrame, outline: DataFrame) -> DataFrame:
+    """Add `file_id` and `row_no`, by a lookup of one offset per block."""
+    counted = rows.groupBy("block").agg(F.count("*").alias("size"), F.min("position").alias("low"))
+    sizes = materialize(counted.join(outline.select("block", *FILE_ORDER), "block"))
+    before = running_totals_by_value(sizes, [], FILE_ORDER, {"rows": F.col("size")})
+    offsets = before.selectExpr("block", "file_id", "rows_before + 1 - low AS row_offset")
+    placed = join_lookup(rows, offsets, ["block"], "inner")
+    return placed.withColumn("row_no", F.col("position") + F.col("row_offset"))

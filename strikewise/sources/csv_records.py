@@ -1,25 +1,73 @@
-"""Putting CSV records with quoted line breaks together again, from lines that were read in splits.
+"""Reading CSV files as blocks of lines, and finding their records where those are read.
 
 Whether a line break is quoted depends on everything before it, which is why Spark's own multi-line
-reader gives a whole file to one task. But a line can only begin outside or inside quotes, so two
+reader gives a whole file to one task. But a block can only begin outside or inside quotes, so two
 facts describe it: whether it `opens` a field that runs on when begun outside, and whether it
-`stays` in one when begun inside. Such pairs compose. They are composed along each split, then along
-the splits of a file, and that tells every line its true state. Only the numbers of the lines that
-can change the state take part, and only the texts of multi-line records are gathered.
+`stays` in one when begun inside. Such pairs compose along a file, and that tells every block its
+true state. Of the text, only lines that finish the record of an earlier block are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikewise.operators.ordered import running_totals
-from strikewise.runtime import Lookup, materialize, materialize_measuring
+from strikewise.operators.ordered import earlier_rows
+from strikewise.runtime import Lookup, join_lookup
 
-SPLIT = ("path", "split_start")
 # A quote counts only at the start of a field, spaces aside. Inside, it is written twice.
 OPEN_FIELD = r' *+"(?:[^"]++|"")*+'
-FIELD = rf'{OPEN_FIELD}"[^,]*+|(?! *+")[^,]*+'
+FIELD = rf'{OPEN_FIELD}"[^,\n]*+|(?! *+")[^,\n]*+'
+RECORD = rf"(?:{FIELD})(?:,(?:{FIELD}))*+"
+BYTES_PER_TASK = 32 * 1024 * 1024
+
+
+def read_blocks(text: DataFrame) -> DataFrame:
+    """The lines of a text scan, joined into a `text` per Arrow batch and file split.
+
+    Every line ends in a line feed. A file's first line is left empty there, and is its block's
+    `header`. Each use reads the files again, and finds the same blocks under the same `block` ids.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split = None
+        for batch in filter(len, batches):
+            paths, splits, lines = batch.columns
+            differs = pc.or_(*(pc.not_equal(ids[1:], ids[:-1]) for ids in (paths, splits)))
+            starts = np.flatnonzero(np.append(True, differs.to_numpy(zero_copy_only=False)))
+            is_first = splits.to_numpy()[starts] == 0
+            is_first[0] &= (paths[0].as_py(), splits[0].as_py()) != last_split
+            last_split = paths[-1].as_py(), splits[-1].as_py()
+            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), lines)
+            texts = pc.binary_join(runs, pa.scalar("\n", lines.type))
+            columns = [paths.take(starts), splits.take(starts), pa.array(is_first), texts]
+            yield pa.record_batch(columns, ["path", "split_start", "is_first", "text"])
+
+    spark = text.sparkSession
+    # Spark counts megabytes for opening a file, and would start a task for every few small ones.
+    size = int(str(text._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    schema = "path string, split_start bigint, is_first boolean, text string"
+    header = F.when(F.col("is_first"), F.substring_index("text", "\n", 1))
+    below_header = F.coalesce(F.substr("text", F.length(header) + 1), "text")
+    packed = lines.coalesce(tasks).mapInArrow(pack, schema)
+    blocks = packed.select(
+        *("path", "split_start", F.monotonically_increasing_id().alias("block")),
+        header.alias("header"),
+        F.concat(below_header, F.lit("\n")).alias("text"),
+    )
+    # Each query would split the files anew, by the cores it finds. An RDD keeps its partitions.
+    fixed = spark._jsparkSession.createDataFrame(blocks._jdf.rdd(), blocks._jdf.schema())
+    return DataFrame(fixed, spark)
+
+
+def line_feeds(text: Column) -> Column:
+    """How many line feeds a text holds."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
 
 
 def ends_in_quotes(text: Column) -> Column:
@@ -27,71 +75,104 @@ def ends_in_quotes(text: Column) -> Column:
     return text.rlike(rf"\A(?:(?:{FIELD}),)*+{OPEN_FIELD}\z")
 
 
-def join_quoted_lines(lines: DataFrame, most_lines: int) -> DataFrame:
-    """One row per record: that of its first line, with the whole record as its `line`.
+def quote_edges(text: Column) -> Column:
+    """What a block's neighbours need to know of it, in numbers of lines.
 
-    `lines` have their split and `line_no`, and should be stored or materialized. A quote that is
-    not closed within `most_lines` is taken for a stray one, and its lines stay as they are.
+    Begun inside quotes, its first `closing` lines finish that record; 0 if none does. Its last
+    `open_if_outside` or `open_if_inside` lines, by how it begins, are an unfinished record.
     """
-    text = F.col("line")
-    turns = lines.where(text.contains('"')).select(
-        *(*SPLIT, "line_no"),
-        ends_in_quotes(text).alias("opens"),
-        ends_in_quotes(F.concat(F.lit('"'), text)).alias("stays"),
-    )
-    in_splits = _composed(turns.where("opens OR NOT stays"), SPLIT, "line_no")
-    in_splits, found = materialize_measuring(in_splits, turns=F.count("*"))
-    if found["turns"] == 0:
-        return lines
-
-    spans = _spans(in_splits).where(F.col("last_line") - F.col("first_line") < most_lines)
-    line_no = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
-    members = Lookup(spans.select("path", "first_line", line_no), ["path", "line_no"])
-    others = F.struct(*(name for name in lines.columns if name != "line"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    records = (
-        members.join_to(lines, "inner")
-        .groupBy("path", "first_line")
-        .agg(F.min_by(others, "line_no").alias("first"), F.array_join(in_order, "\n").alias("line"))
-    )
-    return members.join_to(lines, "anti").unionByName(records.select("first.*", "line"))
-
-
-def _composed(turns: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Replace each row's `opens` and `stays` by those of its group's rows so far, taken as one."""
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
-    # A row keeps the state, flips it, or sets it. Only the flips since the last setting matter.
-    setting = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far)
-    outcomes = {
-        "opens": F.coalesce(setting, F.lit(False)) != flipped,
-        "stays": F.coalesce(setting, F.lit(True)) != flipped,
-    }
-    counted = turns.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
-    return counted.withColumns(outcomes).drop("flipped")
-
-
-def _spans(in_splits: DataFrame) -> DataFrame:
-    """The `first_line` and `last_line` of each record that has several."""
-    whole_splits = in_splits.groupBy(*SPLIT).agg(
-        *(F.max_by(name, "line_no").alias(name) for name in ("opens", "stays"))
-    )
-    before_split = F.lag("opens", 1, False).over(Window.partitionBy("path").orderBy("split_start"))
-    entries = _composed(whole_splits, ["path"], "split_start").select(
-        *SPLIT, before_split.alias("begins_inside")
+
+    def unfinished(block: Column) -> Column:
+        return line_feeds(F.regexp_extract(block, rf"(?s)\A(?:{RECORD}\n)*+(.*)", 1))
+
+    inside = F.concat(F.lit('"'), text)
+    return F.struct(
+        line_feeds(F.regexp_extract(inside, rf"\A{RECORD}\n", 0)).alias("closing"),
+        F.when(text.contains('"'), unfinished(text)).otherwise(0).alias("open_if_outside"),
+        unfinished(inside).alias("open_if_inside"),
     )
-    before_line = F.lag("inside").over(Window.partitionBy(*SPLIT).orderBy("line_no"))
-    edges = materialize(
-        in_splits.join(entries, list(SPLIT))
-        .withColumn("inside", F.expr("if(begins_inside, stays, opens)"))
-        .withColumn("is_edge", F.col("inside") != F.coalesce(before_line, "begins_inside"))
-        .where("is_edge")
-        .select(*SPLIT, "line_no")
+
+
+def plain_records(blocks: DataFrame, outline: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per `line` of the blocks in `outline`, with its `line_no` and the columns to `keep`.
+
+    The outline has each block's `path`, its number of `lines`, and that of its `first_line`.
+    """
+    placed = join_lookup(blocks, outline.select("block", "first_line", *keep), ["block"], "inner")
+    return _exploded(placed, F.split("text", "\n"), keep)
+
+
+def quoted_records(
+    blocks: DataFrame, outline: DataFrame, keep: Sequence[str], most_lines: int
+) -> DataFrame:
+    """`plain_records`, but a record's first `line` is all of it, and its other lines are empty.
+
+    The outline also has each block's `quote_edges` as `edges`. A quote that is not closed within
+    `most_lines` is taken for a stray one, and its lines stay as they are.
+    """
+    text, head, tail, rest = map(F.col, ("text", "head", "tail", "rest"))
+    seams = _seams(outline, most_lines).select("block", "first_line", head, tail, "owner", *keep)
+    lookup = Lookup(seams, ["block"], continued=F.count("owner"))
+    placed = lookup.join_to(blocks, "inner")
+    head_text = F.expr(r"substring_index(text, '\n', head)")
+    if lookup.measures["continued"]:
+        heads = F.collect_list(F.struct("first_line", head_text.alias("text")))
+        whole = F.concat(F.array_join(F.sort_array(heads)["text"], "\n"), F.lit("\n"))
+        by_owner = placed.where("owner IS NOT NULL").groupBy(F.col("owner").alias("block"))
+        placed = join_lookup(placed, by_owner.agg(whole.alias("rest")), ["block"])
+    else:
+        placed = placed.withColumn("rest", F.lit(None).cast("string"))
+
+    def as_lines(record: Column) -> Column:
+        padded = F.concat(F.array(record), F.array_repeat(F.lit(""), line_feeds(record)))
+        single = F.when(~record.contains("\n"), F.array(record))
+        return single.when(line_feeds(record) < most_lines, padded).otherwise(F.split(record, "\n"))
+
+    is_stray, blanks = (head > 0) & F.isnull("owner"), F.array_repeat(F.lit(""), head)
+    own_text = F.when(head > 0, F.substr(text, F.length(head_text) + 2)).otherwise(text)
+    records = F.regexp_extract_all(F.concat_ws("", own_text, rest), F.lit(rf"\G({RECORD})\n"))
+    stray_tail = F.expr(r"if(rest IS NULL, substring_index(text, '\n', -tail - 1), '')")
+    lines = F.concat(
+        F.when(is_stray, F.split(head_text, "\n")).otherwise(blanks),
+        F.flatten(F.transform(records, as_lines)),
+        F.split(stray_tail, "\n"),
     )
-    # Edges open and close in turn, so each two that follow one another bound a record.
-    numbered = running_totals(edges, ["path"], ["split_start"], ["line_no"], {"edges": F.lit(1)})
+    is_plain = (head == 0) & ~text.contains('"')
+    return _exploded(placed, F.when(is_plain, F.split(text, "\n")).otherwise(lines), keep)
+
+
+def _exploded(placed: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
+    each = placed.select("block", "first_line", *keep, F.posexplode(lines).alias("index", "line"))
+    return each.selectExpr("block", *keep, "first_line + index AS line_no", "line")
+
+
+def _seams(outline: DataFrame, most_lines: int) -> DataFrame:
+    """Add the lines that go on from an earlier block (`head`) and into a later one (`tail`).
+
+    The head's `owner` is the block in which its record begins; null after a stray quote.
+    """
+    inside = F.col("begins_inside")
+    tail = """CASE WHEN NOT begins_inside THEN edges.open_if_outside
+        WHEN edges.closing > 0 THEN edges.open_if_inside ELSE 0 END"""
+    head = "if(begins_inside, if(edges.closing > 0, edges.closing, lines), 0)"
+    opening = F.expr("if(tail > 0, struct(block, first_line + lines - tail AS line_no), NULL)")
+    closing = F.expr("if(edges.closing > 0, first_line + edges.closing - 1, NULL)")
+    backwards = Window.partitionBy("path").orderBy(F.desc("first_line"))
+    opened = F.last(opening, True).over(earlier_rows(["path"], ["first_line"]))
+    closed = F.last(closing, True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        numbered.groupBy("path", F.expr("edges_before DIV 2").alias("record"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where("first_line < last_line")
+        _with_states(outline)
+        .withColumns({"head": F.expr(head), "tail": F.expr(tail)})
+        .withColumn("owner", F.when(inside & (closed - opened.line_no < most_lines), opened.block))
     )
+
+
+def _with_states(outline: DataFrame) -> DataFrame:
+    """Add whether each block `begins_inside` quotes."""
+    earlier = earlier_rows(["path"], ["first_line"])
+    opens, stays = F.col("edges.open_if_outside") > 0, F.col("edges.open_if_inside") > 0
+    flipped = F.col("flipped")
+    # A block keeps the state, flips it, or sets it. Only the flips since the last setting matter.
+    setting = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(earlier)
+    counted = outline.withColumn("flipped", F.count_if(opens & ~stays).over(earlier) % 2 == 1)
+    return counted.withColumn("begins_inside", F.coalesce(setting, F.lit(False)) != flipped)

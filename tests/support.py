@@ -64,6 +64,11 @@ def rows_shuffled(collected) -> int:
     return _metric_total(collected, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
+def shuffles_in(result) -> int:
+    """How many shuffles the plan of a DataFrame that has not run yet holds."""
+    return result._jdf.queryExecution().executedPlan().toString().count("- Exchange ")
+
+
 def _metric_total(collected, operator: str, metric: str) -> int:
     def below(plan) -> int:
         kind = plan.getClass().getSimpleName()

@@ -12,7 +12,14 @@ from strikewise.plans.imports import import_csv_files, load_chain_history
 from strikewise.sources import vendor
 from strikewise.sources.csv_files import Dialect, read_feed, read_sheet
 from tests.markets import WORKED_CHAIN
-from tests.support import assert_same_rows, defined_rows, file_names, rows_of, session_settings
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    file_names,
+    rows_of,
+    session_settings,
+    shuffles_in,
+)
 
 JAN_5 = date(2021, 1, 5)
 
@@ -148,3 +155,18 @@ def test_the_indicator_sheet_can_be_parquet(spark, tmp_path):
     load = read_sheet(spark, str(tmp_path / "sheet"), vendor.MACRO)
     assert load.rows.select("macro_date", "tb_yield_10y").collect() == [(JAN_5, 1e-9)]
     assert [row.reason for row in load.rejects.collect()] == ["no_date"]
+
+
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_records_and_stray_quotes_cross_blocks_and_no_row_is_shuffled(spark, tmp_path, block_lines):
+    lines = ["Date,Close,symbol", f'{JAN_5},1,"a', "", 'b"', "short", f'{JAN_5},0,"cut off']
+    lines += [*[f"{JAN_5},2,A"] * 3, f'{JAN_5},3,"B"', f'{JAN_5},4,"', '"', f'{JAN_5},0,"open']
+    folder = folder_with(tmp_path, {"a": "\n".join(lines)})
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": block_lines}):
+        load = read_feed(spark, folder, vendor.PRICES, Dialect(record_lines=4))
+    assert shuffles_in(load.rows) == 0
+    assert sorted(load.rows.select("row_no", "line_no", "symbol").collect()) == [
+        *((1, 2, "a\n\nb"), (2, 7, "A"), (3, 8, "A"), (4, 9, "A"), (5, 10, "B"), (6, 11, "\n"))
+    ]
+    rejects = sorted(load.rejects.select("line_no", "reason").collect())
+    assert rejects == [(5, "wrong_field_count"), (6, "open_quote"), (13, "open_quote")]
