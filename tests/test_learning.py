@@ -312,6 +312,16 @@ def test_other_symbols_never_influence_a_symbols_forest(planted):
     assert_same_rows(rows_of(together.where("symbol = 'ACME'")), rows_of(alone))
 
 
+def test_many_symbols_take_fewer_jobs_than_they_have_forests(spark, planted):
+    symbols = spark.range(8).selectExpr("string(id) AS symbol")
+    examples, context = planted.drop("symbol").crossJoin(symbols), spark.sparkContext
+    expected = examples.where("split = 'train'").select("symbol", "strategy").distinct().count()
+    jobs_before = context._jsc.sc().dagScheduler().numTotalJobs()
+    roots = experiments.grow_symbol_forests(examples, SMALL_FOREST).where("node_no = 1").count()
+    assert roots == expected * SMALL_FOREST.num_trees
+    assert context._jsc.sc().dagScheduler().numTotalJobs() - jobs_before < expected
+
+
 def test_forest_health_finds_every_kind_of_damage(spark):
     def stump(tree_no, feature="dte", threshold=1.0):
         leaves = [node("long_put", n, shares=(1.0, 0.0, 0.0), tree_no=tree_no) for n in (2, 3)]
