@@ -58,11 +58,11 @@ def audit(
         raise ValueError(f"The version was made under other rules: {market.facts['rules']}")
     quotes, prices = own(market.quotes(rules)), own(market.table("underlying_prices"))
     rebuilt = build_examples(quotes, prices, market.table("macro_daily"), rules)
-    stored = own(market.examples())
+    table = market.example_table()
     if market.facts["models"] == scorer.fingerprint:
-        paired = market.example_table().paired(stored, scorer.predict(rebuilt))
+        paired = table.paired_with(market.version, scorer.predict(rebuilt), own)
     else:
-        paired = market.example_table().paired(unscored(stored), unscored(rebuilt))
+        paired = table.paired(unscored(own(market.examples())), unscored(rebuilt))
     judged = paired.withColumn("is_faulty", differs_beyond_noise())
     return judged.groupBy("symbol").agg(
         F.count("after").alias("examples"),
