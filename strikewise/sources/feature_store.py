@@ -7,6 +7,7 @@ from strikewise.domain import DEFAULT_RULES, Rules
 from strikewise.operators.features import FEATURE_TABLE_COLUMNS
 from strikewise.operators.market import daily_closes, daily_indicators
 from strikewise.operators.quotes import clean_quotes
+from strikewise.runtime import join_lookup
 from strikewise.sources.example_store import ExampleStore
 from strikewise.sources.slice_store import MarketChange
 from strikewise.sources.storage import append_batch, exists, fingerprint, read_batches
@@ -57,7 +58,7 @@ class FeatureStore:
         is_recent = F.col("loaded_at") >= F.lit(last["through"]).cast("timestamp_ntz")
         if quotes.where(~is_recent).count() + applied.where(is_recent).count() == last["quotes"]:
             quotes, applied = quotes.where(is_recent), applied.where(is_recent)
-        return quotes.join(applied, "quote_id", "anti")
+        return join_lookup(quotes, applied.select("quote_id"), ["quote_id"], "anti")
 
     def _apply(
         self, new_quotes: DataFrame, prices: DataFrame, macro: DataFrame, lookups: list[str] | None
