@@ -33,3 +33,10 @@ def test_new_rows_meet_all_stored_versions_in_one_shuffle(spark, table):
     assert shuffles_in(table.paired_with(2, new)) == 1
     expected = [("A", 2, 3), ("B", 1, None), ("D", 2, None), ("E", None, 3)]
     assert prices_of(table.paired_with(2, new)) == expected
+
+
+def test_a_version_meets_the_one_before_in_one_shuffle(table):
+    assert shuffles_in(table.beside_previous(2)) == 1
+    expected = [("A", 1, 2), ("B", 1, 1), ("C", 1, None), ("D", None, 2)]
+    assert prices_of(table.beside_previous(2)) == expected
+    assert prices_of(table.beside_previous(1)) == [("A", 1, 1), ("B", 1, 1), ("C", 1, 1)]
