@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikewise.domain import BUCKET_CODES, DEFAULT_RULES, FEATURES, Band, Rules
+from strikewise.domain import BUCKET_CODES, DEFAULT_RULES, FEATURES, SLICE_KEY, Band, Rules
 from strikewise.functions.options import (
     bucket_measure,
     choose,
@@ -23,6 +23,7 @@ from strikewise.operators.slices import BUCKET_RATES, best_bucket, outcome_measu
 from strikewise.operators.volatility import IV_KEY
 from strikewise.runtime import join_lookup, materialize
 
+QUOTES_PER_SWEEP_TASK = 250_000
 # At-the-money bands, by their reach to either side of the underlying's price in percent.
 SWEPT_BANDS = {
     2: Band(0.98, 1.02),
@@ -108,6 +109,16 @@ def feature_drift(slices: DataFrame) -> DataFrame:
     )
 
 
+def in_sweep_tasks(legs: DataFrame, quotes: int) -> DataFrame:
+    """The legs of so many quotes, dealt out by slice over a number of tasks that grows with them.
+
+    A sweep keeps totals per slice and band, nearly as many as there are legs. This bounds how many
+    of them one task holds, and spares them a shuffle of their own.
+    """
+    cores = legs.sparkSession.sparkContext.defaultParallelism
+    return legs.repartition(max(cores, quotes // QUOTES_PER_SWEEP_TASK + 1), *SLICE_KEY)
+
+
 def moneyness_band_sweep(legs: DataFrame, bands: Mapping[int, Band] = SWEPT_BANDS) -> DataFrame:
     """Bucket sizes, win rates and labels under each of several bands, from one scan of the legs."""
     lower = choose(F.col("band_pct"), {pct: band.lower for pct, band in bands.items()})

@@ -69,7 +69,9 @@ def moneyness_band_sweep(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Show how buckets, win rates and labels respond to the width of the at-the-money band."""
-    return diagnostics.moneyness_band_sweep(inputs.legs_with_outcomes(spark, data_dir, rules))
+    market = inputs.Market(spark, data_dir, rules)
+    legs = diagnostics.in_sweep_tasks(market.legs_with_outcomes(), market.quotes().count())
+    return diagnostics.moneyness_band_sweep(legs)
 
 
 def strategy_payoff_summary(
