@@ -25,6 +25,8 @@ LAYOUT = ("file_symbol", "width", "places")
 REJECT_COLUMNS = ("path", "file_id", "line_no", "reason", "line")
 # A field that reads the same without its quotes, if it has any.
 SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+# From so many files on, reading the small ones whole repays listing them a second time.
+MANY_FILES = 32
 
 
 @dataclass(frozen=True)
@@ -92,8 +94,12 @@ def read_feed(
     `open_quote`, `wrong_field_count` or `no_date`. Any other unreadable value becomes null.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    blocks = csv_records.read_blocks(text)
-    files = _described(_listing(text), symbol, manifest)
+    paths, contents = _listing(text), None
+    if len(paths) >= MANY_FILES:
+        contents = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    blocks = csv_records.read_blocks(text, contents)
+    listed = spark.createDataFrame(paths, "path string").select(_plain_path("path"))
+    files = _described(listed, symbol, manifest)
     outline = materialize(
         _inspected(files.join(_outline(blocks, dialect), "path", "left"), feed, dialect)
     )
@@ -128,12 +134,11 @@ def _value_columns(feed: Feed) -> list[str]:
     return [*(["symbol"] if feed.per_symbol else []), *feed.headers]
 
 
-def _listing(text: DataFrame) -> DataFrame:
-    """The `path` of every file of a scan, also of those without a single line."""
+def _listing(text: DataFrame) -> list[tuple[str]]:
+    """The path of every file of a scan, also of those without a single line."""
     # Python's own `inputFiles` makes a call to the JVM for each name.
     names = text.sparkSession._jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles())
-    paths = [(name,) for name in names.mkString("\n").split("\n") if name]
-    return text.sparkSession.createDataFrame(paths, "path string").select(_plain_path("path"))
+    return [(name,) for name in names.mkString("\n").split("\n") if name]
 
 
 def _plain_path(uri: str) -> Column:

@@ -17,21 +17,65 @@ from pyspark.sql import functions as F
 
 from strikewise.operators.ordered import earlier_rows
 from strikewise.runtime import Lookup, join_lookup
+from strikewise.sources.vendor import BYTE_ORDER_MARK
 
 # A quote counts only at the start of a field, spaces aside. Inside, it is written twice.
 OPEN_FIELD = r' *+"(?:[^"]++|"")*+'
 FIELD = rf'{OPEN_FIELD}"[^,\n]*+|(?! *+")[^,\n]*+'
 RECORD = rf"(?:{FIELD})(?:,(?:{FIELD}))*+"
 BYTES_PER_TASK = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 1024 * 1024
+COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|snappy|lz4|lzo|lzo_deflate|zst|zstd|br|xz)\z"
 
 
-def read_blocks(text: DataFrame) -> DataFrame:
+def read_blocks(text: DataFrame, contents: DataFrame | None = None) -> DataFrame:
     """The lines of a text scan, joined into a `text` per Arrow batch and file split.
 
     Every line ends in a line feed. A file's first line is left empty there, and is its block's
     `header`. Each use reads the files again, and finds the same blocks under the same `block` ids.
+
+    With `contents`, a binary scan of the same files, each small file is taken from there as one
+    block. Setting up a line reader costs several times as much as reading such a file.
     """
+    spark = text.sparkSession
+    # Spark counts megabytes for opening a file, and would start a task for every few small ones.
+    size = int(str(text._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    if contents is None:
+        packed = _packed_lines(text, tasks)
+    else:
+        is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+        is_small = (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES) & ~is_compressed
+        whole = _whole_files(contents.where(is_small)).coalesce(tasks)
+        packed = _packed_lines(text.where(~is_small), tasks).unionByName(whole)
+    header = F.when(F.col("is_first"), F.substring_index("text", "\n", 1))
+    # Bytes are cut without counting the characters of the whole block.
+    below_header = F.substr(F.col("text").cast("binary"), F.octet_length(header) + 1)
+    blocks = packed.select(
+        *("path", "split_start", F.monotonically_increasing_id().alias("block")),
+        header.alias("header"),
+        F.concat(F.coalesce(below_header.cast("string"), "text"), F.lit("\n")).alias("text"),
+    )
+    # Each query would split the files anew, by the cores it finds. An RDD keeps its partitions.
+    fixed = spark._jsparkSession.createDataFrame(blocks._jdf.rdd(), blocks._jdf.schema())
+    return DataFrame(fixed, spark)
+
 
+def _whole_files(contents: DataFrame) -> DataFrame:
+    """Each file as a line reader gives it: without a byte order mark and a last line feed."""
+    content = F.col("content")
+    text = content.cast("string")
+    start = F.when(text.startswith(BYTE_ORDER_MARK), len(BYTE_ORDER_MARK.encode())).otherwise(0)
+    end = F.length(content) - text.endswith("\n").cast("int")
+    return contents.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.lit(0).cast("long").alias("split_start"),
+        F.lit(True).alias("is_first"),
+        F.substr(content, start + 1, end - start).cast("string").alias("text"),
+    )
+
+
+def _packed_lines(text: DataFrame, tasks: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_split = None
         for batch in filter(len, batches):
@@ -46,23 +90,9 @@ def read_blocks(text: DataFrame) -> DataFrame:
             columns = [paths.take(starts), splits.take(starts), pa.array(is_first), texts]
             yield pa.record_batch(columns, ["path", "split_start", "is_first", "text"])
 
-    spark = text.sparkSession
-    # Spark counts megabytes for opening a file, and would start a task for every few small ones.
-    size = int(str(text._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = max(2 * spark.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
     lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
     schema = "path string, split_start bigint, is_first boolean, text string"
-    header = F.when(F.col("is_first"), F.substring_index("text", "\n", 1))
-    below_header = F.coalesce(F.substr("text", F.length(header) + 1), "text")
-    packed = lines.coalesce(tasks).mapInArrow(pack, schema)
-    blocks = packed.select(
-        *("path", "split_start", F.monotonically_increasing_id().alias("block")),
-        header.alias("header"),
-        F.concat(below_header, F.lit("\n")).alias("text"),
-    )
-    # Each query would split the files anew, by the cores it finds. An RDD keeps its partitions.
-    fixed = spark._jsparkSession.createDataFrame(blocks._jdf.rdd(), blocks._jdf.schema())
-    return DataFrame(fixed, spark)
+    return lines.coalesce(tasks).mapInArrow(pack, schema)
 
 
 def line_feeds(text: Column) -> Column:

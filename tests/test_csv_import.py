@@ -1,6 +1,7 @@
 """Importing CSV files from disk. All files, and the damage in them, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from datetime import date
@@ -9,7 +10,7 @@ import pytest
 
 from strikewise.plans import features
 from strikewise.plans.imports import import_csv_files, load_chain_history
-from strikewise.sources import vendor
+from strikewise.sources import csv_files, csv_records, vendor
 from strikewise.sources.csv_files import Dialect, read_feed, read_sheet
 from tests.markets import WORKED_CHAIN
 from tests.support import (
@@ -170,3 +171,25 @@ def test_records_and_stray_quotes_cross_blocks_and_no_row_is_shuffled(spark, tmp
     ]
     rejects = sorted(load.rejects.select("line_no", "reason").collect())
     assert rejects == [(5, "wrong_field_count"), (6, "open_quote"), (13, "open_quote")]
+
+
+def test_many_small_files_are_read_whole_and_as_by_lines(spark, tmp_path, monkeypatch):
+    body = f'Date,Close\r\n{JAN_5},"1"\n\né\n{JAN_5},"2\n"\n{JAN_5},3'
+    texts = {f"end{n}": body + end for n, end in enumerate(("", "\n", "\r", "\r\n", "\n\n", ',"'))}
+    texts |= {"marked": f"﻿{body}", "mark": "﻿", "none": "", "one": "\n", "two": "\n\n"}
+    folder = folder_with(tmp_path, texts | {"large": body + f"\n{JAN_5},4" * 50})
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(body.encode()))
+    (tmp_path / "latin").write_bytes(body.encode("latin-1"))
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 200)
+
+    def loaded(many_files: int) -> list[list]:
+        monkeypatch.setattr(csv_files, "MANY_FILES", many_files)
+        load = read_feed(spark, folder, vendor.PRICES, symbol="ACME")
+        return [sorted(part.collect(), key=repr) for part in load]
+
+    by_lines = loaded(100)
+    assert len(by_lines[0]) == 79 and loaded(1) == by_lines
+    scans = spark.read.text(folder, lineSep="\n"), spark.read.load(folder, "binaryFile")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        cut = csv_records.read_blocks(*scans).groupBy("path").count().where("count > 1").collect()
+    assert {row.path.rpartition("/")[2] for row in cut} == {"large", "packed.gz"}
