@@ -118,9 +118,9 @@ class MenuStore(Versions):
             earlier, later = sorted((last["market"], market))
             nights = map(self._market.published, range(earlier + 1, later + 1))
             days = KeySet.of(SYMBOL_DAY, *(night.changed_features() for night in nights))
-        stored = self._menus.read_some(version - 1, (days or AllKeys()).pick)
         fresh = advice.advice_menu(self._market.published(market).slices(days), scorer.predict)
-        return self._menus.differences(stored, fresh)
+        paired = self._menus.paired_with(version - 1, fresh, (days or AllKeys()).pick)
+        return paired.where("before IS DISTINCT FROM after") if version > 1 else paired
 
     def _calendar_changes(self, menu_changes: DataFrame) -> DataFrame:
         return self._calendar.differences(*map(_open_days, _before_and_after(menu_changes)))

@@ -2,8 +2,18 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from strikewise.learning.arrays import cut_off, descend, ends_when_cut, link
+from strikewise.learning.arrays import (
+    MOST_SPLITS,
+    crowns_of,
+    cut_off,
+    descend,
+    ends_when_cut,
+    leaves_by_tree,
+    link,
+    split_counts,
+)
 
 
 def test_one_walk_tells_where_a_row_ends_under_every_depth_limit():
@@ -23,3 +33,22 @@ def test_one_walk_tells_where_a_row_ends_under_every_depth_limit():
             goes_right = features[rows, cut.feature[ends]] > cut.threshold[ends]
             ends = cut.children[ends, goes_right.astype(int)]
         assert ends_when_cut(trees, root, depth)[leaves].tolist() == ends.tolist()
+
+
+@pytest.mark.parametrize("split_share", [0, 0.5, 0.85])
+def test_looking_up_crowns_ends_where_walking_does(split_share):
+    draw, nodes = np.random.default_rng(2), []
+    values = [-np.inf, -0.0, 0.0, np.inf, *draw.normal(size=20)]
+    for tree in range(70):
+        for number in (numbers := [1]):
+            splits = number < 1024 and draw.random() < split_share
+            numbers += [2 * number + side for side in (0, 1) if splits and draw.random() < 0.9]
+            feature = draw.integers(9) if splits else None
+            nodes.append((0, tree, number, feature, draw.choice(values)))
+    table = pd.DataFrame(nodes, columns=["model", "tree_no", "node_no", "feature_no", "threshold"])
+    trees, roots = link(table.astype({"feature_no": float})), np.flatnonzero(table.node_no == 1)
+    features, rows = draw.choice([np.nan, *values], (2500, 9)), np.arange(2500)
+    found = leaves_by_tree(trees, crowns_of(trees, roots, split_counts(trees, roots)), features)
+    for root, leaves in zip(roots, found, strict=True):
+        walked = descend(trees, features, rows, np.full_like(rows, root), MOST_SPLITS)
+        assert leaves.tolist() == walked.tolist()
