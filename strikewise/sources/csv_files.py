@@ -52,8 +52,8 @@ class Dialect:
             return csv_records.plain_records(blocks, outline, LAYOUT)
         return csv_records.quoted_records(blocks, outline, LAYOUT, self.record_lines)
 
-    def fields(self, record: Column) -> Column:
-        """A record's fields; null if it leaves a quote open."""
+    def fields(self, record: Column, known_simple: Column | bool = False) -> Column:
+        """A record's fields; null if it leaves a quote open. One `known_simple` is only split."""
         if self.quoting == "none":
             return F.split(record, ",")
 
@@ -64,7 +64,7 @@ class Dialect:
         found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
         is_simple = record.rlike(rf"\A{SIMPLE_FIELD}(?:,{SIMPLE_FIELD})*+\z")
         simple_fields = F.split(F.replace(record, F.lit('"')), ",")
-        plain = F.when(~record.contains('"') | is_simple, simple_fields)
+        plain = F.when(F.lit(known_simple) | ~record.contains('"') | is_simple, simple_fields)
         return plain.when(~ends_in_quotes(record), F.transform(found, bare))
 
 
@@ -103,7 +103,8 @@ def read_feed(
     outline = materialize(
         _inspected(files.join(_outline(blocks, dialect), "path", "left"), feed, dialect)
     )
-    records = dialect.records(blocks.select("block", "text"), outline.where("status = 'ok'"))
+    texts = blocks.select("block", "text", "is_simple")
+    records = dialect.records(texts, outline.where("status = 'ok'"))
     parsed = write_table(_parsed(records, feed, dialect), output_folder(spark, None))
     origins = outline.select("block", "path", "file_id")
     bad_files = outline.where("status != 'ok'").selectExpr("path", "file_id", "status AS reason")
@@ -171,7 +172,8 @@ def _described(files: DataFrame, symbol: str | None, manifest: DataFrame | None)
 def _outline(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     """Per block, without its text: its `first_line`, and its file's `header` and `file_lines`."""
     text, whole_file = F.col("text"), Window.partitionBy("path")
-    edges = [csv_records.quote_edges(text).alias("edges")] if dialect.quoting == "double" else []
+    quote_edges = csv_records.quote_edges(text, F.col("is_simple")).alias("edges")
+    edges = [quote_edges] if dialect.quoting == "double" else []
     sized = blocks.select(
         *(_plain_path("path"), "split_start", "block", *edges),
         csv_records.line_feeds(text).alias("lines"),
@@ -218,7 +220,7 @@ def _parsed(records: DataFrame, feed: Feed, dialect: Dialect) -> DataFrame:
     texts = (
         records.where(~F.col("line").isin("", "\r"))
         .withColumn("line", _without_ending(F.col("line")))
-        .withColumn("fields", dialect.fields(F.col("line")))
+        .withColumn("fields", dialect.fields(F.col("line"), F.col("is_simple")))
         .withColumns({column: field(column) for column in feed.headers})
         .withColumn("symbol", F.coalesce("file_symbol", field("symbol")))
     )

@@ -23,8 +23,10 @@ from strikewise.sources.vendor import BYTE_ORDER_MARK
 OPEN_FIELD = r' *+"(?:[^"]++|"")*+'
 FIELD = rf'{OPEN_FIELD}"[^,\n]*+|(?! *+")[^,\n]*+'
 RECORD = rf"(?:{FIELD})(?:,(?:{FIELD}))*+"
+# Lines whose fields hold no quote, comma or line feed, in the notation of Arrow's RE2.
+SIMPLE_LINES = r'\A(?:(?:"[^",\n]*"|[^",\n]*)(?:,|\r?\n|\r?\z))*\z'
 BYTES_PER_TASK = 32 * 1024 * 1024
-WHOLE_FILE_BYTES = 1024 * 1024
+WHOLE_FILE_BYTES = 128 * 1024
 COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|snappy|lz4|lzo|lzo_deflate|zst|zstd|br|xz)\z"
 
 
@@ -33,6 +35,7 @@ def read_blocks(text: DataFrame, contents: DataFrame | None = None) -> DataFrame
 
     Every line ends in a line feed. A file's first line is left empty there, and is its block's
     `header`. Each use reads the files again, and finds the same blocks under the same `block` ids.
+    A block that `is_simple` is known to consist of `SIMPLE_LINES`.
 
     With `contents`, a binary scan of the same files, each small file is taken from there as one
     block. Setting up a line reader costs several times as much as reading such a file.
@@ -52,7 +55,7 @@ def read_blocks(text: DataFrame, contents: DataFrame | None = None) -> DataFrame
     # Bytes are cut without counting the characters of the whole block.
     below_header = F.substr(F.col("text").cast("binary"), F.octet_length(header) + 1)
     blocks = packed.select(
-        *("path", "split_start", F.monotonically_increasing_id().alias("block")),
+        *("path", "split_start", "is_simple", F.monotonically_increasing_id().alias("block")),
         header.alias("header"),
         F.concat(F.coalesce(below_header.cast("string"), "text"), F.lit("\n")).alias("text"),
     )
@@ -72,6 +75,7 @@ def _whole_files(contents: DataFrame) -> DataFrame:
         F.lit(0).cast("long").alias("split_start"),
         F.lit(True).alias("is_first"),
         F.substr(content, start + 1, end - start).cast("string").alias("text"),
+        F.lit(False).alias("is_simple"),
     )
 
 
@@ -88,10 +92,11 @@ def _packed_lines(text: DataFrame, tasks: int) -> DataFrame:
             runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), lines)
             texts = pc.binary_join(runs, pa.scalar("\n", lines.type))
             columns = [paths.take(starts), splits.take(starts), pa.array(is_first), texts]
-            yield pa.record_batch(columns, ["path", "split_start", "is_first", "text"])
+            columns.append(pc.match_substring_regex(texts.cast(pa.large_binary()), SIMPLE_LINES))
+            yield pa.record_batch(columns, ["path", "split_start", "is_first", "text", "is_simple"])
 
     lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
-    schema = "path string, split_start bigint, is_first boolean, text string"
+    schema = "path string, split_start bigint, is_first boolean, text string, is_simple boolean"
     return lines.coalesce(tasks).mapInArrow(pack, schema)
 
 
@@ -105,7 +110,7 @@ def ends_in_quotes(text: Column) -> Column:
     return text.rlike(rf"\A(?:(?:{FIELD}),)*+{OPEN_FIELD}\z")
 
 
-def quote_edges(text: Column) -> Column:
+def quote_edges(text: Column, is_simple: Column) -> Column:
     """What a block's neighbours need to know of it, in numbers of lines.
 
     Begun inside quotes, its first `closing` lines finish that record; 0 if none does. Its last
@@ -116,10 +121,12 @@ def quote_edges(text: Column) -> Column:
         return line_feeds(F.regexp_extract(block, rf"(?s)\A(?:{RECORD}\n)*+(.*)", 1))
 
     inside = F.concat(F.lit('"'), text)
+    closing = line_feeds(F.regexp_extract(inside, rf"\A{RECORD}\n", 0))
+    can_open = ~is_simple & text.contains('"')
     return F.struct(
-        line_feeds(F.regexp_extract(inside, rf"\A{RECORD}\n", 0)).alias("closing"),
-        F.when(text.contains('"'), unfinished(text)).otherwise(0).alias("open_if_outside"),
-        unfinished(inside).alias("open_if_inside"),
+        closing.alias("closing"),
+        F.when(can_open, unfinished(text)).otherwise(0).alias("open_if_outside"),
+        F.when(is_simple & (closing > 0), 0).otherwise(unfinished(inside)).alias("open_if_inside"),
     )
 
 
@@ -167,13 +174,15 @@ def quoted_records(
         F.flatten(F.transform(records, as_lines)),
         F.split(stray_tail, "\n"),
     )
-    is_plain = (head == 0) & ~text.contains('"')
+    placed = placed.withColumn("is_simple", F.col("is_simple") & (head == 0))
+    is_plain = F.col("is_simple") | ((head == 0) & ~text.contains('"'))
     return _exploded(placed, F.when(is_plain, F.split(text, "\n")).otherwise(lines), keep)
 
 
 def _exploded(placed: DataFrame, lines: Column, keep: Sequence[str]) -> DataFrame:
-    each = placed.select("block", "first_line", *keep, F.posexplode(lines).alias("index", "line"))
-    return each.selectExpr("block", *keep, "first_line + index AS line_no", "line")
+    kept = ("block", "is_simple", *keep)
+    each = placed.select(*kept, "first_line", F.posexplode(lines).alias("index", "line"))
+    return each.selectExpr(*kept, "first_line + index AS line_no", "line")
 
 
 def _seams(outline: DataFrame, most_lines: int) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from strikewise.plans import features
 from strikewise.plans.imports import import_csv_files, load_chain_history
@@ -176,7 +177,7 @@ def test_records_and_stray_quotes_cross_blocks_and_no_row_is_shuffled(spark, tmp
 def test_many_small_files_are_read_whole_and_as_by_lines(spark, tmp_path, monkeypatch):
     body = f'Date,Close\r\n{JAN_5},"1"\n\né\n{JAN_5},"2\n"\n{JAN_5},3'
     texts = {f"end{n}": body + end for n, end in enumerate(("", "\n", "\r", "\r\n", "\n\n", ',"'))}
-    texts |= {"marked": f"﻿{body}", "mark": "﻿", "none": "", "one": "\n", "two": "\n\n"}
+    texts |= {"marked": f"\ufeff{body}", "mark": "\ufeff", "none": "", "one": "\n", "two": "\n\n"}
     folder = folder_with(tmp_path, texts | {"large": body + f"\n{JAN_5},4" * 50})
     (tmp_path / "packed.gz").write_bytes(gzip.compress(body.encode()))
     (tmp_path / "latin").write_bytes(body.encode("latin-1"))
@@ -193,3 +194,14 @@ def test_many_small_files_are_read_whole_and_as_by_lines(spark, tmp_path, monkey
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         cut = csv_records.read_blocks(*scans).groupBy("path").count().where("count > 1").collect()
     assert {row.path.rpartition("/")[2] for row in cut} == {"large", "packed.gz"}
+
+
+def test_blocks_of_simple_lines_are_marked_and_keep_their_edges(spark, tmp_path):
+    simple = ['0,"1",""\n"2",é', '"1"\r\n"2"\r', "a,b\n\nc", '""\n"",""', '""\n"a"\nb']
+    others = ['"a,b"', '"a""b"', '"a\nb"', 'a,"open', '5" disks', ' "a"', '"a"b', '"a"\r,b']
+    texts = {str(n): f"header\n{text}" for n, text in enumerate(simple + others)}
+    blocks = csv_records.read_blocks(spark.read.text(folder_with(tmp_path, texts), lineSep="\n"))
+    edges = (csv_records.quote_edges(blocks.text, s) for s in (blocks.is_simple, F.lit(False)))
+    found = blocks.select("text", "is_simple", *edges).collect()
+    assert sorted(text[1:-1] for text, is_simple, *_ in found if is_simple) == sorted(simple)
+    assert len(found) == len(texts) and all(short == full for *_, short, full in found)
